@@ -276,6 +276,12 @@ def _listed(entry: Mapping[str, Any], key: str) -> tuple:
     return (value,) if isinstance(value, str) else tuple(value)
 
 
+def _refuse_unknown(entry: Mapping[str, Any], known: str) -> None:
+    """A misspelt key would otherwise fall back to its default without a word."""
+    if unknown := sorted(entry.keys() - {*known.split(), "description"}):
+        raise ConfigError(f"unknown settings: {', '.join(unknown)}")
+
+
 def _field(entry: str | Mapping[str, str]) -> JsonField | SqlField:
     if not isinstance(entry, str):
         return SqlField(**entry) if "expression" in entry else JsonField(**{"alias": entry["path"], **entry})
@@ -287,6 +293,7 @@ def _field(entry: str | Mapping[str, str]) -> JsonField | SqlField:
 
 
 def _staging(entry: Mapping[str, Any]) -> Staging:
+    _refuse_unknown(entry, "primary_keys sort_key exclude_columns flatten_columns partition_by")
     blocks = (
         Flatten(**{**block, "fields": tuple(map(_field, _listed(block, "fields")))})
         for block in _listed(entry, "flatten_columns")
@@ -301,6 +308,7 @@ def _staging(entry: Mapping[str, Any]) -> Staging:
 
 
 def _subset(entry: Mapping[str, Any]) -> Subset:
+    _refuse_unknown(entry, "name filters view secure incremental")
     view = entry.get("view", entry.get("secure", False))
     return Subset(entry["name"].lower(), _listed(entry, "filters"), view, entry.get("incremental", False))
 
@@ -315,6 +323,11 @@ def _dialect(entry: Mapping[str, Any]) -> CsvDialect:
 
 
 def _dataset(entry: Mapping[str, Any], shared: Mapping[str, Any]) -> Dataset:
+    _refuse_unknown(
+        entry,
+        "namespace schema bucket_path staging subsets column_overrides expected_columns infer_types"
+        " max_file_count files_per_load source_format file_endings csv",
+    )
     return Dataset(
         name=entry["namespace"].lower(),
         schema=entry["schema"].lower(),

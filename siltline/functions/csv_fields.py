@@ -1,8 +1,8 @@
 """Splitting CSV records into fields.
 
 Spark's CSV reader binds columns by position, takes one null token and hides how many fields a
-record has. Loading by name needs all three, so records are read as text and split here. Every
-quantifier is possessive: matching takes linear time and constant stack, however long a field is.
+record has. Loading by name needs all three, so records are read as text and split here. Repeated
+groups are possessive: matching takes linear time and constant stack, however long a field is.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def _regex_char(character: str) -> str:
 def _inside_quotes(dialect: CsvDialect) -> str:
     quote, escape = _regex_char(dialect.quote), _regex_char(dialect.escape)
     if quote == escape:
-        return f"(?:[^{quote}]++|{quote}{quote})*+"
-    return f"(?:[^{quote}{escape}]++|{escape}.?)*+"
+        return f"(?>[^{quote}]*)(?:{quote}{quote}[^{quote}]*)*+"
+    return f"(?>[^{quote}{escape}]*)(?:{escape}.?[^{quote}{escape}]*)*+"
 
 
 def without_carriage_return(line: str) -> str:
@@ -62,26 +62,34 @@ def split_tokens(record: str, dialect: CsvDialect) -> str:
     The token of a quoted field keeps its opening quote and its escapes.
     """
     comma, quote = _regex_char(dialect.delimiter), _regex_char(dialect.quote)
-    field = f"(?s){comma} *+({quote}{_inside_quotes(dialect)}|[^{comma}]*+)[^{comma}]*+"
+    field = f"(?s){comma} *({quote}{_inside_quotes(dialect)}|[^{comma}]*)[^{comma}]*"
     return f"regexp_extract_all(concat({literal(dialect.delimiter)}, {record}), {literal(field)}, 1)"
 
 
-def token_value(token: str, dialect: CsvDialect) -> str:
-    """The text a token stands for, or null for a null token."""
+def is_null_token(token: str, dialect: CsvDialect) -> str:
+    """True if a token is missing or one of the dialect's spellings of null."""
+    if not dialect.null_tokens:
+        return f"({token} IS NULL)"
+    in_quotes = literal_list(dialect.quote + text for text in dialect.null_tokens)
+    return f"({token} IS NULL OR rtrim({token}) IN ({literal_list(dialect.null_tokens)}) OR {token} IN ({in_quotes}))"
+
+
+def token_text(token: str, dialect: CsvDialect) -> str:
+    """The text a token stands for: without padding, quotes and escapes."""
     quote, escape = dialect.quote, dialect.escape
     escaped = f"{_regex_char(escape)}([{_regex_char(quote)}{_regex_char(escape)}])"
-    plain_nulls = literal_list(dialect.null_tokens) or "NULL"
-    quoted_nulls = literal_list(quote + text for text in dialect.null_tokens) or "NULL"
     return f"""CASE
-        WHEN NOT startswith({token}, {literal(quote)})
-            THEN if(rtrim({token}) IN ({plain_nulls}), NULL, rtrim({token}))
-        WHEN {token} IN ({quoted_nulls}) THEN NULL
-        WHEN contains({token}, {literal(escape * 2)})
-            THEN regexp_replace(substr({token}, 2), {literal(escaped)}, '$1')
+        WHEN NOT startswith({token}, {literal(quote)}) THEN rtrim({token})
+        WHEN contains({token}, {literal(escape * 2)}) THEN regexp_replace(substr({token}, 2), {literal(escaped)}, '$1')
         ELSE replace(substr({token}, 2), {literal(escape + quote)}, {literal(quote)})
     END"""
 
 
+def token_value(token: str, dialect: CsvDialect) -> str:
+    """The text a token stands for, or null for a null token."""
+    return f"if({is_null_token(token, dialect)}, NULL, {token_text(token, dialect)})"
+
+
 def ends_inside_quotes(line: str, dialect: CsvDialect, *, starts_inside: bool) -> str:
     """True if a quoted field is still open at the end of the line."""
     comma, quote, inside = _regex_char(dialect.delimiter), _regex_char(dialect.quote), _inside_quotes(dialect)

@@ -10,7 +10,8 @@ def parse_json(text: str) -> str:
     an object whose only closing brace is the last character. Any other text is put in an array
     ahead of its own hash, which comes back as the second element only if the text was one value.
     """
-    flat_object = f"startswith({text}, '{{') AND instr({text}, '}}') = length({text})"
+    before_brace = f"octet_length(substring_index({text}, '}}', 1))"
+    flat_object = f"startswith({text}, '{{') AND {before_brace} = octet_length({text}) - 1"
     seal = f"string(xxhash64({text}))"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     return f"if(({flat_object}) OR try_variant_get({sealed}, '$[1]', 'string') = {seal}, try_parse_json({text}), NULL)"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siltline.config import Dataset, LineageColumn
 from siltline.datasets import (
+    CHECKOUTS,
     EVENT_COLUMNS,
     INFERRED_USER_ACTIVITY,
     ORIGIN_COLUMNS,
@@ -25,6 +26,7 @@ from siltline.functions.sql_text import literal
 from siltline.layers.raw import RawLayer
 from siltline.operators.conversion import REJECTION
 from siltline.plans.refresh import SIZES_SCHEMA, Layers, refresh
+from siltline.plans.status import past_loads
 from siltline.plans.trial import Trial
 from siltline.session import run_together
 from siltline.sources.archive import dataset_files
@@ -36,6 +38,9 @@ STAGED_EVENT_COLUMNS = f"{EVENT_COLUMNS}, {PAYLOAD_COLUMNS}, {ORIGIN_COLUMNS}"
 # The archive ends with November, so this is when a load of all of it would have run.
 ARCHIVE_CLOSED = datetime(2026, 12, 1)
 
+# A decimal comma is an honest amount. A birth date that cannot exist is not worth losing the profile for.
+PROFILE_FIXES = {"balance": "regexp_replace(value, ',([0-9]{2})$', '.$1')", "born_on": "NULL"}
+
 
 def with_payload_entries(raw: Table) -> DataFrame:
     """RAW events with ``payload_entries``, the number of top-level entries in their stored JSON."""
@@ -93,6 +98,24 @@ def load_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(spark, quarantines, f"{ORIGIN_COLUMNS}, dataset string, bad_columns string, bad_value string")
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the profiles, mend the faults that are safe to mend, and return the records rescued from quarantine."""
+    trial = Trial(spark, data_dir, USER_PROFILES)
+    raw = RawLayer(trial.lake, USER_PROFILES)
+    raw.load(trial.bucket.receive())
+    rescued = raw.repair(PROFILE_FIXES) if raw.table.exists else raw.table.read()
+    return shaped(rescued, f"{ORIGIN_COLUMNS}, id bigint, balance decimal(38,2), born_on date, updated_at timestamp_ntz")
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the checkouts wave by wave, then account for each load from the stored log, RAW and quarantine."""
+    trial = Trial(spark, data_dir, CHECKOUTS)
+    raw = RawLayer(trial.lake, CHECKOUTS)
+    for _ in trial.upload_waves():
+        raw.load(trial.bucket)
+    return past_loads(raw).drop("loaded_at")
+
+
 def first_load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all event files through RAW and STAGING to the curated subsets, and return STAGING."""
     trial = Trial(spark, data_dir, USER_EVENTS)

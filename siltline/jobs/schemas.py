@@ -66,7 +66,7 @@ def raw_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         for column in load.added_columns
     ]
     columns = (
-        describe_columns(raw.table.read()).selectExpr(
+        describe_columns(raw.file_values()).selectExpr(
             f"{literal(raw.dataset.name)} AS dataset", "column_name", "data_type", "non_null_rows"
         )
         for raw in layers

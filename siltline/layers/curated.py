@@ -44,16 +44,14 @@ class CuratedLayer:
 
     def publish(self, staging: Table) -> None:
         """Create or replace every subset, with all of STAGING's columns."""
-        register(staging)
-        run_together(self.spark, (partial(self._publish, subset, staging) for subset in self.dataset.subsets))
+        snapshots = [partial(self._publish_snapshot, item, staging) for item in self.dataset.subsets if not item.view]
+        run_together(self.spark, [partial(self._publish_views, staging), *snapshots])
 
     def register(self, staging: Table) -> None:
         """Put the published subsets in this session's catalog, without rebuilding any."""
-        register(staging)
+        self._publish_views(staging)
         for subset in self.dataset.subsets:
-            if subset.view:
-                self._define_view(subset, staging)
-            elif self._tables[subset.name].exists:
+            if not subset.view and self._tables[subset.name].exists:
                 register(self._tables[subset.name])
 
     def read(self, name: str) -> DataFrame:
@@ -68,21 +66,16 @@ class CuratedLayer:
             for item in self.dataset.subsets
         }
 
-    def _publish(self, subset: Subset, staging: Table) -> None:
-        if subset.view:
-            self._define_view(subset, staging)
-        else:
-            self._write_snapshot(subset, staging)
-            register(self._tables[subset.name])
-
-    def _define_view(self, subset: Subset, staging: Table) -> None:
+    def _publish_views(self, staging: Table) -> None:
+        register(staging)
         present = {name.lower() for name in staging.schema.names}
         awaited = (f"NULL AS {quoted(name)}" for name in self.dataset.expected_columns if name.lower() not in present)
-        source = f"(SELECT {', '.join(['*', *awaited])} FROM {sql_name(staging)})"
-        query = f"SELECT {quoted_list(staging.schema.names)} FROM {source} WHERE {all_of(subset.filters)}"
-        register_view(self._tables[subset.name], query)
+        rows = f"SELECT {quoted_list(staging.schema.names)} FROM (SELECT {', '.join(['*', *awaited])} FROM {sql_name(staging)})"
+        for subset in self.dataset.subsets:
+            if subset.view:
+                register_view(self._tables[subset.name], f"{rows} WHERE {all_of(subset.filters)}")
 
-    def _write_snapshot(self, subset: Subset, staging: Table) -> None:
+    def _publish_snapshot(self, subset: Subset, staging: Table) -> None:
         table = self._tables[subset.name]
         partition_by = staging.current.notes.get("partition_by") if subset.incremental else None
         if partition_by and missing_columns(staging.read([]), self.dataset.staging.primary_keys):
@@ -96,3 +89,4 @@ class CuratedLayer:
             changed = staging.changed_since(published["staging_version"])
             folders = table.write(subset_rows(staging.read(changed), subset, self.dataset), partition_by)
             table.commit(folders, replacing=changed, schema=staging.schema, **progress)
+        register(table)

@@ -22,6 +22,9 @@ class KeyedTable:
     """
 
     def __init__(self, table: Table, keys: Sequence[str], partition_by: str | None = None):
+        self._key_names = sorted(name.lower() for name in keys)
+        if table.current.notes.get("keys", self._key_names) != self._key_names:
+            raise ValueError(f"{table.name} is keyed by {table.current.notes['keys']}; other keys need a new table")
         self.table = table
         self.keys = keys
         self.partition_by = partition_by
@@ -43,7 +46,8 @@ class KeyedTable:
         if unread := (folders.keys() & self.table.current.folders.keys()) - set(partitions):
             raise ValueError(f"{self.partition_by} gave other partitions on a second look: {sorted(unread)}")
         schema = grown(self.table.schema, rows.drop(ACTION).schema)
-        self.table.commit(folders, replacing=partitions, schema=schema, partition_by=self.partition_by, **notes)
+        notes |= {"keys": self._key_names, "partition_by": self.partition_by}
+        self.table.commit(folders, replacing=partitions, schema=schema, **notes)
         return folders
 
     def upsert(

@@ -8,7 +8,7 @@ stops after it is completed by the next run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -23,7 +23,7 @@ from siltline.layers.columns import NewColumn, new_columns, sample_scan
 from siltline.operators.conversion import REJECTION, REJECTION_TYPE, Target, convert_records
 from siltline.operators.merge import ACTION
 from siltline.session import run_together
-from siltline.sources.bucket import Bucket, FileBatch
+from siltline.sources.bucket import UNFINISHED_NAME, Bucket, FileBatch
 from siltline.sources.csv_scan import CsvScan, read_csv
 from siltline.sources.parquet_scan import ParquetScan, read_parquet
 from siltline.sources.tables import shaped
@@ -36,6 +36,9 @@ LOG_SCHEMA = (
     " file_checksum string, load_number int, loaded_at timestamp_ntz"
 )
 
+# One write parts the records into a folder for RAW and a folder for the quarantine.
+OUTCOME = f"if({REJECTION} IS NULL, 'accepted', 'rejected')"
+
 # A file column whose name is taken, by lineage for instance, is stored with this suffix.
 CLASH_SUFFIX = "__SOURCE"
 
@@ -65,6 +68,11 @@ class RawLayer:
         """Those of the three tables that exist."""
         return [table for table in (self.table, self.quarantine, self.log) if table.exists]
 
+    def file_values(self) -> DataFrame:
+        """RAW without its lineage, under the upper-cased names that the files' headers use."""
+        columns = self._file_columns(self.table.schema)
+        return self.table.read().selectExpr(*(f"{quoted(item.name)} AS {quoted(name)}" for name, item in columns.items()))
+
     def create(self, bucket: Bucket) -> list[NewColumn]:
         """Create RAW without rows, from a sample of the CSV files alone. Does nothing if it exists."""
         if self.table.exists:
@@ -99,6 +107,7 @@ class RawLayer:
 
     def pending(self, listing: DataFrame) -> DataFrame:
         """The listed files that are not logged yet. A path loads once, even if its content changes."""
+        listing = listing.where(f"NOT {UNFINISHED_NAME}")
         return listing.join(self.log.read(), "file_name", "anti") if self.log.exists else listing
 
     def load(self, bucket: Bucket, listing: DataFrame | None = None, clock: datetime | None = None) -> list[Load]:
@@ -116,6 +125,41 @@ class RawLayer:
                 loads += self._load_batch(batch, clock)
         return loads
 
+    def repair(self, fixes: Mapping[str, str]) -> DataFrame:
+        """Give the quarantined records a second chance, and return those that now join RAW.
+
+        ``fixes`` maps columns to Spark SQL over ``value``, the text that did not fit, such as
+        ``replace(value, ',', '.')`` or ``NULL``. A repaired record keeps the lineage of its load.
+        """
+        self._finish_last_load()
+        columns, fixes = self._file_columns(self.table.schema), {name.upper(): fix for name, fix in fixes.items()}
+        values = []
+        for place, (name, item) in enumerate(columns.items()):
+            label = literal(item.name.upper())
+            value = f"{REJECTION}.fields[{label}]"
+            if name in fixes:
+                was_bad = f"array_contains(split({REJECTION}.bad_columns, ','), {label})"
+                value = f"if({was_bad}, transform(array({value}), value -> string({fixes[name]}))[0], {value})"
+            values.append(f"{value} AS value_{place}")
+        lineage = [quoted(name) for name in self.quarantine.schema.names if name != REJECTION]
+        targets = [self._target(name, item) for name, item in columns.items()]
+        rows = convert_records(self.quarantine.read().selectExpr(*values, *lineage), targets, *lineage)
+        written = self.table.write(rows, OUTCOME, gather=False)
+        partition = f"repair-{self.table.current.number:06d}"
+        self.table.commit(
+            {partition: written["accepted"]} if "accepted" in written else None,
+            last_repair={"of_version": self.quarantine.current.number, "quarantine": written.get("rejected")},
+        )
+        self._finish_last_repair()
+        return self.table.read([partition])
+
+    def _finish_last_repair(self) -> None:
+        """Leave only the records in the quarantine that the last repair did not move to RAW."""
+        repair = self.table.current.notes.get("last_repair")
+        if repair and repair["of_version"] == self.quarantine.current.number:
+            left = {"unrepaired": repair["quarantine"]} if repair["quarantine"] else None
+            self.quarantine.commit(left, replacing=self.quarantine.current.folders)
+
     def _load_batch(self, batch: FileBatch, clock: datetime) -> list[Load]:
         if self.dataset.source_format == "parquet":
             return [self._append(scan, self._delivered_columns(scan), clock) for scan in read_parquet(batch)]
@@ -142,9 +186,8 @@ class RawLayer:
         bound = scan.bind(list(columns)).selectExpr("*", f"{literal(clock)} AS ingested_timestamp")
         targets = [self._target(name, item) for name, item in columns.items()]
         rows = convert_records(bound, targets, *map(_lineage_expression, self.dataset.lineage))
-        outcome = f"if({REJECTION} IS NULL, 'accepted', 'rejected')"
         written, log_folder = run_together(
-            self.spark, [lambda: self.table.write(rows, outcome, gather=False), lambda: self._write_log(files)]
+            self.spark, [lambda: self.table.write(rows, OUTCOME, gather=False), lambda: self._write_log(files)]
         )
         self.table.commit(
             {_load_partition(number): written["accepted"]} if "accepted" in written else None,
@@ -161,6 +204,7 @@ class RawLayer:
 
     def _finish_last_load(self) -> None:
         """Bring the quarantine and the log level with RAW."""
+        self._finish_last_repair()
         load = self.table.current.notes.get("last_load")
         if load is None or load["number"] < self._next_load:
             return

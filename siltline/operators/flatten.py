@@ -5,6 +5,7 @@ A JSON column may be a variant or text. Text is parsed once per row, however man
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
@@ -18,6 +19,8 @@ from siltline.functions.sql_text import literal, quoted
 from siltline.functions.typed_text import from_json_text
 from siltline.tasks import PATH_COUNTS, count_json_paths
 
+_LEADING_KEY = re.compile(r"[^.\[]+")
+
 
 def json_value(rows: DataFrame, expression: str) -> str:
     """The SQL expression for a column as a variant, whether it holds variants, JSON text or nested values."""
@@ -52,33 +55,54 @@ def object_entries(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr("*", f"explode({entries}) AS (entry_key, entry_value)")
 
 
-def _json_path(path: str) -> str:
-    if path.startswith("$"):
-        return path
-    return f"${path}" if not path or path.startswith("[") else f"$.{path}"
+def _split_path(path: str) -> tuple[str | None, str]:
+    """A path's leading plain key, if it has one, and the rest as a path of its own."""
+    path = path.removeprefix("$").removeprefix(".")
+    key = _LEADING_KEY.match(path)
+    return (key[0], f"${path[key.end() :]}") if key else (None, f"${path}")
 
 
 def extract_fields(rows: DataFrame, value: str, fields: Sequence[JsonField | SqlField]) -> DataFrame:
     """Add fields, by default from the variant column ``value``. A field replaces a column of its name.
 
     Keys are case-sensitive. A missing path, a JSON null or a value that does not convert gives null.
+    All leading keys of a value are fetched in one cast to a struct, which is several times faster
+    than a lookup per key when most keys are absent from most rows.
     """
-    found, typed = [], {}
+    paths = {item: _split_path(item.path) for item in fields if isinstance(item, JsonField)}
+    sources = {item: json_value(rows, item.source) if item.source else value for item in paths}
+    keys: dict[str, dict[str, str]] = {source: {} for source in sources.values()}
+    for item, (key, rest) in paths.items():
+        if key is not None and keys[sources[item]].get(key) != "variant":
+            keys[sources[item]][key] = "string" if rest == "$" and not _is_nested(item) else "variant"
+    holders = {source: f"_keys_{place}" for place, source in enumerate(keys) if keys[source]}
+
+    found, typed = {}, {}
     for place, item in enumerate(fields):
         if isinstance(item, SqlField):
             typed[item.alias] = item.expression
             continue
-        data_type, name = spark_type(item.type), f"_found_{place}"
-        source = json_value(rows, item.source) if item.source else value
-        nested = data_type == "variant" or "<" in data_type
-        path, fetched_as = literal(_json_path(item.path)), literal(data_type if nested else "string")
-        found.append(f"try_variant_get({source}, {path}, {fetched_as}) AS {name}")
-        typed[item.alias] = name if nested else from_json_text(name, data_type)
-    return (
-        rows.selectExpr("*", *found)
-        .withColumns({alias: F.expr(expression) for alias, expression in typed.items()})
-        .drop(*(f"_found_{place}" for place in range(len(fields))))
-    )
+        source, (key, rest), name = sources[item], paths[item], f"_found_{place}"
+        start = source if key is None else f"{holders[source]}.key_{list(keys[source]).index(key)}"
+        fetched_as = spark_type(item.type) if _is_nested(item) else "string"
+        is_text = keys[source].get(key) == "string"
+        found[name] = start if is_text else f"try_variant_get({start}, {literal(rest)}, {literal(fetched_as)})"
+        typed[item.alias] = name if _is_nested(item) else from_json_text(name, spark_type(item.type))
+
+    for step in ({name: _fetch_keys(source, keys[source]) for source, name in holders.items()}, found, typed):
+        rows = rows.withColumns({name: F.expr(expression) for name, expression in step.items()})
+    return rows.drop(*holders.values(), *found)
+
+
+def _is_nested(item: JsonField) -> bool:
+    return spark_type(item.type) == "variant" or "<" in item.type
+
+
+def _fetch_keys(value: str, types: dict[str, str]) -> str:
+    """An object's keys as a struct. Its members are renamed by position, as keys may differ only in case."""
+    by_key = ", ".join(f"{quoted(key)}: {data_type}" for key, data_type in types.items())
+    by_position = ", ".join(f"key_{place}: {data_type}" for place, data_type in enumerate(types.values()))
+    return f"CAST(try_variant_get({value}, '$', {literal(f'struct<{by_key}>')}) AS struct<{by_position}>)"
 
 
 def flatten(rows: DataFrame, blocks: Iterable[Flatten]) -> DataFrame:

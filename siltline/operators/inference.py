@@ -14,13 +14,19 @@ MAX_PRECISION = 38
 
 
 def narrowest_family(value: str) -> str:
-    """The SQL expression for the narrowest type family that one non-null value fits."""
+    """The SQL expression for the narrowest type family that one non-null value fits.
+
+    A look at the first character and the length spares most values most of the patterns.
+    """
+    length = f"octet_length({value})"
     return f"""CASE
-        WHEN {spelled_as(value, DECIMAL)} THEN if({from_text(value, "bigint")} IS NULL, 'decimal', 'bigint')
+        WHEN {value} < '-' OR {value} >= ':'
+            THEN if({length} <= 5 AND {from_text(value, "boolean")} IS NOT NULL, 'boolean', 'string')
+        WHEN {spelled_as(value, DECIMAL)}
+            THEN if(contains({value}, '.') OR try_cast({value} AS bigint) IS NULL, 'decimal', 'bigint')
+        WHEN {length} = 19 AND {from_text(value, "timestamp_ntz")} IS NOT NULL THEN 'timestamp_ntz'
+        WHEN {length} = 10 AND {from_text(value, "date")} IS NOT NULL THEN 'date'
         WHEN {spelled_as(value, NUMBER)} THEN 'double'
-        WHEN {from_text(value, "timestamp_ntz")} IS NOT NULL THEN 'timestamp_ntz'
-        WHEN {from_text(value, "date")} IS NOT NULL THEN 'date'
-        WHEN {from_text(value, "boolean")} IS NOT NULL THEN 'boolean'
         ELSE 'string'
     END"""
 
@@ -36,19 +42,31 @@ CANDIDATES = {
 }
 
 
-def type_evidence(cells: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
-    """Count, per group of non-null ``value`` texts, how many fit each family. ``extra`` adds aggregates."""
-    exact = "family IN ('bigint', 'decimal')"
-    fraction_digits = "if(contains(value, '.'), length(substring_index(value, '.', -1)), 0)"
-    whole_digits = "length(trim(LEADING '-0' FROM substring_index(value, '.', 1)))"
-    aggregates = (
-        "count(*) AS non_null_values",
-        f"max(if({exact}, {fraction_digits}, 0)) AS scale",
-        f"max(if({exact}, {whole_digits}, 0)) AS whole_digits",
-        *(f"count_if(family IN ({literal_list(held)})) AS fit_{name}" for name, held in CANDIDATES.items()),
-        *extra,
+def type_evidence(
+    cells: DataFrame, by: Sequence[str], traits: Sequence[str] = (), figures: Sequence[str] = ()
+) -> DataFrame:
+    """Count, per group of non-null ``value`` texts, how many fit each family.
+
+    Values are first counted (``count``) per ``family``, number of digits and any further aliased
+    ``traits``. ``figures`` adds aggregates over those counts to the result.
+    """
+    fraction_digits = "if(family = 'decimal' AND contains(value, '.'), length(substring_index(value, '.', -1)), 0)"
+    whole_digits = "if(family IN ('bigint', 'decimal'), length(trim(LEADING '-0' FROM substring_index(value, '.', 1))), 0)"
+    traits = (f"{fraction_digits} AS scale", f"{whole_digits} AS whole_digits", *traits)
+    figures = (
+        "sum(count) AS non_null_values",
+        "max(scale) AS scale",
+        "max(whole_digits) AS whole_digits",
+        *(f"sum(if(family IN ({literal_list(held)}), count, 0)) AS fit_{name}" for name, held in CANDIDATES.items()),
+        *figures,
+    )
+    return (
+        cells.selectExpr("*", f"{narrowest_family('value')} AS family")
+        .groupBy(*by, "family", *map(F.expr, traits))
+        .count()
+        .groupBy(*by)
+        .agg(*map(F.expr, figures))
     )
-    return cells.selectExpr("*", f"{narrowest_family('value')} AS family").groupBy(*by).agg(*map(F.expr, aggregates))
 
 
 def chosen_type(share: float = 1.0) -> str:

@@ -26,6 +26,7 @@ class Layers:
     """The three layers of one dataset, as they are stored in a lake."""
 
     def __init__(self, lake: Lake, dataset: Dataset):
+        self.lake = lake
         self.spark = lake.spark
         self.dataset = dataset
         self.raw = RawLayer(lake, dataset)
@@ -39,9 +40,21 @@ class Layers:
         serves as the first load, the recurring refresh and the restart after a failure.
         """
         loads = self.raw.load(bucket, listing, clock)
-        run_together(self.spark, [self._transform, self._register_raw])
+        run_together(self.spark, [self.transform, self._register_raw])
         return loads
 
+    def register(self) -> None:
+        """Make all stored tables and the views available to SQL in this session."""
+        self._register_raw()
+        if self.staging.table.exists:
+            self.curated.register(self.staging.table)
+
+    def transform(self) -> None:
+        """Merge into STAGING whatever RAW has gained, and republish the subsets."""
+        self.staging.catch_up(self.raw.table)
+        if self.staging.table.exists:
+            self.curated.publish(self.staging.table)
+
     def sizes(self) -> DataFrame:
         """The current number of rows in RAW, STAGING and each subset; nothing before the first header arrives."""
         tables = {}
@@ -56,11 +69,6 @@ class Layers:
         )
         return union_all(self.spark, counts, SIZES_SCHEMA)
 
-    def _transform(self) -> None:
-        self.staging.catch_up(self.raw.table)
-        if self.staging.table.exists:
-            self.curated.publish(self.staging.table)
-
     def _register_raw(self) -> None:
         for table in self.raw.tables:
             register(table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.functions.sql_text import literal
+from siltline.functions.sql_text import literal, quoted
 from siltline.layers.raw import LOG_SCHEMA, RawLayer
 from siltline.sources.bucket import Bucket
 from siltline.sources.tables import shaped
@@ -46,3 +46,24 @@ def bucket_progress(raw: RawLayer, bucket: Bucket) -> DataFrame:
     logged = shaped(raw.log.read(), LOG_SCHEMA).groupBy("file_name").agg(F.expr("max(loaded_at) AS loaded_at"))
     files = raw.listing(bucket).join(logged.selectExpr("*", "true AS loaded"), "file_name", "left")
     return loading_progress(files.selectExpr("*", f"{literal(raw.dataset.name)} AS dataset", "false AS running"))
+
+
+def past_loads(raw: RawLayer) -> DataFrame:
+    """One row per logged load: its files and records, and how many of those RAW and the quarantine now hold."""
+    files = shaped(raw.log.read(), LOG_SCHEMA)
+    (file_name,) = raw.dataset.lineage_names("file_name")
+    for table, count in ((raw.table, "rows_loaded"), (raw.quarantine, "rows_rejected")):
+        per_file = shaped(table.read(), f"{quoted(file_name)} string").toDF("file_name").groupBy("file_name").count()
+        files = files.join(per_file.withColumnRenamed("count", count), "file_name", "left")
+    return (
+        files.fillna(0, ["rows_loaded", "rows_rejected"])
+        .groupBy(F.lit(raw.dataset.name).alias("dataset"), "load_number")
+        .agg(
+            F.expr("max(loaded_at) AS loaded_at"),
+            F.expr("count(*) AS files"),
+            F.expr("count_if(rows_rejected > 0) AS files_with_rejects"),
+            F.expr("sum(records) AS rows_parsed"),
+            F.expr("sum(rows_loaded) AS rows_loaded"),
+            F.expr("sum(rows_rejected) AS rows_rejected"),
+        )
+    )

@@ -42,3 +42,14 @@ def retract(layers: Layers, condition: str) -> None:
     staging.withdraw(condition, raw)
     register(raw)
     layers.curated.publish(staging.table)
+
+
+def unused_folders(layers: Layers) -> list[str]:
+    """The folders of earlier versions and stopped runs.
+
+    The library never removes them itself, since a reader may still be using one. Expire them after
+    a successful refresh, while no other run is at work.
+    """
+    tables = [*layers.raw.tables, layers.staging.table, *layers.curated.tables]
+    in_use = {folder for table in tables for folder in table.current.folders.values()}
+    return sorted({folder for table in tables for folder in table.written_folders()} - in_use)

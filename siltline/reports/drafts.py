@@ -54,13 +54,16 @@ class Proposal:
 
 
 def _column_figures(scan: CsvScan) -> list[Row]:
-    is_json = f"value RLIKE r'\\A\\s*[\\[{{]' AND {parse_json('value')} IS NOT NULL"
+    is_json = f"substr(value, 1, 1) IN ('[', '{{') AND {parse_json('value')} IS NOT NULL"
     evidence = type_evidence(
         scan.cells(),
         ["dataset", "column_name"],
-        f"count_if({is_json}) AS fit_variant",
-        "count(*) AS fit_string",
-        "count_if(family = 'bigint' AND value LIKE '0_%') AS zero_padded",
+        traits=[f"{is_json} AS is_json", "family = 'bigint' AND startswith(value, '0') AND value != '0' AS padded"],
+        figures=[
+            "sum(if(is_json, count, 0)) AS fit_variant",
+            "sum(count) AS fit_string",
+            "sum(if(padded, count, 0)) AS zero_padded",
+        ],
     )
     data_type = f"""CASE
         WHEN fit_variant >= {USUAL} * non_null_values THEN 'variant'

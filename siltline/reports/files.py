@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from siltline.config import Dataset
 from siltline.datasets import USER_ACTIVITY
-from siltline.functions.csv_fields import token_value
+from siltline.functions.csv_fields import token_text, token_value
 from siltline.functions.sql_text import any_of, literal
-from siltline.functions.typed_text import from_text
-from siltline.operators.dedup import top_per_key
+from siltline.functions.typed_text import from_text, spelled_as
+from siltline.operators.dedup import first_per_key, top_per_key
 from siltline.operators.inference import chosen_type, header_columns, type_evidence
+from siltline.operators.lookup import lookup
 from siltline.sources.archive import BucketArchive
 from siltline.sources.csv_scan import CsvScan
 from siltline.sources.tables import small_table
 
+# What people and programs write when they have no value.
+NO_VALUE = r"(?i: *+(?:null|none|nil|nan|n/?a|unknown|undefined|\\N|-++|\?++)? *+)"
+
 
 def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with fewer or more fields than their header, and what a load pads or silently drops."""
@@ -96,6 +100,32 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files with records whose content an earlier upload already has. A load goes by path and would take both."""
+    files = BucketArchive.open(spark, data_dir).scan(USER_ACTIVITY).files.where("records > 0")
+    content = ["dataset", "file_checksum"]
+    originals = first_per_key(files, content, ["modified_at", "file_name"]).selectExpr(*content, "file_name AS original_file")
+    return (
+        lookup(files, originals, content)
+        .where("file_name != original_file")
+        .select("file_name", "dataset", "modified_at", "original_file", "records")
+    )
+
+
+def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How producers spell "no value" in each column, and which of those spellings load as text instead of null."""
+    scan = BucketArchive.open(spark, data_dir).scan(USER_ACTIVITY)
+    spelling = token_text("token", scan.dialect)
+    return (
+        scan.records()
+        .selectExpr("dataset", "file_name", "inline(arrays_zip(header, tokens)) AS (column_name, token)")
+        .where(f"column_name IS NOT NULL AND {spelled_as(spelling, NO_VALUE)}")
+        .groupBy("dataset", "column_name", F.expr(f"{spelling} AS spelling"))
+        .agg(F.expr("count(*) AS fields"), F.expr("count(DISTINCT file_name) AS files"))
+        .withColumn("loads_as_null", F.col("spelling").isin(*scan.dialect.null_tokens))
+    )
+
+
 def sampled_types(scan: CsvScan, sample_files: int = Dataset.sample_files) -> list[tuple[str, str, str]]:
     """The dataset, name and type of each column that a first load would infer from its sample."""
     sample = top_per_key(scan.files.where("header IS NOT NULL"), ["dataset"], ["file_name"], sample_files, "rank")
@@ -120,9 +150,12 @@ def schema_sample_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = type_evidence(
         cells,
         column,
-        "count(misfit) AS misfit_values",
-        "count(DISTINCT if(misfit IS NULL, NULL, file_name)) AS misfit_files",
-        "min(misfit) AS least_misfit",
+        traits=["misfit", "if(misfit IS NULL, NULL, file_name) AS misfit_file"],
+        figures=[
+            "sum(if(misfit IS NULL, 0, count)) AS misfit_values",
+            "count(DISTINCT misfit_file) AS misfit_files",
+            "min(misfit) AS least_misfit",
+        ],
     )
     return (
         sampled.join(evidence, column, "left")

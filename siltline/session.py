@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs on this one machine."""
@@ -29,14 +32,18 @@ def prepare(spark: SparkSession) -> SparkSession:
         # and needs the same splits both times, also when executors come and go in between.
         "spark.sql.files.minPartitionNum": cores,
         # Buckets hold many small files: pack them into fewer tasks, and list them in fewer tasks.
-        "spark.sql.files.openCostInBytes": 256 * 1024,
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 8),
+        # The JVM never compiles longer methods, and the conversions of a wide table easily exceed this.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Shredding turns JSON keys into Parquet columns, where keys that differ only in case clash.
         "spark.sql.variant.inferShreddingSchema": "false",
     }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.files.openCostInBytes"] = "16k"
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, str(value))
@@ -46,17 +53,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in values}
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -19,7 +19,7 @@ from siltline.sources.bucket import path_matches
 from siltline.sources.csv_scan import CsvScan
 from siltline.sources.tables import read_table
 
-LINES_PER_BLOCK = 262_144
+LINES_PER_BLOCK = 32_768
 
 
 def dataset_files(listing: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

@@ -18,6 +18,9 @@ from siltline.storage.folders import SCANNED_PATH, Folders, literal_path
 LISTING_SCHEMA = "file_name string, size_bytes bigint, file_last_modified timestamp_ntz"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark's readers skip such files without a word, so they must never be logged as loaded.
+UNFINISHED_NAME = "file_name RLIKE '(^|/)[_.][^/]*$'"
+
 
 def path_matches(path: str, prefix: str, endings: Iterable[str]) -> str:
     """The SQL predicate for a path that starts with the prefix and has one of the endings."""

@@ -13,7 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.functions.csv_fields import CsvDialect, has_content, split_tokens, token_value, without_carriage_return
+from siltline.functions.csv_fields import (
+    CsvDialect,
+    has_content,
+    is_null_token,
+    split_tokens,
+    token_text,
+    token_value,
+    without_carriage_return,
+)
 from siltline.functions.sql_text import literal, quoted, upper_case
 from siltline.sources.bucket import FileBatch
 from siltline.sources.multiline import join_quoted_lines
@@ -76,7 +84,7 @@ class CsvScan:
         self.dialect = dialect
         self._lines = lines
         self._file_columns = files.columns
-        self._blocks = materialize(files.join(_index(lines, dialect), "file_name", "left"), "blocks")
+        self._blocks = materialize(files.hint("merge").join(_index(lines, dialect), "file_name", "left"), "blocks")
 
     @property
     def files(self) -> DataFrame:
@@ -142,8 +150,8 @@ class CsvScan:
         return (
             self.records(binding)
             .selectExpr(*self._file_columns, "inline(arrays_zip(binding, tokens)) AS (column_name, token)")
-            .selectExpr(*self._file_columns, "column_name", f"{token_value('token', self.dialect)} AS value")
-            .where("column_name IS NOT NULL AND value IS NOT NULL")
+            .where(f"column_name IS NOT NULL AND NOT {is_null_token('token', self.dialect)}")
+            .selectExpr(*self._file_columns, "column_name", f"{token_text('token', self.dialect)} AS value")
         )
 
 

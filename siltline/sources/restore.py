@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.sql_text import any_of, literal
 from siltline.sources.archive import BucketArchive
 from siltline.sources.bucket import Bucket
+from siltline.storage.scratch import materialize
 from siltline.tasks import write_file_pieces
 
 
@@ -26,22 +29,25 @@ class RestoredBucket(Bucket):
         super().__init__(files.sparkSession, root, upload_times)
         if self._files.names_in(self.root):
             raise FileExistsError(f"{self.root} is not empty")
-        self._archive = archive
         self._archived_files = files
+        self._lines = archive.blocks()
 
-    def receive(self, waves: Iterable[int] | None = None) -> RestoredBucket:
-        """Write the files of some upload waves, or all files."""
-        files = self._archived_files
-        if waves is not None:
-            files = files.where(F.col("wave").isin(list(waves)))
-        lines = self._archive.blocks()
-        sizes = lines.groupBy("file_id", "block").agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        """Where in which file each block of lines belongs."""
+        sizes = self._lines.groupBy("file_id", "block").agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
         in_pieces = "NOT endswith(file_path, '.gz')" if self.root.startswith("file:") else "false"
         offset = "sum(size) OVER (PARTITION BY file_id ORDER BY block) - size"
-        pieces = files.join(sizes, "file_id").selectExpr(
-            "file_id", "block", "file_path", f"if({in_pieces}, {offset}, 0) AS offset"
+        pieces = sizes.join(self._archived_files, "file_id").selectExpr(
+            "file_id", "block", "wave", "file_path", f"if({in_pieces}, {offset}, 0) AS offset"
         )
-        content = lines.join(pieces, ["file_id", "block"]).selectExpr(
+        return materialize(pieces, "pieces")
+
+    def receive(self, waves: Iterable[int] | None = None) -> RestoredBucket:
+        """Write the files of some upload waves, or all files."""
+        due = F.lit(True) if waves is None else F.col("wave").isin(list(waves))
+        files = self._archived_files.where(due)
+        content = self._lines.join(self._pieces.where(due), ["file_id", "block"]).selectExpr(
             "file_path", "offset", "line_no", r"binary(concat(line_text, '\n')) AS content"
         )
         # Every file starts with no bytes, which is all there is to a file without lines.

@@ -126,8 +126,7 @@ class Table:
         if gather:
             rows = rows.hint("rebalance", PARTITION)
         rows.write.partitionBy(PARTITION).parquet(folder)
-        children = (name for name in self._files.names_in(folder) if name.startswith(f"{PARTITION}="))
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in children}
+        return self._partition_folders(folder)
 
     def commit(
         self,
@@ -181,13 +180,11 @@ class Table:
         folder = source.root if plain else self.write(rows)[WHOLE]
         self.commit({ADOPTED: folder}, schema=rows.schema, **notes)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and stopped jobs, to expire once no reader or writer is at work."""
-        in_use = set(self.current.folders.values())
-        parents = {folder.rpartition("/")[0] for folder in in_use}
-        unused = []
-        for name in self._files.names_in(self.location):
-            folder = f"{self.location}/{name}"
-            if name.startswith("data-") and folder not in in_use | parents:
-                unused.append(folder)
-        return unused
+    def written_folders(self) -> list[str]:
+        """Every folder that :meth:`write` has made here, whether or not a version uses it."""
+        writes = [f"{self.location}/{name}" for name in self._files.names_in(self.location) if name.startswith("data-")]
+        return [folder for write in writes for folder in self._partition_folders(write).values() or [write]]
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        children = (name for name in self._files.names_in(folder) if name.startswith(f"{PARTITION}="))
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in children}

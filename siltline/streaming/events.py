@@ -36,7 +36,6 @@ from siltline.streaming.replay import Replay
 from siltline.streaming.runner import Stream
 
 MEMORY = "7 days"
-DEDUP_LANES = 1024
 
 # One narrow row per purchase: all that is needed to tell whether a late row displaces a counted one.
 COUNTED_PURCHASES = replace(USER_EVENTS, name="counted_purchases").with_staging(
@@ -152,15 +151,11 @@ def maintain_first_sightings(events: DataFrame, table: Table, checkpoint: str) -
     """Append each event in the batch that first brings its key, and forget the key seven days of ingestion later.
 
     The watermark follows the loader's clock, not the events' own unreliable dates, so rows must come
-    in load order, give or take those seven days. Repeats are dropped within lanes first, which
-    spreads a flood of one key over many tasks.
+    in load order, give or take those seven days. Repeats are dropped per input split first, so a
+    flood of one key reaches that key's task as one row per split and load.
     """
     firsts = (
-        events.selectExpr(
-            "*",
-            f"{utc_instant('ingested_timestamp')} AS seen_at",
-            f"pmod(xxhash64({quoted_list(LOAD_ORDER)}), {DEDUP_LANES}) AS lane",
-        )
+        events.selectExpr("*", f"{utc_instant('ingested_timestamp')} AS seen_at", "spark_partition_id() AS lane")
         .withWatermark("seen_at", MEMORY)
         .dropDuplicates([*EVENT_KEY, "seen_at", "lane"])
         .dropDuplicatesWithinWatermark(list(EVENT_KEY))

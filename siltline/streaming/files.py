@@ -13,29 +13,27 @@ from siltline.plans.refresh import Layers
 from siltline.plans.trial import Trial
 from siltline.sources.bucket import Bucket
 from siltline.sources.tables import shaped
-from siltline.storage.lake import Lake
 from siltline.streaming.runner import Stream
 
 
-def watch(lake: Lake, bucket: Bucket, layers: Layers, *, raw_only: bool = False) -> Stream:
+def watch(layers: Layers, bucket: Bucket, *, raw_only: bool = False) -> Stream:
     """A stream that refreshes a dataset's layers, or just its RAW table, with each batch of new files."""
     dataset = layers.dataset
     step = layers.raw.load if raw_only else layers.refresh
     return Stream(
         bucket.arrivals(dataset.prefix, dataset.endings, dataset.files_per_load),
         lambda listing, _: step(bucket, bucket.with_upload_times(listing)),
-        lake.checkpoint(f"{dataset.databases.raw}_{dataset.schema}.{dataset.name}".lower()),
+        layers.lake.checkpoint(f"{dataset.databases.raw}_{dataset.schema}.{dataset.name}".lower()),
     )
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event files into RAW, each exactly once, restarting after every wave of uploads."""
     trial = Trial(spark, data_dir, USER_EVENTS)
-    layers = Layers(trial.lake, USER_EVENTS)
     for _ in trial.upload_waves():
-        watch(trial.lake, trial.bucket, layers, raw_only=True).catch_up()
-        layers = Layers(trial.lake, USER_EVENTS)
-    return shaped(layers.raw.table.read(), f"{ORIGIN_COLUMNS}, {EVENT_COLUMNS}, app_build string")
+        watch(Layers(trial.lake, USER_EVENTS), trial.bucket, raw_only=True).catch_up()
+    raw = Layers(trial.lake, USER_EVENTS).raw.table.read()
+    return shaped(raw, f"{ORIGIN_COLUMNS}, {EVENT_COLUMNS}, app_build string")
 
 
 def stream_files_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def stream_files_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = USER_EVENTS.with_staging(sort_key=("file_last_modified",))
     trial = Trial(spark, data_dir, dataset)
-    layers = Layers(trial.lake, dataset)
     for _ in trial.upload_waves():
-        watch(trial.lake, trial.bucket, layers).catch_up()
-        layers = Layers(trial.lake, dataset)
-    return shaped(layers.curated.read("purchases"), f"{EVENT_COLUMNS}, {PAYLOAD_COLUMNS}, {ORIGIN_COLUMNS}")
+        watch(Layers(trial.lake, dataset), trial.bucket).catch_up()
+    purchases = Layers(trial.lake, dataset).curated.read("purchases")
+    return shaped(purchases, f"{EVENT_COLUMNS}, {PAYLOAD_COLUMNS}, {ORIGIN_COLUMNS}")
