@@ -17,12 +17,15 @@ def learned_load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFra
     RAW is reduced to one row per day; the windows then see only the calendar. Centring both sides
     within each weekday gives the least-squares fit in closed form.
     """
-    counts = read_table(spark, data_dir, "raw_user_events").groupBy(F.expr(f"{day_of('ingested_timestamp')} AS day")).count()
+    raw = read_table(spark, data_dir, "raw_user_events")
+    counts = raw.groupBy(F.expr(f"{day_of('ingested_timestamp')} AS day")).count()
     weekday = "OVER (PARTITION BY weekday(load_day))"
     return (
         counts.selectExpr("*", "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS quiet_until")
         .selectExpr("*", "explode(sequence(unix_date(day), unix_date(quiet_until))) AS day_no")
-        .selectExpr("date_from_unix_date(day_no) AS load_day", "day_no", "if(day_no = unix_date(day), count, 0) AS row_count")
+        .selectExpr(
+            "date_from_unix_date(day_no) AS load_day", "day_no", "if(day_no = unix_date(day), count, 0) AS row_count"
+        )
         .selectExpr("*", f"avg(row_count) {weekday} AS level", f"day_no - avg(day_no) {weekday} AS time")
         .selectExpr("*", "try_divide(sum(time * (row_count - level)) OVER (), sum(time * time) OVER ()) AS trend")
         .selectExpr("load_day", "row_count", "level + coalesce(trend, 0) * time AS expected_rows")

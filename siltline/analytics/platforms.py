@@ -30,7 +30,8 @@ def _context(columns: Sequence[str]) -> str:
 
 
 def _under_rules(rules: Sequence[int]) -> str:
-    return f"inline(array({', '.join(f'struct({rule} AS rule, {_context(RULES[rule])} AS context)' for rule in rules)}))"
+    contexts = ", ".join(f"struct({rule} AS rule, {_context(RULES[rule])} AS context)" for rule in rules)
+    return f"inline(array({contexts}))"
 
 
 def _fit(examples: DataFrame) -> DataFrame:

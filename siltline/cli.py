@@ -130,8 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     watch_.add_argument("--every", default="1 minute", help="how often to look for files")
     sql = lake_command(_sql)
     sql.add_argument("query")
-    lake_command(_repair, True).add_argument("--fix", nargs=2, action="append", required=True, metavar=("COLUMN", "SQL"))
-    lake_command(_retract, True).add_argument("--where", required=True, help="a condition on the lineage columns")
+    repair, retract = (lake_command(run, one_dataset=True) for run in (_repair, _retract))
+    repair.add_argument("--fix", nargs=2, action="append", required=True, metavar=("COLUMN", "SQL"))
+    retract.add_argument("--where", required=True, help="a condition on the lineage columns")
     lake_command(_compact)
     lake_command(_unused)
     command(_jobs)

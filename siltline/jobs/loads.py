@@ -104,7 +104,9 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(trial.lake, USER_PROFILES)
     raw.load(trial.bucket.receive())
     rescued = raw.repair(PROFILE_FIXES) if raw.table.exists else raw.table.read()
-    return shaped(rescued, f"{ORIGIN_COLUMNS}, id bigint, balance decimal(38,2), born_on date, updated_at timestamp_ntz")
+    return shaped(
+        rescued, f"{ORIGIN_COLUMNS}, id bigint, balance decimal(38,2), born_on date, updated_at timestamp_ntz"
+    )
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def json_to_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_json(read_table(spark, data_dir, "raw_user_events"), PAYLOAD, "payload")
     rows = rows.selectExpr(*LOAD_ORDER, "payload", f"if(payload IS NULL, {PAYLOAD}, NULL) AS invalid_text")
     payloads = Lake.scratch(spark).table(USER_EVENTS.databases.raw, USER_EVENTS.schema, "event_payloads")
-    payloads.commit(payloads.write(rows, "if(invalid_text IS NULL, 'valid', 'invalid')", gather=False), schema=rows.schema)
+    folders = payloads.write(rows, "if(invalid_text IS NULL, 'valid', 'invalid')", gather=False)
+    payloads.commit(folders, schema=rows.schema)
     return payloads.read().selectExpr(
         *LOAD_ORDER,
         f"coalesce({kind_of('payload')}, if(invalid_text IS NULL, 'missing', 'invalid')) AS json_kind",

@@ -16,7 +16,9 @@ from siltline.sources.bucket import LISTING_SCHEMA
 from siltline.sources.csv_scan import CsvScan, read_csv
 from siltline.sources.tables import union_all
 
-FEEDBACK = Dataset("feedback", "support", "support/feedback", Staging(("feedback_id",)), dialect=CsvDialect(multiline=True))
+FEEDBACK = Dataset(
+    "feedback", "support", "support/feedback", Staging(("feedback_id",)), dialect=CsvDialect(multiline=True)
+)
 
 
 def _scan_restored(
@@ -39,7 +41,10 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = Trial(spark, data_dir, *USER_ACTIVITY).bucket.receive()
     listings = (
         bucket.files(item.prefix, item.endings).selectExpr(
-            "file_name AS file_path", f"{literal(item.name)} AS dataset", "size_bytes", "file_last_modified AS modified_at"
+            "file_name AS file_path",
+            f"{literal(item.name)} AS dataset",
+            "size_bytes",
+            "file_last_modified AS modified_at",
         )
         for item in USER_ACTIVITY
     )

@@ -36,7 +36,9 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         for dataset, columns in zip(datasets, inferred)
         for ordinal, column in enumerate(columns, start=1)
     )
-    return small_table(spark, rows, "dataset string, column_name string, ordinal int, data_type string, sampled_values bigint")
+    return small_table(
+        spark, rows, "dataset string, column_name string, ordinal int, data_type string, sampled_values bigint"
+    )
 
 
 def type_overrides_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def staging_merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = _adopted_events(spark, data_dir, USER_EVENTS.with_staging(sort_key=("ingested_timestamp DESC",)))
     merged = staging.merge(read_table(spark, data_dir, "raw_user_events"))
     event = ("id", "name", "country", "event_type", "event_date")
-    return merged.selectExpr(*event, *LOAD_ORDER, *PAYLOAD_NAMES, "review_note", "source_platform", f"{ACTION} AS action")
+    return merged.selectExpr(
+        *event, *LOAD_ORDER, *PAYLOAD_NAMES, "review_note", "source_platform", f"{ACTION} AS action"
+    )
 
 
 def staging_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,9 @@ def staging_build_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the newest complete version of each checkout, with nested fields from both of its JSON columns."""
     staging = _built(spark, CHECKOUT_DETAILS, read_table(spark, data_dir, "raw_checkouts"))
     fields = CHECKOUT_DETAILS.staging.field_names
-    return staging.table.read().select("checkout_id", "id", "status", "updated_at", *fields, "file_name", "file_row_number")
+    return staging.table.read().select(
+        "checkout_id", "id", "status", "updated_at", *fields, "file_name", "file_row_number"
+    )
 
 
 def json_flatten_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:

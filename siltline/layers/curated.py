@@ -70,7 +70,8 @@ class CuratedLayer:
         register(staging)
         present = {name.lower() for name in staging.schema.names}
         awaited = (f"NULL AS {quoted(name)}" for name in self.dataset.expected_columns if name.lower() not in present)
-        rows = f"SELECT {quoted_list(staging.schema.names)} FROM (SELECT {', '.join(['*', *awaited])} FROM {sql_name(staging)})"
+        source = f"SELECT {', '.join(['*', *awaited])} FROM {sql_name(staging)}"
+        rows = f"SELECT {quoted_list(staging.schema.names)} FROM ({source})"
         for subset in self.dataset.subsets:
             if subset.view:
                 register_view(self._tables[subset.name], f"{rows} WHERE {all_of(subset.filters)}")

@@ -73,6 +73,7 @@ class KeyedTable:
         else:
             merged = insert_rows(stored, incoming, self.keys, order, ignore)
         written = self.rewrite(touched, merged, **notes)
-        rewritten = read_folders(table.spark, grown(table.schema, [StructField(ACTION, StringType())]), written.values())
+        with_action = grown(table.schema, [StructField(ACTION, StringType())])
+        rewritten = read_folders(table.spark, with_action, written.values())
         untouched = table.read(set(table.current.folders) - set(written))
         return rewritten.unionByName(untouched.selectExpr("*", f"'kept' AS {ACTION}"))

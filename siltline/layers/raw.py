@@ -61,7 +61,8 @@ class RawLayer:
             lake.table(dataset.databases.raw, dataset.schema, dataset.name + suffix)
             for suffix in ("", "_quarantine", "_files")
         )
-        self._taken = {name.upper() for name in (*(item.name for item in dataset.lineage), REJECTION, PARTITION, ACTION)}
+        lineage_names = [item.name for item in dataset.lineage]
+        self._taken = {name.upper() for name in (*lineage_names, REJECTION, PARTITION, ACTION)}
 
     @property
     def tables(self) -> list[Table]:
@@ -71,7 +72,7 @@ class RawLayer:
     def file_values(self) -> DataFrame:
         """RAW without its lineage, under the upper-cased names that the files' headers use."""
         columns = self._file_columns(self.table.schema)
-        return self.table.read().selectExpr(*(f"{quoted(item.name)} AS {quoted(name)}" for name, item in columns.items()))
+        return self.table.read().selectExpr(*(quoted(item.name) for item in columns.values())).toDF(*columns)
 
     def create(self, bucket: Bucket) -> list[NewColumn]:
         """Create RAW without rows, from a sample of the CSV files alone. Does nothing if it exists."""
@@ -96,7 +97,7 @@ class RawLayer:
 
     def mark_loaded(self, files: DataFrame) -> None:
         """Log files (``file_name``, ``loaded_at``) as loaded without reading them."""
-        self._finish_last_load()
+        self.recover()
         folder = self._write_log(files.groupBy("file_name").agg(F.expr("max(loaded_at) AS loaded_at")))
         written = read_folders(self.spark, StructType.fromDDL(LOG_SCHEMA), [folder])
         self._commit_log(self._next_load, folder, written.selectExpr("max(loaded_at)").first()[0])
@@ -116,12 +117,12 @@ class RawLayer:
         All their rows are stamped with ``clock`` (UTC). By default that is now, but always later than
         every earlier load, so that a clock set back cannot let new rows outrank old ones.
         """
-        self._finish_last_load()
+        self.recover()
         clock = clock or max(datetime.now(UTC).replace(tzinfo=None), self._latest_clock + timedelta(microseconds=1))
         pending = self.pending(self.listing(bucket) if listing is None else listing)
         loads = []
-        for batch in bucket.batches(pending, self.dataset.files_per_load):
-            with scratch_area(self.spark):
+        with scratch_area(self.spark):
+            for batch in bucket.batches(pending, self.dataset.files_per_load):
                 loads += self._load_batch(batch, clock)
         return loads
 
@@ -131,7 +132,7 @@ class RawLayer:
         ``fixes`` maps columns to Spark SQL over ``value``, the text that did not fit, such as
         ``replace(value, ',', '.')`` or ``NULL``. A repaired record keeps the lineage of its load.
         """
-        self._finish_last_load()
+        self.recover()
         columns, fixes = self._file_columns(self.table.schema), {name.upper(): fix for name, fix in fixes.items()}
         values = []
         for place, (name, item) in enumerate(columns.items()):
@@ -199,11 +200,11 @@ class RawLayer:
                 "quarantine": written.get("rejected"),
             },
         )
-        self._finish_last_load()
+        self.recover()
         return Load(number, added)
 
-    def _finish_last_load(self) -> None:
-        """Bring the quarantine and the log level with RAW."""
+    def recover(self) -> None:
+        """Bring the quarantine and the log level with RAW, which completes a load or repair that stopped."""
         self._finish_last_repair()
         load = self.table.current.notes.get("last_load")
         if load is None or load["number"] < self._next_load:

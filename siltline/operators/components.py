@@ -22,14 +22,16 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours has the least hash."""
     neighbours = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    least = f"least(struct(xxhash64({seed}, node) AS hash, node), struct(xxhash64({seed}, other) AS hash, other AS node))"
+    own, theirs = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("node", "other"))
+    least = f"least({own}, {theirs})"
     return materialize(neighbours.groupBy("node").agg(F.expr(f"min({least}).node AS component")), "leaders")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their component. A node that has no label stands for itself."""
     labels = labels.selectExpr(f"node AS {column}", "component AS _label")
-    return lookup(rows, labels, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup(rows, labels, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

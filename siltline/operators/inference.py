@@ -51,7 +51,8 @@ def type_evidence(
     ``traits``. ``figures`` adds aggregates over those counts to the result.
     """
     fraction_digits = "if(family = 'decimal' AND contains(value, '.'), length(substring_index(value, '.', -1)), 0)"
-    whole_digits = "if(family IN ('bigint', 'decimal'), length(trim(LEADING '-0' FROM substring_index(value, '.', 1))), 0)"
+    whole_part = "trim(LEADING '-0' FROM substring_index(value, '.', 1))"
+    whole_digits = f"if(family IN ('bigint', 'decimal'), length({whole_part}), 0)"
     traits = (f"{fraction_digits} AS scale", f"{whole_digits} AS whole_digits", *traits)
     figures = (
         "sum(count) AS non_null_values",
@@ -72,13 +73,13 @@ def type_evidence(
 def chosen_type(share: float = 1.0) -> str:
     """The SQL expression, over :func:`type_evidence`, for the first type that this share of values fits.
 
-    A numeric type must also hold every number: only values that are no number can count as faults.
+    Numbers are less likely to be faults than other text is, so five times fewer of them may be lost.
     """
     cases = []
     for name in CANDIDATES:
         fits, data_type = f"fit_{name} >= {share} * non_null_values", f"'{name}'"
         if name in ("bigint", "decimal"):
-            fits += f" AND fit_{name} = fit_double"
+            fits += f" AND fit_{name} >= {1 - (1 - share) / 5} * fit_double"
         if name == "decimal":
             fits += f" AND whole_digits + scale <= {MAX_PRECISION}"
             data_type = f"concat('decimal({MAX_PRECISION},', scale, ')')"

@@ -16,15 +16,20 @@ def compact(raw: RawLayer, rows: DataFrame | None = None) -> None:
     """Rewrite RAW into one well-sized folder per month of ingestion, dropping rows that were appended twice.
 
     Rows with the same ingestion time, file and row number are one record; repeated keys and
-    redelivered files all stay. Pass ``rows`` to compact a RAW table that is stored elsewhere.
+    redelivered files all stay. The quarantine and the log are gathered into one folder each.
+    Pass ``rows`` to compact a RAW table that is stored elsewhere.
     """
     origin = raw.dataset.lineage_names("ingested_timestamp", "file_name", "file_row_number")
     if len(origin) < 3:
         raise ValueError("compaction needs the ingestion time, file name and row number as lineage")
     if rows is not None and raw.table.exists:
         raise FileExistsError(f"{raw.table.name} has rows of its own")
+    raw.recover()
     records = first_per_key(raw.table.read() if rows is None else rows, origin, [quoted(origin[0])])
     raw.table.replace(records, month_label(quoted(origin[0])))
+    for table in (raw.quarantine, raw.log):
+        if len(table.current.folders) > 1:
+            table.replace(table.read().hint("rebalance"))
 
 
 def retract(layers: Layers, condition: str) -> None:

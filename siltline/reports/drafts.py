@@ -7,9 +7,8 @@ then read off those figures, each with its evidence, for a person to confirm.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from itertools import combinations
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from siltline.config import Dataset
 from siltline.datasets import USER_ACTIVITY
 from siltline.functions.json_values import as_object, as_text, kind_of, parse_json
-from siltline.functions.sql_text import literal, quoted
+from siltline.functions.sql_text import all_of, literal, quoted
 from siltline.operators.flatten import object_entries
 from siltline.operators.inference import chosen_type, type_evidence
 from siltline.session import run_together
@@ -30,7 +29,9 @@ from siltline.sources.tables import small_table
 USUAL = 0.95
 # Whole numbers with leading zeros this often are codes, and must stay text.
 CODE_SHARE = 0.01
-# A key must tell apart this share of what the best candidate does. It has at most this many columns.
+# A key is a few mostly filled columns of these types that tell apart nearly all that such columns can.
+KEY_TYPES = ("bigint", "string", "date", "timestamp_ntz")
+KEY_FILL = 0.8
 KEY_COVERAGE = 0.98
 MAX_KEY_COLUMNS = 3
 # A JSON key becomes a field if this share of the column's objects has it.
@@ -81,83 +82,98 @@ def _override(column: Row) -> Proposal:
     return Proposal(column.dataset, "override", column.column_name, column.data_type, fitting / values, evidence)
 
 
-def _distinct_counts(scan: CsvScan, candidates: Sequence[tuple[str, tuple[str, ...]]]) -> list[int]:
-    """Estimate in one scan, to about 0.2 percent, the distinct values of each dataset's column combination."""
-    names = sorted({name for _, columns in candidates for name in columns})
-    per_dataset: dict[str, list[str]] = {}
-    for place, (dataset, columns) in enumerate(candidates):
-        values = ", ".join(f"coalesce(value_{names.index(name)}, '')" for name in columns)
-        per_dataset.setdefault(dataset, []).append(f"struct({place} AS place, xxhash64({values}) AS hash)")
-    hashes = " ".join(f"WHEN {literal(dataset)} THEN array({', '.join(items)})" for dataset, items in per_dataset.items())
-    estimates = dict(
-        scan.bind(names)
-        .selectExpr(f"inline(CASE dataset {hashes} END)")
-        .groupBy("place")
-        .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(hash, 18))"))
-        .collect()
-    )
-    return [estimates.get(place, 0) for place in range(len(candidates))]
+def _is_identifier(name: str) -> bool:
+    return name == "ID" or name.endswith("_ID")
+
+
+@dataclass
+class _KeySearch:
+    """One dataset's key so far. Its ``version`` time, if any, tells records apart but is no part of the key."""
+
+    dataset: str
+    choices: list[str]
+    version: tuple[str, ...]
+    key: tuple[str, ...] = ()
+    coverage: float = 0.0
+
+    @property
+    def unused(self) -> list[str]:
+        return [name for name in self.choices if name not in self.key]
+
+    @property
+    def is_open(self) -> bool:
+        return bool(self.unused) and self.coverage < KEY_COVERAGE and len(self.key) < MAX_KEY_COLUMNS
+
+    def questions(self) -> set[tuple[str, ...]]:
+        """The column combinations whose distinct values the next step needs."""
+        singles = () if self.key else ((name,) for name in self.choices)
+        return {(*self.choices, *self.version), *((*self.key, name, *self.version) for name in self.unused), *singles}
+
+    def extend(self, distinct: Mapping[tuple[str, ...], int]) -> None:
+        """Start from the finest identifier, since a time alone is unique only by luck. Then add what helps most."""
+        if self.key:
+            best = max(self.unused, key=lambda name: distinct[*self.key, name, *self.version])
+        else:
+            best = max(self.unused, key=lambda name: (_is_identifier(name), distinct[name,]))
+        self.key += (best,)
+        self.coverage = min(1.0, distinct[self.key + self.version] / max(1, distinct[*self.choices, *self.version]))
+
+    def proposals(self) -> Iterator[Proposal]:
+        evidence = f"{' + '.join(self.key + self.version)} tell apart {self.coverage:.1%} of the distinct records"
+        for name in self.key:
+            yield Proposal(self.dataset, "primary_key", name, name, self.coverage, evidence)
+        if self.version:
+            name, entry, reason = self.version[0], f"{quoted(self.version[0])} DESC", "the newest version should win"
+        else:
+            name, entry, reason = "INGESTED_TIMESTAMP", "ingested_timestamp", "without versions, the first row wins"
+        yield Proposal(self.dataset, "sort_key", name, entry, self.coverage, reason)
 
 
-def _grow_keys(scan: CsvScan, choices: dict[str, list[str]], fixed: dict[str, tuple[str, ...]]) -> Iterator[Proposal]:
-    """Per dataset, add the column that tells most records apart until nearly all that can be are.
+def _distinct_counts(scan: CsvScan, searches: Sequence[_KeySearch]) -> dict[str, dict[tuple[str, ...], int]]:
+    """Answer the questions of all searches in one scan, to about 0.2 percent.
 
-    ``fixed`` holds the version time, if any: it sets versions apart but is no part of the key.
+    Only records that have all the candidate columns count: a missing value is no fault of the key.
     """
-    keys = {dataset: () for dataset, names in choices.items() if names}
-    while keys:
-        trials = [
-            (dataset, columns)
-            for dataset, key in keys.items()
-            for columns in (
-                (*choices[dataset], *fixed[dataset]),
-                *((*key, name, *fixed[dataset]) for name in choices[dataset] if name not in key),
-                *((name,) for name in choices[dataset]),
-            )
-        ]
-        trials = list(dict.fromkeys(trials))
-        distinct = dict(zip(trials, _distinct_counts(scan, trials)))
-        for dataset, key in list(keys.items()):
-            possible = distinct[dataset, (*choices[dataset], *fixed[dataset])]
-            reach = {
-                name: min(1.0, distinct[dataset, (*key, name, *fixed[dataset])] / possible)
-                for name in choices[dataset]
-                if name not in key
-            }
-            best = max(reach, key=lambda name: (min(reach[name], KEY_COVERAGE), _is_id(name), distinct[dataset, (name,)]))
-            keys[dataset] = key = (*key, best)
-            # A time alone is unique only by luck, so a key takes in an identifier if there is one.
-            lacks_id = not any(map(_is_id, key)) and any(map(_is_id, reach))
-            if (reach[best] >= KEY_COVERAGE and not lacks_id) or len(key) in (MAX_KEY_COLUMNS, len(choices[dataset])):
-                evidence = f"{' + '.join(key + fixed[dataset])} tell apart {reach[best]:.1%} of about {possible} records"
-                yield from (Proposal(dataset, "primary_key", name, name, reach[best], evidence) for name in key)
-                del keys[dataset]
-
-
-def _is_id(name: str) -> bool:
-    return name == "ID" or name.endswith("_ID")
+    names = sorted({name for search in searches for name in (*search.choices, *search.version)})
+    value = {name: f"value_{place}" for place, name in enumerate(names)}
+    questions = {search.dataset: sorted(search.questions()) for search in searches}
+
+    def case(search: _KeySearch) -> str:
+        complete = all_of(f"{value[name]} IS NOT NULL" for name in (*search.choices, *search.version))
+        hashes = ", ".join(f"xxhash64({', '.join(map(value.get, asked))})" for asked in questions[search.dataset])
+        return f"WHEN dataset = {literal(search.dataset)} AND {complete} THEN array({hashes})"
+
+    estimates = (
+        scan.bind(names)
+        .selectExpr("dataset", f"posexplode(CASE {' '.join(map(case, searches))} END) AS (place, hash)")
+        .groupBy("dataset", "place")
+        .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(hash, 18))"))
+    )
+    answers = {dataset: dict.fromkeys(asked, 0) for dataset, asked in questions.items()}
+    for dataset, place, count in estimates.collect():
+        answers[dataset][questions[dataset][place]] = count
+    return answers
 
 
 def _keys_and_orders(scan: CsvScan, columns: Sequence[Row]) -> list[Proposal]:
-    records = dict(scan.files.groupBy("dataset").sum("records").collect())
-    choices, fixed, orders = {}, {}, []
-    for dataset in sorted({column.dataset for column in columns}):
-        filled = [item for item in columns if item.dataset == dataset and item.non_null_values >= 0.8 * records[dataset]]
-        version = next((item for item in filled if item.data_type == "timestamp_ntz" and VERSION_NAME.search(item.column_name)), None)
-        fixed[dataset] = (version.column_name,) if version else ()
-        choices[dataset] = [
-            item.column_name
-            for item in filled
-            if item is not version and item.data_type in ("bigint", "string", "date", "timestamp_ntz")
-        ]
-        if version:
-            share = version.non_null_values / records[dataset]
-            name, entry = version.column_name, f"{quoted(version.column_name)} DESC"
-            orders.append(Proposal(dataset, "sort_key", name, entry, share, "records have versions; the newest should win"))
-        else:
-            name = "ingested_timestamp"
-            orders.append(Proposal(dataset, "sort_key", name.upper(), name, 1.0, "no version time; the first delivery wins"))
-    return [*_grow_keys(scan, choices, fixed), *orders]
+    searches = []
+    for dataset, records in sorted(scan.files.where("records > 0").groupBy("dataset").sum("records").collect()):
+        filled = {
+            column.column_name: column.data_type
+            for column in columns
+            if column.dataset == dataset and column.non_null_values >= KEY_FILL * records
+        }
+        version = tuple(name for name in filled if filled[name] == "timestamp_ntz" and VERSION_NAME.search(name))[:1]
+        choices = [name for name in filled if filled[name] in KEY_TYPES and name not in version]
+        if version and any(map(_is_identifier, choices)):
+            # Where records have versions, everything but the identifiers is what those versions change.
+            choices = list(filter(_is_identifier, choices))
+        searches.append(_KeySearch(dataset, choices, version))
+    while still_open := [search for search in searches if search.is_open]:
+        answers = _distinct_counts(scan, still_open)
+        for search in still_open:
+            search.extend(answers[search.dataset])
+    return [proposal for search in searches for proposal in search.proposals()]
 
 
 def _json_fields(scan: CsvScan, columns: Sequence[Row]) -> list[Proposal]:
@@ -165,11 +181,15 @@ def _json_fields(scan: CsvScan, columns: Sequence[Row]) -> list[Proposal]:
     documents = [(item.dataset, item.column_name, item.fit_variant) for item in columns if item.data_type == "variant"]
     cells = scan.cells()
     column = ["dataset", "column_name"]
-    cells = cells.join(small_table(cells.sparkSession, documents, "dataset string, column_name string, documents bigint"), column)
+    cells = cells.join(
+        small_table(cells.sparkSession, documents, "dataset string, column_name string, documents bigint"), column
+    )
     leaves = (
         object_entries(cells, "value")
         .selectExpr("*", f"explode_outer({as_object('entry_value')}) AS (inner_key, inner_value)")
-        .selectExpr(*column, "documents", "array(entry_key, inner_key) AS keys", "coalesce(inner_value, entry_value) AS leaf")
+        .selectExpr(
+            *column, "documents", "array(entry_key, inner_key) AS keys", "coalesce(inner_value, entry_value) AS leaf"
+        )
         .where(rf"{kind_of('leaf')} IN ('string', 'number', 'boolean') AND array_join(keys, '') RLIKE r'\A\w+\z'")
         .selectExpr(*column, "documents", "array_join(keys, '.') AS path", f"{as_text('leaf')} AS value")
     )
@@ -217,7 +237,9 @@ def as_config(proposals: Iterable[Proposal], dataset: Dataset) -> dict[str, Any]
         "staging": {
             "primary_keys": [item.proposal for item in settings["primary_key"]],
             "sort_key": [item.proposal for item in settings["sort_key"]],
-            "flatten_columns": [{"column": name, "keep_empty": True, "fields": items} for name, items in fields.items()],
+            "flatten_columns": [
+                {"column": name, "keep_empty": True, "fields": items} for name, items in fields.items()
+            ],
         },
     }
 

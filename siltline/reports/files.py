@@ -104,7 +104,9 @@ def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files with records whose content an earlier upload already has. A load goes by path and would take both."""
     files = BucketArchive.open(spark, data_dir).scan(USER_ACTIVITY).files.where("records > 0")
     content = ["dataset", "file_checksum"]
-    originals = first_per_key(files, content, ["modified_at", "file_name"]).selectExpr(*content, "file_name AS original_file")
+    originals = first_per_key(files, content, ["modified_at", "file_name"]).selectExpr(
+        *content, "file_name AS original_file"
+    )
     return (
         lookup(files, originals, content)
         .where("file_name != original_file")
@@ -133,7 +135,9 @@ def sampled_types(scan: CsvScan, sample_files: int = Dataset.sample_files) -> li
     cells = scan.cells().where(F.col("file_name").isin(sorted({row.file_name for row in named})))
     evidence = type_evidence(cells, ["dataset", "column_name"]).selectExpr("dataset", "column_name", chosen_type())
     types = {(dataset, name): data_type for dataset, name, data_type in evidence.collect()}
-    return [(*column, types.get(column, "string")) for column in sorted({(row.dataset, row.column_name) for row in named})]
+    return [
+        (*column, types.get(column, "string")) for column in sorted({(row.dataset, row.column_name) for row in named})
+    ]
 
 
 def schema_sample_misfits(spark: SparkSession, data_dir: str) -> DataFrame:

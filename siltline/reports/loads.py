@@ -142,4 +142,6 @@ def file_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = _key_sets(spark, data_dir).overlap_groups(2, Fraction(1, 4))
     groups = files.groupBy("group_id").agg(F.expr("min(set_id) AS group_file"), F.expr("count(*) AS group_size"))
-    return lookup(files, groups, ["group_id"]).selectExpr("set_id AS file_name", "size AS key_count", "group_file", "group_size")
+    return lookup(files, groups, ["group_id"]).selectExpr(
+        "set_id AS file_name", "size AS key_count", "group_file", "group_size"
+    )

@@ -41,7 +41,12 @@ def payload_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*LOAD_ORDER, f"stack({len(numeric)}, {lost_values}) AS (field_name, value)")
         .where("value IS NOT NULL AND NOT is_variant_null(value)")
         .selectExpr("*", f"{kind_of('value')} AS value_kind")
-        .selectExpr(*LOAD_ORDER, "field_name", "value_kind", f"if(value_kind = 'string', {as_text('value')}, NULL) AS text_value")
+        .selectExpr(
+            *LOAD_ORDER,
+            "field_name",
+            "value_kind",
+            f"if(value_kind = 'string', {as_text('value')}, NULL) AS text_value",
+        )
         .distinct()
     )
 

@@ -33,6 +33,7 @@ def _candidates(files: DataFrame) -> DataFrame:
         .groupBy(*PAIR, "known_since")
         .agg(
             F.expr("min(first_seen) AS first_seen"),
+            F.expr("sum(files) AS files"),
             F.expr("sum(if(array_contains(names, old_column), files, 0)) AS files_with_both"),
         )
         .where("known_since < first_seen")
@@ -42,7 +43,9 @@ def _candidates(files: DataFrame) -> DataFrame:
 def _resemblances(cells: DataFrame) -> DataFrame:
     """How well each column's values suit what is known of each other column with which it shares a form."""
     counts = cells.groupBy("dataset", "column_name", "value").count()
-    counts = counts.selectExpr("dataset", "column_name", "xxhash64(value) AS value", f"xxhash64({SHAPE}) AS shape", "count")
+    counts = counts.selectExpr(
+        "dataset", "column_name", "xxhash64(value) AS value", f"xxhash64({SHAPE}) AS shape", "count"
+    )
     counts = materialize(counts, "value-counts")
     column = "OVER (PARTITION BY dataset, column_name)"
     shapes = (
@@ -50,10 +53,16 @@ def _resemblances(cells: DataFrame) -> DataFrame:
         .agg(F.expr("sum(count) AS count"), F.expr("count_if(count = 1) AS seen_once"))
         .selectExpr("*", f"sum(count) {column} AS total", f"sum(seen_once) {column} AS singles")
     )
-    new_shapes = shapes.selectExpr("dataset", "column_name AS new_column", "shape", "count / total AS new_share", "total")
+    new_shapes = shapes.selectExpr(
+        "dataset", "column_name AS new_column", "shape", "count / total AS new_share", "total"
+    )
     # Good-Turing: a column's next value is one seen before about as often as its values are not singles.
     old_shapes = shapes.selectExpr(
-        "dataset", "column_name AS old_column", "shape", "count / total AS old_share", "1 - singles / total AS expected_known"
+        "dataset",
+        "column_name AS old_column",
+        "shape",
+        "count / total AS old_share",
+        "1 - singles / total AS expected_known",
     )
     forms = (
         new_shapes.join(old_shapes, ["dataset", "shape"])
@@ -77,18 +86,19 @@ def renamed_columns(scan: CsvScan) -> DataFrame:
     Two things are learned of each column: the mix of forms of its values, and how often a value
     repeats an earlier one. ``score`` is the overlap of the two mixes, lowered by the gap between the
     share of new values that the old column knows and the share to expect if both were one column.
-    Columns that any file names together are not renames, however alike.
+    A producer may send both names for a while, but a column that mostly comes with the other is no rename.
     """
     scored = (
         _candidates(scan.files)
         .join(_resemblances(scan.cells()), PAIR, "left")
         .selectExpr("*", "coalesce(round(shape_overlap * (1 - abs(known_values - expected_known)), 6), 0) AS score")
-        .selectExpr("*", f"score >= {RENAME_SCORE} AND files_with_both = 0 AS is_rename")
+        .selectExpr("*", f"score >= {RENAME_SCORE} AND 2 * files_with_both <= files AS is_rename")
     )
     return first_per_key(scored, PAIR[:2], ["is_rename DESC", "score DESC", "old_column"]).selectExpr(
         "dataset",
         "new_column",
         "first_seen",
+        "files",
         *(
             f"if(score > 0, {name}, NULL) AS {name}"
             for name in ("old_column", "shape_overlap", "known_values", "expected_known", "files_with_both")

@@ -56,7 +56,9 @@ def cardinalities(summaries: DataFrame) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every RAW column per load month and overall, from stored summaries."""
     summaries = Lake.scratch(spark).table(USER_EVENTS.databases.raw, USER_EVENTS.schema, "user_events_summaries")
-    summaries.append(column_summaries(read_table(spark, data_dir, "raw_user_events"), month_label("ingested_timestamp")))
+    summaries.append(
+        column_summaries(read_table(spark, data_dir, "raw_user_events"), month_label("ingested_timestamp"))
+    )
     return cardinalities(summaries.read())
 
 
@@ -71,7 +73,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("column_name", F.expr(f"spark_partition_id() % {SKETCH_MERGERS} AS merger"))
         .agg(F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_ITEMS}) AS sketch"), F.expr("count(*) AS total_rows"))
         .groupBy("column_name")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"), F.expr("sum(total_rows) AS total_rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"), F.expr("sum(total_rows) AS total_rows")
+        )
         .selectExpr(
             "column_name",
             f"inline(approx_top_k_estimate(sketch, {MOST_HOT_VALUES})) AS (key_value, approx_rows)",

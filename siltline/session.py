@@ -20,8 +20,7 @@ _settings_lock = RLock()
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs on this one machine."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.startswith("local")
 
 
 def prepare(spark: SparkSession) -> SparkSession:

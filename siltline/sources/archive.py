@@ -59,11 +59,12 @@ class BucketArchive:
         starts = self.lines.groupBy("file_id").agg(F.expr("min(line_no) AS first_line_no"))
         lines = lookup(lookup(self.blocks(), files.select("file_id", "file_name"), ["file_id"]), starts, ["file_id"])
         has_byte_order_mark = r"line_no = first_line_no AND startswith(line_text, '\uFEFF')"
+        within_block = "PARTITION BY file_name, block ORDER BY line_no"
         lines = (
             lines.withColumn("text", F.expr(f"if({has_byte_order_mark}, substr(line_text, 2), line_text)"))
             .selectExpr("file_name", "block", "line_no", f"{without_carriage_return('text')} AS text")
             .where(has_content("text"))
-            .withColumn("position", F.expr("bigint(row_number() OVER (PARTITION BY file_name, block ORDER BY line_no))"))
+            .withColumn("position", F.expr(f"bigint(row_number() OVER ({within_block}))"))
             .drop("line_no")
         )
         return CsvScan(files.select("file_name", "dataset", "modified_at"), lines, dialect)

@@ -14,10 +14,14 @@ from siltline.functions.times import utc_time
 from siltline.session import prepare
 from siltline.sources.tables import small_table
 from siltline.storage.folders import SCANNED_PATH, Folders, literal_path
+from siltline.storage.scratch import materialize
 
 LISTING_SCHEMA = "file_name string, size_bytes bigint, file_last_modified timestamp_ntz"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Ranges are cut by sampling, so they aim below the batch size to mostly fit in one batch.
+RANGE_FILL = 0.8
+
 # Spark's readers skip such files without a word, so they must never be logged as loaded.
 UNFINISHED_NAME = "file_name RLIKE '(^|/)[_.][^/]*$'"
 
@@ -85,14 +89,18 @@ class Bucket:
 
         Spark's readers take paths as a list, so this bounds how many are ever held in one process.
         """
-        remaining = listing
-        while True:
-            batch = self.first_files(remaining, size)
-            if batch.modified:
-                yield batch
-            if len(batch.modified) < size:
-                return
-            remaining = listing.where(F.col("file_name") > max(batch.modified))
+        first = self.first_files(listing, size)
+        if first.modified:
+            yield first
+        if len(first.modified) < size:
+            return
+        # A long backlog is cut into ranges once, so that no batch has to rank all that remains.
+        rest = materialize(listing.where(F.col("file_name") > max(first.modified)), "backlog")
+        ranges = int(rest.count() / (RANGE_FILL * size)) + 1
+        rest = rest.repartitionByRange(ranges, "file_name").withColumn("range", F.spark_partition_id())
+        rest = materialize(rest, "ranges")
+        for number in range(ranges):
+            yield from self.batches(rest.where(F.col("range") == number), size)
 
     def first_files(self, listing: DataFrame, count: int) -> FileBatch:
         """The first files of a listing by path."""

@@ -1,4 +1,4 @@
-"""Plain Parquet tables, and small tables made from names and settings."""
+"""Plain Parquet tables, small tables made from names, and reading tables whose columns are not fixed."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ Columns are added to that file alone; older folders read them as null. One write
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -64,12 +65,7 @@ class Table:
         self.name = name
         self._files = Folders(spark, location)
         self.location = self._files.root
-        numbers = [
-            int(file.removesuffix(".json"))
-            for file in self._files.names_in(f"{self.location}/_versions")
-            if file.endswith(".json")
-        ]
-        self.current = self.version(max(numbers, default=0))
+        self.current = self.version(self._latest_number())
 
     @property
     def exists(self) -> bool:
@@ -82,6 +78,17 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.location}/_versions/{number:010d}.json"
 
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so the last is found by bisection instead of listing a long history."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def version(self, number: int) -> Version:
         """An earlier version. Number 0 is the table before it was created."""
         if number == 0:

@@ -144,7 +144,9 @@ def stream_new_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, lake = Replay(read_table(spark, data_dir, "raw_user_events")), Lake.scratch(spark)
     table = _curated_table(lake, "unknown_payload_keys")
     replay.run(maintain_unknown_keys(replay.rows, table, lake.checkpoint("unknown_keys")))
-    return shaped(table.read(), f"entry_key string, ingested_timestamp timestamp_ntz, {ORIGIN_COLUMNS}, row_count bigint")
+    return shaped(
+        table.read(), f"entry_key string, ingested_timestamp timestamp_ntz, {ORIGIN_COLUMNS}, row_count bigint"
+    )
 
 
 def maintain_first_sightings(events: DataFrame, table: Table, checkpoint: str) -> Stream:
@@ -171,7 +173,8 @@ def maintain_first_sightings(events: DataFrame, table: Table, checkpoint: str) -
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the events on without their repeats, a month of loads at a time, with state that stays bounded.
 
-    Every key gets through at least once, and again only after it has been forgotten.
+    Every key gets through at least once, and again only after it has been forgotten. Copies that
+    arrive in the same batch count as simultaneous, so any one of them may be the one that passes.
     """
     events, lake = read_table(spark, data_dir, "raw_user_events"), Lake.scratch(spark)
     replay = Replay(events, month_label("ingested_timestamp"))

@@ -13,11 +13,13 @@ from tests.support import archive_rows, write_tables
 IDS = [1, 1, 1, 2, 3, -4, 5, 6, 2**62, None]
 COUNTRIES = ["DE", "DE", "de", "DE ", "SE", "DK", "", None]
 EVENT_TYPES = ["signup", "signup", "login", "purchase", "purchase", "logout", "Purchase", None]
-NAMES = ["Zoë", "Zoë", " padded ", "NULL", "", "\U0001f600", "Ａ", None]
+NAMES = ["Zoë", "Zoe\u0308", " padded ", "NULL", "", "\U0001f600", "\uff21", None]
 STATUSES = ["open", "paid", "paid", "Paid", None]
 NUMBERS = [7, 2.5, -2.5, "3", "4.5", "1e2", " 5", "n/a", True, None, [1], 10**40]
 TEXTS = ["phone", "Phone", " x ", 'say "hi", \\ bye', "", "é", 4, True, None]
-MISSHAPEN_JSON = [None, "", "{}", " [ ] ", "0", "null", '"text"', '{"a": 1} x', '{"a": 1, "a": 2}', '{"a": ', "[1, null]"]
+MISSHAPEN_JSON = [
+    None, "", "{}", " [ ] ", "0", "null", '"text"', '{"a": 1} x', '{"a": 1, "a": 2}', '{"a": ', "[1, null]"
+]
 
 # The first lies in an hour that clocks in the tests' session zone skip.
 BASE_TIMES = [datetime(2026, 3, 8, 2, 30), datetime(2026, 2, 6, 2, 30), datetime(1969, 12, 31, 23, 45)]
@@ -132,7 +134,7 @@ class OddRows(Random):
             fields = [self.field(value) for value in values]
             lines.append(",".join(self.choice([fields] * 8 + [fields[:-2], [*fields, "extra", ""]])))
             lines += self.choice([[]] * 12 + [[""], ["   "], [lines[-1]], lines[:1] if faults else []])
-        start, end = self.choice(["", "", "﻿"]), self.choice(["", "", "\r"])
+        start, end = self.choice(["", "", "\ufeff"]), self.choice(["", "", "\r"])
         lines = self.choice([[], [], [" "]]) + lines
         return [start + lines[0] + end, *(line + end for line in lines[1:])]
 
@@ -152,12 +154,14 @@ def _bucket(draw: OddRows) -> list[tuple]:
             files.append((f"user_activity/{dataset}/{name}", 1 if number < 6 else 7, lines))
         files.append((f"user_activity/{dataset}/resent/copy.csv", 7, files[-1][2]))
         files.append((f"user_activity/{dataset}/A/no lines.csv", 1, []))
-        files.append((f"user_activity/{dataset}/A/blank.csv", 1, ["﻿", "  \r"]))
+        files.append((f"user_activity/{dataset}/A/blank.csv", 1, ["\ufeff", "  \r"]))
         files.append((f"user_activity/{dataset}/only header.csv", 7, ["id,app_build"]))
     events = files[0][2]
     for name in ("user_events/z.csv.gz", "user_events/z.CSV", "user_events/z.csv.tmp", "user_events_old/z.csv"):
         files.append((f"user_activity/{name}", 1, events))
-    feedback = ["message,ID,feedback_id", '"one', "", ' two \\"", 1,1', "", 'plain " quote,2,2', '"a",3,"x', 'y"', '"open']
+    feedback = [
+        "message,ID,feedback_id", '"one', "", ' two \\"", 1,1', "", 'plain " quote,2,2', '"a",3,"x', 'y"', '"open'
+    ]
     files.append(("support/feedback/f.csv", 1, feedback))
     return [(path, wave, draw.choice(LOAD_TIMES), lines) for path, wave, lines in files]
 

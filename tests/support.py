@@ -41,7 +41,9 @@ SCHEMAS = {
     "raw_user_events": {**EVENT, "event_metadata": TEXT, **LINEAGE, "source_platform": TEXT},
     "staged_user_events": {**EVENT, **LINEAGE, **PAYLOAD, "review_note": TEXT},
     "raw_checkouts": {**CHECKOUT, **LINEAGE},
-    "events": {"event_id": WHOLE, "ts": TIME, "user_id": WHOLE, "event_type": TEXT, "value": pa.float64(), "props": TEXT},
+    "events": {
+        "event_id": WHOLE, "ts": TIME, "user_id": WHOLE, "event_type": TEXT, "value": pa.float64(), "props": TEXT
+    },
 }
 
 
@@ -60,7 +62,9 @@ def archive_rows(files: Iterable[tuple[str, int, object, Sequence[str]]]) -> dic
     for file_id, (path, wave, modified_at, texts) in enumerate(files):
         listing.append({"file_id": file_id, "file_path": path, "modified_at": modified_at, "wave": wave})
         lines += [
-            {"file_id": file_id, "line_no": place * 9000 - 20_000, "line_text": text} for place, text in enumerate(texts)
+            {"file_id": file_id, "line_no": place * 9000 - 20_000, "line_text": text} for place, text in enumerate(
+                texts
+            )
         ]
     return {"landing_files": listing, "landing_lines": lines[::-1]}
 

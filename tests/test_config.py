@@ -11,7 +11,9 @@ from siltline.functions.csv_fields import CsvDialect
 
 
 def entry(**changes) -> dict:
-    return {"namespace": "Orders", "schema": "Shop", "bucket_path": "Shop/orders/", "staging": {"primary_keys": "id"}} | changes
+    return {
+        "namespace": "Orders", "schema": "Shop", "bucket_path": "Shop/orders/", "staging": {"primary_keys": "id"}
+    } | changes
 
 
 def parse(**changes):
@@ -57,7 +59,9 @@ def test_type_names(name, expected):
 
 
 def test_dialect_and_subset_options():
-    dataset = parse(csv={"delimiter": ";", "null_tokens": ["-"]}, subsets=[{"name": "A", "secure": True}, {"name": "b"}])
+    dataset = parse(
+        csv={"delimiter": ";", "null_tokens": ["-"]}, subsets=[{"name": "A", "secure": True}, {"name": "b"}]
+    )
     assert dataset.dialect == CsvDialect(delimiter=";", null_tokens=("-",))
     assert [(subset.name, subset.view) for subset in dataset.subsets] == [("a", True), ("b", False)]
 

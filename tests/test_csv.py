@@ -81,7 +81,7 @@ def test_very_long_fields_are_read_whole(bucket, upload):
 
 
 def test_values_follow_their_own_header(bucket, upload):
-    upload("1.csv", "﻿a,b\r", "1,2\r", "", "3\r", "4,5,6\r")
+    upload("1.csv", "\ufeffa,b\r", "1,2\r", "", "3\r", "4,5,6\r")
     upload("2.csv", "  ", ' "B" , NULL , c , A , b', "7,8,9,10,11")
     upload("3.csv", "b", "x\ry")
     expected = [("1.csv", 1, "1", "2"), ("1.csv", 2, "3", None), ("1.csv", 3, "4", "5"), ("2.csv", 1, "10", "7")]
@@ -134,7 +134,9 @@ def test_batches_cover_every_file_once(bucket, upload):
 
 
 def restore(spark, tmp_path, files) -> RestoredBucket:
-    data = write_tables(tmp_path / "data", **archive_rows((path, 1, datetime(2026, 1, 1), lines) for path, lines in files))
+    data = write_tables(
+        tmp_path / "data", **archive_rows((path, 1, datetime(2026, 1, 1), lines) for path, lines in files)
+    )
     return RestoredBucket(BucketArchive.open(spark, data), str(tmp_path / "restored"), [""])
 
 

@@ -44,7 +44,8 @@ def test_summaries_of_later_loads_extend_earlier_ones(spark):
 def assert_hot_keys(spark, data):
     counts = exact(
         data,
-        """SELECT column_name, value, count(*) FROM (SELECT id::VARCHAR AS id, country, event_type, file_name FROM raw_user_events)
+        """SELECT column_name, value, count(*)
+           FROM (SELECT id::VARCHAR AS id, country, event_type, file_name FROM raw_user_events)
            UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))) GROUP BY ALL""",
     )
     total = sum(count for *_, count in counts) // 4
@@ -70,7 +71,8 @@ def test_lag_percentiles(spark, data):
     truth = exact(
         data,
         """SELECT date_trunc('month', ingested_timestamp)::DATE, source_platform,
-                  list_sort(list(floor((epoch_us(ingested_timestamp) - epoch_us(event_date))::DECIMAL(30,0) * 0.000001)))
+                  list_sort(list(floor(
+                      (epoch_us(ingested_timestamp) - epoch_us(event_date))::DECIMAL(30,0) * 0.000001)))
            FROM raw_user_events WHERE event_date IS NOT NULL GROUP BY ALL""",
     )
     lags = {row[:2]: row[2] for row in truth}
@@ -104,6 +106,8 @@ def test_raw_load_with_lineage(spark, data):
            FROM landed_event_payloads""",
     )
     assert_rows([(*row[:-2], row[-1]) for row in rows], expected)
-    contents = dict(exact(data, "SELECT file_name, string_agg(text, chr(10) ORDER BY line_no) FROM file_lines GROUP BY ALL"))
+    contents = dict(
+        exact(data, "SELECT file_name, string_agg(text, chr(10) ORDER BY line_no) FROM file_lines GROUP BY ALL")
+    )
     pairs = {(row.file_checksum, contents[row.file_name]) for row in rows}
     assert len(pairs) == len(dict(pairs)) == len({content for _, content in pairs})

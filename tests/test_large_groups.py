@@ -47,7 +47,9 @@ def test_lookup_broadcasts_only_the_hot_keys_of_a_large_dimension(spark, how):
 def test_missing_ranges(spark):
     present = [-1, 0, 3, 3, 4, 4095, 4096, 4098, 10**15]
     rows = small_table(spark, [*(("a", number) for number in present), ("b", 1), ("b", 2)], "g string, n bigint")
-    assert_rows(missing_ranges(rows, ["g"], "n"), [("a", 1, 2), ("a", 5, 4094), ("a", 4097, 4097), ("a", 4099, 10**15 - 1)])
+    assert_rows(
+        missing_ranges(rows, ["g"], "n"), [("a", 1, 2), ("a", 5, 4094), ("a", 4097, 4097), ("a", 4099, 10**15 - 1)]
+    )
 
 
 def test_validity_periods(spark):
@@ -58,7 +60,9 @@ def test_validity_periods(spark):
         starts = [next(run) for _, run in groupby(history, key=lambda version: version[2])]
         ends = [*(time for _, time, _ in starts[1:]), None]
         versions += history
-        expected += [(key, no, value, time, end) for no, ((_, time, value), end) in enumerate(zip(starts, ends), start=1)]
+        expected += [
+            (key, no, value, time, end) for no, ((_, time, value), end) in enumerate(zip(starts, ends), start=1)
+        ]
     rows = small_table(spark, versions, "k int, t timestamp_ntz, v string")
     assert_rows(validity_periods(rows, "k", "t", "v"), expected)
 
@@ -119,7 +123,9 @@ def family(spark, sets) -> SetFamily:
 
 def test_similar_pairs(sets, family):
     overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
-    expected = [(a, b, len(sets[a]), len(sets[b]), both / either) for a, b, both, either in overlaps if 5 * both >= 4 * either]
+    expected = [
+        (a, b, len(sets[a]), len(sets[b]), both / either) for a, b, both, either in overlaps if 5 * both >= 4 * either
+    ]
     assert_rows(family.similar_pairs(Fraction(4, 5)), expected)
 
 

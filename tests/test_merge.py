@@ -25,8 +25,12 @@ def test_keys_are_required(spark):
 
 
 def test_upsert(spark):
-    stored = small_table(spark, [(1, "a", "note"), (None, "b", "kept too"), (3, "c", None)], "k int, v string, note string")
-    incoming = small_table(spark, [(1, None, 1), (1, "late", 2), (None, "x", 1), (4, "d", 1), (4, "e", 2)], "K int, V string, n int")
+    stored = small_table(
+        spark, [(1, "a", "note"), (None, "b", "kept too"), (3, "c", None)], "k int, v string, note string"
+    )
+    incoming = small_table(
+        spark, [(1, None, 1), (1, "late", 2), (None, "x", 1), (4, "d", 1), (4, "e", 2)], "K int, V string, n int"
+    )
     merged = merge_rows(stored, incoming, ["k"], ["n"])
     expected = [(1, None, "note"), (None, "x", "kept too"), (3, "c", None), (4, "d", None)]
     assert_rows(merged, [(*row, action) for row, action in zip(expected, ["updated", "updated", "kept", "inserted"])])
@@ -55,7 +59,9 @@ def test_only_touched_partitions_are_rewritten(spark, lake):
     result = keyed.upsert(small_table(spark, [(12, "d", 1.5), (21, "e", None)], "k bigint, v string, added double"))
     assert table.changed_since(first) == {"1", "2"}
     assert table.read().dtypes == [("k", "int"), ("v", "string"), ("added", "double")]
-    assert dict(result.select("k", "_action").collect()) == {1: "kept", 11: "kept", None: "kept", 12: "inserted", 21: "inserted"}
+    assert dict(result.select("k", "_action").collect()) == {
+        1: "kept", 11: "kept", None: "kept", 12: "inserted", 21: "inserted"
+    }
 
 
 def test_any_batching_and_any_layout_give_the_same_table(spark, lake):

@@ -34,7 +34,10 @@ def platform_accuracies(spark, data: str) -> tuple[float, float]:
     statement = "SELECT DISTINCT ingested_timestamp, file_name, file_row_number, device, source_platform FROM event_payloads"
     truth = {row[:3]: row[3:] for row in run_sql(data, with_definitions(statement))[1]}
     rows = learned_platform_backfill(spark, data).collect()
-    roles = [(*key, "unlabelled" if label is None else "train" if key[0] < AUGUST else "test") for key, (_, label) in truth.items()]
+    roles = [
+        (*key, "unlabelled" if label is None else "train" if key[0] < AUGUST else "test")
+        for key, (_, label) in truth.items()
+    ]
     assert_rows([row[:4] for row in rows], roles)
     by_device, overall = defaultdict(Counter), Counter()
     for device, label in (truth[row[:3]] for row in rows if row.row_role == "train"):
@@ -92,12 +95,16 @@ def test_propensity_ranks_april_buyers(spark, data_root, scale):
 
 
 def test_propensity_uses_history_alone(spark, medium_data, tmp_path):
-    history = [row for row in rows_of(medium_data, "staged_user_events") if row["event_date"] and row["event_date"] < APRIL]
+    history = [
+        row for row in rows_of(medium_data, "staged_user_events") if row["event_date"] and row["event_date"] < APRIL
+    ]
     scored = learned_purchase_propensity(spark, medium_data).collect()
     assert_rows(learned_purchase_propensity(spark, write_tables(tmp_path, staged_user_events=history[::-1])), scored)
     events = Counter(row["id"] for row in history if row["id"] is not None)
     purchases = Counter(row["id"] for row in history if row["event_type"] == "purchase")
-    assert_rows([row[:3] for row in scored], [(account, count, purchases[account]) for account, count in events.items()])
+    assert_rows(
+        [row[:3] for row in scored], [(account, count, purchases[account]) for account, count in events.items()]
+    )
 
 
 def test_propensity_is_a_chance_even_on_odd_rows(spark, odd_data):
@@ -108,7 +115,11 @@ def test_propensity_is_a_chance_even_on_odd_rows(spark, odd_data):
 @pytest.mark.parametrize("days", [1, 5, 9, 60])
 def test_load_volume_is_the_least_squares_fit(spark, tmp_path, days):
     counts = np.array([0 if day == 40 else 30 + day + 10 * (day % 7 == 5) + day % 3 for day in range(days)])
-    rows = [{"ingested_timestamp": datetime(2026, 2, 20, 2, 30) + timedelta(day)} for day in range(days) for _ in range(counts[day])]
+    rows = [
+        {"ingested_timestamp": datetime(2026, 2, 20, 2, 30) + timedelta(day)}
+        for day in range(days)
+        for _ in range(counts[day])
+    ]
     design = np.column_stack([np.eye(7)[np.arange(days) % 7], np.arange(days)])
     fitted = design @ np.linalg.lstsq(design, counts)[0]
     result = sorted(learned_load_volume_anomalies(spark, write_tables(tmp_path, raw_user_events=rows)).collect())
@@ -151,7 +162,9 @@ def test_the_one_real_rename_is_found(spark, medium_data):
 
 def test_drafts_recover_the_agreed_configuration_and_can_be_run(spark, medium_data):
     proposals = draft(BucketArchive.open(spark, medium_data).scan(USER_ACTIVITY))
-    drafts = events, checkouts, profiles = parse_config({"pipelines": [as_config(proposals, item) for item in USER_ACTIVITY]})
+    drafts = events, checkouts, profiles = parse_config(
+        {"pipelines": [as_config(proposals, item) for item in USER_ACTIVITY]}
+    )
     for drafted, agreed in zip(drafts, USER_ACTIVITY):
         assert agreed.declared_types.items() <= drafted.declared_types.items()
     assert profiles.declared_types["POSTCODE"] == "string"

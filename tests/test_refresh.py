@@ -78,7 +78,9 @@ def test_three_uploads_and_a_rerun(spark, lake, bucket, upload):
     assert layers.raw.table.read().where("__LOADED = TIMESTAMP '2026-03-08 02:30:00Z'").count() == 4
 
     correction = r'2,north,order,2026-01-02 09:00:00,"{\"total\": 99}"'
-    upload("visits/feb/v.csv", HEADER, correction, FIRST_VISITS[2], r'3,south,order,2026-01-04 11:00:00,"{\"total\": 1}"')
+    upload(
+        "visits/feb/v.csv", HEADER, correction, FIRST_VISITS[2], r'3,south,order,2026-01-04 11:00:00,"{\"total\": 1}"'
+    )
     assert sizes(run(lake, bucket, VISITS)) == {"raw": 7, "staging": 4, "northern_joins": 2, "orders": 2}
 
     upload("visits/mar/v.csv", "App,Details,At,Kind,Region,Id", "ios,[1],2026-03-01 00:00:00,join,north,4")
@@ -91,7 +93,9 @@ def test_three_uploads_and_a_rerun(spark, lake, bucket, upload):
 
     upload("visits/jan/v.csv", HEADER, *FIRST_VISITS, *FIRST_VISITS)
     again = run(lake, bucket, VISITS)
-    assert (again.raw.table.current, again.staging.table.current) == (layers.raw.table.current, layers.staging.table.current)
+    assert (again.raw.table.current, again.staging.table.current) == (
+        layers.raw.table.current, layers.staging.table.current
+    )
     assert sizes(again) == {"raw": 8, "staging": 5, "northern_joins": 3, "orders": 2}
 
     latest = VISITS.with_staging(sort_key=("__LOADED DESC",)).with_fields("details", JsonField("via", "via"))
@@ -144,7 +148,9 @@ def test_new_rows_never_outrank_old_ones_because_of_the_clock(lake, bucket, uplo
 
 
 @pytest.mark.parametrize("excluded, full_merges", [((), 0), (("VERSION",), 1)])
-def test_history_is_reread_only_if_stored_rows_cannot_be_ranked(lake, bucket, upload, monkeypatch, excluded, full_merges):
+def test_history_is_reread_only_if_stored_rows_cannot_be_ranked(
+    lake, bucket, upload, monkeypatch, excluded, full_merges
+):
     dataset = replace(ITEMS, subsets=()).with_staging(exclude_columns=excluded)
     upload("items/1.csv", "id,version,v", "1,5,a", "2,5,b")
     run(lake, bucket, dataset)
@@ -247,7 +253,7 @@ def test_retraction_equals_a_rebuild(lake, bucket, upload):
 
 
 def test_compaction_drops_only_doubled_rows_and_frees_folders(lake, bucket, upload):
-    upload("items/1.csv", "id,version", "1,1", "1,1", "x,1")
+    upload("items/1.csv", "id,version", "1,2", "1,2", "x,2")
     layers = run(lake, bucket, replace(ITEMS, overrides={"id": "int"}), clock=datetime(2026, 5, 31))
     raw = layers.raw.table
     raw.append(raw.read())
@@ -257,4 +263,4 @@ def test_compaction_drops_only_doubled_rows_and_frees_folders(lake, bucket, uplo
     assert (raw.read().count(), list(raw.current.folders)) == (2, ["2026-05"])
     assert upkeep.unused_folders(layers) == before
     upload("items/2.csv", "id,version", "2,2")
-    assert sizes(run(lake, bucket)) == {"raw": 3, "staging": 2, "recent": 1}
+    assert sizes(run(lake, bucket)) == {"raw": 3, "staging": 2, "recent": 2}

@@ -74,7 +74,9 @@ def test_keys_are_remembered_for_seven_days_and_then_forgotten(spark, lake, tmp_
         {"id": account, "ingested_timestamp": datetime(2026, 3, 2) + timedelta(day), "file_row_number": day}
         for day, account in sightings
     ]
-    replay = Replay(read_table(spark, write_tables(tmp_path, raw_user_events=rows), "raw_user_events"), "date(ingested_timestamp)")
+    replay = Replay(
+        read_table(spark, write_tables(tmp_path, raw_user_events=rows), "raw_user_events"), "date(ingested_timestamp)"
+    )
     table = lake.table("curated", "shop", "firsts")
     replay.run(events.maintain_first_sightings(replay.rows, table, lake.checkpoint("firsts")))
     assert_rows(table.read().select("file_row_number", "id"), [(0, 1), (0, None), (6, 2), (30, 3), (31, 1)])

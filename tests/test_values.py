@@ -17,7 +17,9 @@ from tests.support import assert_rows, physical_plan
 
 CONVERSIONS = {
     "boolean": {"TRUE": True, "fAlse": False, "1": None, "yes": None, "true\n": None},
-    "bigint": {"-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "+1": None, " 1": None, "1.0": None, "٣": None},
+    "bigint": {
+        "-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "+1": None, " 1": None, "1.0": None, "\u0663": None
+    },
     "decimal(4,1)": {"1.25": Decimal("1.3"), "-1.25": Decimal("-1.3"), "999.95": None, "1e1": None, ".5": None},
     "double": {"1e-3": 0.001, "-2": -2.0, "NaN": None, "Infinity": None, "1d": None, "0x1p3": None},
     "date": {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025": None, "2025-1-1": None, "0000-01-01": None},
@@ -67,7 +69,9 @@ def test_only_one_strict_value_is_valid_json(spark):
     invalid = ["", " ", "{} {}", '{"a": 1}}', "1 2", "1,2", "[1]]", "1]", "[1,]", "{'a': 1}", "NaN", "01"]
     invalid += ['{"a": 1, "a": 1}', '[{"b": {"a": 1, "a": 2}}]', '"tab\t"']
     parsed = parse_json("doc")
-    rows = texts(spark, [*valid, *invalid]).selectExpr("doc", kind_of(parsed), is_non_empty(parsed), is_non_empty_text("doc"))
+    rows = texts(spark, [*valid, *invalid]).selectExpr(
+        "doc", kind_of(parsed), is_non_empty(parsed), is_non_empty_text("doc")
+    )
     filled = {' {"a": "}"} ', "[[]]"}
     assert_rows(rows, [(text, valid.get(text), text in filled, text in filled) for text in [*valid, *invalid]])
 
@@ -112,7 +116,9 @@ def test_rows_without_entries_are_dropped_unless_kept(spark):
 
 def test_entries_multiply_rows_only_when_a_field_uses_them(spark):
     rows = texts(spark, ['[{"v": 1}, {"v": 2}]', '{"k": {"v": 3}}', "[]"])
-    fields = (SqlField("i", "doc_flat.index"), SqlField("k", "doc_flat.key"), JsonField("v", "v", "int", "doc_flat.value"))
+    fields = (
+        SqlField("i", "doc_flat.index"), SqlField("k", "doc_flat.key"), JsonField("v", "v", "int", "doc_flat.value")
+    )
 
     def entries(**options):
         return flatten(rows, [Flatten("doc", fields, **options)]).drop("doc")
