@@ -91,7 +91,7 @@ def learned_platform_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     situation = f"{_context(FEATURES)} AS situation"
     questions = rows.select(*FEATURES).distinct().selectExpr(situation, _under_rules(rules))
     answers = (
-        lookup(questions, model, ["rule", "context"])
+        lookup(questions, model, ["rule", "context"], is_stored=True)
         .groupBy("situation")
         .agg(F.expr(f"min_by(label, array_position(array{tuple(rules)}, rule)) AS predicted_platform"))
     )

@@ -18,9 +18,12 @@ from siltline.streaming.files import watch
 
 ROWS_SHOWN = 50
 
+# One refresh generates more classes than Spark keeps by default, so every batch would compile them anew.
+NEW_SESSION = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or SparkSession.builder.config("spark.ui.enabled", False).getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.config(map=NEW_SESSION).getOrCreate()
 
 
 def _datasets(options: argparse.Namespace) -> list[Dataset]:

@@ -195,7 +195,8 @@ class Dataset:
 
     A column's type is its override, else what ``sample_files`` files suggest, or text when
     ``infer_types`` is off. Keys, sort keys and filters may use ``expected_columns`` before any file
-    has brought them; until then they are null. A backlog is taken ``files_per_load`` files at a time.
+    has brought them; until then they are null. A backlog is taken in loads of at most
+    ``files_per_load`` files and ``bytes_per_load`` bytes, each committed on its own.
     """
 
     name: str
@@ -208,6 +209,7 @@ class Dataset:
     infer_types: bool = True
     sample_files: int = 5
     files_per_load: int = 100_000
+    bytes_per_load: int = 4 * 2**40
     source_format: str = "csv"
     file_endings: tuple[str, ...] = ()
     dialect: CsvDialect = CsvDialect()
@@ -326,7 +328,7 @@ def _dataset(entry: Mapping[str, Any], shared: Mapping[str, Any]) -> Dataset:
     _refuse_unknown(
         entry,
         "namespace schema bucket_path staging subsets column_overrides expected_columns infer_types"
-        " max_file_count files_per_load source_format file_endings csv",
+        " max_file_count files_per_load bytes_per_load source_format file_endings csv",
     )
     return Dataset(
         name=entry["namespace"].lower(),
@@ -339,6 +341,7 @@ def _dataset(entry: Mapping[str, Any], shared: Mapping[str, Any]) -> Dataset:
         infer_types=entry.get("infer_types", Dataset.infer_types),
         sample_files=entry.get("max_file_count", Dataset.sample_files),
         files_per_load=entry.get("files_per_load", Dataset.files_per_load),
+        bytes_per_load=entry.get("bytes_per_load", Dataset.bytes_per_load),
         source_format=entry.get("source_format", Dataset.source_format),
         file_endings=_listed(entry, "file_endings"),
         dialect=_dialect(entry.get("csv") or {}),

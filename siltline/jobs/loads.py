@@ -103,7 +103,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, USER_PROFILES)
     raw = RawLayer(trial.lake, USER_PROFILES)
     raw.load(trial.bucket.receive())
-    rescued = raw.repair(PROFILE_FIXES) if raw.table.exists else raw.table.read()
+    rescued = raw.repair(PROFILE_FIXES)
     return shaped(
         rescued, f"{ORIGIN_COLUMNS}, id bigint, balance decimal(38,2), born_on date, updated_at timestamp_ntz"
     )

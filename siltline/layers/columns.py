@@ -30,14 +30,14 @@ def sample_scan(bucket: Bucket, listing: DataFrame, dataset: Dataset) -> tuple[F
     count = dataset.sample_files
     while True:
         batch = bucket.first_files(listing, count)
-        if not batch.modified:
+        if not batch.files:
             return None
         scan = read_csv(batch, dataset.dialect)
         sample = bucket.first_files(scan.files.where("header IS NOT NULL"), dataset.sample_files)
         if sample == batch:
             return batch, scan
-        if len(sample.modified) == dataset.sample_files or len(batch.modified) < count:
-            return (sample, read_csv(sample, dataset.dialect)) if sample.modified else None
+        if len(sample.files) == dataset.sample_files or len(batch.files) < count:
+            return (sample, read_csv(sample, dataset.dialect)) if sample.files else None
         count *= 2
 
 

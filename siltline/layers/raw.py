@@ -1,8 +1,8 @@
-"""RAW: every accepted record of every file, typed, with lineage. It only ever grows.
+"""RAW: every accepted record of every file, typed, with lineage. Loads only ever append.
 
 A dataset has three tables here: ``<name>``, ``<name>_quarantine`` for rejected records and
 ``<name>_files``, the log that makes each path load once. A load writes a folder for each and then
-commits RAW, naming the other two. A run that stops before that commit has left no trace; one that
+commits RAW, naming the other two. A run that stops before that commit has changed no table; one that
 stops after it is completed by the next run.
 """
 
@@ -123,7 +123,8 @@ class RawLayer:
         loads = []
         with scratch_area(self.spark):
             for batch in bucket.batches(pending, self.dataset.files_per_load):
-                loads += self._load_batch(batch, clock)
+                for part in batch.parts(self.dataset.bytes_per_load):
+                    loads += self._load_batch(part, clock)
         return loads
 
     def repair(self, fixes: Mapping[str, str]) -> DataFrame:
@@ -133,6 +134,8 @@ class RawLayer:
         ``replace(value, ',', '.')`` or ``NULL``. A repaired record keeps the lineage of its load.
         """
         self.recover()
+        if not self.quarantine.current.folders:
+            return self.table.read([])
         columns, fixes = self._file_columns(self.table.schema), {name.upper(): fix for name, fix in fixes.items()}
         values = []
         for place, (name, item) in enumerate(columns.items()):

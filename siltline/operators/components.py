@@ -28,9 +28,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their component. A node that has no label stands for itself."""
+    """Replace the nodes in a column by their stored label. A node that has none stands for itself."""
     labels = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup(rows, labels, [column], "left")
+    labelled = lookup(rows, labels, [column], "left", is_stored=True)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > small:
         leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = _simple_edges(relabel(relabel(edges, "node", leaders), "other", leaders))
+        half_moved = materialize(relabel(edges, "node", leaders), "edges")
+        edges = _simple_edges(relabel(half_moved, "other", leaders))
     schema = edges.withColumnRenamed("other", "component").schema
     labels = materialize(edges.coalesce(1).mapInArrow(label_components, schema), "components")
     for leaders in reversed(passes):

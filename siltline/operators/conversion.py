@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from siltline.functions.sql_text import any_of, literal, names_where, quoted
+from siltline.functions.times import utc_instant, utc_time
 from siltline.functions.typed_text import from_json_text, from_text
 
 REJECTION = "_rejection"
@@ -24,18 +25,18 @@ class Target:
 
 
 def _converted(value: str, given_type: str, wanted_type: str) -> str:
+    """Text follows the spelling rules. Typed values, as Parquet brings them, convert by meaning."""
     if given_type == "string":
         return from_text(value, wanted_type)
     if given_type == wanted_type:
         return value
-    if wanted_type == "variant" and "<" in given_type:
-        return f"to_variant_object({value})"
-    if "<" in given_type and wanted_type == "string":
-        return f"to_json({value})"
-    if {given_type, wanted_type} <= {"date", "timestamp", "timestamp_ntz"} or "variant" in (given_type, wanted_type):
-        return f"try_cast({value} AS {wanted_type})"
-    if given_type.partition("<")[0] == wanted_type.partition("<")[0]:
-        return f"try_cast({value} AS {wanted_type})"
+    if given_type == "variant" or wanted_type == "variant" or "<" in given_type:
+        # Going by way of a variant matches the members of structs by name, not by position.
+        return f"try_cast({f'to_variant_object({value})' if '<' in given_type else value} AS {wanted_type})"
+    if given_type == "timestamp":
+        return _converted(utc_time(value), "timestamp_ntz", wanted_type)
+    if wanted_type == "timestamp":
+        return utc_instant(_converted(value, given_type, "timestamp_ntz"))
     return from_json_text(f"string({value})", wanted_type)
 
 

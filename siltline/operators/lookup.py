@@ -13,23 +13,30 @@ from siltline.storage.scratch import materialize
 HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Check Spark's size for the rows against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, leeway: int = 1) -> bool:
+    """Check Spark's size for the rows against ``leeway`` times ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = leeway * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    is_stored: bool = False,
+    hot_keys: int = HOT_KEYS,
 ) -> DataFrame:
     """Inner- or left-join facts to a table with one row per key, however skewed the facts are.
 
-    A dimension that passes the size check is broadcast. Otherwise only its rows for the
-    ``hot_keys`` commonest keys are, and the other facts are shuffled: none of their keys can hold
-    more than one in ``hot_keys`` rows.
+    A dimension that passes the size check is broadcast; unless it ``is_stored`` already, it is
+    written out to learn its real size. Of a larger one only the rows for the ``hot_keys`` commonest
+    keys are broadcast. The other facts are shuffled, and none of their keys can hold more than one
+    in ``hot_keys`` rows.
     """
     on = list(on)
-    if not fits_broadcast(dimension):
+    if not is_stored and not fits_broadcast(dimension):
         dimension = materialize(dimension, "dimension")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)

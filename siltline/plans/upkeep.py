@@ -9,7 +9,6 @@ from siltline.functions.times import month_label
 from siltline.layers.raw import RawLayer
 from siltline.operators.dedup import first_per_key
 from siltline.plans.refresh import Layers
-from siltline.storage.catalog import register
 
 
 def compact(raw: RawLayer, rows: DataFrame | None = None) -> None:
@@ -35,18 +34,19 @@ def compact(raw: RawLayer, rows: DataFrame | None = None) -> None:
 def retract(layers: Layers, condition: str) -> None:
     """Withdraw the loads that meet a condition on lineage columns, and repair what was built from them.
 
-    Only RAW folders that hold such rows are rewritten. The files stay in the log, so they are not
-    loaded again. If the run stops midway, running it again completes it.
+    Only the folders of RAW and the quarantine that hold such rows are rewritten. The files stay in
+    the log, so they are not loaded again. If the run stops midway, running it again completes it.
     """
-    raw, staging = layers.raw.table, layers.staging
-    staging.catch_up(raw)
-    remains = f"({condition}) IS NOT TRUE"
-    if affected := raw.partitions_with(condition):
-        (folder,) = raw.write(raw.read(affected).where(remains)).values()
-        raw.commit({f"retained-{raw.current.number:06d}": folder}, replacing=affected)
-    staging.withdraw(condition, raw)
-    register(raw)
+    raw, staging = layers.raw, layers.staging
+    raw.recover()
+    staging.catch_up(raw.table)
+    # Fails, before anything is withdrawn, if STAGING lacks a column of the condition.
+    staging.table.read().where(condition)
+    raw.quarantine.delete(condition)
+    raw.table.delete(condition)
+    staging.withdraw(condition, raw.table)
     layers.curated.publish(staging.table)
+    layers.register()
 
 
 def unused_folders(layers: Layers) -> list[str]:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from siltline.config import Dataset
 from siltline.functions.csv_fields import has_content, without_carriage_return
 from siltline.functions.sql_text import literal
-from siltline.operators.lookup import lookup
 from siltline.sources.bucket import path_matches
 from siltline.sources.csv_scan import CsvScan
 from siltline.sources.tables import read_table
+from siltline.storage.scratch import materialize
 
 LINES_PER_BLOCK = 32_768
 
@@ -56,15 +56,21 @@ class BucketArchive:
         if dialect.multiline or any(item.dialect != dialect for item in datasets):
             raise ValueError("an archive is scanned in one single-line dialect; restore it to read others")
         files = dataset_files(self.listing, datasets).withColumnRenamed("file_path", "file_name")
-        starts = self.lines.groupBy("file_id").agg(F.expr("min(line_no) AS first_line_no"))
-        lines = lookup(lookup(self.blocks(), files.select("file_id", "file_name"), ["file_id"]), starts, ["file_id"])
+        blocks = (
+            self.blocks()
+            .groupBy("file_id", "block")
+            .agg(F.expr("min(line_no) AS start"))
+            .selectExpr("file_id", "block", "min(start) OVER (PARTITION BY file_id) AS first_line_no")
+            .join(files.select("file_id", "file_name"), "file_id")
+        )
+        lines = self.blocks().join(materialize(blocks, "file-blocks"), ["file_id", "block"])
         has_byte_order_mark = r"line_no = first_line_no AND startswith(line_text, '\uFEFF')"
-        within_block = "PARTITION BY file_name, block ORDER BY line_no"
+        within_block = "PARTITION BY file_id, block ORDER BY line_no"
         lines = (
             lines.withColumn("text", F.expr(f"if({has_byte_order_mark}, substr(line_text, 2), line_text)"))
-            .selectExpr("file_name", "block", "line_no", f"{without_carriage_return('text')} AS text")
+            .selectExpr("file_id", "file_name", "block", "line_no", f"{without_carriage_return('text')} AS text")
             .where(has_content("text"))
             .withColumn("position", F.expr(f"bigint(row_number() OVER ({within_block}))"))
-            .drop("line_no")
+            .drop("file_id", "line_no")
         )
         return CsvScan(files.select("file_name", "dataset", "modified_at"), lines, dialect)

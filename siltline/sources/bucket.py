@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.functions.sql_text import any_of, literal
 from siltline.functions.times import utc_time
 from siltline.session import prepare
-from siltline.sources.tables import small_table
+from siltline.sources.tables import shaped, small_table
 from siltline.storage.folders import SCANNED_PATH, Folders, literal_path
 from siltline.storage.scratch import materialize
 
@@ -89,13 +88,13 @@ class Bucket:
 
         Spark's readers take paths as a list, so this bounds how many are ever held in one process.
         """
-        first = self.first_files(listing, size)
-        if first.modified:
-            yield first
-        if len(first.modified) < size:
+        found = self.first_files(listing, size + 1).files
+        if found:
+            yield FileBatch(self, found[:size])
+        if len(found) <= size:
             return
         # A long backlog is cut into ranges once, so that no batch has to rank all that remains.
-        rest = materialize(listing.where(F.col("file_name") > max(first.modified)), "backlog")
+        rest = materialize(listing.where(F.col("file_name") >= found[size].file_name), "backlog")
         ranges = int(rest.count() / (RANGE_FILL * size)) + 1
         rest = rest.repartitionByRange(ranges, "file_name").withColumn("range", F.spark_partition_id())
         rest = materialize(rest, "ranges")
@@ -103,9 +102,9 @@ class Bucket:
             yield from self.batches(rest.where(F.col("range") == number), size)
 
     def first_files(self, listing: DataFrame, count: int) -> FileBatch:
-        """The first files of a listing by path."""
-        first = listing.select("file_name", "file_last_modified").orderBy("file_name").limit(count)
-        return FileBatch(self, dict(first.collect()))
+        """The first files of a listing by path. The listing may lack ``size_bytes``."""
+        first = shaped(listing, LISTING_SCHEMA).orderBy("file_name").limit(count)
+        return FileBatch(self, tuple(first.collect()))
 
     def _listing(self, found: DataFrame, prefix: str, endings: Iterable[str]) -> DataFrame:
         return found.selectExpr(
@@ -117,18 +116,34 @@ class Bucket:
 
 @dataclass(frozen=True)
 class FileBatch:
-    """A bounded set of a bucket's files: each one's modification time, by name."""
+    """A bounded number of rows of a bucket's listing, in path order."""
 
     bucket: Bucket
-    modified: Mapping[str, datetime]
+    files: tuple[Row, ...]
+
+    @property
+    def names(self) -> list[str]:
+        return [file.file_name for file in self.files]
 
     @property
     def paths(self) -> list[str]:
-        return [literal_path(f"{self.bucket.root}/{name}") for name in self.modified]
+        return [literal_path(f"{self.bucket.root}/{name}") for name in self.names]
 
     def only(self, names: Iterable[str]) -> FileBatch:
-        return FileBatch(self.bucket, {name: self.modified[name] for name in sorted(names)})
+        wanted = set(names)
+        return FileBatch(self.bucket, tuple(file for file in self.files if file.file_name in wanted))
+
+    def parts(self, most_bytes: int) -> Iterator[FileBatch]:
+        """Cut the batch into parts of at most this size. A larger file is a part of its own."""
+        start = total = 0
+        for place, file in enumerate(self.files):
+            size = file.size_bytes or 0
+            if place > start and total + size > most_bytes:
+                yield FileBatch(self.bucket, self.files[start:place])
+                start, total = place, 0
+            total += size
+        yield FileBatch(self.bucket, self.files[start:])
 
     def as_table(self) -> DataFrame:
-        schema = "file_name string, file_last_modified timestamp_ntz"
-        return small_table(self.bucket.spark, self.modified.items(), schema)
+        """``file_name`` and ``file_last_modified``."""
+        return small_table(self.bucket.spark, self.files, LISTING_SCHEMA).drop("size_bytes")

@@ -23,6 +23,7 @@ from siltline.functions.csv_fields import (
     without_carriage_return,
 )
 from siltline.functions.sql_text import literal, quoted, upper_case
+from siltline.operators.lookup import fits_broadcast
 from siltline.sources.bucket import FileBatch
 from siltline.sources.multiline import join_quoted_lines
 from siltline.storage.scratch import materialize
@@ -30,6 +31,9 @@ from siltline.storage.scratch import materialize
 # Checksum sums are kept modulo this prime, so that no product or total leaves 64 bits.
 PRIME = 2**31 - 1
 
+# Broadcasting the index saves a shuffle of all the text, so it may be this many times the usual size.
+INDEX_LEEWAY = 3
+
 
 def _index(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """One row per block: where it starts in its file, and the facts of that file.
@@ -103,8 +107,11 @@ class CsvScan:
             f"if({offset} >= 0 AND {offset} < line_count, lines_before + {offset},"
             " raise_error(concat(file_name, ' changed while it was being read')))"
         )
+        index = self._blocks.selectExpr("*", *per_file)
+        if fits_broadcast(self._blocks, INDEX_LEEWAY):
+            index = F.broadcast(index)
         return (
-            self._lines.join(self._blocks.selectExpr("*", *per_file), ["file_name", "block"], "left")
+            self._lines.join(index, ["file_name", "block"], "left")
             .selectExpr("*", f"{row_number} AS file_row_number", f"{split_tokens('text', self.dialect)} AS tokens")
             .where("file_row_number > 0")
         )

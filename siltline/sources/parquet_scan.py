@@ -27,10 +27,11 @@ class ParquetScan:
 
     def __init__(self, batch: FileBatch, rows: DataFrame):
         self.columns = [StructField(item.name.upper(), item.dataType) for item in rows.schema]
+        members = ", ".join(f"{name} AS {name}" for name in map(quoted, sorted(self._names)))
         self._rows = rows.selectExpr(
             f"{batch.bucket.scanned_file_name} AS file_name",
             "_metadata.row_index + 1 AS file_row_number",
-            f"struct({', '.join(f'{quoted(name)} AS {quoted(name)}' for name in sorted(self._names))}) AS record",
+            f"struct({members}) AS record",
         )
         content = f"xxhash64(file_row_number, {RECORD_TEXT})"
         totals = self._rows.groupBy("file_name").agg(
@@ -60,7 +61,7 @@ class ParquetScan:
             for i, name in enumerate(columns)
         )
         rows = self._rows.selectExpr("file_name", "file_row_number", *values)
-        return lookup(rows, self._files.drop("records"), ["file_name"])
+        return lookup(rows, self._files.drop("records"), ["file_name"], is_stored=True)
 
 
 def read_parquet(batch: FileBatch) -> list[ParquetScan]:
@@ -68,7 +69,7 @@ def read_parquet(batch: FileBatch) -> list[ParquetScan]:
     try:
         rows = batch.bucket.spark.read.parquet(*batch.paths, mergeSchema=True, recursiveFileLookup=True)
     except (Py4JJavaError, PySparkException) as failure:
-        names = sorted(batch.modified)
+        names = batch.names
         if "CANNOT_MERGE" not in str(failure) or len(names) == 1:
             raise
         middle = len(names) // 2

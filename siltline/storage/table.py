@@ -110,14 +110,6 @@ class Table:
         before, now = self.version(number).folders, self.current.folders
         return {name for name in {*before, *now} if before.get(name) != now.get(name)}
 
-    def partitions_with(self, condition: str) -> set[str]:
-        """The partitions that hold a row meeting a SQL condition."""
-        if not self.current.folders:
-            return set()
-        matches = self.read().where(condition).selectExpr(f"regexp_replace({SCANNED_PATH}, '/[^/]*$', '')")
-        folders = {row[0] for row in matches.distinct().collect()}
-        return {name for name, folder in self.current.folders.items() if folder in folders}
-
     def write(self, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True) -> dict[str, str]:
         """Write rows to new folders, by partition name. Nobody sees them before :meth:`commit`.
 
@@ -173,6 +165,16 @@ class Table:
         """Replace all rows and the schema."""
         self.commit(self.write(rows, partition_by), replacing=self.current.folders, schema=rows.schema, **notes)
 
+    def delete(self, condition: str) -> None:
+        """Drop the rows that meet a SQL condition. What remains of their partitions becomes one new partition."""
+        if not self.current.folders:
+            return
+        matches = self.read().where(condition).selectExpr(f"regexp_replace({SCANNED_PATH}, '/[^/]*$', '')")
+        folders = {row[0] for row in matches.distinct().collect()}
+        if affected := [name for name, folder in self.current.folders.items() if folder in folders]:
+            remains = self.write(self.read(affected).where(f"({condition}) IS NOT TRUE"))[WHOLE]
+            self.commit({f"remains-{self.current.number + 1:06d}": remains}, replacing=affected, partition_by=None)
+
     def adopt(self, path: str, **notes: Any) -> None:
         """Start the table from existing Parquet data, which is never changed or removed.
 

@@ -126,11 +126,21 @@ def test_listing(bucket, upload):
     assert bucket.files("missing/", [".csv"]).count() == 0
 
 
-def test_batches_cover_every_file_once(bucket, upload):
-    for number in range(6):
-        upload(f"{number}.csv", "a")
-    batches = [sorted(batch.modified) for batch in bucket.batches(bucket.files("", [".csv"]), 4)]
-    assert batches == [["0.csv", "1.csv", "2.csv", "3.csv"], ["4.csv", "5.csv"]]
+@pytest.mark.parametrize("size", [1, 4, 11, 12])
+def test_batches_cover_every_file_once_in_order(bucket, upload, size):
+    names = [f"{number:02d}.csv" for number in range(11)]
+    for name in names:
+        upload(name, "a")
+    batches = [batch.names for batch in bucket.batches(bucket.files("", [".csv"]), size)]
+    assert [name for batch in batches for name in batch] == names
+    assert batches[0] == names[:size] and all(0 < len(batch) <= size for batch in batches)
+
+
+def test_a_batch_is_cut_by_size(bucket, upload):
+    for name, size in {"a": 30, "b": 4, "c": 6, "d": 1}.items():
+        upload(f"{name}.csv", "x" * (size - 1))
+    parts = bucket.first_files(bucket.files("", [".csv"]), 9).parts(10)
+    assert [part.names for part in parts] == [["a.csv"], ["b.csv", "c.csv"], ["d.csv"]]
 
 
 def restore(spark, tmp_path, files) -> RestoredBucket:

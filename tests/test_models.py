@@ -31,7 +31,8 @@ def rows_of(data: str, table: str) -> list[dict]:
 
 def platform_accuracies(spark, data: str) -> tuple[float, float]:
     """The model's accuracy on the test rows, and that of the commonest platform per device."""
-    statement = "SELECT DISTINCT ingested_timestamp, file_name, file_row_number, device, source_platform FROM event_payloads"
+    statement = """SELECT DISTINCT ingested_timestamp, file_name, file_row_number, device, source_platform
+                   FROM event_payloads"""
     truth = {row[:3]: row[3:] for row in run_sql(data, with_definitions(statement))[1]}
     rows = learned_platform_backfill(spark, data).collect()
     roles = [
@@ -71,7 +72,9 @@ def test_platforms_ignore_accounts_that_say_nothing(spark, tmp_path):
 
 def test_test_labels_do_not_reach_the_platform_model(spark, odd_data, tmp_path):
     rows = [
-        row | {"source_platform": "leak"} if row["source_platform"] is not None and row["ingested_timestamp"] >= AUGUST else row
+        row | {"source_platform": "leak"}
+        if row["source_platform"] is not None and row["ingested_timestamp"] >= AUGUST
+        else row
         for row in rows_of(odd_data, "raw_user_events")
     ]
     platform_accuracies(spark, odd_data)
@@ -86,7 +89,8 @@ def area_under_curve(scores: np.ndarray, bought: np.ndarray) -> float:
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_propensity_ranks_april_buyers(spark, data_root, scale):
     data = str(data_root / scale)
-    in_april = "SELECT id FROM staged_user_events WHERE event_type = 'purchase' AND strftime(event_date, '%Y-%m') = '2026-04'"
+    in_april = """SELECT id FROM staged_user_events
+                  WHERE event_type = 'purchase' AND strftime(event_date, '%Y-%m') = '2026-04'"""
     buyers = {row[0] for row in run_sql(data, in_april)[1]}
     ids, _, purchases, scores = map(np.array, zip(*learned_purchase_propensity(spark, data).collect()))
     bought = np.array([account in buyers for account in ids])

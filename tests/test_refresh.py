@@ -264,3 +264,23 @@ def test_compaction_drops_only_doubled_rows_and_frees_folders(lake, bucket, uplo
     assert upkeep.unused_folders(layers) == before
     upload("items/2.csv", "id,version", "2,2")
     assert sizes(run(lake, bucket)) == {"raw": 3, "staging": 2, "recent": 2}
+
+
+def test_parquet_structs_match_by_name_and_times_stay_in_utc(spark, lake, bucket, upload):
+    dataset = replace(ITEMS, source_format="parquet")
+    deliveries = [
+        "1 AS id, 1 AS version, struct('x' AS a, 'y' AS b) AS s, TIMESTAMP_NTZ '2026-03-08 02:30:00' AS t",
+        "2 AS id, 1 AS version, struct('y' AS b, 'x' AS a) AS s, TIMESTAMP '2026-03-08 02:30:00Z' AS t",
+    ]
+    for number, columns in enumerate(deliveries):
+        spark.sql(f"SELECT {columns}").write.parquet(str(upload.root / f"items/{number}"))
+        staged = run(lake, bucket, dataset).staging.table.read()
+    assert_rows(staged.select("s.a", "s.b", "t"), [("x", "y", datetime(2026, 3, 8, 2, 30))] * 2)
+
+
+def test_retracted_records_cannot_return_through_the_quarantine(lake, bucket, upload):
+    upload("items/1.csv", "id,version", "1,1", "2,bad")
+    upload("items/2.csv", "id,version", "3,bad")
+    layers = run(lake, bucket, replace(ITEMS, overrides={"version": "int"}))
+    upkeep.retract(layers, "file_name = 'items/2.csv'")
+    assert_rows(layers.raw.repair({"version": "0"}).select("id"), [(2,)])
