@@ -3,7 +3,8 @@ WITH RECURSIVE uses AS (
 ), reachable AS (
     SELECT id, id AS origin FROM uses
     UNION
-    SELECT b.id, origin FROM reachable r JOIN uses a ON a.id = r.id JOIN uses b ON b.user_id = a.user_id WHERE origin < b.id
+    SELECT b.id, origin FROM reachable r JOIN uses a ON a.id = r.id JOIN uses b ON b.user_id = a.user_id
+        WHERE origin < b.id
 ), members AS (
     SELECT id, min(origin) AS group_id FROM reachable GROUP BY id
 )

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, event_date - lag(event_date) OVER (PARTITION BY id ORDER BY event_date) > INTERVAL 1800 SECONDS AS after_gap
+    SELECT *, event_date - lag(event_date) OVER (
+        PARTITION BY id ORDER BY event_date) > INTERVAL 1800 SECONDS AS after_gap
     FROM account_events
 ), numbered AS (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY id ORDER BY event_date) AS session FROM marked

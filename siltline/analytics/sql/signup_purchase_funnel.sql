@@ -10,7 +10,8 @@ WITH starts AS (
 ), conversions AS (
     SELECT *, (
         SELECT min(event_date) FROM account_events e
-        WHERE e.id = c.id AND event_type = 'purchase' AND event_date > comeback AND event_date <= start + INTERVAL 720 HOURS
+        WHERE e.id = c.id AND event_type = 'purchase' AND event_date > comeback
+            AND event_date <= start + INTERVAL 720 HOURS
     ) AS bought
     FROM comebacks c
 )

@@ -7,7 +7,8 @@ WITH contents AS (
 ), texts AS (
     SELECT file_name, unnest(records) AS text, generate_subscripts(records, 1) AS place
     FROM (
-        SELECT file_name, regexp_extract_all(chr(10) || content, '(?s)\n(' || field || '(?:,' || field || ')*)', 1) AS records
+        SELECT file_name, regexp_extract_all(chr(10) || content, '(?s)\n(' || field || '(?:,' || field || ')*)', 1)
+            AS records
         FROM contents
     )
 ), records AS (
@@ -15,7 +16,8 @@ WITH contents AS (
        list_transform(
            list_transform(
                regexp_extract_all(',' || text, '(?s), *("(?:[^"\\]|\\.?)*|[^,]*)[^,]*', 1),
-               lambda f: CASE WHEN f[1] = '"' THEN regexp_replace(f[2:], '\\(["\\])', '\1', 'g') ELSE rtrim(f, ' ') END),
+               lambda f: CASE WHEN f[1] = '"'
+                   THEN regexp_replace(f[2:], '\\(["\\])', '\1', 'g') ELSE rtrim(f, ' ') END),
            lambda f: CASE WHEN f NOT IN ('', 'NULL', 'null') THEN f END) AS fields
     FROM texts
     WHERE trim(text, ' ') != ''

@@ -6,6 +6,7 @@ WITH files AS (
     WHERE dataset = 'checkouts' AND file_id IN (SELECT file_id FROM landing_lines)
 )
 SELECT dataset, load_number, count(*) AS files, count(*) FILTER (loaded < parsed) AS files_with_rejects,
-       sum(parsed)::BIGINT AS rows_parsed, sum(loaded)::BIGINT AS rows_loaded, sum(parsed - loaded)::BIGINT AS rows_rejected
+       sum(parsed)::BIGINT AS rows_parsed, sum(loaded)::BIGINT AS rows_loaded, sum(parsed - loaded)::BIGINT
+           AS rows_rejected
 FROM files
 GROUP BY dataset, load_number

@@ -1,9 +1,11 @@
 WITH mendable AS MATERIALIZED (
-    SELECT file_name, file_row_number, list(column_name) AS mended, any_value(header) AS header, any_value(fields) AS fields
+    SELECT file_name, file_row_number, list(column_name) AS mended, any_value(header) AS header, any_value(fields)
+        AS fields
     FROM declared_misfits m JOIN csv_records USING (file_name, file_row_number)
     WHERE m.dataset = 'user_profiles'
     GROUP BY file_name, file_row_number
-    HAVING bool_and(column_name = 'BORN_ON' OR column_name = 'BALANCE' AND regexp_full_match(value, '-?[0-9]{1,36},[0-9]{2}'))
+    HAVING bool_and(column_name = 'BORN_ON' OR column_name = 'BALANCE'
+        AND regexp_full_match(value, '-?[0-9]{1,36},[0-9]{2}'))
 )
 SELECT file_name, file_row_number,
        fields[list_position(header, 'ID')]::BIGINT AS id,

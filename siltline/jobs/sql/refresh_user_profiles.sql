@@ -11,4 +11,5 @@ SELECT fields[list_position(header, 'ID')]::BIGINT AS id,
        file_name, file_row_number
 FROM accepted_records
 WHERE dataset = 'user_profiles'
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, wave DESC, file_name, file_row_number) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, wave DESC, file_name, file_row_number) = 1

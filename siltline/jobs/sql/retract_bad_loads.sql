@@ -1,6 +1,7 @@
 WITH rebuilt AS (
     SELECT * FROM event_payloads WHERE entries > 0 AND date_trunc('month', ingested_timestamp) != DATE '2026-06-01'
-    QUALIFY row_number() OVER (PARTITION BY id, event_type, event_date ORDER BY ingested_timestamp, file_name, file_row_number) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id, event_type, event_date ORDER BY ingested_timestamp, file_name, file_row_number) = 1
 )
 SELECT o.id, o.event_type, o.event_date,
        CASE WHEN n.file_name IS NULL THEN 'removed' ELSE 'replaced' END AS action,

@@ -6,7 +6,8 @@ WITH versions AS (
            count(*) FILTER (month = batch_month) OVER checkout AS batch_rows
     FROM (SELECT DISTINCT month AS batch_month FROM versions) JOIN versions ON month <= batch_month
     WINDOW checkout AS (PARTITION BY batch_month, checkout_id)
-    QUALIFY row_number() OVER (checkout ORDER BY updated_at DESC NULLS LAST, ingested_timestamp DESC, file_name, file_row_number) = 1
+    QUALIFY row_number() OVER (
+        checkout ORDER BY updated_at DESC NULLS LAST, ingested_timestamp DESC, file_name, file_row_number) = 1
 )
 SELECT batch_month, sum(batch_rows)::BIGINT AS rows_read,
        count(*) FILTER (first_month = batch_month) AS inserted,

@@ -6,15 +6,17 @@ from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltline.config import Dataset
 from siltline.functions.sql_text import mentions, quoted
 from siltline.layers.keyed import KeyedTable
 from siltline.operators.dedup import first_per_key
 from siltline.operators.flatten import flatten
-from siltline.operators.lookup import join_on_keys
+from siltline.operators.lookup import fits_broadcast, join_on_keys
 from siltline.sources.tables import missing_columns, with_nulls_for
 from siltline.storage.lake import Lake
+from siltline.storage.scratch import materialize
 from siltline.storage.table import Table
 
 
@@ -100,11 +102,14 @@ class StagingLayer:
 
     def withdraw(self, condition: str, remaining_raw: Table) -> None:
         """Remove the rows that meet a condition, and give their keys the best remaining RAW row instead."""
-        lost = self.table.read().where(condition)
+        keys, raw = self._rules.primary_keys, remaining_raw.read()
+        lost = materialize(self.table.read().where(condition).selectExpr(*map(quoted, keys)), "lost-keys")
         touched = self._keyed.partitions_of(lost)
-        keys = self._rules.primary_keys
-        # Winners first: that leaves one row per key for the join, however often RAW repeats a key.
-        successors = join_on_keys(staged_rows(remaining_raw.read(), self.dataset), lost, keys, "semi")
+        if fits_broadcast(lost) and not set(map(str.lower, keys)) & set(map(str.lower, self._rules.field_names)):
+            successors = staged_rows(join_on_keys(raw, F.broadcast(lost), keys, "semi"), self.dataset)
+        else:
+            # Winners first: that leaves one row per key to shuffle, however often RAW repeats a key.
+            successors = join_on_keys(staged_rows(raw, self.dataset), lost, keys, "semi")
         kept = self.table.read(touched).where(f"({condition}) IS NOT TRUE")
         repaired = kept.unionByName(successors, allowMissingColumns=True)
         self._keyed.rewrite(touched, repaired, raw_version=remaining_raw.current.number)

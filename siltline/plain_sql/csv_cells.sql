@@ -6,8 +6,11 @@ SELECT *,
            CASE WHEN regexp_full_match(value, '-?[0-9]+') AND try_cast(value AS BIGINT) IS NOT NULL THEN 'bigint' END,
            CASE WHEN regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?') THEN 'decimal' END,
            CASE WHEN regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'double' END,
-           CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d') AND try_cast(value AS DATE) IS NOT NULL THEN 'date' END,
-           CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND try_cast(value AS TIMESTAMP)::VARCHAR = value
+           CASE
+               WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d') AND try_cast(value AS DATE) IS NOT NULL THEN 'date'
+           END,
+           CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+               AND try_cast(value AS TIMESTAMP)::VARCHAR = value
                 THEN 'timestamp_ntz' END,
            CASE WHEN json_valid(value) THEN
                CASE WHEN len(json_keys(value)) = list_unique(json_keys(value)) THEN 'variant' END

@@ -4,7 +4,8 @@ SELECT file_name, dataset, wave, modified_at,
        list_transform(
            list_transform(
                regexp_extract_all(',' || text, '(?s), *("(?:[^"\\]|\\.?)*|[^,]*)[^,]*', 1),
-               lambda f: CASE WHEN f[1] = '"' THEN regexp_replace(f[2:], '\\(["\\])', '\1', 'g') ELSE rtrim(f, ' ') END),
+               lambda f: CASE WHEN f[1] = '"'
+                   THEN regexp_replace(f[2:], '\\(["\\])', '\1', 'g') ELSE rtrim(f, ' ') END),
            lambda f: CASE WHEN f NOT IN ('', 'NULL', 'null') THEN f END) AS fields
 FROM file_lines
 WHERE trim(text, ' ') != ''

@@ -16,7 +16,8 @@ SELECT by_wave, dataset, column_name,
            WHEN column_name IN ('EVENT_METADATA', 'BASKET', 'CONTEXT', 'PREFERENCES') THEN 'variant'
            WHEN bool_and('boolean' IN families) THEN 'boolean'
            WHEN bool_and('bigint' IN families) THEN 'bigint'
-           WHEN bool_and('decimal' IN families) AND max(scale) + max(whole_digits) <= 38 THEN 'decimal(38,' || max(scale) || ')'
+           WHEN bool_and('decimal' IN families) AND max(scale) + max(whole_digits) <= 38
+               THEN 'decimal(38,' || max(scale) || ')'
            WHEN bool_and('double' IN families) THEN 'double'
            WHEN bool_and('date' IN families) THEN 'date'
            WHEN bool_and('timestamp_ntz' IN families) THEN 'timestamp_ntz'

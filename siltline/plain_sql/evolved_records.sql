@@ -20,7 +20,11 @@ WITH misfits AS (
     WHERE dataset IS NOT NULL
 )
 SELECT *,
-       CASE dataset WHEN 'user_events' THEN [id, event_type, event_date] WHEN 'checkouts' THEN [checkout_id] ELSE [id] END AS key,
+       CASE dataset
+           WHEN 'user_events' THEN [id, event_type, event_date]
+           WHEN 'checkouts' THEN [checkout_id]
+           ELSE [id]
+       END AS key,
        dataset = 'user_profiles' OR regexp_matches(
            CASE dataset WHEN 'checkouts' THEN basket ELSE event_metadata END, '^\s*[\[{]\s*[^\]}\s]') AS competes
 FROM named ANTI JOIN misfits USING (by_wave, file_name, file_row_number)

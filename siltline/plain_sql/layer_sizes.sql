@@ -23,7 +23,8 @@ SELECT by_wave, run AS wave, dataset, table_name,
        END) AS row_count
 FROM (
     SELECT *, unnest(['raw', 'staging'] || CASE dataset
-        WHEN 'user_events' THEN ['de_signups', 'purchases'] WHEN 'checkouts' THEN ['paid'] ELSE ['pro'] END) AS table_name
+        WHEN 'user_events' THEN ['de_signups', 'purchases'] WHEN 'checkouts' THEN ['paid'] ELSE ['pro'] END)
+            AS table_name
     FROM ranked
 )
 GROUP BY by_wave, run, dataset, table_name

@@ -9,6 +9,7 @@ from siltline.functions.times import month_label
 from siltline.layers.raw import RawLayer
 from siltline.operators.dedup import first_per_key
 from siltline.plans.refresh import Layers
+from siltline.storage.scratch import scratch_area
 
 
 def compact(raw: RawLayer, rows: DataFrame | None = None) -> None:
@@ -44,7 +45,8 @@ def retract(layers: Layers, condition: str) -> None:
     staging.table.read().where(condition)
     raw.quarantine.delete(condition)
     raw.table.delete(condition)
-    staging.withdraw(condition, raw.table)
+    with scratch_area(layers.spark):
+        staging.withdraw(condition, raw.table)
     layers.curated.publish(staging.table)
     layers.register()
 

@@ -10,6 +10,7 @@ WITH headers AS (
 SELECT dataset, array_to_string(names, ',') AS layout, count(*) AS files, sum(records)::BIGINT AS records,
        min(modified_at) AS first_modified, max(modified_at) AS last_modified,
        array_to_string(list_sort(list_distinct(list_filter(names, lambda n: n NOT IN baseline))), ',') AS added_columns,
-       array_to_string(list_sort(list_distinct(list_filter(baseline, lambda n: n NOT IN names))), ',') AS missing_columns
+       array_to_string(list_sort(list_distinct(list_filter(baseline, lambda n: n NOT IN names))), ',')
+           AS missing_columns
 FROM headers
 GROUP BY dataset, names, baseline

@@ -8,7 +8,11 @@ WITH RECURSIVE nodes AS (
     FROM nodes, json_each(CASE WHEN json_type(node) IN ('ARRAY', 'OBJECT') THEN node END) e
 )
 SELECT source_column, json_path,
-       CASE WHEN type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'number' WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS value_kind,
+       CASE
+           WHEN type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'number'
+           WHEN type = 'VARCHAR' THEN 'string'
+           ELSE lower(type)
+       END AS value_kind,
        min(depth) AS depth, count(*) AS occurrences, count(DISTINCT row_no) AS row_count
 FROM (SELECT *, json_type(node) AS type FROM nodes WHERE node IS NOT NULL)
 GROUP BY source_column, json_path, value_kind

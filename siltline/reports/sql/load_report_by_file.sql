@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT file_name, dataset,
            (SELECT count(*) FROM csv_records r WHERE r.file_name = f.file_name) AS rows_parsed,
            (SELECT count(*) FROM accepted_records r WHERE r.file_name = f.file_name) AS rows_loaded,
-           (SELECT count(DISTINCT file_row_number) FROM declared_misfits r WHERE r.file_name = f.file_name) AS rows_rejected,
+           (SELECT count(DISTINCT file_row_number) FROM declared_misfits r WHERE r.file_name = f.file_name)
+               AS rows_rejected,
            (SELECT min(file_row_number) FROM declared_misfits r WHERE r.file_name = f.file_name) AS first_error_row
     FROM bucket_files f
     WHERE dataset IS NOT NULL

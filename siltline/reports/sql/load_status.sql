@@ -10,7 +10,11 @@ WITH files AS (
     QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY finished_at DESC NULLS LAST, file_name DESC) = 1
 )
 SELECT dataset,
-       CASE WHEN bool_and(loaded) THEN 'finished' WHEN bool_or(running AND NOT loaded) THEN 'running' ELSE 'waiting' END AS state,
+       CASE
+           WHEN bool_and(loaded) THEN 'finished'
+           WHEN bool_or(running AND NOT loaded) THEN 'running'
+           ELSE 'waiting'
+       END AS state,
        count(*) FILTER (loaded) AS loaded_files,
        count(*) FILTER (NOT loaded) AS pending_files,
        count(*) FILTER (running AND NOT loaded) AS running_files,

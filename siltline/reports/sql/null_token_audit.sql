@@ -5,7 +5,8 @@ WITH written AS (
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) > 1
 ), spellings AS (
     SELECT *, CASE WHEN f[1] = '"' THEN regexp_replace(f[2:], '\\(["\\])', '\1', 'g') ELSE rtrim(f, ' ') END AS spelling
-    FROM (SELECT dataset, file_name, unnest(header) AS column_name, unnest(tokens) AS f FROM written JOIN csv_headers USING (file_name))
+    FROM (SELECT dataset, file_name, unnest(header) AS column_name, unnest(tokens) AS f
+        FROM written JOIN csv_headers USING (file_name))
 )
 SELECT dataset, column_name, spelling, count(*) AS fields, count(DISTINCT file_name) AS files,
        spelling IN ('', 'NULL', 'null') AS loads_as_null

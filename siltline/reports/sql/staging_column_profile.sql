@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT column_name, value, count(*) AS copies,
            column_name IN ('name', 'country', 'event_type', 'file_name', 'file_checksum', 'device', 'referrer',
                            'currency', 'payment_method', 'review_note') AS is_text
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount) FROM staged_user_events))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount)
+        FROM staged_user_events))
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name, value
 )

@@ -3,4 +3,5 @@ SELECT checkout_id, id, status, updated_at,
        min(updated_at) FILTER (status = 'paid') OVER checkout AS first_paid_at
 FROM raw_checkouts
 WINDOW checkout AS (PARTITION BY checkout_id)
-QUALIFY row_number() OVER (checkout ORDER BY updated_at DESC NULLS LAST, ingested_timestamp DESC, file_name, file_row_number) = 1
+QUALIFY row_number() OVER (
+    checkout ORDER BY updated_at DESC NULLS LAST, ingested_timestamp DESC, file_name, file_row_number) = 1

@@ -14,6 +14,7 @@ from siltline.config import JsonField, Staging, Subset
 from siltline.layers.staging import StagingLayer, staged_rows
 from siltline.plans import upkeep
 from siltline.plans.status import bucket_progress, past_loads
+from siltline.session import settings
 from siltline.storage.table import Table
 from tests.support import assert_rows
 
@@ -237,14 +238,16 @@ def test_repaired_records_move_from_the_quarantine_to_all_layers(lake, bucket, u
     assert_rows(layers.raw.quarantine.read().select("file_row_number", "_rejection.bad_columns"), [(3, "ID")])
 
 
-def test_retraction_equals_a_rebuild(lake, bucket, upload):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_retraction_equals_a_rebuild(spark, lake, bucket, upload, broadcast_limit):
     upload("items/1.csv", "id,version", "2,1", "4,2")
     run(lake, bucket)
     upload("items/2.csv", "id,version", "2,9", "3,9")
     upload("items/3.csv", "id,version", "6,1")
     layers = run(lake, bucket)
     untouched = layers.raw.table.current.folders["load-000001"]
-    upkeep.retract(layers, "file_name = 'items/2.csv'")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        upkeep.retract(layers, "file_name = 'items/2.csv'")
     layers = run(lake, bucket)
     assert untouched in layers.raw.table.current.folders.values()
     assert_rows(layers.staging.table.read(), staged_rows(layers.raw.table.read(), ITEMS).collect())

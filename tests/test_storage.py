@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from siltline.session import prepare, run_together, settings
 from siltline.storage.catalog import register, register_view
-from siltline.storage.scratch import materialize, scratch_area
+from siltline.storage.scratch import materialize, scratch_area, scratch_folder
 from siltline.storage.table import Table
 from tests.support import assert_rows
 
@@ -94,6 +95,24 @@ def test_scratch_lies_in_the_shared_folder_and_an_area_removes_only_its_own(spar
     assert ids(outside) == [0]
 
 
+def session_without_shared_folder(master: str) -> SimpleNamespace:
+    """A stand-in, since the setting cannot be taken back in a running session."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_a_local_session_gets_a_temporary_scratch_folder():
+    session = session_without_shared_folder("local[2]")
+    first, second = (Path(urlparse(scratch_folder(session, "work")).path) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.parent.is_dir()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session_without_shared_folder("yarn"), "work")
+
+
 def test_settings_of_the_user_are_kept(spark):
     with settings(spark, {"spark.sql.codegen.hugeMethodLimit": 1234}):
         assert prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "1234"
