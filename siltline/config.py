@@ -55,7 +55,8 @@ LINEAGE_SPELLINGS = {
 }
 
 _ALIASED = re.compile(r"\s*(?P<expression>.+)\s+AS\s+(?P<alias>\w+)\s*", re.IGNORECASE | re.DOTALL)
-_JSON_ACCESS = re.compile(r"(?P<source>[\w.]+)(?::|(?=\[))(?P<path>[^:]+)::(?P<type>\w+(?:\([\d, ]+\))?)\s*")
+_JSON_ACCESS = re.compile(r"(?P<source>[\w.]+)(?::|(?=\[))(?P<path>(?:(?!::).)+)::(?P<type>\w+(?:\([\d, ]+\))?)\s*")
+_QUOTED_KEY_OR_COLON = re.compile(r'(\[[^\]]*\])|[.:]?"([^"]*)"|:')
 
 
 class ConfigError(ValueError):
@@ -291,7 +292,11 @@ def _field(entry: str | Mapping[str, str]) -> JsonField | SqlField:
     if not aliased:
         raise ConfigError(f"field {entry!r} must end in 'AS <name>'")
     access = _JSON_ACCESS.fullmatch(aliased["expression"])
-    return JsonField(aliased["alias"], **access.groupdict()) if access else SqlField(**aliased.groupdict())
+    if not access:
+        return SqlField(**aliased.groupdict())
+    # In this spelling a key may follow a colon or stand in double quotes: a:"b.c" is a['b.c'].
+    path = _QUOTED_KEY_OR_COLON.sub(lambda step: step[1] or (f"['{step[2]}']" if step[2] else "."), access["path"])
+    return JsonField(aliased["alias"], path, access["type"], access["source"])
 
 
 def _staging(entry: Mapping[str, Any]) -> Staging:

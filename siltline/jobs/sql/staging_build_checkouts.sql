@@ -13,4 +13,5 @@ SELECT checkout_id, id, status, updated_at,
 FROM checkout_payloads
 WHERE basket_entries > 0 AND context_entries > 0
 QUALIFY row_number() OVER (
-    PARTITION BY checkout_id ORDER BY updated_at DESC NULLS LAST, ingested_timestamp DESC, file_name, file_row_number) = 1
+    PARTITION BY checkout_id
+    ORDER BY updated_at DESC NULLS LAST, ingested_timestamp DESC, file_name, file_row_number) = 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +50,20 @@ def bucket_progress(raw: RawLayer, bucket: Bucket) -> DataFrame:
     return loading_progress(files.selectExpr("*", f"{literal(raw.dataset.name)} AS dataset", "false AS running"))
 
 
-def past_loads(raw: RawLayer) -> DataFrame:
-    """One row per logged load: its files and records, and how many of those RAW and the quarantine now hold."""
+def rows_per_file(raw: RawLayer, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The log of loaded files, with a column per given table: how many of its rows came from the file."""
     files = shaped(raw.log.read(), LOG_SCHEMA)
     (file_name,) = raw.dataset.lineage_names("file_name")
-    for table, count in ((raw.table, "rows_loaded"), (raw.quarantine, "rows_rejected")):
-        per_file = shaped(table.read(), f"{quoted(file_name)} string").toDF("file_name").groupBy("file_name").count()
-        files = files.join(per_file.withColumnRenamed("count", count), "file_name", "left")
+    for column, rows in tables.items():
+        counts = shaped(rows, f"{quoted(file_name)} string").toDF("file_name").groupBy("file_name").count()
+        files = files.join(counts.withColumnRenamed("count", column), "file_name", "left")
+    return files.fillna(0, list(tables))
+
+
+def past_loads(raw: RawLayer) -> DataFrame:
+    """One row per logged load: its files and records, and how many of those RAW and the quarantine now hold."""
     return (
-        files.fillna(0, ["rows_loaded", "rows_rejected"])
+        rows_per_file(raw, {"rows_loaded": raw.table.read(), "rows_rejected": raw.quarantine.read()})
         .groupBy(F.lit(raw.dataset.name).alias("dataset"), "load_number")
         .agg(
             F.expr("max(loaded_at) AS loaded_at"),

@@ -1,7 +1,8 @@
 WITH last_events AS (
     SELECT * FROM event_payloads WHERE entries > 0
     QUALIFY row_number() OVER (
-        PARTITION BY id, event_type, event_date ORDER BY ingested_timestamp DESC, file_name DESC, file_row_number DESC) = 1
+        PARTITION BY id, event_type, event_date
+        ORDER BY ingested_timestamp DESC, file_name DESC, file_row_number DESC) = 1
 )
 SELECT f.id, f.event_type, f.event_date,
        concat_ws(',',

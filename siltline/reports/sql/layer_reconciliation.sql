@@ -7,7 +7,8 @@ SELECT ingested_timestamp::DATE AS load_day, count(*) AS raw_rows,
 FROM (
     SELECT *, coalesce(entries > 0, false) AS competes,
            competes AND row_number() OVER (
-               PARTITION BY competes, id, event_type, event_date ORDER BY ingested_timestamp, file_name, file_row_number) = 1 AS wins
+               PARTITION BY competes, id, event_type, event_date
+               ORDER BY ingested_timestamp, file_name, file_row_number) = 1 AS wins
     FROM event_payloads
 )
 GROUP BY load_day

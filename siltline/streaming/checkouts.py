@@ -13,7 +13,7 @@ from siltline.storage.lake import Lake
 from siltline.storage.scratch import materialize, scratch_area
 from siltline.storage.table import Table
 from siltline.streaming.replay import Replay
-from siltline.streaming.runner import Stream
+from siltline.streaming.runner import LARGE_STATE, Stream
 
 # The least of these is the newest version: times count backwards, and a missing one comes last.
 NEWEST_FIRST = f"updated_at IS NULL, {EPOCH} - updated_at, {EPOCH} - ingested_timestamp, file_name, file_row_number"
@@ -37,7 +37,7 @@ def maintain_checkouts(versions: DataFrame, table: Table, checkpoint: str) -> St
         with scratch_area(table.spark):
             current.upsert(materialize(changed, "changed"))
 
-    return Stream(states, upsert, checkpoint, "update", large_state=True)
+    return Stream(states, upsert, checkpoint, "update", LARGE_STATE)
 
 
 def stream_latest_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

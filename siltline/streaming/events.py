@@ -33,7 +33,7 @@ from siltline.sources.tables import read_table, shaped
 from siltline.storage.lake import Lake
 from siltline.storage.table import WHOLE, Table
 from siltline.streaming.replay import Replay
-from siltline.streaming.runner import Stream
+from siltline.streaming.runner import LARGE_STATE, Stream, small_state
 
 MEMORY = "7 days"
 
@@ -112,7 +112,7 @@ def maintain_load_monitor(events: DataFrame, table: Table, checkpoint: str) -> S
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )
     monitor = KeyedTable(table, ["window_start"])
-    return Stream(windows, lambda changed, _: monitor.upsert(changed), checkpoint, "update")
+    return Stream(windows, lambda changed, _: monitor.upsert(changed), checkpoint, "update", small_state(table.spark))
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def maintain_unknown_keys(events: DataFrame, table: Table, checkpoint: str) -> S
         .select("entry_key", "first_row.*", "row_count")
     )
     unknown = KeyedTable(table, ["entry_key"])
-    return Stream(keys, lambda changed, _: unknown.upsert(changed), checkpoint, "update")
+    return Stream(keys, lambda changed, _: unknown.upsert(changed), checkpoint, "update", small_state(table.spark))
 
 
 def stream_new_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def maintain_first_sightings(events: DataFrame, table: Table, checkpoint: str) -
     def append(batch: DataFrame, number: int) -> None:
         table.commit({f"batch-{number:06d}": table.write(batch)[WHOLE]}, schema=batch.schema)
 
-    return Stream(firsts, append, checkpoint, large_state=True)
+    return Stream(firsts, append, checkpoint, state_settings=LARGE_STATE)
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siltline.session import settings
@@ -19,6 +19,11 @@ LARGE_STATE = {
 }
 
 
+def small_state(spark: SparkSession) -> dict[str, int]:
+    """Settings for state of a few thousand rows. Each partition commits its own store in every batch."""
+    return {"spark.sql.shuffle.partitions": max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // 64)}
+
+
 @dataclass(frozen=True)
 class Stream:
     """Streaming rows, and what to do with each batch of them.
@@ -30,13 +35,13 @@ class Stream:
     sink: Callable[[DataFrame, int], object]
     checkpoint: str
     output_mode: str = "append"
-    large_state: bool = False
+    state_settings: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs at an interval such as '1 minute', or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.sink).outputMode(self.output_mode).trigger(**trigger)
-        with settings(self.rows.sparkSession, LARGE_STATE if self.large_state else {}):
+        with settings(self.rows.sparkSession, self.state_settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:

@@ -33,6 +33,8 @@ def test_defaults():
         ("DOC:id::NUMBER AS PURCHASE_ID", JsonField("PURCHASE_ID", "id", "NUMBER", "DOC")),
         ("doc:a.b[0]::number(10, 2) as price", JsonField("price", "a.b[0]", "number(10, 2)", "doc")),
         ("doc[0].sku::string AS sku", JsonField("sku", "[0].sku", "string", "doc")),
+        ('doc:a:b."c:d.e"::string AS deep', JsonField("deep", "a.b['c:d.e']", "string", "doc")),
+        ("doc:a::int + doc:b::int AS total", SqlField("total", "doc:a::int + doc:b::int")),
         ("CAST(x AS int) + 1 AS y", SqlField("y", "CAST(x AS int) + 1")),
         ({"path": "device"}, JsonField("device", "device")),
         ({"alias": "n", "expression": "length(name)"}, SqlField("n", "length(name)")),
