@@ -14,6 +14,7 @@ from siltline.plans.refresh import Layers, refresh
 from siltline.plans.status import bucket_progress, past_loads
 from siltline.sources.bucket import Bucket
 from siltline.storage.lake import Lake
+from siltline.storage.scratch import scratch_area
 from siltline.streaming.files import watch
 
 ROWS_SHOWN = 50
@@ -108,7 +109,8 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of tables."""
-    _deliver(all_jobs()[options.name](_session(), options.data), options.output)
+    with scratch_area(_session()):
+        _deliver(all_jobs()[options.name](_session(), options.data), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField
 
 from siltline.functions.sql_text import quoted
+from siltline.operators.lookup import estimated_bytes
 from siltline.operators.merge import ACTION, insert_rows, merge_rows
 from siltline.sources.tables import with_nulls_for
 from siltline.storage.table import Table, grown, partition_name, read_folders
 
+WELL_SIZED_FILE = 32 * 2**20
+
 
 class KeyedTable:
     """Upserts into a table whose partitions follow from its keys.
@@ -37,12 +40,14 @@ class KeyedTable:
             return stored
         return stored & {row[0] for row in rows.selectExpr(partition_name(self.partition_by)).distinct().collect()}
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, **notes: Any) -> dict[str, str]:
+    def rewrite(
+        self, partitions: Collection[str], rows: DataFrame, *, gather: bool = True, **notes: Any
+    ) -> dict[str, str]:
         """Replace partitions by rows, adding any new columns, in one commit. Returns the new folders."""
         if self.partition_by:
             # Fails, as it should, if the partition depends on a column outside the key.
             rows.selectExpr(*map(quoted, self.keys)).selectExpr(self.partition_by)
-        folders = self.table.write(rows, self.partition_by)
+        folders = self.table.write(rows, self.partition_by, gather=gather)
         if unread := (folders.keys() & self.table.current.folders.keys()) - set(partitions):
             raise ValueError(f"{self.partition_by} gave other partitions on a second look: {sorted(unread)}")
         schema = grown(self.table.schema, rows.drop(ACTION).schema)
@@ -57,23 +62,41 @@ class KeyedTable:
         *,
         stored_competes: bool = False,
         ignore: Collection[str] = (),
-        partitions: set[str] | None = None,
+        located_by: DataFrame | None = None,
         **notes: Any,
     ) -> DataFrame:
         """Merge rows in (see ``merge_rows``), first creating the table or adding the columns it lacks.
 
+        ``located_by`` may give rows that fall into the same partitions but are cheaper to compute.
         Returns all rows of the table afterwards, each with the ``_action`` that this upsert took.
         """
         table = self.table
         table.ensure_columns(incoming.drop(*ignore).schema)
-        touched = self.partitions_of(incoming) if partitions is None else partitions
+        located_by = incoming if located_by is None else located_by
+        touched = self.partitions_of(located_by)
         stored = with_nulls_for(table.read(touched), self.keys)
         if touched:
             merged = merge_rows(stored, incoming, self.keys, order, stored_competes=stored_competes, ignore=ignore)
         else:
             merged = insert_rows(stored, incoming, self.keys, order, ignore)
-        written = self.rewrite(touched, merged, **notes)
+        written = self.rewrite(touched, merged, gather=self._would_scatter(stored, located_by), **notes)
         with_action = grown(table.schema, [StructField(ACTION, StringType())])
         rewritten = read_folders(table.spark, with_action, written.values())
         untouched = table.read(set(table.current.folders) - set(written))
         return rewritten.unionByName(untouched.selectExpr("*", f"'kept' AS {ACTION}"))
+
+    def _would_scatter(self, stored: DataFrame, incoming: DataFrame) -> bool:
+        """Tell whether writing straight from the merge's tasks would give small files.
+
+        Every task holds keys of every partition. A small merge is worth a second shuffle that
+        gathers them; a large one, for which that shuffle would be dear, fills its files without it.
+        """
+        sizes = [estimated_bytes(rows) for rows in (stored, incoming)]
+        if self.partition_by is None or None in sizes:
+            return True
+        tasks = int(self.table.spark.conf.get("spark.sql.shuffle.partitions"))
+        files_per_task = sum(sizes) // (tasks * WELL_SIZED_FILE)
+        if not files_per_task:
+            return True
+        name = partition_name(self.partition_by)
+        return stored.selectExpr(name).union(incoming.selectExpr(name)).distinct().count() > files_per_task

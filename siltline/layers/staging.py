@@ -125,7 +125,7 @@ class StagingLayer:
             self.dataset.order,
             stored_competes=stored_competes,
             ignore=rules.exclude_columns,
-            partitions=self._keyed.partitions_of(candidates if by_field else raw),
+            located_by=candidates if by_field else raw,
             **notes,
         )
 

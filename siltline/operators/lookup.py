@@ -12,11 +12,20 @@ from siltline.storage.scratch import materialize
 
 HOT_KEYS = 10_000
 
+# Spark gives a source of unknown size 2^63 bytes, and scales that down as columns are dropped.
+UNKNOWN_SIZE = 2**55
+
+
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The size that Spark plans with, which for stored rows is that of their files. None if it has no idea."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < UNKNOWN_SIZE else None
+
 
 def fits_broadcast(rows: DataFrame, leeway: int = 1) -> bool:
     """Check Spark's size for the rows against ``leeway`` times ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = leeway * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = estimated_bytes(rows)
+    return size is not None and size <= leeway * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
@@ -32,15 +33,18 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.files.minPartitionNum": cores,
         # Buckets hold many small files: pack them into fewer tasks, and list them in fewer tasks.
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 8),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(cores, 256),
         # The JVM never compiles longer methods, and the conversions of a wide table easily exceed this.
         "spark.sql.codegen.hugeMethodLimit": 8000,
+        # Split a skewed join even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Shredding turns JSON keys into Parquet columns, where keys that differ only in case clash.
         "spark.sql.variant.inferShreddingSchema": "false",
     }
     if is_local(spark):
+        # One machine opens files cheaply, and keeps its few cores busy with few, small tasks.
         defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         defaults["spark.sql.files.openCostInBytes"] = "16k"
         defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for key, value in defaults.items():
@@ -72,5 +76,5 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     All steps run to their end even if one fails; the first failure is then raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -7,6 +7,7 @@ import os
 from datetime import UTC, datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from siltline.functions.csv_fields import CsvDialect
@@ -14,6 +15,7 @@ from siltline.session import settings
 from siltline.sources.archive import BucketArchive
 from siltline.sources.csv_scan import read_csv
 from siltline.sources.restore import RestoredBucket
+from siltline.tasks import write_file_pieces
 from tests.support import archive_rows, assert_rows, physical_plan, write_tables
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
@@ -160,6 +162,16 @@ def test_restoring_is_exact_and_repeatable(spark, tmp_path):
     assert (tmp_path / "restored/none.csv").read_bytes() == b""
 
 
+def test_a_store_without_offsets_is_written_as_one_stream_per_file(tmp_path):
+    def batch(names: list[str], contents: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"file_path": names, "offset": [0] * len(names), "content": contents})
+
+    batches = [batch(["a.csv", "b.gz"], [b"1\n", b"2\n"]), batch(["b.gz"], [b"3\n"])]
+    assert list(write_file_pieces(str(tmp_path))(iter(batches))) == []
+    assert (tmp_path / "a.csv").read_bytes() == b"1\n"
+    assert gzip.decompress((tmp_path / "b.gz").read_bytes()) == b"2\n3\n"
+
+
 def test_restoring_stays_inside_the_bucket(spark, tmp_path):
     with pytest.raises(Exception, match="not a path inside the bucket"):
         restore(spark, tmp_path, [("../escaped.csv", ["a"])]).receive()

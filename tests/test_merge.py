@@ -9,6 +9,7 @@ import pytest
 from siltline.layers.keyed import KeyedTable
 from siltline.operators.dedup import first_per_key
 from siltline.operators.merge import merge_rows
+from siltline.session import settings
 from siltline.sources.tables import small_table
 from tests.support import assert_rows, physical_plan
 
@@ -64,6 +65,17 @@ def test_only_touched_partitions_are_rewritten(spark, lake):
     }
 
 
+@pytest.mark.parametrize("well_sized_file, gathered", [(2**30, True), (1, False)])
+def test_only_small_merges_are_shuffled_again_for_writing(spark, lake, monkeypatch, well_sized_file, gathered):
+    monkeypatch.setattr("siltline.layers.keyed.WELL_SIZED_FILE", well_sized_file)
+    table = lake.table("staging", "shop", "t")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for start in (0, 500):
+            KeyedTable(table, ["id"], "id % 2").upsert(spark.range(start, start + 1000))
+    assert_rows(table.read(), [(number,) for number in range(1500)])
+    assert (len(table.read().inputFiles()) == 2) == gathered
+
+
 def test_any_batching_and_any_layout_give_the_same_table(spark, lake):
     draw, table, best = Random(1), lake.table("staging", "shop", "t"), {}
     for layout in (None, "k % 3", "k % 3", "concat('a/b: %', k div 8)", "concat('a/b: %', k div 8)", None):
