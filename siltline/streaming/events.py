@@ -24,8 +24,8 @@ from siltline.datasets import (
     USER_EVENTS,
 )
 from siltline.functions.json_values import is_non_empty_text
-from siltline.functions.sql_text import any_of, literal_list, quoted_list
-from siltline.functions.times import day_of, month_label, month_of, utc_instant
+from siltline.functions.sql_text import any_of, literal, literal_list, quoted_list
+from siltline.functions.times import EPOCH, day_of, month_label, month_of, slot_of
 from siltline.layers.keyed import KeyedTable
 from siltline.layers.staging import StagingLayer
 from siltline.operators.flatten import object_entries
@@ -33,9 +33,10 @@ from siltline.sources.tables import read_table, shaped
 from siltline.storage.lake import Lake
 from siltline.storage.table import WHOLE, Table
 from siltline.streaming.replay import Replay
-from siltline.streaming.runner import LARGE_STATE, Stream, small_state
+from siltline.streaming.runner import Stream, small_state
 
-MEMORY = "7 days"
+MEMORY_SECONDS = 7 * 24 * 3600
+MEMORY = f"INTERVAL {MEMORY_SECONDS} SECONDS"
 
 # One narrow row per purchase: all that is needed to tell whether a late row displaces a counted one.
 COUNTED_PURCHASES = replace(USER_EVENTS, name="counted_purchases").with_staging(
@@ -149,35 +150,57 @@ def stream_new_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def maintain_first_sightings(events: DataFrame, table: Table, checkpoint: str) -> Stream:
-    """Append each event in the batch that first brings its key, and forget the key seven days of ingestion later.
+def _first_sightings(batch: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The rows whose key was last seen too long ago, or never, by the memory or earlier in the batch.
 
-    The watermark follows the loader's clock, not the events' own unreliable dates, so rows must come
-    in load order, give or take those seven days. Repeats are dropped per input split first, so a
-    flood of one key reaches that key's task as one row per split and load.
+    Within one stretch of the memory's length only a key's first row can pass, so each task reduces
+    its rows to one per key and stretch before the shuffle.
     """
-    firsts = (
-        events.selectExpr("*", f"{utc_instant('ingested_timestamp')} AS seen_at", "spark_partition_id() AS lane")
-        .withWatermark("seen_at", MEMORY)
-        .dropDuplicates([*EVENT_KEY, "seen_at", "lane"])
-        .dropDuplicatesWithinWatermark(list(EVENT_KEY))
-        .drop("seen_at", "lane")
+    row = f"struct({quoted_list(LOAD_ORDER)}, struct({quoted_list(batch.columns)}) AS event)"
+    stretches = batch.groupBy(*EVENT_KEY, F.expr(f"{slot_of('ingested_timestamp', MEMORY_SECONDS)} AS stretch")).agg(
+        F.expr(f"min({row}).event AS event"), F.expr("max(ingested_timestamp) AS last_seen")
     )
+    seen_before = f"""max(last_seen) OVER (
+        PARTITION BY {quoted_list(EVENT_KEY)} ORDER BY stretch NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return (
+        stretches.unionByName(remembered, allowMissingColumns=True)
+        .selectExpr("event", f"event.ingested_timestamp - {seen_before} <= {MEMORY} AS is_repeat")
+        .where("event IS NOT NULL AND is_repeat IS NOT TRUE")
+        .select("event.*")
+    )
+
+
+def maintain_first_sightings(events: DataFrame, table: Table, memory: Table, checkpoint: str) -> Stream:
+    """Append each event in the batch that brings it, unless its key was seen in the seven days before.
+
+    ``memory`` holds just the keys of the last seven days, by the loader's clock rather than the
+    events' own unreliable dates. ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy and
+    discard late rows. Here the first copy passes, and so does a late row with an unknown key.
+    """
 
-    def append(batch: DataFrame, number: int) -> None:
-        table.commit({f"batch-{number:06d}": table.write(batch)[WHOLE]}, schema=batch.schema)
+    def pass_on(batch: DataFrame, number: int) -> None:
+        if memory.current.notes.get("batch", -1) >= number:
+            return
+        sightings = batch.selectExpr(*EVENT_KEY, "ingested_timestamp AS last_seen")
+        remembered = shaped(memory.read(), sightings.schema.toDDL())
+        passed = table.write(_first_sightings(batch, remembered))[WHOLE]
+        table.commit({f"batch-{number:06d}": passed}, schema=batch.schema)
+        seen = remembered.unionByName(sightings)
+        now = seen.selectExpr(f"coalesce(max(last_seen), {EPOCH})").first()[0]
+        recent = seen.where(f"last_seen >= {literal(now)} - {MEMORY}")
+        memory.replace(recent.groupBy(*EVENT_KEY).agg(F.expr("max(last_seen) AS last_seen")), batch=number)
 
-    return Stream(firsts, append, checkpoint, state_settings=LARGE_STATE)
+    return Stream(events, pass_on, checkpoint)
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass the events on without their repeats, a month of loads at a time, with state that stays bounded.
+    """Pass the events on as they are loaded, dropping those whose key came within the last seven days.
 
-    Every key gets through at least once, and again only after it has been forgotten. Copies that
-    arrive in the same batch count as simultaneous, so any one of them may be the one that passes.
+    As long as batches follow load order, the result does not depend on where they are cut.
     """
     events, lake = read_table(spark, data_dir, "raw_user_events"), Lake.scratch(spark)
     replay = Replay(events, month_label("ingested_timestamp"))
-    table = _curated_table(lake, "first_sightings")
-    replay.run(maintain_first_sightings(replay.rows, table, lake.checkpoint("first_sightings")))
+    table, memory = _curated_table(lake, "first_sightings"), _curated_table(lake, "recent_keys")
+    replay.run(maintain_first_sightings(replay.rows, table, memory, lake.checkpoint("first_sightings")))
     return shaped(table.read(), events.schema.toDDL())

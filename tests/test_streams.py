@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
 from siltline import Dataset, Layers
 from siltline.config import Staging, Subset
@@ -53,6 +54,7 @@ def test_files_load_once_across_restarts_and_header_changes(lake, bucket, upload
         events.stream_curated_revenue,
         events.stream_load_monitor,
         events.stream_new_payload_keys,
+        events.stream_bounded_dedup,
         checkouts.stream_latest_checkouts,
     ],
 )
@@ -68,18 +70,29 @@ def test_a_replayed_batch_changes_nothing(spark, odd_data, monkeypatch, job):
     assert_rows(job(spark, odd_data), run_sql(odd_data, plain_sql(job))[1])
 
 
-def test_keys_are_remembered_for_seven_days_and_then_forgotten(spark, lake, tmp_path):
-    sightings = [(0, 1), (0, 1), (0, None), (6, 1), (6, None), (6, 2), (30, 3), (31, 1), (31, 3)]
+def deduplicated(spark, lake, folder, sightings: list[tuple], delivery: str) -> tuple[DataFrame, DataFrame]:
+    """The (day, account) sightings that pass, and the accounts remembered at the end."""
     rows = [
         {"id": account, "ingested_timestamp": datetime(2026, 3, 2) + timedelta(day), "file_row_number": day}
         for day, account in sightings
     ]
-    replay = Replay(
-        read_table(spark, write_tables(tmp_path, raw_user_events=rows), "raw_user_events"), "date(ingested_timestamp)"
-    )
-    table = lake.table("curated", "shop", "firsts")
-    replay.run(events.maintain_first_sightings(replay.rows, table, lake.checkpoint("firsts")))
-    assert_rows(table.read().select("file_row_number", "id"), [(0, 1), (0, None), (6, 2), (30, 3), (31, 1)])
+    replay = Replay(read_table(spark, write_tables(folder, raw_user_events=rows), "raw_user_events"), delivery)
+    table, memory = (lake.table("curated", "shop", name) for name in ("firsts", "memory"))
+    replay.run(events.maintain_first_sightings(replay.rows, table, memory, lake.checkpoint("firsts")))
+    return table.read().select("file_row_number", "id"), memory.read().select("id")
+
+
+@pytest.mark.parametrize("delivery", ["date(ingested_timestamp)", "'all at once'"])
+def test_keys_are_remembered_for_seven_days_and_then_forgotten(spark, lake, tmp_path, delivery):
+    sightings = [(0, 1), (0, 1), (0, None), (6, 1), (6, None), (6, 2), (13, 2), (14, None), (30, 3), (31, 1), (31, 3)]
+    passed, remembered = deduplicated(spark, lake, tmp_path, sightings, delivery)
+    assert_rows(passed, [(0, 1), (0, None), (6, 2), (14, None), (30, 3), (31, 1)])
+    assert_rows(remembered, [(1,), (3,)])
+
+
+def test_a_very_late_event_is_not_lost(spark, lake, tmp_path):
+    passed, _ = deduplicated(spark, lake, tmp_path, [(0, 1), (90, 2)], "if(id = 1, 'second', 'first')")
+    assert_rows(passed, [(0, 1), (90, 2)])
 
 
 def test_bounded_dedup_passes_every_key_and_no_close_repeat(spark, odd_data):
