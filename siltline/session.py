@@ -21,7 +21,7 @@ _settings_lock = RLock()
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole application runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
