@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.operators.lookup import lookup
+from siltline.session import prepare
 from siltline.storage.scratch import materialize
-from siltline.tasks import label_components
 
-# A graph that has shrunk to this many edges is finished in one task.
-SMALL_GRAPH_SETTING = "spark.siltline.smallGraphEdges"
-SMALL_GRAPH_EDGES = 250_000
+# Passes that share an order of the nodes. The second one collapses any star around the first one's leader.
+PASSES_PER_ORDER = 2
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -20,36 +18,33 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the least hash."""
+    """Each node follows the least of itself and its neighbours: by a seeded hash, or with seed 0 by value."""
     neighbours = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    own, theirs = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("node", "other"))
-    least = f"least({own}, {theirs})"
-    return materialize(neighbours.groupBy("node").agg(F.expr(f"min({least}).node AS component")), "leaders")
+    own, theirs = (f"struct(if({seed} = 0, 0, xxhash64({seed}, {end})), {end} AS node)" for end in ("node", "other"))
+    return materialize(neighbours.groupBy("node").agg(F.expr(f"min(least({own}, {theirs})).node component")), "leaders")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their stored label. A node that has none stands for itself."""
-    labels = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup(rows, labels, [column], "left", is_stored=True)
+    labelled = rows.join(labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (``node``, ``other``): each linked ``node``, and one node of its ``component``.
 
-    Every pass merges nodes into their leaders and shrinks the graph by a constant factor on
-    average, so even a chain takes only logarithmically many passes. A hub's edges are reduced
-    inside each task, and each pass is written out, so a lost executor costs at most one pass.
+    Every pass merges nodes into their leaders, until no edge is left. A new random order shrinks the
+    graph by a constant factor on average, so even a chain takes only logarithmically many passes. A
+    hub's edges are reduced inside each task and split in joins. Each pass is written out, so a lost
+    executor costs one pass at most.
     """
-    small = int(edges.sparkSession.conf.get(SMALL_GRAPH_SETTING, str(SMALL_GRAPH_EDGES)))
+    prepare(edges.sparkSession)
     edges, passes = _simple_edges(edges), []
-    while edges.count() > small:
-        leaders = _leaders(edges, seed=len(passes))
+    while not edges.isEmpty():
+        leaders = _leaders(edges, seed=len(passes) // PASSES_PER_ORDER)
         passes.append(leaders)
-        half_moved = materialize(relabel(edges, "node", leaders), "edges")
-        edges = _simple_edges(relabel(half_moved, "other", leaders))
-    schema = edges.withColumnRenamed("other", "component").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(label_components, schema), "components")
+        edges = _simple_edges(relabel(relabel(edges, "node", leaders), "other", leaders))
+    labels = passes.pop() if passes else edges.withColumnRenamed("other", "component")
     for leaders in reversed(passes):
         labels = materialize(relabel(leaders, "component", labels), "components")
     return labels

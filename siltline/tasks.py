@@ -12,7 +12,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -99,19 +98,3 @@ def count_json_paths(batches: Batches) -> Batches:
             ]
             if totals:
                 yield pa.record_batch([list(values) for values in zip(*totals)], schema=PATH_COUNTS)
-
-
-def label_components(batches: Batches) -> Batches:
-    """Label each node of a small graph (columns ``node`` and ``other``) with one node of its component."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks]).dictionary_encode()
-    left, right = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

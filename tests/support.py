@@ -72,8 +72,8 @@ def archive_rows(files: Iterable[tuple[str, int, object, Sequence[str]]]) -> dic
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(statement)
         return list(result.columns), result.fetchall()
 

@@ -10,7 +10,7 @@ from statistics import median
 
 import pytest
 
-from siltline.operators.components import SMALL_GRAPH_SETTING, connected_components
+from siltline.operators.components import connected_components
 from siltline.operators.lookup import lookup
 from siltline.operators.ordered import exact_medians, missing_ranges, sessions, validity_periods
 from siltline.operators.set_overlap import SetFamily
@@ -89,7 +89,7 @@ def test_sessions(spark):
     assert_rows(sessions(events, "k", "t", 1800, {"events": "true"}), expected)
 
 
-@pytest.mark.parametrize("limits", [{}, {SMALL_GRAPH_SETTING: 0}, {SMALL_GRAPH_SETTING: 40, **NO_BROADCAST}], ids=str)
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST], ids=str)
 def test_connected_components(spark, limits):
     draw = Random(6)
     chain, star = [(node, node + 1) for node in range(150)], [(200, node) for node in range(201, 300)]
