@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltline.llm.steps import spread, store, store_result
-from siltline.llm.text import ascii_lower, spare_names, whole_text
+from siltline.llm.text import DOCUMENT, ascii_lower, document_key, identified, spare_names, whole_text, with_runs
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII.
 WORD_CHARACTER = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]"
@@ -35,7 +35,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
-    """One row per occurrence of a window, and one without a ``width`` so that no document is missing.
+    """One row per occurrence of a window, and one without an ``end`` so that no document is missing.
 
     Windows may differ in width, so the first probe hashes only as many words as the shortest has
     and answers with the widths worth trying. The second compares the words themselves.
@@ -45,14 +45,14 @@ def _hits(docs: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
         return F.xxhash64(*(F.get(words, start + step) for step in range(shortest))).alias("opening")
 
     widths = windows.select(opening("phrase", F.lit(0)), F.size("phrase").alias("width")).distinct()
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
+    texts = identified(docs).select(*DOCUMENT, _words().alias("words"))
     places = texts.withColumn("start", F.explode_outer(F.expr(f"sequence(0, greatest(0, size(words) - {shortest}))")))
     probed = places.select("*", opening("words", F.col("start"))).join(F.broadcast(widths), "opening", "left")
     candidates = probed.where("width IS NOT NULL OR start = 0").selectExpr(
-        "doc_id", "text_hash", "size(words) AS n_words", "start", "slice(words, start + 1, width) AS phrase"
+        *DOCUMENT, "size(words) AS n_words", "start", "slice(words, start + 1, width) AS phrase"
     )
     verified = candidates.join(F.broadcast(windows), "phrase", "left").where("items IS NOT NULL OR start = 0")
-    return verified.withColumn("width", F.when(F.col("items").isNotNull(), F.size("phrase"))).drop("phrase")
+    return verified.withColumn("end", F.expr("if(items IS NULL, NULL, start + size(phrase))")).drop("phrase")
 
 
 def _all_hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
@@ -65,19 +65,11 @@ def _all_hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) ->
 
 
 def _per_document(hits: DataFrame) -> DataFrame:
-    document = ["doc_id", "text_hash", "n_words"]
-    in_order = Window.partitionBy(*document).orderBy("start", "width")
-    reach = F.max(F.col("start") + F.col("width")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_span = F.coalesce(F.col("start") > reach, F.lit(True))
-    spans = (
-        hits.withColumn("opens_span", opens_span.cast("int"))
-        .withColumn("span", F.sum("opens_span").over(in_order))
-        .groupBy(*document, "span")
-        .agg(
-            F.min("start").alias("start"),
-            F.expr("max(start + width) AS end"),
-            F.expr("array_distinct(flatten(collect_set(items))) AS items"),
-        )
+    document = [*DOCUMENT, "n_words"]
+    spans = with_runs(hits, document).groupBy(*document, "run").agg(
+        F.expr("min(start) FILTER (WHERE end IS NOT NULL) AS start"),
+        F.expr("max(end) AS end"),
+        F.expr("array_distinct(flatten(collect_set(items))) AS items"),
     )
     return spans.groupBy(*document).agg(
         F.expr("array_sort(collect_list(struct(start, end)) FILTER (WHERE end IS NOT NULL)) AS spans"),
@@ -107,7 +99,7 @@ def find_contamination(
 
     def build() -> DataFrame:
         windows = _benchmark_windows(benchmark, window_words)
-        return _per_document(_all_hits(spread(docs).select("doc_id", "text"), windows, max_broadcast_bytes))
+        return _per_document(_all_hits(spread(docs), windows, max_broadcast_bytes))
 
     report = store_result(docs.sparkSession, "contamination", build).withColumns(
         {
@@ -121,8 +113,8 @@ def find_contamination(
 
 def _join_report(docs: DataFrame, report: DataFrame, spans: str, how: str) -> DataFrame:
     (key,) = spare_names(docs, "key")
-    found = report.select(F.struct("doc_id", "text_hash").alias(key), F.col("spans").alias(spans))
-    return docs.join(found, F.struct("doc_id", F.xxhash64("text").alias("text_hash")) == F.col(key), how).drop(key)
+    found = report.select(F.struct(*DOCUMENT).alias(key), F.col("spans").alias(spans))
+    return docs.join(found, document_key() == F.col(key), how).drop(key)
 
 
 def drop_contaminated(docs: DataFrame, report: DataFrame) -> DataFrame:

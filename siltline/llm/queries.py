@@ -6,20 +6,29 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.llm.decontamination import find_contamination
 from siltline.llm.exact_dedup import exact_duplicates
+from siltline.llm.jaccard_join import similarity_classes
+from siltline.llm.language import identify_languages, train_language_model
 from siltline.llm.mixing import plan_mix, repeating_weights
+from siltline.llm.repeats import remove_repeats
 from siltline.llm.sharding import assign_shards, stored_size
 from siltline.llm.steps import spread, store
 from siltline.llm.text import whole_text, word_count
+from siltline.llm.token_store import TokenStore
 from siltline.llm.url_filter import judge_urls, rule_table
 from siltline.sources.tables import read_table
+from siltline.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
+TOKENIZER_FILE = "byte_bpe_50k.json"
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -28,6 +37,11 @@ URL_RULES = (
 )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is at least 0.8 similar to."""
+    return similarity_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes of each document, in three epochs at most."""
     docs = spread(read_table(spark, data_dir, "documents"))
@@ -42,6 +56,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all strings of 100 bytes that came earlier are gone."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out third of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 3 <=> 1"))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     report = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -55,6 +87,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write token files with the vocabulary in ``$TOKENIZER_DIR``, and check-sum each document as read back."""
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokens = TokenStore.write(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"), vocabulary)
+    return tokens.read(as_bytes=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the last one with the very same text."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))

@@ -1,15 +1,29 @@
-"""Column expressions that several operators share."""
+"""Expressions over documents, words and spans that several operators share."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+# What tells documents apart, also where ids are null or repeat.
+DOCUMENT = ("doc_id", "text_hash")
+
+
+def document_key() -> Column:
+    """The ``DOCUMENT`` of a row with ``doc_id`` and ``text``, as a struct: unlike its fields, that is never null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """Just the ``DOCUMENT`` columns and ``text``."""
+    return docs.select(document_key().alias("document"), "text").select("document.*", "text")
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -31,6 +45,13 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def with_runs(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``run``, a number that is the same for a key's spans (``start``, ``end``) that overlap or touch."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("run", F.col("start") > reach).withColumn("run", F.count_if("run").over(in_order))
+
+
 def spare_names(rows: DataFrame, *labels: str) -> list[str]:
     """Names for working columns that clash with none of the caller's."""
     prefix = "_"
