@@ -11,7 +11,7 @@ from siltline.config import ConfigError, Dataset, load_config
 from siltline.job_list import all_jobs
 from siltline.plans import upkeep
 from siltline.plans.refresh import Layers, refresh
-from siltline.plans.status import bucket_progress, past_loads
+from siltline.plans.status import bucket_progress, failed_files, past_loads
 from siltline.sources.bucket import Bucket
 from siltline.storage.lake import Lake
 from siltline.storage.scratch import scratch_area
@@ -38,6 +38,11 @@ def _layers(options: argparse.Namespace) -> list[Layers]:
     return [Layers(Lake(_session(), options.lake), dataset) for dataset in _datasets(options)]
 
 
+def _bucket(options: argparse.Namespace) -> Bucket:
+    inventory = _session().read.parquet(options.inventory) if options.inventory else None
+    return Bucket(_session(), options.bucket, inventory=inventory)
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -48,8 +53,10 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Load new files, merge and publish. The first run creates the tables."""
     datasets, spark = _datasets(options), _session()
-    for layers in refresh(Lake(spark, options.lake), Bucket(spark, options.bucket), datasets):
+    for layers in refresh(Lake(spark, options.lake), _bucket(options), datasets, retry=options.retry):
         _deliver(layers.sizes())
+        if not (failures := failed_files(layers.raw)).isEmpty():
+            _deliver(failures)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -60,9 +67,11 @@ def _watch(options: argparse.Namespace) -> None:
 
 
 def _status(options: argparse.Namespace) -> None:
-    """Show the pending files and the latest loads."""
+    """Show the pending and the failed files, and the latest loads."""
     for layers in _layers(options):
-        _deliver(bucket_progress(layers.raw, Bucket(layers.spark, options.bucket)))
+        with scratch_area(layers.spark):
+            _deliver(bucket_progress(layers.raw, _bucket(options)))
+        _deliver(failed_files(layers.raw))
         _deliver(past_loads(layers.raw).orderBy("load_number", ascending=False))
 
 
@@ -132,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh_, watch_, status = map(lake_command, (_refresh, _watch, _status))
     for reads_bucket in (refresh_, watch_, status):
         reads_bucket.add_argument("--bucket", required=True, help="where the files are uploaded")
+    for lists_once in (refresh_, status):
+        lists_once.add_argument("--inventory", help="a Parquet table of the bucket's files, in place of listing it")
+    refresh_.add_argument("--retry", action="store_true", help="also try the files that failed before")
     watch_.add_argument("--every", default="1 minute", help="how often to look for files")
     sql = lake_command(_sql)
     sql.add_argument("query")

@@ -18,23 +18,26 @@ import yaml
 from siltline.functions.csv_fields import CsvDialect
 from siltline.functions.sql_text import mentions, quoted
 
-# Type names common in SQL warehouses, and the Spark types they mean.
-TYPE_NAMES = {
-    "number": "decimal(38,0)",
-    "numeric": "decimal(38,0)",
-    "decimal": "decimal(38,0)",
-    "integer": "int",
-    "long": "bigint",
-    "float": "double",
-    "real": "double",
-    "text": "string",
-    "varchar": "string",
-    "json": "variant",
-    "object": "variant",
-    "array": "variant",
-    "datetime": "timestamp_ntz",
-    "timestamp_ltz": "timestamp",
+# The Spark types, and the names that each goes by in Spark and in SQL warehouses. As in a warehouse,
+# INTEGER and its like hold 38 digits, and FLOAT 64 bits. The sized names ask for narrower storage.
+TYPE_SPELLINGS = {
+    "decimal(38,0)": "number numeric decimal dec integer int smallint tinyint byteint",
+    "bigint": "bigint long int64",
+    "int": "int32",
+    "double": "double doubleprecision float float4 float8 real",
+    "string": "string text varchar nvarchar char nchar character charactervarying time",
+    "binary": "binary varbinary",
+    "boolean": "boolean bool",
+    "date": "date",
+    "timestamp_ntz": "timestamp_ntz timestampntz datetime timestampwithouttimezone",
+    "timestamp": "timestamp timestamp_ltz timestamp_tz timestamptz timestampwithtimezone timestampwithlocaltimezone",
+    "variant": "variant json object array",
 }
+TYPE_NAMES = {name: data_type for data_type, names in TYPE_SPELLINGS.items() for name in names.split()}
+MAX_PRECISION = 38
+
+# What may stand inside array<>, map<> and struct<>, which are spelled in Spark's own way.
+NESTED_TYPE_NAMES = {*TYPE_SPELLINGS, *"array map struct decimal integer long smallint tinyint float".split()}
 
 # What a load knows about each record, with its type. Lineage columns are expressions over these.
 LINEAGE_FACTS = {
@@ -57,22 +60,39 @@ LINEAGE_SPELLINGS = {
 _ALIASED = re.compile(r"\s*(?P<expression>.+)\s+AS\s+(?P<alias>\w+)\s*", re.IGNORECASE | re.DOTALL)
 _JSON_ACCESS = re.compile(r"(?P<source>[\w.]+)(?::|(?=\[))(?P<path>(?:(?!::).)+)::(?P<type>\w+(?:\([\d, ]+\))?)\s*")
 _QUOTED_KEY_OR_COLON = re.compile(r'(\[[^\]]*\])|[.:]?"([^"]*)"|:')
+_SIZED_TYPE = re.compile(r"(?P<family>\w+)(?:\((?P<size>\d+)(?:,(?P<scale>\d+))?\))?")
+_NESTED_TYPE_NAME = re.compile(r"(?:`[^`]*`|\w+)(?:\s*:|\s+(?=\w))|([a-z]\w*)")
 
 
 class ConfigError(ValueError):
     """A configuration that cannot be run."""
 
 
-def spark_type(name: str) -> str:
-    """Translate a configured type name into Spark's spelling."""
+def declared_type(name: str) -> str:
+    """Translate a configured type name into Spark's spelling. Text of a limited length is ``varchar(n)``."""
     if "<" in name:
         kind, bracket, members = name.strip().partition("<")
+        used = _NESTED_TYPE_NAME.findall(name.lower())
+        if name.count("<") != name.count(">") or not set(filter(None, used)) <= NESTED_TYPE_NAMES:
+            raise ConfigError(f"unknown type {name!r}")
         return kind.lower() + bracket + members
-    family, bracket, size = name.replace(" ", "").lower().partition("(")
-    known = TYPE_NAMES.get(family)
-    if known is None:
-        return name.strip().lower()
-    return f"decimal({size}" if bracket and known.startswith("decimal") else known
+    parts = _SIZED_TYPE.fullmatch(name.replace(" ", "").lower())
+    data_type = TYPE_NAMES.get(parts["family"]) if parts else None
+    if data_type is None:
+        raise ConfigError(f"unknown type {name!r}")
+    if parts["size"] and data_type.startswith("decimal"):
+        precision, scale = int(parts["size"]), int(parts["scale"] or 0)
+        if not max(scale, 1) <= precision <= MAX_PRECISION:
+            raise ConfigError(f"{name!r} must have 1 to {MAX_PRECISION} digits, and no more behind the point")
+        return f"decimal({precision},{scale})"
+    is_limited_text = parts["size"] and data_type == "string" and parts["family"] != "time"
+    return f"varchar({parts['size']})" if is_limited_text else data_type
+
+
+def spark_type(name: str) -> str:
+    """The type in which values of a configured type are stored."""
+    data_type = declared_type(name)
+    return "string" if data_type.startswith("varchar(") else data_type
 
 
 def _refuse_repeats(what: str, names: Iterable[str]) -> None:
@@ -136,7 +156,8 @@ class Staging:
     """How RAW rows become one flat row per key.
 
     The first row by ``sort_key`` wins; without one, the earliest ingested. ``partition_by`` is a
-    Spark SQL expression over the primary keys. A merge rewrites only the partitions it has rows for.
+    Spark SQL expression over the primary keys. A merge rewrites only the partitions in which it
+    changes a row. In SQL its value is the column ``partition_column``, on which filters skip partitions.
     """
 
     primary_keys: tuple[str, ...]
@@ -144,6 +165,7 @@ class Staging:
     exclude_columns: tuple[str, ...] = ()
     flatten: tuple[Flatten, ...] = ()
     partition_by: str | None = None
+    partition_column: str | None = None
 
     def __post_init__(self) -> None:
         if not self.primary_keys:
@@ -197,7 +219,8 @@ class Dataset:
     A column's type is its override, else what ``sample_files`` files suggest, or text when
     ``infer_types`` is off. Keys, sort keys and filters may use ``expected_columns`` before any file
     has brought them; until then they are null. A backlog is taken in loads of at most
-    ``files_per_load`` files and ``bytes_per_load`` bytes, each committed on its own.
+    ``files_per_load`` files and ``bytes_per_load`` bytes, each committed on its own. A path loads
+    once, or with ``reload_changed`` again whenever its content differs from what was last loaded.
     """
 
     name: str
@@ -211,6 +234,7 @@ class Dataset:
     sample_files: int = 5
     files_per_load: int = 100_000
     bytes_per_load: int = 4 * 2**40
+    reload_changed: bool = False
     source_format: str = "csv"
     file_endings: tuple[str, ...] = ()
     dialect: CsvDialect = CsvDialect()
@@ -228,6 +252,9 @@ class Dataset:
             raise ConfigError("max_file_count and files_per_load must be at least 1")
         if not self.order:
             raise ConfigError("rows cannot be ranked: give a sort_key or lineage columns")
+        fields = (item for block in self.staging.flatten for item in block.fields if isinstance(item, JsonField))
+        for data_type in (*self.overrides.values(), *(item.type for item in (*self.lineage, *fields))):
+            declared_type(data_type)
         _refuse_repeats("layers", vars(self.databases).values())
         _refuse_repeats("subsets", subset_names)
         _refuse_repeats("lineage columns", (column.name for column in self.lineage))
@@ -245,7 +272,12 @@ class Dataset:
 
     @property
     def declared_types(self) -> dict[str, str]:
-        """The overrides as Spark types, by upper-cased column name."""
+        """The types that overridden columns' values must fit, by upper-cased column name."""
+        return {name.upper(): declared_type(data_type) for name, data_type in self.overrides.items()}
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        """The types that overridden columns are stored in, by upper-cased column name."""
         return {name.upper(): spark_type(data_type) for name, data_type in self.overrides.items()}
 
     @property
@@ -300,7 +332,7 @@ def _field(entry: str | Mapping[str, str]) -> JsonField | SqlField:
 
 
 def _staging(entry: Mapping[str, Any]) -> Staging:
-    _refuse_unknown(entry, "primary_keys sort_key exclude_columns flatten_columns partition_by")
+    _refuse_unknown(entry, "primary_keys sort_key exclude_columns flatten_columns partition_by partition_column")
     blocks = (
         Flatten(**{**block, "fields": tuple(map(_field, _listed(block, "fields")))})
         for block in _listed(entry, "flatten_columns")
@@ -311,6 +343,7 @@ def _staging(entry: Mapping[str, Any]) -> Staging:
         exclude_columns=_listed(entry, "exclude_columns"),
         flatten=tuple(blocks),
         partition_by=entry.get("partition_by"),
+        partition_column=entry.get("partition_column"),
     )
 
 
@@ -321,8 +354,9 @@ def _subset(entry: Mapping[str, Any]) -> Subset:
 
 
 def _lineage_column(entry: Mapping[str, str]) -> LineageColumn:
-    expression = str(entry["expression"])
-    return LineageColumn(entry["name"], entry["type"], LINEAGE_SPELLINGS.get(expression.upper(), expression))
+    words = re.split(r"([\w$]+)", str(entry["expression"]).strip())
+    expression = "".join(LINEAGE_SPELLINGS.get(word.upper(), word) for word in words)
+    return LineageColumn(entry["name"], entry["type"], expression)
 
 
 def _dialect(entry: Mapping[str, Any]) -> CsvDialect:
@@ -333,7 +367,7 @@ def _dataset(entry: Mapping[str, Any], shared: Mapping[str, Any]) -> Dataset:
     _refuse_unknown(
         entry,
         "namespace schema bucket_path staging subsets column_overrides expected_columns infer_types"
-        " max_file_count files_per_load bytes_per_load source_format file_endings csv",
+        " max_file_count files_per_load bytes_per_load reload_changed source_format file_endings csv",
     )
     return Dataset(
         name=entry["namespace"].lower(),
@@ -347,6 +381,7 @@ def _dataset(entry: Mapping[str, Any], shared: Mapping[str, Any]) -> Dataset:
         sample_files=entry.get("max_file_count", Dataset.sample_files),
         files_per_load=entry.get("files_per_load", Dataset.files_per_load),
         bytes_per_load=entry.get("bytes_per_load", Dataset.bytes_per_load),
+        reload_changed=entry.get("reload_changed", Dataset.reload_changed),
         source_format=entry.get("source_format", Dataset.source_format),
         file_endings=_listed(entry, "file_endings"),
         dialect=_dialect(entry.get("csv") or {}),

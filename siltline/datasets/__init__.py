@@ -15,6 +15,8 @@ INFERRED_USER_ACTIVITY = load_config(CONFIG_FOLDER / "user_activity_inferred.yam
 
 CHECKOUT_DETAILS, CHECKOUT_LINES, EVENT_SEGMENTS = load_config(CONFIG_FOLDER / "user_activity_details.yaml")
 
+MIGRATED_EVENTS, MIGRATED_PROFILES = load_config(CONFIG_FOLDER / "user_activity_migrated.yaml")
+
 EVENT_KEY = USER_EVENTS.staging.primary_keys
 PAYLOAD = "event_metadata"
 PAYLOAD_FIELDS = USER_EVENTS.staging.flatten[0].fields

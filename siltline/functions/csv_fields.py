@@ -18,8 +18,8 @@ class CsvDialect:
 
     Spaces around a field are dropped. ``escape`` acts only inside quotes, and only before a quote
     or itself; set it to the quote for files that double their quotes. Null tokens are null whether
-    quoted or not. Text between a closing quote and the next delimiter is ignored. An unclosed quote
-    runs to the end of its line or, with ``multiline``, on into the next lines.
+    quoted or not. A load rejects a record with text between a closing quote and the next delimiter. An
+    unclosed quote runs to the end of its line or, with ``multiline``, on into the next lines.
     """
 
     delimiter: str = ","
@@ -90,6 +90,14 @@ def token_value(token: str, dialect: CsvDialect) -> str:
     return f"if({is_null_token(token, dialect)}, NULL, {token_text(token, dialect)})"
 
 
+def has_text_after_quote(record: str, dialect: CsvDialect) -> str:
+    """True if a closing quote is followed by more than spaces, as when quotes are escaped in another dialect."""
+    comma, quote, inside = _regex_char(dialect.delimiter), _regex_char(dialect.quote), _inside_quotes(dialect)
+    sound_field = f" *+(?:{quote}{inside}{quote} *+|(?!{quote})[^{comma}]*+){comma}"
+    pattern = rf"(?s)\A(?:{sound_field})*+ *+{quote}{inside}{quote} *+[^{comma}]"
+    return f"(contains({record}, {literal(dialect.quote)}) AND {record} RLIKE {literal(pattern)})"
+
+
 def ends_inside_quotes(line: str, dialect: CsvDialect, *, starts_inside: bool) -> str:
     """True if a quoted field is still open at the end of the line."""
     comma, quote, inside = _regex_char(dialect.delimiter), _regex_char(dialect.quote), _inside_quotes(dialect)

@@ -2,19 +2,66 @@
 
 from __future__ import annotations
 
+# Spark's parser gives up below this many levels.
+MAX_DEPTH = 999
+
+
+def _is_flat_object(text: str) -> str:
+    """True if the only closing brace is the last character, so that nothing can follow the object."""
+    return f"(startswith({text}, '{{') AND octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1)"
+
+
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
+def parse_sealed(text: str) -> str:
+    """Parse text in a way that shows whether it was one value; :func:`unseal` then gives that value.
+
+    ``try_parse_json`` stops after the first value and overlooks whatever follows. So text is put in
+    an array ahead of its own hash, which comes back as the second element only if it was one value.
+    """
+    return f"try_parse_json(if({_is_flat_object(text)}, {text}, concat('[', {text}, ',', {_seal(text)}, ']')))"
+
+
+def _is_intact(sealed: str, text: str) -> str:
+    has_seal = f"try_variant_get({sealed}, '$[1]', 'string') <=> {_seal(text)}"
+    return f"({sealed} IS NOT NULL AND ({_is_flat_object(text)} OR {has_seal}))"
+
+
+def unseal(sealed: str, text: str) -> str:
+    """The value in the result of :func:`parse_sealed`; null unless the text was exactly that value."""
+    value = f"if({_is_flat_object(text)}, {sealed}, try_variant_get({sealed}, '$[0]', 'variant'))"
+    return f"if({_is_intact(sealed, text)}, {value}, NULL)"
+
 
 def parse_json(text: str) -> str:
     """Parse text into a variant; null unless it is exactly one JSON value with no key twice in an object.
 
-    ``try_parse_json`` stops after the first value and overlooks whatever follows. Nothing can follow
-    an object whose only closing brace is the last character. Any other text is put in an array
-    ahead of its own hash, which comes back as the second element only if the text was one value.
+    A projection works the repeated parse out once. Filters and generators do not: see ``with_json``.
     """
-    before_brace = f"octet_length(substring_index({text}, '}}', 1))"
-    flat_object = f"startswith({text}, '{{') AND {before_brace} = octet_length({text}) - 1"
-    seal = f"string(xxhash64({text}))"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    return f"if(({flat_object}) OR try_variant_get({sealed}, '$[1]', 'string') = {seal}, try_parse_json({text}), NULL)"
+    return unseal(parse_sealed(text), text)
+
+
+def is_valid_json(text: str) -> str:
+    """True if :func:`parse_json` gives a value, in one parse wherever it is used."""
+    has_seal = f"try_variant_get({parse_sealed(text)}, '$[1]', 'string') <=> {_seal(text)}"
+    return f"if({_is_flat_object(text)}, try_parse_json({text}) IS NOT NULL, {has_seal})"
+
+
+def opening_brackets(text: str) -> str:
+    """The number of opening brackets and braces in JSON text, which its depth cannot exceed."""
+    return f"(octet_length({text}) - octet_length(replace(replace({text}, '['), '{{')))"
+
+
+def is_too_deep(text: str) -> str:
+    """True if the brackets outside strings balance, but nest deeper than the parser follows."""
+    brackets = rf"""split(regexp_replace({text}, r'(?s)"(?:[^"\\]++|\\.)*+"|[^\[\]{{}}]', ''), '')"""
+    step = "if(bracket IN ('[', '{'), 1, -1)"
+    deeper = f"(at, bracket) -> struct(at.level + {step} AS level, greatest(at.deepest, at.level) AS deepest)"
+    verdict = f"at -> at.level = 0 AND at.deepest > {MAX_DEPTH}"
+    nests = f"aggregate({brackets}, struct(0 AS level, 0 AS deepest), {deeper}, {verdict})"
+    return f"({opening_brackets(text)} > {MAX_DEPTH} AND {nests})"
 
 
 def as_object(value: str) -> str:
@@ -50,10 +97,15 @@ def is_non_empty(value: str) -> str:
 def is_non_empty_text(text: str) -> str:
     """Like :func:`is_non_empty`, for JSON text whose parsed value is not needed."""
     opens_with_entry = rf"{text} RLIKE r'\A\s*+[\[{{]\s*+[^\]}}]'"
-    return f"coalesce({opens_with_entry} AND {parse_json(text)} IS NOT NULL, false)"
+    return f"coalesce({opens_with_entry} AND {is_valid_json(text)}, false)"
 
 
 def kind_of(value: str) -> str:
     """Name a value's kind: object, array, string, boolean, null or number."""
-    kinds = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
-    return f"if({value} IS NULL, NULL, coalesce({kinds}[substr(schema_of_variant({value}), 1, 3)], 'number'))"
+    # These two casts look at the top level only. A container's schema would take all that it holds.
+    scalars = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
+    return f"""CASE
+        WHEN try_variant_get({value}, '$', 'struct<>') IS NOT NULL THEN 'object'
+        WHEN try_variant_get({value}, '$', 'array<struct<>>') IS NOT NULL THEN 'array'
+        WHEN {value} IS NOT NULL THEN coalesce({scalars}[schema_of_variant({value})], 'number')
+    END"""

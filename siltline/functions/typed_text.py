@@ -43,6 +43,8 @@ def from_text(text: str, data_type: str) -> str:
     """Convert a file's field to a type; null if it does not fit. Decimals round half away from zero."""
     if data_type == "string":
         return text
+    if data_type.startswith("varchar("):
+        return f"if(length({text}) <= {data_type.removeprefix('varchar')}, {text}, NULL)"
     if data_type == "variant":
         return parse_json(text)
     if data_type.startswith(("array<", "map<", "struct<")):

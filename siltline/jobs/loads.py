@@ -9,11 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.config import Dataset, LineageColumn
+from siltline.config import STANDARD_LINEAGE, Dataset, LineageColumn, spark_type
 from siltline.datasets import (
     CHECKOUTS,
     EVENT_COLUMNS,
     INFERRED_USER_ACTIVITY,
+    MIGRATED_EVENTS,
+    MIGRATED_PROFILES,
     ORIGIN_COLUMNS,
     PAYLOAD,
     PAYLOAD_COLUMNS,
@@ -38,8 +40,8 @@ STAGED_EVENT_COLUMNS = f"{EVENT_COLUMNS}, {PAYLOAD_COLUMNS}, {ORIGIN_COLUMNS}"
 # The archive ends with November, so this is when a load of all of it would have run.
 ARCHIVE_CLOSED = datetime(2026, 12, 1)
 
-# A decimal comma is an honest amount. A birth date that cannot exist is not worth losing the profile for.
-PROFILE_FIXES = {"balance": "regexp_replace(value, ',([0-9]{2})$', '.$1')", "born_on": "NULL"}
+# A decimal comma is an honest amount. An impossible birth date or an unclear consent is not worth losing a profile for.
+PROFILE_FIXES = {"balance": "regexp_replace(value, ',([0-9]{2})$', '.$1')", "born_on": "NULL", "newsletter": "NULL"}
 
 
 def with_payload_entries(raw: Table) -> DataFrame:
@@ -60,6 +62,31 @@ def raw_load_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def custom_lineage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the events with lineage columns that the configuration names, types and computes.
+
+    The load is triggered twice, and the second trigger finds nothing to do.
+    """
+    trial = Trial(spark, data_dir, MIGRATED_EVENTS)
+    raw = RawLayer(trial.lake, MIGRATED_EVENTS)
+    raw.load(trial.bucket.receive(), clock=ARCHIVE_CLOSED)
+    raw.load(trial.bucket)
+    lineage = ", ".join(f"{column.name} {spark_type(column.type)}" for column in MIGRATED_EVENTS.lineage)
+    return shaped(raw.table.read(), f"id bigint, event_type string, event_date timestamp_ntz, {lineage}")
+
+
+def warehouse_type_names_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the profiles with types spelled as in a SQL warehouse. Values beyond a length or precision are rejected."""
+    trial = Trial(spark, data_dir, MIGRATED_PROFILES)
+    raw = RawLayer(trial.lake, replace(MIGRATED_PROFILES, lineage=STANDARD_LINEAGE))
+    raw.load(trial.bucket.receive())
+    return shaped(
+        raw.table.read(),
+        f"{ORIGIN_COLUMNS}, id decimal(38,0), email string, tier string, postcode string, balance decimal(5,2),"
+        " risk_score double, newsletter boolean, born_on date, updated_at timestamp_ntz, points decimal(38,0)",
+    )
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a loader that fell behind: load the event files that its log does not show as loaded.
 
@@ -133,7 +160,7 @@ def first_load_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stamped_with_wave(dataset: Dataset, wave: int) -> Dataset:
-    return replace(dataset, lineage=(*dataset.lineage, LineageColumn("wave", "int", str(wave))))
+    return replace(dataset, lineage=(*dataset.lineage, LineageColumn("wave", "int32", str(wave))))
 
 
 def refresh_user_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from siltline.plans.trial import Trial
 from siltline.sources.bucket import LISTING_SCHEMA
 from siltline.sources.csv_scan import CsvScan, read_csv
 from siltline.sources.tables import union_all
+from siltline.storage.scratch import materialize
 
 FEEDBACK = Dataset(
     "feedback", "support", "support/feedback", Staging(("feedback_id",)), dialect=CsvDialect(multiline=True)
@@ -27,8 +28,12 @@ def _scan_restored(
     """Restore the files of datasets that share a dialect, and stack what ``read`` makes of them."""
     bucket = Trial(spark, data_dir, *datasets).bucket.receive()
     listing = union_all(spark, (bucket.files(item.prefix, item.endings) for item in datasets), LISTING_SCHEMA)
-    batches = bucket.batches(listing, datasets[0].files_per_load)
-    return union_all(spark, (read(read_csv(batch, datasets[0].dialect)) for batch in batches), schema)
+    parts = []
+    for batch in bucket.batches(listing, datasets[0].files_per_load):
+        # A scan holds its paths, so each is written out before the next one begins.
+        parts[-1:] = [materialize(rows, "scanned") for rows in parts[-1:]]
+        parts.append(read(read_csv(batch, datasets[0].dialect)))
+    return union_all(spark, parts, schema)
 
 
 def _text_columns(spark: SparkSession, data_dir: str, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +45,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every dataset's non-empty CSV files, at any depth, with size and modification time."""
     bucket = Trial(spark, data_dir, *USER_ACTIVITY).bucket.receive()
     listings = (
-        bucket.files(item.prefix, item.endings).selectExpr(
+        bucket.files(item.prefix, item.endings).where("size_bytes > 0").selectExpr(
             "file_name AS file_path",
             f"{literal(item.name)} AS dataset",
             "size_bytes",

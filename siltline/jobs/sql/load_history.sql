@@ -3,7 +3,7 @@ WITH files AS (
            (SELECT count(*) FROM csv_records r WHERE r.file_name = f.file_name) AS parsed,
            (SELECT count(*) FROM accepted_records r WHERE r.file_name = f.file_name) AS loaded
     FROM bucket_files f
-    WHERE dataset = 'checkouts' AND file_id IN (SELECT file_id FROM landing_lines)
+    WHERE dataset = 'checkouts'
 )
 SELECT dataset, load_number, count(*) AS files, count(*) FILTER (loaded < parsed) AS files_with_rejects,
        sum(parsed)::BIGINT AS rows_parsed, sum(loaded)::BIGINT AS rows_loaded, sum(parsed - loaded)::BIGINT

@@ -4,7 +4,7 @@ WITH mendable AS MATERIALIZED (
     FROM declared_misfits m JOIN csv_records USING (file_name, file_row_number)
     WHERE m.dataset = 'user_profiles'
     GROUP BY file_name, file_row_number
-    HAVING bool_and(column_name = 'BORN_ON' OR column_name = 'BALANCE'
+    HAVING bool_and(column_name IN ('BORN_ON', 'NEWSLETTER') OR column_name = 'BALANCE'
         AND regexp_full_match(value, '-?[0-9]{1,36},[0-9]{2}'))
 )
 SELECT file_name, file_row_number,

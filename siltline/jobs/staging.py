@@ -91,7 +91,7 @@ def staging_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_merge_latest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert with the latest delivery winning, so that corrections count, and tell what happened to each key."""
     staging = _adopted_events(spark, data_dir, USER_EVENTS.with_staging(sort_key=("ingested_timestamp DESC",)))
-    merged = staging.merge(read_table(spark, data_dir, "raw_user_events"))
+    merged = staging.with_actions(staging.merge(read_table(spark, data_dir, "raw_user_events")))
     event = ("id", "name", "country", "event_type", "event_date")
     return merged.selectExpr(
         *event, *LOAD_ORDER, *PAYLOAD_NAMES, "review_note", "source_platform", f"{ACTION} AS action"
@@ -148,11 +148,12 @@ def staging_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for month, rows_read in sorted(raw.groupBy(F.expr(month_of("ingested_timestamp"))).count().collect()):
         start = f"TIMESTAMP_NTZ '{month}'"
         batch = raw.where(f"ingested_timestamp >= {start} AND ingested_timestamp < {start} + INTERVAL 1 MONTH")
-        report = staging.merge_batch(batch).selectExpr(
+        actions = staging.merge_batch(batch).select(ACTION)
+        report = actions.unionByName(staging.table.read().select("status"), allowMissingColumns=True).selectExpr(
             f"DATE '{month}' AS batch_month",
             f"{rows_read}L AS rows_read",
             *(f"count_if({ACTION} = '{action}') AS {action}" for action in ("inserted", "updated", "stale")),
-            "count(*) AS staging_rows",
+            f"count_if({ACTION} IS NULL) AS staging_rows",
             "count_if(status = 'paid') AS paid_rows",
         )
         reports.append(report)

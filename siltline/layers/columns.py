@@ -1,9 +1,11 @@
-"""Deciding which columns a batch of CSV files adds to RAW, and their types."""
+"""Deciding which columns new files add to RAW, and their types."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,8 @@ from siltline.operators.dedup import top_per_key
 from siltline.operators.inference import chosen_type, header_columns, type_evidence
 from siltline.sources.bucket import Bucket, FileBatch
 from siltline.sources.csv_scan import CsvScan, read_csv
+from siltline.sources.parquet_scan import read_parquet
+from siltline.storage.scratch import scratch_area
 
 
 @dataclass(frozen=True)
@@ -26,31 +30,67 @@ class NewColumn:
 
 
 def sample_scan(bucket: Bucket, listing: DataFrame, dataset: Dataset) -> tuple[FileBatch, CsvScan] | None:
-    """Scan the first ``sample_files`` files that have a header, opening as few others as possible."""
+    """Scan the first ``sample_files`` readable files that have a header, opening as few others as possible."""
     count = dataset.sample_files
     while True:
-        batch = bucket.first_files(listing, count)
-        if not batch.files:
-            return None
-        scan = read_csv(batch, dataset.dialect)
-        sample = bucket.first_files(scan.files.where("header IS NOT NULL"), dataset.sample_files)
-        if sample == batch:
-            return batch, scan
-        if len(sample.files) == dataset.sample_files or len(batch.files) < count:
-            return (sample, read_csv(sample, dataset.dialect)) if sample.files else None
+        listed = bucket.first_files(listing, count)
+        sample = batch = listed.opened("csv").loadable
+        if batch.files:
+            scan = read_csv(batch, dataset.dialect)
+            sample = batch.only(bucket.first_files(scan.files.where("header IS NOT NULL"), dataset.sample_files).names)
+        if len(sample.files) == dataset.sample_files or len(listed.files) < count:
+            return (sample, scan if sample == batch else read_csv(sample, dataset.dialect)) if sample.files else None
         count *= 2
 
 
+def _first_files_by_column(scan: CsvScan, count: int) -> dict[str | None, list[str]]:
+    """For each header name, in order of first appearance, the first files that have it."""
+    samples: dict[str | None, list[str]] = {}
+    for row in sorted(top_per_key(header_columns(scan.files), ["column_name"], ["file_name"], count, "rank").collect()):
+        samples.setdefault(row.column_name, []).append(row.file_name)
+    return samples
+
+
+def _first_file_by_layout(batch: FileBatch) -> dict[str | None, list[str]]:
+    return {file.layout: [file.file_name] for file in reversed(batch.files)}
+
+
+def deciding_files(bucket: Bucket, backlog: Iterable[FileBatch], dataset: Dataset) -> FileBatch:
+    """The few files of a backlog that give the same new columns as all of it would in one batch.
+
+    Those are the first that name each column of a CSV header, or the first with each Parquet schema.
+    """
+    taken, chosen = Counter(), []
+    for batch in backlog:
+        with scratch_area(bucket.spark):
+            readable = batch.opened(dataset.source_format).loadable
+            if dataset.source_format == "csv" and readable.files:
+                samples = _first_files_by_column(read_csv(readable, dataset.dialect), dataset.sample_files)
+            else:
+                samples = _first_file_by_layout(readable)
+        wanted = {name: files[: dataset.sample_files - taken[name]] for name, files in samples.items()}
+        taken.update({name: len(files) for name, files in wanted.items()})
+        chosen += batch.only(chain.from_iterable(wanted.values())).files
+    return FileBatch(bucket, tuple(chosen)).opened(dataset.source_format)
+
+
+def delivered_columns(batch: FileBatch, known: Collection[str] | None, dataset: Dataset) -> list[NewColumn]:
+    """The columns of opened Parquet files that are not ``known``. Where types disagree, the first file's counts."""
+    columns: dict[str, NewColumn] = {}
+    for scan in read_parquet(batch.only(chain.from_iterable(_first_file_by_layout(batch).values()))):
+        for item in scan.columns:
+            data_type = dataset.stored_types.get(item.name, item.dataType.simpleString())
+            columns.setdefault(item.name, NewColumn(item.name, data_type, known is None))
+    return [column for name, column in columns.items() if name not in (known or ())]
+
+
 def new_columns(batch: FileBatch, scan: CsvScan, known: Collection[str] | None, dataset: Dataset) -> list[NewColumn]:
     """The header names that are not ``known``, in order of first appearance, with their types.
 
     A new table (``known`` is None) takes its initial columns from its first ``sample_files`` files.
     Any other column is typed from the first ``sample_files`` files that name it.
     """
-    named = header_columns(scan.files)
-    samples: dict[str | None, list[str]] = {}
-    for row in sorted(top_per_key(named, ["column_name"], ["file_name"], dataset.sample_files, "rank").collect()):
-        samples.setdefault(row.column_name, []).append(row.file_name)
+    samples = _first_files_by_column(scan, dataset.sample_files)
     sampled_files = sorted({file for files in samples.values() for file in files})
     first_files = set(sampled_files[: dataset.sample_files] if known is None else ())
     samples = {
@@ -58,7 +98,7 @@ def new_columns(batch: FileBatch, scan: CsvScan, known: Collection[str] | None,
         for name, files in samples.items()
         if name is not None and name not in (known or ())
     }
-    declared = dataset.declared_types
+    declared = dataset.stored_types
     open_questions = {name: files for name, files in samples.items() if dataset.infer_types and name not in declared}
     inferred = _infer(batch, scan, open_questions) if open_questions else {}
     columns = []

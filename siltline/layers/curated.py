@@ -12,7 +12,7 @@ from siltline.session import run_together
 from siltline.sources.tables import missing_columns, with_nulls_for
 from siltline.storage.catalog import register, register_view, sql_name
 from siltline.storage.lake import Lake
-from siltline.storage.table import PARTITION, Table
+from siltline.storage.table import Table
 
 
 def subset_rows(staged: DataFrame, subset: Subset, dataset: Dataset) -> DataFrame:
@@ -57,7 +57,10 @@ class CuratedLayer:
     def read(self, name: str) -> DataFrame:
         """A subset by way of its catalog name. Until the dataset has a STAGING table, it has no rows or columns."""
         staging = self._lake.table(self.dataset.databases.staging, self.dataset.schema, self.dataset.name)
-        return self.spark.table(sql_name(self._tables[name])).drop(PARTITION) if staging.exists else staging.read()
+        if not staging.exists:
+            return staging.read()
+        rows = self.spark.table(sql_name(self._tables[name]))
+        return rows.drop(*missing_columns(staging.read([]), rows.columns))
 
     def snapshots(self, staging: Table) -> dict[str, DataFrame]:
         """What each published subset shows now, in a form that later runs do not change."""
@@ -83,11 +86,14 @@ class CuratedLayer:
             partition_by = None
         published = table.current.notes
         progress = {"definition": [*subset.filters, partition_by], "staging_version": staging.current.number}
+        progress["partition_column"] = staging.current.notes.get("partition_column") if partition_by else None
         if partition_by is None or published.get("definition") != progress["definition"]:
             rows = subset_rows(staging.read(), subset, self.dataset)
             table.replace(rows, partition_by, **progress)
         elif published["staging_version"] != staging.current.number:
-            changed = staging.changed_since(published["staging_version"])
-            folders = table.write(subset_rows(staging.read(changed), subset, self.dataset), partition_by)
-            table.commit(folders, replacing=changed, schema=staging.schema, **progress)
+            rewritten = staging.rewritten_since(published["staging_version"])
+            changed = staging.read(rewritten | staging.changed_since(published["staging_version"]))
+            table.gather()
+            folders = table.write(subset_rows(changed, subset, self.dataset), partition_by)
+            table.extend(folders, replacing=rewritten, schema=staging.schema, **progress)
         register(table)

@@ -6,53 +6,83 @@ from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
 from siltline.functions.sql_text import quoted
-from siltline.operators.lookup import estimated_bytes
-from siltline.operators.merge import ACTION, insert_rows, merge_rows
+from siltline.operators.lookup import estimated_bytes, join_on_keys
+from siltline.operators.merge import ACTION, CHANGES, apply_matches, insert_rows, match_rows
 from siltline.sources.tables import with_nulls_for
-from siltline.storage.table import Table, grown, partition_name, read_folders
+from siltline.storage.scratch import materialize
+from siltline.storage.table import ADOPTED, WHOLE, Table, grown, partition_name
 
 WELL_SIZED_FILE = 32 * 2**20
 
+# In a table that was taken over from elsewhere, files have this column: true until an upsert updates the row.
+ADOPTED_ROW = "_adopted"
+
 
 class KeyedTable:
     """Upserts into a table whose partitions follow from its keys.
 
-    A key always lands in the same partition, so an upsert reads and rewrites only the partitions
-    that it has rows for. Changing ``partition_by`` is safe: the next write lays the table out anew.
+    An upsert costs what it changes. It looks at the partitions that it has rows for, adds new keys
+    beside what they hold, and rewrites only those in which a stored row gets other values.
+    Changing ``partition_by`` is safe: the next write lays the table out anew.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], partition_by: str | None = None):
+    def __init__(
+        self, table: Table, keys: Sequence[str], partition_by: str | None = None, partition_column: str | None = None
+    ):
         self._key_names = sorted(name.lower() for name in keys)
         if table.current.notes.get("keys", self._key_names) != self._key_names:
             raise ValueError(f"{table.name} is keyed by {table.current.notes['keys']}; other keys need a new table")
         self.table = table
         self.keys = keys
         self.partition_by = partition_by
+        self.partition_column = partition_column
+
+    @property
+    def _is_laid_out(self) -> bool:
+        notes = self.table.current.notes
+        has_layout = bool(self.partition_by) or self.table.partitions == {WHOLE}
+        return has_layout and notes.get("partition_by") == self.partition_by
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Stored rows as they must be written back: with every key column, and with the mark of adopted rows."""
+        is_adopted = self.table.current.notes.get("adopted")
+        rows = self.table.read(partitions, *[StructField(ADOPTED_ROW, BooleanType())] if is_adopted else ())
+        if is_adopted and ADOPTED in self.table.current.folders:
+            rows = rows.withColumn(ADOPTED_ROW, F.lit(True))
+        return with_nulls_for(rows, self.keys)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions that can hold the keys of these rows."""
-        stored = set(self.table.current.folders)
-        laid_out = self.partition_by and self.table.current.notes.get("partition_by") == self.partition_by
-        if not stored or not laid_out:
+        stored = self.table.partitions
+        if not (stored and self.partition_by and self._is_laid_out):
             return stored
         return stored & {row[0] for row in rows.selectExpr(partition_name(self.partition_by)).distinct().collect()}
 
     def rewrite(
-        self, partitions: Collection[str], rows: DataFrame, *, gather: bool = True, **notes: Any
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        *,
+        beside: Collection[str] = (),
+        gather: bool = True,
+        **notes: Any,
     ) -> dict[str, str]:
-        """Replace partitions by rows, adding any new columns, in one commit. Returns the new folders."""
+        """In one commit, replace partitions by rows, add rows ``beside`` others, and add any new columns."""
+        notes |= {"keys": self._key_names, "partition_by": self.partition_by, "partition_column": None}
         if self.partition_by:
             # Fails, as it should, if the partition depends on a column outside the key.
-            rows.selectExpr(*map(quoted, self.keys)).selectExpr(self.partition_by)
+            ((_, data_type),) = rows.selectExpr(*map(quoted, self.keys)).selectExpr(self.partition_by).dtypes
+            if self.partition_column and data_type != "void":
+                notes["partition_column"] = [self.partition_column, data_type]
         folders = self.table.write(rows, self.partition_by, gather=gather)
-        if unread := (folders.keys() & self.table.current.folders.keys()) - set(partitions):
+        if unread := (folders.keys() & self.table.partitions) - {*partitions, *beside}:
             raise ValueError(f"{self.partition_by} gave other partitions on a second look: {sorted(unread)}")
-        schema = grown(self.table.schema, rows.drop(ACTION).schema)
-        notes |= {"keys": self._key_names, "partition_by": self.partition_by}
-        self.table.commit(folders, replacing=partitions, schema=schema, **notes)
+        schema = grown(self.table.schema, rows.drop(ADOPTED_ROW).schema)
+        self.table.extend(folders, replacing=partitions, schema=schema, **notes)
         return folders
 
     def upsert(
@@ -65,25 +95,46 @@ class KeyedTable:
         located_by: DataFrame | None = None,
         **notes: Any,
     ) -> DataFrame:
-        """Merge rows in (see ``merge_rows``), first creating the table or adding the columns it lacks.
+        """Merge rows in (see ``match_rows``), first creating the table or adding the columns it lacks.
 
-        ``located_by`` may give rows that fall into the same partitions but are cheaper to compute.
-        Returns all rows of the table afterwards, each with the ``_action`` that this upsert took.
+        An adopted row never outranks an incoming one. ``located_by`` may give rows that fall into
+        the same partitions but are cheaper to compute. Returns the incoming keys with their ``_action``.
         """
-        table = self.table
+        table, keys = self.table, list(map(quoted, self.keys))
+        table.gather()
         table.ensure_columns(incoming.drop(*ignore).schema)
         located_by = incoming if located_by is None else located_by
         touched = self.partitions_of(located_by)
-        stored = with_nulls_for(table.read(touched), self.keys)
-        if touched:
-            merged = merge_rows(stored, incoming, self.keys, order, stored_competes=stored_competes, ignore=ignore)
-        else:
-            merged = insert_rows(stored, incoming, self.keys, order, ignore)
-        written = self.rewrite(touched, merged, gather=self._would_scatter(stored, located_by), **notes)
-        with_action = grown(table.schema, [StructField(ACTION, StringType())])
-        rewritten = read_folders(table.spark, with_action, written.values())
-        untouched = table.read(set(table.current.folders) - set(written))
-        return rewritten.unionByName(untouched.selectExpr("*", f"'kept' AS {ACTION}"))
+        stored = self.read(touched)
+        if not touched:
+            rows = insert_rows(stored, incoming, self.keys, order, ignore)
+            written = self.rewrite((), rows, gather=self._would_scatter(stored, located_by), **notes)
+            return self.read(written).selectExpr(*keys, f"'inserted' AS {ACTION}")
+        if ADOPTED_ROW in stored.columns:
+            incoming = incoming.selectExpr("*", f"boolean(NULL) AS {ADOPTED_ROW}")
+            order = [f"{ADOPTED_ROW} NULLS FIRST", *order]
+        matches = match_rows(stored, incoming, self.keys, order, stored_competes=stored_competes, ignore=ignore)
+        untyped = [name for name, data_type in matches.dtypes if data_type == "void"]
+        matches = with_nulls_for(materialize(matches.drop(*untyped), "matches"), untyped)
+        self._apply(matches.where(CHANGES), touched, notes)
+        return matches.selectExpr(*keys, ACTION)
+
+    def with_actions(self, actions: DataFrame) -> DataFrame:
+        """All rows of the table, each with the ``_action`` that an upsert returned for its key, or else ``kept``."""
+        rows = join_on_keys(self.read(), actions, self.keys, "left")
+        return rows.selectExpr(*map(quoted, self.table.schema.names), f"coalesce({ACTION}, 'kept') AS {ACTION}")
+
+    def _apply(self, changes: DataFrame, touched: set[str], notes: dict[str, Any]) -> None:
+        partition = partition_name(self.partition_by) if self.partition_by else f"'{WHOLE}'"
+        found = changes.selectExpr(partition, ACTION).distinct().collect()
+        if not found:
+            if notes:
+                self.table.commit(**notes)
+            return
+        updated = {name for name, action in found if action == "updated"} if self._is_laid_out else touched
+        stored = self.read(updated)
+        rows = apply_matches(stored, changes, self.keys).drop(ACTION)
+        self.rewrite(updated, rows, beside=touched, gather=self._would_scatter(stored, changes), **notes)
 
     def _would_scatter(self, stored: DataFrame, incoming: DataFrame) -> bool:
         """Tell whether writing straight from the merge's tasks would give small files.

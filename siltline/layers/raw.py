@@ -1,16 +1,17 @@
 """RAW: every accepted record of every file, typed, with lineage. Loads only ever append.
 
 A dataset has three tables here: ``<name>``, ``<name>_quarantine`` for rejected records and
-``<name>_files``, the log that makes each path load once. A load writes a folder for each and then
-commits RAW, naming the other two. A run that stops before that commit has changed no table; one that
-stops after it is completed by the next run.
+``<name>_files``, the log of which files loaded and which failed.
+A load writes a folder for each and then commits RAW, naming the other two. A run that stops before
+that commit has changed no table; one that stops after it is completed by the next run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +20,31 @@ from pyspark.sql.types import DataType, StructField, StructType
 from siltline.config import LINEAGE_FACTS, Dataset, LineageColumn, spark_type
 from siltline.functions.sql_text import literal, quoted
 from siltline.functions.times import utc_instant, utc_time
-from siltline.layers.columns import NewColumn, new_columns, sample_scan
-from siltline.operators.conversion import REJECTION, REJECTION_TYPE, Target, convert_records
-from siltline.operators.merge import ACTION
+from siltline.layers.columns import NewColumn, deciding_files, delivered_columns, new_columns, sample_scan
+from siltline.layers.keyed import ADOPTED_ROW
+from siltline.operators.conversion import MALFORMED, REJECTION, REJECTION_TYPE, WHOLE_RECORD, Target, convert_records
+from siltline.operators.merge import WORKING_COLUMNS
 from siltline.session import run_together
-from siltline.sources.bucket import UNFINISHED_NAME, Bucket, FileBatch
+from siltline.sources.bucket import Bucket, FileBatch, as_listing
 from siltline.sources.csv_scan import CsvScan, read_csv
 from siltline.sources.parquet_scan import ParquetScan, read_parquet
 from siltline.sources.tables import shaped
 from siltline.storage.lake import Lake
 from siltline.storage.scratch import scratch_area
-from siltline.storage.table import PARTITION, WHOLE, Table, grown, read_folders
+from siltline.storage.table import PARTITION, WHOLE, Table, grown, part_name, read_folders
 
+OUTCOME_SCHEMA = (
+    "file_name string, file_last_modified timestamp_ntz, file_version string,"
+    " status string, error string, compression string, content_digest string"
+)
 LOG_SCHEMA = (
-    "file_name string, file_last_modified timestamp_ntz, header array<string>, records bigint,"
-    " file_checksum string, load_number int, loaded_at timestamp_ntz"
+    f"{OUTCOME_SCHEMA}, header array<string>, records bigint, file_checksum string,"
+    " load_number int, loaded_at timestamp_ntz"
 )
 
+# Where Spark and Hadoop keep the files of a job that has not finished. They will move, or never count.
+UNCOMMITTED_OUTPUT = "file_name RLIKE '(^|/)(_temporary|[.]spark-staging-[^/]*)/'"
+
 # One write parts the records into a folder for RAW and a folder for the quarantine.
 OUTCOME = f"if({REJECTION} IS NULL, 'accepted', 'rejected')"
 
@@ -62,7 +71,7 @@ class RawLayer:
             for suffix in ("", "_quarantine", "_files")
         )
         lineage_names = [item.name for item in dataset.lineage]
-        self._taken = {name.upper() for name in (*lineage_names, REJECTION, PARTITION, ACTION)}
+        self._taken = {name.upper() for name in (*lineage_names, REJECTION, PARTITION, ADOPTED_ROW, *WORKING_COLUMNS)}
 
     @property
     def tables(self) -> list[Table]:
@@ -106,26 +115,57 @@ class RawLayer:
         """The dataset's files in a bucket."""
         return bucket.files(self.dataset.prefix, self.dataset.endings)
 
-    def pending(self, listing: DataFrame) -> DataFrame:
-        """The listed files that are not logged yet. A path loads once, even if its content changes."""
-        listing = listing.where(f"NOT {UNFINISHED_NAME}")
-        return listing.join(self.log.read(), "file_name", "anti") if self.log.exists else listing
+    def logged_files(self) -> DataFrame:
+        """One row per file and load that looked at it. Its ``status`` is loaded, failed or unchanged."""
+        return shaped(self.log.read(), LOG_SCHEMA).fillna({"status": "loaded"})
+
+    def file_states(self, listing: DataFrame) -> DataFrame:
+        """Add each listed file's ``state`` (loaded, failed or pending), and when and what was last loaded from it.
+
+        A new upload makes a failed path pending again, and a loaded one only with ``reload_changed``.
+        """
+        was_loaded = "FILTER (WHERE status = 'loaded')"
+        history = self.logged_files().groupBy("file_name").agg(
+            F.expr("bool_or(status = 'loaded') AS was_loaded"),
+            F.expr(f"max(loaded_at) {was_loaded} AS loaded_at"),
+            F.expr(f"max_by(content_digest, load_number) {was_loaded} AS loaded_digest"),
+            F.expr("max_by(struct(status, file_version), load_number) AS latest"),
+        )
+        state = f"""CASE
+            WHEN was_loaded AND {not self.dataset.reload_changed} THEN 'loaded'
+            WHEN latest.file_version = file_version THEN if(latest.status = 'failed', 'failed', 'loaded')
+            WHEN was_loaded AND latest.file_version IS NULL THEN if(file_last_modified > loaded_at, 'pending', 'loaded')
+            ELSE 'pending'
+        END"""
+        files = as_listing(listing)
+        if self.dataset.source_format == "parquet":
+            files = files.where(f"NOT {UNCOMMITTED_OUTPUT}")
+        return files.join(history, "file_name", "left").selectExpr("* EXCEPT (was_loaded, latest)", f"{state} AS state")
 
-    def load(self, bucket: Bucket, listing: DataFrame | None = None, clock: datetime | None = None) -> list[Load]:
+    def load(
+        self, bucket: Bucket, listing: DataFrame | None = None, clock: datetime | None = None, *, retry: bool = False
+    ) -> list[Load]:
         """Load the pending files of the bucket, or of a listing of it, and return when all are stored.
 
-        All their rows are stamped with ``clock`` (UTC). By default that is now, but always later than
+        A file that cannot be read is logged as failed, adds nothing and holds up no other. It is
+        tried again once it is replaced, or with ``retry``. New columns are settled over all pending
+        files, so the outcome does not depend on how many loads they take.
+
+        All rows are stamped with ``clock`` (UTC). By default that is now, but always later than
         every earlier load, so that a clock set back cannot let new rows outrank old ones.
         """
         self.recover()
+        for table in self.tables:
+            table.gather()
         clock = clock or max(datetime.now(UTC).replace(tzinfo=None), self._latest_clock + timedelta(microseconds=1))
-        pending = self.pending(self.listing(bucket) if listing is None else listing)
-        loads = []
         with scratch_area(self.spark):
-            for batch in bucket.batches(pending, self.dataset.files_per_load):
-                for part in batch.parts(self.dataset.bytes_per_load):
-                    loads += self._load_batch(part, clock)
-        return loads
+            states = self.file_states(self.listing(bucket) if listing is None else listing)
+            due = states.where("state != 'loaded'" if retry else "state = 'pending'")
+            batches, settled = list(islice(self._batches(bucket, due), 2)), None
+            if len(batches) > 1:
+                settled = self._new_columns(deciding_files(bucket, self._batches(bucket, due), self.dataset))
+                batches = self._batches(bucket, due)
+            return [load for batch in batches for load in self._load_batch(batch, settled, clock)]
 
     def repair(self, fixes: Mapping[str, str]) -> DataFrame:
         """Give the quarantined records a second chance, and return those that now join RAW.
@@ -137,7 +177,7 @@ class RawLayer:
         if not self.quarantine.current.folders:
             return self.table.read([])
         columns, fixes = self._file_columns(self.table.schema), {name.upper(): fix for name, fix in fixes.items()}
-        values = []
+        values = [f"if({REJECTION}.bad_columns = '{WHOLE_RECORD}', {REJECTION}.bad_value, NULL) AS {MALFORMED}"]
         for place, (name, item) in enumerate(columns.items()):
             label = literal(item.name.upper())
             value = f"{REJECTION}.fields[{label}]"
@@ -164,27 +204,49 @@ class RawLayer:
             left = {"unrepaired": repair["quarantine"]} if repair["quarantine"] else None
             self.quarantine.commit(left, replacing=self.quarantine.current.folders)
 
-    def _load_batch(self, batch: FileBatch, clock: datetime) -> list[Load]:
-        if self.dataset.source_format == "parquet":
-            return [self._append(scan, self._delivered_columns(scan), clock) for scan in read_parquet(batch)]
-        scan = read_csv(batch, self.dataset.dialect)
-        known = self._file_columns(self.table.schema) if self.table.exists else None
-        return [self._append(scan, new_columns(batch, scan, known, self.dataset), clock)]
+    def _batches(self, bucket: Bucket, files: DataFrame) -> Iterator[FileBatch]:
+        for batch in bucket.batches(files, self.dataset.files_per_load):
+            yield from batch.parts(self.dataset.bytes_per_load)
 
-    def _delivered_columns(self, scan: ParquetScan) -> list[NewColumn]:
-        known, declared = self._file_columns(self.table.schema), self.dataset.declared_types
-        return [
-            NewColumn(item.name, declared.get(item.name, item.dataType.simpleString()), not self.table.exists)
-            for item in scan.columns
-            if item.name not in known
-        ]
+    def _new_columns(self, batch: FileBatch, scan: CsvScan | ParquetScan | None = None) -> list[NewColumn]:
+        known = self._file_columns(self.table.schema) if self.table.exists else None
+        if not batch.files:
+            return []
+        if self.dataset.source_format == "parquet":
+            return delivered_columns(batch, known, self.dataset)
+        return new_columns(batch, scan or read_csv(batch, self.dataset.dialect), known, self.dataset)
 
-    def _append(self, scan: CsvScan | ParquetScan, added: list[NewColumn], clock: datetime) -> Load:
+    def _load_batch(self, batch: FileBatch, settled: list[NewColumn] | None, clock: datetime) -> list[Load]:
+        with scratch_area(self.spark):
+            batch = batch.opened(self.dataset.source_format)
+            batch = batch.with_digests() if self.dataset.reload_changed else batch
+            loadable = batch.loadable
+            if not loadable.files:
+                return [self._only_log(batch.as_table(OUTCOME_SCHEMA), clock)]
+            if self.dataset.source_format == "parquet":
+                scans = [(scan, scan.batch.names) for scan in read_parquet(loadable)]
+            else:
+                scans = [(read_csv(loadable, self.dataset.dialect), loadable.names)]
+            columns = self._new_columns(loadable, scans[0][0]) if settled is None else settled
+            loads, passed_over = [], set(batch.names) - set(loadable.names)
+            for scan, names in scans:
+                outcomes = batch.only([*names, *passed_over]).as_table(OUTCOME_SCHEMA)
+                files = outcomes.join(scan.files.drop("file_last_modified"), "file_name", "left")
+                loads.append(self._append(scan, files, columns, clock))
+                passed_over.clear()
+            return loads
+
+    def _only_log(self, files: DataFrame, clock: datetime) -> Load:
         number = self._next_load
-        files = scan.files.selectExpr("*", f"{literal(clock)} AS loaded_at")
+        self._commit_log(number, self._write_log(files.selectExpr("*", f"{literal(clock)} AS loaded_at")), clock)
+        return Load(number, [])
+
+    def _append(self, scan: CsvScan | ParquetScan, files: DataFrame, wanted: list[NewColumn], clock: datetime) -> Load:
+        known = self._file_columns(self.table.schema)
+        number, added = self._next_load, [column for column in wanted if column.name not in known]
         if not self.table.exists and not added:
-            self._commit_log(number, self._write_log(files), clock)
-            return Load(number, added)
+            return self._only_log(files, clock)
+        files = files.selectExpr("*", f"{literal(clock)} AS loaded_at")
         schema = self._schema_with(added)
         columns = self._file_columns(schema)
         bound = scan.bind(list(columns)).selectExpr("*", f"{literal(clock)} AS ingested_timestamp")
@@ -254,14 +316,14 @@ class RawLayer:
         return {renamed.get(name, name): item for name, item in names if name not in self._taken}
 
     def _target(self, header_name: str, column: StructField) -> Target:
-        """A column keeps its stored type. One that stores JSON as text still takes only valid JSON."""
-        data_type = column.dataType.simpleString()
-        holds_json = data_type == "string" and self.dataset.declared_types.get(header_name) == "variant"
-        return Target(column.name, data_type, "variant" if holds_json else None)
+        """A column keeps its stored type. One that stores text is still held to a declared length, or to JSON."""
+        data_type, declared = column.dataType.simpleString(), self.dataset.declared_types.get(header_name, "")
+        is_checked = data_type == "string" and declared.startswith(("variant", "varchar"))
+        return Target(column.name, data_type, declared if is_checked else None)
 
 
 def _load_partition(number: int) -> str:
-    return f"load-{number:06d}"
+    return part_name("load", number)
 
 
 def _lineage_expression(column: LineageColumn) -> str:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from siltline.config import Dataset
 from siltline.functions.sql_text import mentions, quoted
-from siltline.layers.keyed import KeyedTable
+from siltline.layers.keyed import ADOPTED_ROW, KeyedTable
 from siltline.operators.dedup import first_per_key
 from siltline.operators.flatten import flatten
 from siltline.operators.lookup import fits_broadcast, join_on_keys
 from siltline.sources.tables import missing_columns, with_nulls_for
 from siltline.storage.lake import Lake
-from siltline.storage.scratch import materialize
-from siltline.storage.table import Table
+from siltline.storage.scratch import materialize, scratch_area
+from siltline.storage.table import ADOPTED, Table, read_folders
 
 
 def candidate_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -41,17 +41,26 @@ class StagingLayer:
     def __init__(self, lake: Lake, dataset: Dataset):
         self.dataset = dataset
         self.table = lake.table(dataset.databases.staging, dataset.schema, dataset.name)
-        self._rules = dataset.staging
-        self._keyed = KeyedTable(self.table, self._rules.primary_keys, self._rules.partition_by)
+        self._rules = rules = dataset.staging
+        self._keyed = KeyedTable(self.table, rules.primary_keys, rules.partition_by, rules.partition_column)
 
     def adopt(self, path: str) -> None:
         """Take over existing STAGING rows, whose RAW rows may have expired."""
         self.table.adopt(path, adopted=True)
 
+    @property
+    def adopted_folder(self) -> str | None:
+        """Where the rows that the table was started from still lie, if it was adopted."""
+        return self.table.version(1).folders[ADOPTED] if self.table.current.notes.get("adopted") else None
+
+    def with_actions(self, actions: DataFrame) -> DataFrame:
+        """All rows, each with what a merge returned for its key as ``_action``, or else ``kept``."""
+        return self._keyed.with_actions(actions)
+
     def merge(self, raw: DataFrame, **notes: Any) -> DataFrame:
         """Upsert the winners of all of RAW, which overwrite stored rows whatever their age.
 
-        Creates or grows the table first. Returns its rows, each with the ``_action`` taken.
+        Creates or grows the table first. Returns the merged keys, each with the ``_action`` taken.
         """
         return self._upsert(raw, stored_competes=False, **notes)
 
@@ -68,17 +77,20 @@ class StagingLayer:
         """Bring STAGING level with a RAW table, and tell whether there was anything to do.
 
         Only the loads since the last call are read, where that provably equals merging all of RAW:
-        the rules are unchanged, and every stored row came from this RAW and kept its sort columns.
+        the rules are unchanged, and stored rows kept their sort columns. Adopted rows always lose.
         """
         notes = self.table.current.notes
         progress = {"raw_version": raw.current.number, "rules": self._rules_digest}
         same_rules = notes.get("rules") == self._rules_digest
-        if not raw.exists or (same_rules and notes["raw_version"] == raw.current.number):
+        merged_up_to = notes["raw_version"] if same_rules else 0
+        new_loads = raw.changed_since(merged_up_to)
+        if not new_loads and raw.version(merged_up_to).schema == raw.schema:
             return False
-        if same_rules and self._can_rank_stored_rows and not notes.get("adopted"):
-            self.merge_batch(raw.read(raw.changed_since(notes["raw_version"])), **progress)
-        else:
-            self.merge(raw.read(), **progress)
+        with scratch_area(self.table.spark):
+            if same_rules and self._can_rank_stored_rows:
+                self.merge_batch(raw.read(new_loads), **progress)
+            else:
+                self.merge(raw.read(), **progress)
         return True
 
     def backfill(self, raw: DataFrame) -> list[str]:
@@ -86,7 +98,7 @@ class StagingLayer:
 
         No other value changes, and rows whose RAW row has expired get nulls. Returns the new names.
         """
-        stored = self.table.read()
+        stored = self._keyed.read()
         added = missing_columns(stored, self._rules.field_names)
         if not added:
             return []
@@ -97,11 +109,15 @@ class StagingLayer:
             origin += self._rules.primary_keys
         values = first_per_key(candidate_rows(raw, self.dataset), origin, self.dataset.order)
         filled = join_on_keys(stored, values.selectExpr(*map(quoted, origin + added)), origin, "left")
-        self._keyed.rewrite(self.table.current.folders, filled)
+        self._keyed.rewrite(self.table.partitions, filled)
         return added
 
     def withdraw(self, condition: str, remaining_raw: Table) -> None:
-        """Remove the rows that meet a condition, and give their keys the best remaining RAW row instead."""
+        """Take back the rows that meet a condition, as if they had never been merged.
+
+        Their keys get the best remaining RAW row, or else the adopted row that they had overwritten,
+        or else go. Columns that RAW does not supply, such as notes set by hand, keep their values.
+        """
         keys, raw = self._rules.primary_keys, remaining_raw.read()
         lost = materialize(self.table.read().where(condition).selectExpr(*map(quoted, keys)), "lost-keys")
         touched = self._keyed.partitions_of(lost)
@@ -110,8 +126,16 @@ class StagingLayer:
         else:
             # Winners first: that leaves one row per key to shuffle, however often RAW repeats a key.
             successors = join_on_keys(staged_rows(raw, self.dataset), lost, keys, "semi")
-        kept = self.table.read(touched).where(f"({condition}) IS NOT TRUE")
-        repaired = kept.unionByName(successors, allowMissingColumns=True)
+        by_hand = missing_columns(successors, self.table.schema.names)
+        if self.adopted_folder:
+            adopted = read_folders(self.table.spark, self.table.schema, [self.adopted_folder])
+            adopted = join_on_keys(adopted.where(f"({condition}) IS NOT TRUE"), lost, keys, "semi").drop(*by_hand)
+            rivals = successors.unionByName(adopted.withColumn(ADOPTED_ROW, F.lit(True)), allowMissingColumns=True)
+            successors = first_per_key(rivals, keys, [f"{ADOPTED_ROW} NULLS FIRST"])
+        stored = self._keyed.read(touched)
+        notes = stored.where(condition).selectExpr(*map(quoted, [*keys, *by_hand]))
+        kept = stored.where(f"({condition}) IS NOT TRUE")
+        repaired = kept.unionByName(join_on_keys(notes, successors, keys, "inner"), allowMissingColumns=True)
         self._keyed.rewrite(touched, repaired, raw_version=remaining_raw.current.number)
 
     def _upsert(self, raw: DataFrame, *, stored_competes: bool, **notes: Any) -> DataFrame:

@@ -13,6 +13,9 @@ from siltline.functions.typed_text import from_json_text, from_text
 
 REJECTION = "_rejection"
 REJECTION_TYPE = "struct<bad_columns:string,bad_value:string,fields:map<string,string>>"
+# The text of a record that could not be split into fields, and what its rejection names in place of columns.
+MALFORMED = "_malformed"
+WHOLE_RECORD = "(record)"
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ def convert_records(bound: DataFrame, targets: Sequence[Target], *keep: str) ->
 
     A record is rejected if a non-null value does not fit. ``_rejection`` is then the upper-cased
     ``bad_columns``, the ``bad_value`` of the first of them and all ``fields`` as text; otherwise null.
+    A ``_malformed`` record is rejected as a whole.
     """
     given = dict(bound.dtypes)
     converted, stored, misfits, texts = [], [], {}, {}
@@ -59,7 +63,9 @@ def convert_records(bound: DataFrame, targets: Sequence[Target], *keep: str) ->
             misfits[label] = f"{value} IS NOT NULL AND typed_{i} IS NULL"
     first_bad = "".join(f"if({misfits[label]}, {texts[label]}, NULL), " for label in sorted(misfits))
     fields = ", ".join(f"{literal(label)}, {text}" for label, text in texts.items())
-    rejection = f"CAST(struct({names_where(misfits)}, coalesce({first_bad}NULL), map({fields})) AS {REJECTION_TYPE})"
+    bad_columns = f"if({MALFORMED} IS NULL, {names_where(misfits)}, '{WHOLE_RECORD}')"
+    rejection = f"struct({bad_columns}, coalesce({MALFORMED}, {first_bad}NULL), map({fields}))"
+    is_rejected = any_of([f"{MALFORMED} IS NOT NULL", *misfits.values()])
     return bound.selectExpr("*", *converted).selectExpr(
-        *stored, *keep, f"if({any_of(misfits.values())}, {rejection}, NULL) AS {REJECTION}"
+        *stored, *keep, f"if({is_rejected}, CAST({rejection} AS {REJECTION_TYPE}), NULL) AS {REJECTION}"
     )

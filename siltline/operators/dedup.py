@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from siltline.functions.sql_text import quoted_list
 
 _PLACES_NULLS = re.compile(r"\bNULLS\s+(FIRST|LAST)\s*$", re.IGNORECASE)
+_SORT_ENTRY = re.compile(r"(.*?)(?:\s+(?:ASC|(DESC)))?(?:\s+NULLS\s+(?:(FIRST)|LAST))?\s*", re.IGNORECASE | re.DOTALL)
 
 
 def window_spec(keys: Sequence[str], order: Sequence[str]) -> str:
@@ -20,6 +21,22 @@ def window_spec(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"(PARTITION BY {quoted_list(keys)} ORDER BY {', '.join(entries)})"
 
 
+def rank_values(order: Sequence[str]) -> str:
+    """The SQL expression for a struct of all that a row is sorted by."""
+    return f"struct({', '.join(f'({_SORT_ENTRY.fullmatch(entry)[1]}) AS by_{i}' for i, entry in enumerate(order))})"
+
+
+def ranks_before(one: str, other: str, order: Sequence[str]) -> str:
+    """The SQL predicate for one struct of :func:`rank_values` coming strictly before another."""
+    verdict = "false"
+    for i, entry in reversed(list(enumerate(order))):
+        _, descending, nulls_first = _SORT_ENTRY.fullmatch(entry).groups()
+        mine, theirs = f"{one}.by_{i}", f"{other}.by_{i}"
+        wins = f"coalesce({mine} {'>' if descending else '<'} {theirs}, {mine if nulls_first else theirs} IS NULL)"
+        verdict = f"if({mine} <=> {theirs}, {verdict}, {wins})"
+    return verdict
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``. Null keys are equal.
 

@@ -11,13 +11,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from siltline.config import Flatten, JsonField, SqlField, spark_type
-from siltline.functions.json_values import as_object, is_non_empty, kind_of, parse_json
+from siltline.functions.json_values import (
+    MAX_DEPTH,
+    as_array,
+    as_object,
+    is_non_empty,
+    is_too_deep,
+    kind_of,
+    opening_brackets,
+    parse_json,
+    parse_sealed,
+    unseal,
+)
 from siltline.functions.sql_text import literal, quoted
 from siltline.functions.typed_text import from_json_text
-from siltline.tasks import PATH_COUNTS, count_json_paths
 
 _LEADING_KEY = re.compile(r"[^.\[]+")
 
@@ -33,7 +42,11 @@ def json_value(rows: DataFrame, expression: str) -> str:
 def with_json(rows: DataFrame, column: str, alias: str) -> DataFrame:
     """Add a JSON column's value as a variant, which is null for invalid JSON."""
     # Spark copies an aliased expression into every filter that uses it, but not a generated one.
-    return rows.selectExpr("*", f"explode(array({json_value(rows, quoted(column))})) AS {alias}")
+    name = quoted(column)
+    if rows.selectExpr(name).dtypes[0][1] != "string":
+        return rows.selectExpr("*", f"explode(array({json_value(rows, name)})) AS {alias}")
+    parsed = rows.selectExpr("*", f"explode(array({parse_sealed(name)})) AS _sealed")
+    return parsed.selectExpr("* EXCEPT (_sealed)", f"explode(array({unseal('_sealed', name)})) AS {alias}")
 
 
 def explode_entries(rows: DataFrame, value: str, alias: str, *, keep_empty: bool = False) -> DataFrame:
@@ -51,8 +64,8 @@ def explode_entries(rows: DataFrame, value: str, alias: str, *, keep_empty: bool
 
 def object_entries(rows: DataFrame, column: str) -> DataFrame:
     """One row per top-level ``entry_key`` and ``entry_value`` of a JSON column's objects."""
-    entries = as_object(json_value(rows, quoted(column)))
-    return rows.selectExpr("*", f"explode({entries}) AS (entry_key, entry_value)")
+    entries = f"explode({as_object('_json')}) AS (entry_key, entry_value)"
+    return with_json(rows, column, "_json").selectExpr("* EXCEPT (_json)", entries)
 
 
 def _split_path(path: str) -> tuple[str | None, str]:
@@ -126,20 +139,58 @@ def _from_own_column(item: JsonField | SqlField, column: str) -> JsonField | Sql
     return replace(item, source=None) if names_column else item
 
 
+def with_nodes(rows: DataFrame, column: str, key_step: str, element_step: str) -> DataFrame:
+    """Add ``nodes``: every value at any depth of a column of JSON text, as an array; null for invalid JSON.
+
+    A node has its ``value``, ``depth`` and ``path``, which starts with ``$`` and grows by SQL text:
+    ``key_step``, over ``entry.key``, or ``element_step``. It is ``leading`` if it lies in the first element
+    of all arrays around it. A document is opened level by level within its row, so nothing is shuffled.
+    One that is too deep to parse is an error, since passing over it would hide its paths.
+    """
+
+    def node(path: str, depth: str, leading: str, value: str) -> str:
+        return f"named_struct('path', {path}, 'depth', {depth}, 'leading', {leading}, 'value', {value})"
+
+    member = node(f"parent.path || {key_step}", "level", "parent.leading", "entry.value")
+    element = node(f"parent.path || {element_step}", "level", "parent.leading AND place = 0", "item")
+    children = f"""coalesce(
+        transform(map_entries({as_object("parent.value")}), entry -> {member}),
+        transform({as_array("parent.value")}, (item, place) -> {element}),
+        array())"""
+    text, last = quoted(column), "element_at(levels, -1)"
+    descend = f"if(size({last}) = 0, levels, array_append(levels, flatten(transform({last}, parent -> {children}))))"
+    steps = f"sequence(1, least({opening_brackets(text)} + 1, {MAX_DEPTH}))"
+    top = node("'$'", "0", "true", "_document")
+    nodes = f"""CASE
+        WHEN _document IS NOT NULL THEN flatten(aggregate({steps}, array(array({top})), (levels, level) -> {descend}))
+        WHEN {is_too_deep(text)} THEN raise_error('JSON nested more than {MAX_DEPTH} deep cannot be opened')
+    END"""
+    return with_json(rows, column, "_document").selectExpr("* EXCEPT (_document)", f"explode(array({nodes})) AS nodes")
+
+
 def path_inventory(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every path and value kind in columns of JSON text, at any depth, with how often it occurs.
 
-    A join per level would take as many passes as the deepest document has levels. Instead each task
-    walks its documents once and sends on one total per path.
+    Each task sends on one total per path. Besides one entry per value, a document gives one without
+    a depth per distinct path and kind, and those count the rows.
     """
-    valid = (f"if({parse_json(name)} IS NULL, NULL, {name}) AS {name}" for name in map(quoted, columns))
+    named = ", ".join(f"{literal(name)}, {quoted(name)}" for name in columns)
+    texts = rows.selectExpr(f"stack({len(columns)}, {named}) AS (source_column, text)")
+    label = f"concat({kind_of('node.value')}, node.path)"
+    values = f"transform(nodes, node -> struct({label} AS label, node.depth AS depth))"
+    once = "transform(array_distinct(found.label), label -> struct(label AS label, int(NULL) AS depth))"
     return (
-        rows.selectExpr(*valid)
-        .mapInArrow(count_json_paths, from_arrow_schema(PATH_COUNTS))
-        .groupBy("source_column", "json_path", "value_kind")
-        .agg(
-            F.expr("min(depth) AS depth"),
-            F.expr("sum(occurrences) AS occurrences"),
-            F.expr("sum(row_count) AS row_count"),
+        with_nodes(texts, "text", "'.' || entry.key", "'[]'")
+        .selectExpr("source_column", f"{values} AS found")
+        .selectExpr("source_column", f"inline(concat(found, {once}))")
+        .groupBy("source_column", "label")
+        .agg(F.min("depth").alias("depth"), F.count("depth").alias("occurrences"), F.count("*").alias("entries"))
+        .selectExpr(
+            "source_column",
+            "substr(label, instr(label, '$')) AS json_path",
+            "substring_index(label, '$', 1) AS value_kind",
+            "depth",
+            "occurrences",
+            "entries - occurrences AS row_count",
         )
     )

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltline.config import MAX_PRECISION
 from siltline.functions.sql_text import literal_list
 from siltline.functions.typed_text import DECIMAL, NUMBER, from_text, spelled_as
 
-MAX_PRECISION = 38
-
 
 def narrowest_family(value: str) -> str:
     """The SQL expression for the narrowest type family that one non-null value fits.

@@ -22,10 +22,10 @@ def estimated_bytes(rows: DataFrame) -> int | None:
     return size if size < UNKNOWN_SIZE else None
 
 
-def fits_broadcast(rows: DataFrame, leeway: int = 1) -> bool:
-    """Check Spark's size for the rows against ``leeway`` times ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Check Spark's size for the rows against ``spark.sql.autoBroadcastJoinThreshold``."""
     size = estimated_bytes(rows)
-    return size is not None and size <= leeway * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size is not None and size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -7,13 +7,25 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from siltline.functions.sql_text import names_where, quoted, quoted_list
-from siltline.operators.dedup import first_per_key, top_per_key, window_spec
+from siltline.operators.dedup import first_per_key, rank_values, ranks_before
 from siltline.operators.lookup import join_on_keys
+from siltline.sources.tables import with_nulls_for
 
 ACTION = "_action"
+CHANGES = "_changes"
+WORKING_COLUMNS = (ACTION, CHANGES, "_key", "_key_hash", "_stored", "_own", "_match")
 
 
-def merge_rows(
+def _digest(rows: DataFrame, columns: Collection[str]) -> str:
+    """The SQL expression for a hash of some columns. Spark's hashes skip nulls, and refuse maps and variants."""
+    terms = ["0"]
+    for name, data_type in ((quoted(name), data_type) for name, data_type in rows.dtypes if name in columns):
+        is_nested = data_type == "variant" or "<" in data_type
+        terms += f"{name} IS NULL", f"to_json({name}), string({name})" if is_nested else name
+    return f"xxhash64({', '.join(terms)})"
+
+
+def match_rows(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
@@ -22,44 +34,59 @@ def merge_rows(
     stored_competes: bool = False,
     ignore: Collection[str] = (),
 ) -> DataFrame:
-    """The columns of ``stored`` after an upsert, one row per key, and what happened to it as ``_action``.
+    """Each key's first incoming row by ``order``, its ``_action``, and whether it ``_changes`` anything.
 
-    Of a key's incoming rows the first by ``order`` counts. It is ``inserted``, or it has ``updated``
-    the stored row with all its values, nulls included. With ``stored_competes`` it must also rank
-    before the stored row, or else that stays and the action is ``stale``. Other stored rows are
-    ``kept``. Stored columns that ``incoming`` lacks, or that ``ignore`` names, keep their values.
-    Null keys match each other, so merging the same rows again changes nothing.
+    The row is ``inserted``, or it has ``updated`` the stored row, even if no value differs. With
+    ``stored_competes`` it must also rank before the stored row, or else it is ``stale``. Null keys
+    match each other. The result has the stored columns that ``incoming`` has and ``ignore`` does not name.
 
-    Both sides are stacked and shuffled once. No more than two rows per key leave any task.
+    One incoming row per key leaves any task. Of a stored row, only its key and its rank or hash do.
     """
+    incoming = _with_types_of(stored, incoming)
     supplied = {name.lower() for name in incoming.columns} - {name.lower() for name in ignore}
-    both = stored.selectExpr("*", "true AS _stored").unionByName(
-        _with_types_of(stored, incoming).selectExpr("*", "false AS _stored"), allowMissingColumns=True
+    columns = [name for name in stored.columns if name.lower() in supplied]
+    # A struct is equal to itself even where it holds nulls, so ranking and joining can share a shuffle.
+    key = (f"xxhash64({quoted_list(keys)}) AS _key_hash", f"struct({quoted_list(keys)}) AS _key")
+    if stored_competes:
+        summary = rank_values(order)
+        wins = differs = ranks_before("_own", "_stored", order)
+    else:
+        summary, wins, differs = _digest(stored, columns), "true", "_own != _stored"
+    on = ["_key_hash", "_key"]
+    winners = first_per_key(incoming.selectExpr("*", *key), on, order or ["true"]).selectExpr("*", f"{summary} AS _own")
+    rivals = with_nulls_for(stored, incoming.columns).selectExpr(*key, f"{summary} AS _stored")
+    matches = winners.join(rivals, on, "left").selectExpr(
+        *on,
+        *map(quoted, columns),
+        f"CASE WHEN _stored IS NULL THEN 'inserted' WHEN {wins} THEN 'updated' ELSE 'stale' END AS {ACTION}",
+        f"_stored IS NULL OR {differs} AS {CHANGES}",
     )
-    rivals = top_per_key(both, keys, ["_stored DESC", *order], 2, "_seat")
-    contest = window_spec(keys, [*order, "_seat"] if stored_competes else ["_stored", "_seat"])
-    rival_is_stored = f"lead(_stored) OVER {contest}"
+    return first_per_key(matches, on, [f"{CHANGES} DESC"]).drop(*on)
+
+
+def apply_matches(stored: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows after an upsert of :func:`match_rows`, each with its ``_action``; unmatched ones are ``kept``.
+
+    An update brings all its values, nulls included, and leaves other columns alone. A key that is
+    stored twice, as in a table from elsewhere, has both its rows updated.
+    """
+    updates = matches.where(f"{ACTION} != 'inserted'").selectExpr(*map(quoted, keys), "struct(*) AS _match")
+    supplied = set(map(str.lower, matches.columns))
     values = (
-        name
-        if column.lower() in supplied
-        else f"if(_stored, {name}, lead(if(_stored, {name}, NULL)) OVER {contest}) AS {name}"
+        f"if(_match.{CHANGES}, _match.{name}, {name}) AS {name}" if column.lower() in supplied else name
         for column, name in zip(stored.columns, map(quoted, stored.columns))
     )
-    action = f"if(_stored, nvl2({rival_is_stored}, 'stale', 'kept'), if({rival_is_stored}, 'updated', 'inserted'))"
-    return (
-        rivals.selectExpr(*values, f"{action} AS {ACTION}", f"row_number() OVER {contest} AS _place")
-        .where("_place = 1")
-        .drop("_place")
-    )
+    action = f"coalesce(_match.{ACTION}, 'kept') AS {ACTION}"
+    merged = join_on_keys(stored, updates, keys, "left").selectExpr(*values, action)
+    return merged.unionByName(matches.where(f"{ACTION} = 'inserted'").drop(CHANGES), allowMissingColumns=True)
 
 
 def insert_rows(
     empty: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:
-    """What :func:`merge_rows` gives when nothing is stored, without its second sort."""
+    """The rows that an upsert gives when nothing is stored, without looking for matches."""
     winners = first_per_key(_with_types_of(empty, incoming), keys, order or ["true"]).drop(*ignore)
-    filled = empty.unionByName(winners, allowMissingColumns=True)
-    return filled.selectExpr(*map(quoted, empty.columns), f"'inserted' AS {ACTION}")
+    return empty.unionByName(winners, allowMissingColumns=True).selectExpr(*map(quoted, empty.columns))
 
 
 def _with_types_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:

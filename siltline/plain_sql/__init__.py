@@ -26,8 +26,10 @@ def _definitions(statement: str) -> dict[str, str]:
 
 def with_definitions(statement: str) -> str:
     """Make a statement self-contained by putting the shared tables that it uses in front of it."""
-    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in _definitions(statement).items())
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if tables else statement
+    tables = [f"{name} AS MATERIALIZED (\n{text})" for name, text in _definitions(statement).items()]
+    if "seen_uploads" in _TABLE_NAME.findall(statement):
+        tables.insert(0, Path(__file__).with_name("uploads_as_landing.sql").read_text("utf-8"))
+    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{statement})" if tables else statement
 
 
 def plain_sql(job: Callable) -> str | None:

@@ -33,13 +33,15 @@ class Layers:
         self.staging = StagingLayer(lake, dataset)
         self.curated = CuratedLayer(lake, dataset)
 
-    def refresh(self, bucket: Bucket, listing: DataFrame | None = None, clock: datetime | None = None) -> list[Load]:
+    def refresh(
+        self, bucket: Bucket, listing: DataFrame | None = None, clock: datetime | None = None, *, retry: bool = False
+    ) -> list[Load]:
         """Load the new files, merge them into STAGING and republish the subsets.
 
         Whatever is missing is created, and each step resumes from what is stored. So the same call
         serves as the first load, the recurring refresh and the restart after a failure.
         """
-        loads = self.raw.load(bucket, listing, clock)
+        loads = self.raw.load(bucket, listing, clock, retry=retry)
         run_together(self.spark, [self.transform, self._register_raw])
         return loads
 
@@ -74,8 +76,10 @@ class Layers:
             register(table)
 
 
-def refresh(lake: Lake, bucket: Bucket, datasets: Sequence[Dataset], clock: datetime | None = None) -> list[Layers]:
+def refresh(
+    lake: Lake, bucket: Bucket, datasets: Sequence[Dataset], clock: datetime | None = None, *, retry: bool = False
+) -> list[Layers]:
     """Refresh several datasets side by side. One that fails does not hold up the others."""
     opened = [Layers(lake, dataset) for dataset in datasets]
-    run_together(lake.spark, (partial(layers.refresh, bucket, clock=clock) for layers in opened))
+    run_together(lake.spark, (partial(layers.refresh, bucket, clock=clock, retry=retry) for layers in opened))
     return opened

@@ -8,32 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.sql_text import literal, quoted
-from siltline.layers.raw import LOG_SCHEMA, RawLayer
+from siltline.functions.times import utc_time
+from siltline.layers.raw import RawLayer
+from siltline.operators.dedup import first_per_key
 from siltline.sources.bucket import Bucket
-from siltline.sources.tables import shaped
+from siltline.sources.tables import with_nulls_for
+
+PROGRESS_SCHEMA = (
+    "dataset string, state string, loaded_files bigint, failed_files bigint, pending_files bigint,"
+    " oldest_pending timestamp_ntz, last_loaded_path string, last_loaded_at timestamp_ntz"
+)
 
 
 def loading_progress(files: DataFrame) -> DataFrame:
     """Sum up files into one row per dataset.
 
-    ``files`` has ``dataset``, ``file_name``, ``file_last_modified``, ``loaded_at`` and the flags
-    ``loaded`` and ``running``, for which null means no.
+    ``files`` has ``dataset``, ``file_name``, ``file_last_modified``, ``loaded_at`` and a ``state``:
+    loaded, failed, pending, or running, which also counts as pending.
     """
-    state = "CASE WHEN pending_files = 0 THEN 'finished' WHEN running_files > 0 THEN 'running' ELSE 'waiting' END"
+    is_pending = "state IN ('pending', 'running')"
+    overall = """CASE
+        WHEN running_files > 0 THEN 'running'
+        WHEN pending_files > 0 THEN 'waiting'
+        WHEN failed_files > 0 THEN 'incomplete'
+        ELSE 'finished'
+    END"""
     return (
-        files.fillna(False, ["loaded", "running"])
-        .groupBy("dataset")
+        files.groupBy("dataset")
         .agg(
-            F.expr("count_if(loaded) AS loaded_files"),
-            F.expr("count_if(NOT loaded) AS pending_files"),
-            F.expr("count_if(running AND NOT loaded) AS running_files"),
-            F.expr("min(if(loaded, NULL, file_last_modified)) AS oldest_pending"),
-            F.expr("max(if(loaded, struct(loaded_at, file_name), NULL)) AS latest"),
+            *(F.expr(f"count_if(state = '{state}') AS {state}_files") for state in ("loaded", "failed", "running")),
+            F.expr(f"count_if({is_pending}) AS pending_files"),
+            F.expr(f"min(if({is_pending}, file_last_modified, NULL)) AS oldest_pending"),
+            F.expr("max(if(state = 'loaded' OR loaded_at IS NOT NULL, struct(loaded_at, file_name), NULL)) AS latest"),
         )
         .selectExpr(
             "dataset",
-            f"{state} AS state",
+            f"{overall} AS state",
             "loaded_files",
+            "failed_files",
             "pending_files",
             "running_files",
             "oldest_pending",
@@ -44,19 +56,31 @@ def loading_progress(files: DataFrame) -> DataFrame:
 
 
 def bucket_progress(raw: RawLayer, bucket: Bucket) -> DataFrame:
-    """The same summary for a live bucket, from this library's own log. A file is pending until it is logged."""
-    logged = shaped(raw.log.read(), LOG_SCHEMA).groupBy("file_name").agg(F.expr("max(loaded_at) AS loaded_at"))
-    files = raw.listing(bucket).join(logged.selectExpr("*", "true AS loaded"), "file_name", "left")
-    return loading_progress(files.selectExpr("*", f"{literal(raw.dataset.name)} AS dataset", "false AS running"))
+    """The same summary for a live bucket, from this library's own log. It has its row even if there is no file."""
+    files = raw.file_states(raw.listing(bucket))
+    files = files.unionByName(raw.spark.range(1).select(), allowMissingColumns=True)
+    return loading_progress(files.selectExpr("*", f"{literal(raw.dataset.name)} AS dataset")).drop("running_files")
+
+
+def failed_files(raw: RawLayer) -> DataFrame:
+    """The files whose last attempt failed: when, and why."""
+    latest = first_per_key(raw.logged_files(), ["file_name"], ["load_number DESC"])
+    return latest.where("status = 'failed'").selectExpr("file_name", "loaded_at AS failed_at", "error")
 
 
 def rows_per_file(raw: RawLayer, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The log of loaded files, with a column per given table: how many of its rows came from the file."""
-    files = shaped(raw.log.read(), LOG_SCHEMA)
-    (file_name,) = raw.dataset.lineage_names("file_name")
+    """The log of loaded files, with a column per given table: how many of its rows came from that load of the file."""
+    files, dataset = raw.logged_files().where("status = 'loaded'"), raw.dataset
+    facts = ["file_name", "ingested_timestamp"] if dataset.reload_changed else ["file_name"]
+    names = dataset.lineage_names(*facts)
+    if len(names) < len(facts):
+        raise ValueError(f"counting rows per file needs {' and '.join(facts)} as lineage")
+    keys = ["file_name", "loaded_at"][: len(facts)]
     for column, rows in tables.items():
-        counts = shaped(rows, f"{quoted(file_name)} string").toDF("file_name").groupBy("file_name").count()
-        files = files.join(counts.withColumnRenamed("count", column), "file_name", "left")
+        origins = with_nulls_for(rows, names).selectExpr(*map(quoted, names))
+        in_utc = (utc_time(quoted(name)) if kind == "timestamp" else quoted(name) for name, kind in origins.dtypes)
+        counts = origins.selectExpr(*in_utc).toDF(*keys).groupBy(*keys).count()
+        files = files.join(counts.withColumnRenamed("count", column), keys, "left")
     return files.fillna(0, list(tables))
 
 

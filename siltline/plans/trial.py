@@ -14,10 +14,13 @@ from siltline.storage.scratch import scratch_folder
 
 
 class Trial:
-    """An empty lake, and an empty bucket that can receive the archived folders of some datasets."""
+    """An empty lake, and an empty bucket that can receive the archived folders of some datasets.
 
-    def __init__(self, spark: SparkSession, data_dir: str, *datasets: Dataset):
-        self.archive = BucketArchive.open(spark, data_dir)
+    With ``overwritten``, the files come from the archive of the bucket whose paths get uploaded again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, *datasets: Dataset, overwritten: bool = False):
+        self.archive = (BucketArchive.open_overwritten if overwritten else BucketArchive.open)(spark, data_dir)
         self.bucket = RestoredBucket(self.archive, scratch_folder(spark, "bucket"), [item.prefix for item in datasets])
         self.lake = Lake.scratch(spark)
 

@@ -17,7 +17,7 @@ def compact(raw: RawLayer, rows: DataFrame | None = None) -> None:
 
     Rows with the same ingestion time, file and row number are one record; repeated keys and
     redelivered files all stay. The quarantine and the log are gathered into one folder each.
-    Pass ``rows`` to compact a RAW table that is stored elsewhere.
+    A STAGING table that was level with RAW stays so. Pass ``rows`` to compact a RAW table that is stored elsewhere.
     """
     origin = raw.dataset.lineage_names("ingested_timestamp", "file_name", "file_row_number")
     if len(origin) < 3:
@@ -26,7 +26,11 @@ def compact(raw: RawLayer, rows: DataFrame | None = None) -> None:
         raise FileExistsError(f"{raw.table.name} has rows of its own")
     raw.recover()
     records = first_per_key(raw.table.read() if rows is None else rows, origin, [quoted(origin[0])])
-    raw.table.replace(records, month_label(quoted(origin[0])))
+    month = month_label(quoted(origin[0]))
+    if rows is None:
+        raw.table.rearrange(raw.table.write(records, month), raw.table.current.folders)
+    else:
+        raw.table.replace(records, month)
     for table in (raw.quarantine, raw.log):
         if len(table.current.folders) > 1:
             table.replace(table.read().hint("rebalance"))
@@ -55,8 +59,10 @@ def unused_folders(layers: Layers) -> list[str]:
     """The folders of earlier versions and stopped runs.
 
     The library never removes them itself, since a reader may still be using one. Expire them after
-    a successful refresh, while no other run is at work.
+    a successful refresh, while no other run is at work. Adopted STAGING rows stay in use, since a
+    retraction may have to bring one back.
     """
     tables = [*layers.raw.tables, layers.staging.table, *layers.curated.tables]
     in_use = {folder for table in tables for folder in table.current.folders.values()}
+    in_use.add(layers.staging.adopted_folder)
     return sorted({folder for table in tables for folder in table.written_folders()} - in_use)

@@ -10,6 +10,7 @@ from siltline.datasets import USER_ACTIVITY
 from siltline.functions.csv_fields import token_text, token_value
 from siltline.functions.sql_text import any_of, literal
 from siltline.functions.typed_text import from_text, spelled_as
+from siltline.operators.conversion import MALFORMED
 from siltline.operators.dedup import first_per_key, top_per_key
 from siltline.operators.inference import chosen_type, header_columns, type_evidence
 from siltline.operators.lookup import lookup
@@ -52,9 +53,10 @@ def load_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     rejected = " ".join(f"WHEN {literal(dataset.name)} THEN {rejects(dataset)}" for dataset in USER_ACTIVITY)
+    is_error = f"{MALFORMED} IS NOT NULL OR CASE dataset {rejected} END"
     errors = (
         scan.bind(typed)
-        .selectExpr("file_name", f"if(CASE dataset {rejected} END, file_row_number, NULL) AS error_row")
+        .selectExpr("file_name", f"if({is_error}, file_row_number, NULL) AS error_row")
         .groupBy("file_name")
         .agg(F.expr("count(error_row) AS rows_rejected"), F.expr("min(error_row) AS first_error_row"))
     )

@@ -34,7 +34,8 @@ def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     files = files.withColumnsRenamed({"file_path": "file_name", "modified_at": "file_last_modified"})
-    return loading_progress(files.join(outcomes, "file_id", "left"))
+    state = "CASE WHEN loaded THEN 'loaded' WHEN running THEN 'running' ELSE 'pending' END AS state"
+    return loading_progress(files.join(outcomes, "file_id", "left").selectExpr("*", state)).drop("failed_files")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

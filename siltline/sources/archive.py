@@ -1,4 +1,4 @@
-"""A bucket kept as two tables: its listing (``landing_files``) and its text (``landing_lines``).
+"""A bucket kept as two tables: its uploads and their lines of text.
 
 Reports read the tables as they are. Loads, which work on files, restore them first.
 """
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from siltline.config import Dataset
 from siltline.functions.csv_fields import has_content, without_carriage_return
 from siltline.functions.sql_text import literal
+from siltline.operators.dedup import first_per_key
 from siltline.sources.bucket import path_matches
 from siltline.sources.csv_scan import CsvScan
 from siltline.sources.tables import read_table
 from siltline.storage.scratch import materialize
 
 LINES_PER_BLOCK = 32_768
+UPLOAD = ("file_path", "modified_at", "wave")
 
 
 def dataset_files(listing: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -32,7 +34,11 @@ def dataset_files(listing: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 
 @dataclass(frozen=True)
 class BucketArchive:
-    """``listing``: file_id, file_path, modified_at, wave. ``lines``: file_id, line_no, line_text."""
+    """``lines`` has file_id, line_no and line_text.
+
+    ``listing`` has file_id, file_path, modified_at, the wave that brought the upload, the one it was
+    replaced_in, if any, and what it was stored_as: plain, gzip, or gzip_cut for one that broke off halfway.
+    """
 
     listing: DataFrame
     lines: DataFrame
@@ -40,7 +46,27 @@ class BucketArchive:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> BucketArchive:
-        return cls(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines"))
+        """The bucket in ``landing_files`` and ``landing_lines``, where no path comes twice."""
+        listing = read_table(spark, data_dir, "landing_files").selectExpr(
+            "file_id",
+            *UPLOAD,
+            "int(NULL) AS replaced_in",
+            "if(endswith(file_path, '.gz'), 'gzip', 'plain') AS stored_as",
+        )
+        return cls(listing, read_table(spark, data_dir, "landing_lines"))
+
+    @classmethod
+    def open_overwritten(cls, spark: SparkSession, data_dir: str) -> BucketArchive:
+        """The bucket in ``bucket_uploads`` and ``upload_lines``. A load sees a path's last upload of each wave."""
+        uploads = read_table(spark, data_dir, "bucket_uploads")
+        listing = first_per_key(uploads, ["file_path", "wave"], ["modified_at DESC", "upload_id DESC"]).selectExpr(
+            "upload_id AS file_id",
+            *UPLOAD,
+            "lead(wave) OVER (PARTITION BY file_path ORDER BY wave) AS replaced_in",
+            "stored_as",
+        )
+        lines = read_table(spark, data_dir, "upload_lines").withColumnRenamed("upload_id", "file_id")
+        return cls(materialize(listing, "uploads"), lines)
 
     def blocks(self) -> DataFrame:
         """The lines with a ``block`` number, which cuts every file into stretches of bounded length."""
@@ -61,16 +87,16 @@ class BucketArchive:
             .groupBy("file_id", "block")
             .agg(F.expr("min(line_no) AS start"))
             .selectExpr("file_id", "block", "min(start) OVER (PARTITION BY file_id) AS first_line_no")
-            .join(files.select("file_id", "file_name"), "file_id")
+            .join(files, "file_id", "semi")
         )
         lines = self.blocks().join(materialize(blocks, "file-blocks"), ["file_id", "block"])
         has_byte_order_mark = r"line_no = first_line_no AND startswith(line_text, '\uFEFF')"
         within_block = "PARTITION BY file_id, block ORDER BY line_no"
         lines = (
             lines.withColumn("text", F.expr(f"if({has_byte_order_mark}, substr(line_text, 2), line_text)"))
-            .selectExpr("file_id", "file_name", "block", "line_no", f"{without_carriage_return('text')} AS text")
+            .selectExpr("file_id", "block", "line_no", f"{without_carriage_return('text')} AS text")
             .where(has_content("text"))
             .withColumn("position", F.expr(f"bigint(row_number() OVER ({within_block}))"))
-            .drop("file_id", "line_no")
+            .selectExpr("file_id AS source", "block", "position", "text")
         )
-        return CsvScan(files.select("file_name", "dataset", "modified_at"), lines, dialect)
+        return CsvScan(files.selectExpr("file_id AS source", "file_name", "dataset", "modified_at"), lines, dialect)

@@ -1,28 +1,39 @@
-"""The folder tree that files are uploaded to."""
+"""The folder tree that files are uploaded to.
+
+Spark lists a folder in one process and passes over empty files and names that start with ``_`` or
+``.``. Here the executors list it, and see everything. They do so through PyArrow, which finds its
+credentials in their environment.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial, reduce
+from hashlib import sha256
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from siltline.functions.sql_text import any_of, literal
 from siltline.functions.times import utc_time
 from siltline.session import prepare
 from siltline.sources.tables import shaped, small_table
-from siltline.storage.folders import SCANNED_PATH, Folders, literal_path
-from siltline.storage.scratch import materialize
+from siltline.storage.folders import Folders, literal_path
+from siltline.storage.scratch import materialize, scratch_folder
+from siltline.tasks import ENTRIES, OPENED, hash_stretches, list_folders, open_files
 
-LISTING_SCHEMA = "file_name string, size_bytes bigint, file_last_modified timestamp_ntz"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# ``file_version`` is any text that changes when a path is uploaded again, such as an entity tag.
+LISTING_SCHEMA = "file_name string, size_bytes bigint, file_last_modified timestamp_ntz, file_version string"
 
 # Ranges are cut by sampling, so they aim below the batch size to mostly fit in one batch.
 RANGE_FILL = 0.8
-
-# Spark's readers skip such files without a word, so they must never be logged as loaded.
-UNFINISHED_NAME = "file_name RLIKE '(^|/)[_.][^/]*$'"
+# A task that has visited this many folders hands the rest back, to be dealt to all executors.
+FOLDERS_PER_TASK = 500
+HASHED_STRETCH = 32 << 20
 
 
 def path_matches(path: str, prefix: str, endings: Iterable[str]) -> str:
@@ -31,57 +42,58 @@ def path_matches(path: str, prefix: str, endings: Iterable[str]) -> str:
     return f"startswith({path}, {literal(prefix)}) AND ({has_ending})"
 
 
+def as_listing(files: DataFrame) -> DataFrame:
+    """Any table with a ``file_name`` in the shape of a listing. Size and time stand in for a missing version."""
+    version = "coalesce(file_version, concat_ws('@', size_bytes, file_last_modified))"
+    return shaped(files, LISTING_SCHEMA).withColumn("file_version", F.expr(version))
+
+
 class Bucket:
-    """Files under ``root`` on any Hadoop file system, known by their path relative to it.
+    """Files under ``root`` on a shared mount, HDFS or an object store, known by their path relative to it.
 
-    Copying a bucket resets its files' modification times; ``upload_times`` (``file_name``,
-    ``file_last_modified``) then supplies the original ones. As everywhere in Spark, empty files and
-    names that start with ``_`` or ``.`` count as unfinished and are not listed.
+    An ``inventory``, as object stores publish them, replaces listing. Copying a bucket resets its
+    files' modification times; ``upload_times`` (``file_name``, ``file_last_modified``) then supplies
+    the original ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, upload_times: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, upload_times: DataFrame | None = None, inventory: DataFrame | None = None
+    ):
         self.spark = prepare(spark)
         self._files = Folders(spark, root)
         self.root = self._files.root
         self._upload_times = upload_times
-
-    @property
-    def scanned_file_name(self) -> str:
-        """The SQL expression for the relative path of the file that a row is being read from."""
-        return f"substr({SCANNED_PATH}, {len(self.root) + 2})"
+        self._inventory = inventory
 
     def files(self, prefix: str, endings: Iterable[str]) -> DataFrame:
         """List the files in a folder, at any depth, without opening them."""
-        folder = f"{self.root}/{prefix}"
-        if not self._files.exists(folder):
-            return small_table(self.spark, [], LISTING_SCHEMA)
-        found = self.spark.read.load(literal_path(folder), format="binaryFile", recursiveFileLookup=True)
-        return self.with_upload_times(self._listing(found, prefix, endings))
-
-    def arrivals(self, prefix: str, endings: Iterable[str], files_per_batch: int) -> DataFrame:
-        """The same listing as a stream. Pass each batch through :meth:`with_upload_times`."""
-        folder = f"{self.root}/{prefix}"
-        if not self._files.exists(folder):
-            self._files.make(folder)
-        found = self.spark.readStream.load(
-            literal_path(folder),
-            format="binaryFile",
-            schema=BINARY_FILE_SCHEMA,
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files_per_batch,
-            # By default a file dated a week before the newest one would be skipped silently.
-            maxFileAge="36500d",
-        )
-        return self._listing(found, prefix, endings)
-
-    def with_upload_times(self, listing: DataFrame) -> DataFrame:
-        """Replace the modification times of a listing by the original ones, where those are known."""
-        if self._upload_times is None:
-            return listing
-        originals = self._upload_times.selectExpr("file_name", "file_last_modified AS uploaded")
-        return listing.join(originals, "file_name", "left").selectExpr(
-            "file_name", "size_bytes", "coalesce(uploaded, file_last_modified) AS file_last_modified"
-        )
+        if self._inventory is not None:
+            return as_listing(self._inventory).where(path_matches("file_name", prefix, endings))
+        start = self.spark.range(0, 1, numPartitions=1).select(F.lit(prefix).alias("file_name"))
+        return self.completed(self._visit(start), prefix, endings)
+
+    def polls(self, prefix: str) -> DataFrame:
+        """A stream whose every batch is a fresh look at a folder. Pass each through :meth:`completed`.
+
+        Spark's file source would keep every path that it has ever seen in memory. This one keeps nothing.
+        """
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return self._visit(ticks.select(F.lit(prefix).alias("file_name")))
+
+    def completed(self, entries: DataFrame, prefix: str, endings: Iterable[str]) -> DataFrame:
+        """Turn the first look at a folder into its listing, by visiting the subfolders that it left over."""
+        rounds = [materialize(entries, "listing")]
+        while not (folders := rounds[-1].where("size_bytes IS NULL")).isEmpty():
+            dealt = folders.repartition(self.spark.sparkContext.defaultParallelism)
+            rounds.append(materialize(self._visit(dealt), "listing"))
+        files = reduce(DataFrame.union, rounds).where("size_bytes IS NOT NULL")
+        files = files.where(path_matches("file_name", prefix, endings))
+        modified = utc_time("timestamp_micros(modified_ns div 1000)")
+        if self._upload_times is not None:
+            files = files.join(self._upload_times, "file_name", "left")
+            modified = f"coalesce(file_last_modified, {modified})"
+        version = "concat(size_bytes, '@', modified_ns) AS file_version"
+        return files.selectExpr("file_name", "size_bytes", f"{modified} AS file_last_modified", version)
 
     def batches(self, listing: DataFrame, size: int) -> Iterator[FileBatch]:
         """Hand out all files of a listing in path order, at most ``size`` at a time.
@@ -102,24 +114,43 @@ class Bucket:
             yield from self.batches(rest.where(F.col("range") == number), size)
 
     def first_files(self, listing: DataFrame, count: int) -> FileBatch:
-        """The first files of a listing by path. The listing may lack ``size_bytes``."""
-        first = shaped(listing, LISTING_SCHEMA).orderBy("file_name").limit(count)
-        return FileBatch(self, tuple(first.collect()))
+        """The first files of a listing by path. The listing needs no column but ``file_name``."""
+        first = shaped(listing, f"{LISTING_SCHEMA}, loaded_digest string").orderBy("file_name").limit(count)
+        return FileBatch(self, tuple(File(*row) for row in first.collect()))
+
+    def _visit(self, folders: DataFrame) -> DataFrame:
+        visit = partial(list_folders, root=self.root, most_folders=FOLDERS_PER_TASK)
+        return folders.mapInArrow(visit, from_arrow_schema(ENTRIES))
+
+
+class File(NamedTuple):
+    """A row of a listing, with the digest of what was last loaded from its path, and what opening it showed."""
+
+    file_name: str
+    size_bytes: int | None
+    file_last_modified: datetime | None
+    file_version: str | None
+    loaded_digest: str | None
+    source: str | None = None
+    source_bytes: int | None = None
+    compression: str | None = None
+    layout: str | None = None
+    error: str | None = None
+    content_digest: str | None = None
 
-    def _listing(self, found: DataFrame, prefix: str, endings: Iterable[str]) -> DataFrame:
-        return found.selectExpr(
-            f"substr(path, {len(self.root) + 2}) AS file_name",
-            "length AS size_bytes",
-            f"{utc_time('modificationTime')} AS file_last_modified",
-        ).where(path_matches("file_name", prefix, endings))
+    @property
+    def status(self) -> str:
+        """What a load makes of the opened file."""
+        is_unchanged = self.content_digest and self.content_digest == self.loaded_digest
+        return "failed" if self.error else "unchanged" if is_unchanged else "loaded"
 
 
 @dataclass(frozen=True)
 class FileBatch:
-    """A bounded number of rows of a bucket's listing, in path order."""
+    """A bounded number of a bucket's files, in path order."""
 
     bucket: Bucket
-    files: tuple[Row, ...]
+    files: tuple[File, ...]
 
     @property
     def names(self) -> list[str]:
@@ -127,7 +158,15 @@ class FileBatch:
 
     @property
     def paths(self) -> list[str]:
-        return [literal_path(f"{self.bucket.root}/{name}") for name in self.names]
+        """Where Spark reads the opened files from."""
+        if unreadable := [f"{file.file_name}: {file.error}" for file in self.files if file.error]:
+            raise OSError(f"cannot read {unreadable[0]}")
+        return [literal_path(file.source) for file in self.files]
+
+    @property
+    def loadable(self) -> FileBatch:
+        """The opened files that are neither unreadable nor unchanged."""
+        return self.only(file.file_name for file in self.files if file.status == "loaded")
 
     def only(self, names: Iterable[str]) -> FileBatch:
         wanted = set(names)
@@ -144,6 +183,33 @@ class FileBatch:
             total += size
         yield FileBatch(self.bucket, self.files[start:])
 
-    def as_table(self) -> DataFrame:
-        """``file_name`` and ``file_last_modified``."""
-        return small_table(self.bucket.spark, self.files, LISTING_SCHEMA).drop("size_bytes")
+    def opened(self, source_format: str) -> FileBatch:
+        """Have the executors tell compression and damage from each file's bytes, unless they already have."""
+        if all(file.source or file.error for file in self.files):
+            return self
+        spark = self.bucket.spark
+        copies = Folders(spark, scratch_folder(spark, "copies"))
+        copies.make(copies.root)
+        inspect = partial(open_files, root=self.bucket.root, copies=copies.root, is_text=source_format == "csv")
+        rows = self.as_table("file_name string").mapInArrow(inspect, from_arrow_schema(OPENED)).collect()
+        found = {row.file_name: row.asDict() for row in rows}
+        return FileBatch(self.bucket, tuple(file._replace(**found[file.file_name]) for file in self.files))
+
+    def with_digests(self) -> FileBatch:
+        """Hash the unpacked bytes of the opened files. A large file is hashed by many tasks, a stretch each."""
+        sizes = {file.source: file.source_bytes for file in self.files if file.source}
+        starts = ((source, offset) for source, size in sizes.items() for offset in range(0, size, HASHED_STRETCH))
+        hashed = small_table(self.bucket.spark, starts, "source string, offset bigint").mapInArrow(
+            partial(hash_stretches, length=HASHED_STRETCH), "source string, offset bigint, digest string"
+        )
+        hashes = {source: sha256() for source in sizes}
+        for source, _, digest in sorted(hashed.collect()):
+            hashes[source].update(digest.encode())
+        digests = {source: whole.hexdigest() for source, whole in hashes.items()}
+        files = (file._replace(content_digest=digests.get(file.source)) for file in self.files)
+        return FileBatch(self.bucket, tuple(files))
+
+    def as_table(self, schema: str = "source string, file_name string, file_last_modified timestamp_ntz") -> DataFrame:
+        """Some of the files' attributes as a table."""
+        names = [column.split()[0] for column in schema.split(",")]
+        return small_table(self.bucket.spark, ([getattr(file, name) for name in names] for file in self.files), schema)

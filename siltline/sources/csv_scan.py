@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from siltline.functions.csv_fields import (
     CsvDialect,
     has_content,
+    has_text_after_quote,
     is_null_token,
     split_tokens,
     token_text,
@@ -23,17 +24,16 @@ from siltline.functions.csv_fields import (
     without_carriage_return,
 )
 from siltline.functions.sql_text import literal, quoted, upper_case
+from siltline.operators.conversion import MALFORMED
 from siltline.operators.lookup import fits_broadcast
 from siltline.sources.bucket import FileBatch
 from siltline.sources.multiline import join_quoted_lines
+from siltline.storage.folders import SCANNED_PATH
 from siltline.storage.scratch import materialize
 
 # Checksum sums are kept modulo this prime, so that no product or total leaves 64 bits.
 PRIME = 2**31 - 1
 
-# Broadcasting the index saves a shuffle of all the text, so it may be this many times the usual size.
-INDEX_LEEWAY = 3
-
 
 def _index(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """One row per block: where it starts in its file, and the facts of that file.
@@ -43,7 +43,7 @@ def _index(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """
     blocks = (
         lines.selectExpr("*", "xxhash64(text) AS hash")
-        .groupBy("file_name", "block")
+        .groupBy("source", "block")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("min(position) AS first_position"),
@@ -53,12 +53,12 @@ def _index(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
             F.expr(f"sum((hash & {PRIME}) * (position % {PRIME}) % {PRIME}) AS weighted"),
         )
     )
-    in_order = "PARTITION BY file_name ORDER BY block"
+    in_order = "PARTITION BY source ORDER BY block"
     whole_file = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     by_row_number = f"(weighted + pmod(lines_before - first_position, {PRIME}) * low) % {PRIME}"
     sums = ", ".join(f"sum({term}) {whole_file} % {PRIME}" for term in ("low", "high", by_row_number))
     names = f"transform({split_tokens('header_line', dialect)}, token -> {token_value('token', dialect)})"
-    place = ("file_name", "block", "line_count", "first_position", "lines_before")
+    place = ("source", "block", "line_count", "first_position", "lines_before")
     return (
         blocks.selectExpr("*", f"sum(line_count) OVER ({in_order}) - line_count AS lines_before")
         .selectExpr(
@@ -79,16 +79,16 @@ def _index(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
 class CsvScan:
     """The records of a set of CSV files.
 
-    ``files`` has one row per ``file_name``; its other columns are passed on to the records.
-    ``lines`` has ``file_name``, ``block``, ``position`` and ``text`` for every line that is not
+    ``files`` has one row per ``source``; ``file_name`` and its other columns are passed on to the records.
+    ``lines`` has ``source``, ``block``, ``position`` and ``text`` for every line that is not
     blank. Blocks ascend through a file, and positions are consecutive within a block.
     """
 
     def __init__(self, files: DataFrame, lines: DataFrame, dialect: CsvDialect):
         self.dialect = dialect
         self._lines = lines
-        self._file_columns = files.columns
-        self._blocks = materialize(files.hint("merge").join(_index(lines, dialect), "file_name", "left"), "blocks")
+        self._file_columns = files.drop("source").columns
+        self._blocks = materialize(files.hint("merge").join(_index(lines, dialect), "source", "left"), "blocks")
 
     @property
     def files(self) -> DataFrame:
@@ -108,10 +108,10 @@ class CsvScan:
             " raise_error(concat(file_name, ' changed while it was being read')))"
         )
         index = self._blocks.selectExpr("*", *per_file)
-        if fits_broadcast(self._blocks, INDEX_LEEWAY):
+        if fits_broadcast(self._blocks):
             index = F.broadcast(index)
         return (
-            self._lines.join(index, ["file_name", "block"], "left")
+            self._lines.join(index, ["source", "block"], "left")
             .selectExpr("*", f"{row_number} AS file_row_number", f"{split_tokens('text', self.dialect)} AS tokens")
             .where("file_row_number > 0")
         )
@@ -120,17 +120,19 @@ class CsvScan:
         """One row per record, with the field under ``columns[i]`` as the text column ``value_<i>``.
 
         Names ignore case, and of two equal ones the first counts. A column that the header lacks or
-        that a short record does not reach is null.
+        that a short record does not reach is null. ``_malformed`` is the record's text if its fields
+        cannot be trusted, because something follows a closing quote.
         """
         slots = [
             f"int(array_position(header, {literal(name.upper())})) - 1 AS slot_{i}" for i, name in enumerate(columns)
         ]
         facts = [*self._file_columns, "file_row_number", "file_checksum"]
         places = range(len(columns))
+        malformed = f"if({has_text_after_quote('text', self.dialect)}, text, NULL) AS {MALFORMED}"
         return (
             self.records(*slots)
-            .selectExpr(*facts, *(f"get(tokens, slot_{i}) AS token_{i}" for i in places))
-            .selectExpr(*facts, *(f"{token_value(f'token_{i}', self.dialect)} AS value_{i}" for i in places))
+            .selectExpr(*facts, malformed, *(f"get(tokens, slot_{i}) AS token_{i}" for i in places))
+            .selectExpr(*facts, MALFORMED, *(f"{token_value(f'token_{i}', self.dialect)} AS value_{i}" for i in places))
         )
 
     def by_name(self, columns: Sequence[str]) -> DataFrame:
@@ -163,9 +165,10 @@ class CsvScan:
 
 
 def read_csv(batch: FileBatch, dialect: CsvDialect) -> CsvScan:
-    """Scan a batch of files in place. Each is decompressed according to its ending, such as ``.gz``."""
+    """Scan a batch of files, whatever their names and compression. An unreadable one is an error."""
+    batch = batch.opened("csv")
     lines = batch.bucket.spark.read.text(batch.paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"{batch.bucket.scanned_file_name} AS file_name",
+        f"{SCANNED_PATH} AS source",
         "_metadata.file_block_start AS block",
         f"{without_carriage_return('value')} AS text",
     )

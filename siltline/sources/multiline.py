@@ -37,9 +37,9 @@ def _with_start_states(steps: DataFrame, in_order: str) -> DataFrame:
 
 
 def join_quoted_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
-    """Turn all lines (``file_name``, ``block``, ``position``, ``text``) into records of the same shape."""
-    within_block = "PARTITION BY file_name, block ORDER BY position"
-    within_file = "PARTITION BY file_name ORDER BY block"
+    """Turn all lines (``source``, ``block``, ``position``, ``text``) into records of the same shape."""
+    within_block = "PARTITION BY source, block ORDER BY position"
+    within_file = "PARTITION BY source ORDER BY block"
     lines = lines.selectExpr(
         "*",
         f"{ends_inside_quotes('text', dialect, starts_inside=False)} AS ends_if_out",
@@ -52,7 +52,7 @@ def join_quoted_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     )
     lines = materialize(lines, "lines")
 
-    blocks = lines.groupBy("file_name", "block").agg(
+    blocks = lines.groupBy("source", "block").agg(
         F.expr("max_by(if(inside_if_out, ends_if_in, ends_if_out), position) AS ends_if_out"),
         F.expr("max_by(if(inside_if_in, ends_if_in, ends_if_out), position) AS ends_if_in"),
         F.expr("max(records_if_out) AS records_if_out"),
@@ -62,14 +62,14 @@ def join_quoted_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     blocks = (
         _with_start_states(blocks, within_file)
         .withColumnRenamed("inside_if_out", "begins_inside")
-        .selectExpr("file_name", "block", "begins_inside", f"sum({begun}) OVER ({within_file}) - {begun} AS before")
+        .selectExpr("source", "block", "begins_inside", f"sum({begun}) OVER ({within_file}) - {begun} AS before")
     )
 
     records = (
-        lines.join(blocks, ["file_name", "block"])
+        lines.join(blocks, ["source", "block"])
         .where(f"if(begins_inside, inside_if_in, inside_if_out) OR {has_content('text')}")
-        .groupBy("file_name", F.expr(f"before + {begun} AS record"))
+        .groupBy("source", F.expr(f"before + {begun} AS record"))
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, position, text))).text, '\n') AS text"))
-        .selectExpr("file_name", f"record div {RECORDS_PER_BLOCK} AS block", "record AS position", "text")
+        .selectExpr("source", f"record div {RECORDS_PER_BLOCK} AS block", "record AS position", "text")
     )
     return materialize(records, "records")

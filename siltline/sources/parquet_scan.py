@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from siltline.functions.sql_text import literal_list, quoted
+from siltline.operators.conversion import MALFORMED
 from siltline.operators.lookup import lookup
 from siltline.sources.bucket import FileBatch
+from siltline.storage.folders import SCANNED_PATH
 from siltline.storage.scratch import materialize
 
 # A record as text, for its checksum. JSON leaves out nulls, so columns that only other files have don't count.
@@ -26,18 +28,19 @@ class ParquetScan:
     """The rows of Parquet files whose columns may differ, as long as their types agree."""
 
     def __init__(self, batch: FileBatch, rows: DataFrame):
+        self.batch = batch
         self.columns = [StructField(item.name.upper(), item.dataType) for item in rows.schema]
         members = ", ".join(f"{name} AS {name}" for name in map(quoted, sorted(self._names)))
         self._rows = rows.selectExpr(
-            f"{batch.bucket.scanned_file_name} AS file_name",
+            f"{SCANNED_PATH} AS source",
             "_metadata.row_index + 1 AS file_row_number",
             f"struct({members}) AS record",
         )
         content = f"xxhash64(file_row_number, {RECORD_TEXT})"
-        totals = self._rows.groupBy("file_name").agg(
+        totals = self._rows.groupBy("source").agg(
             F.expr("count(*) AS records"), F.expr(f"md5(string(array(count(*), bit_xor({content})))) AS file_checksum")
         )
-        self._files = materialize(batch.as_table().join(totals, "file_name", "left"), "files")
+        self._files = materialize(batch.as_table().join(totals, "source", "left"), "files")
 
     @property
     def _names(self) -> list[str]:
@@ -60,12 +63,13 @@ class ParquetScan:
             f"{f'record.{quoted(name)}' if name.upper() in self._names else 'string(NULL)'} AS value_{i}"
             for i, name in enumerate(columns)
         )
-        rows = self._rows.selectExpr("file_name", "file_row_number", *values)
-        return lookup(rows, self._files.drop("records"), ["file_name"], is_stored=True)
+        rows = self._rows.selectExpr("source", "file_row_number", f"string(NULL) AS {MALFORMED}", *values)
+        return lookup(rows, self._files.drop("records"), ["source"], is_stored=True)
 
 
 def read_parquet(batch: FileBatch) -> list[ParquetScan]:
     """Scan a batch of files. If they disagree on a column's type, it is halved until each part agrees."""
+    batch = batch.opened("parquet")
     try:
         rows = batch.bucket.spark.read.parquet(*batch.paths, mergeSchema=True, recursiveFileLookup=True)
     except (Py4JJavaError, PySparkException) as failure:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from siltline.sources.bucket import Bucket
 from siltline.storage.scratch import materialize
 from siltline.tasks import write_file_pieces
 
+PIECE = ("file_path", "offset", "size", "stored_as")
+
 
 class RestoredBucket(Bucket):
     """A new bucket at ``root`` that receives the archive's files under ``prefixes``, on request.
@@ -25,8 +27,7 @@ class RestoredBucket(Bucket):
 
     def __init__(self, archive: BucketArchive, root: str, prefixes: Iterable[str]):
         files = archive.listing.where(any_of(f"startswith(file_path, {literal(prefix)})" for prefix in prefixes))
-        upload_times = files.selectExpr("file_path AS file_name", "modified_at AS file_last_modified")
-        super().__init__(files.sparkSession, root, upload_times)
+        super().__init__(files.sparkSession, root)
         if self._files.names_in(self.root):
             raise FileExistsError(f"{self.root} is not empty")
         self._archived_files = files
@@ -34,31 +35,40 @@ class RestoredBucket(Bucket):
 
     @cached_property
     def _pieces(self) -> DataFrame:
-        """Where in which file each block of lines belongs."""
-        sizes = self._lines.groupBy("file_id", "block").agg(F.expr("sum(octet_length(line_text) + 1) AS size"))
-        in_pieces = "NOT endswith(file_path, '.gz')" if self.root.startswith("file:") else "false"
-        offset = "sum(size) OVER (PARTITION BY file_id ORDER BY block) - size"
-        pieces = sizes.join(self._archived_files, "file_id").selectExpr(
-            "file_id", "block", "wave", "file_path", f"if({in_pieces}, {offset}, 0) AS offset"
+        """Where in which file each block of lines belongs. A file without lines has one piece and no block."""
+        lengths = self._lines.groupBy("file_id", "block").agg(F.expr("sum(octet_length(line_text) + 1) AS length"))
+        is_plain = "(stored_as IN ('gzip', 'gzip_cut')) IS NOT TRUE"
+        length = f"if({is_plain}, coalesce(length, 0), 0)" if self.root.startswith("file:") else "0"
+        pieces = lengths.join(self._archived_files, "file_id", "right").selectExpr(
+            "* EXCEPT (length, modified_at)",
+            f"sum({length}) OVER (PARTITION BY file_id ORDER BY block) - {length} AS offset",
+            f"sum({length}) OVER (PARTITION BY file_id) AS size",
         )
         return materialize(pieces, "pieces")
 
     def receive(self, waves: Iterable[int] | None = None) -> RestoredBucket:
-        """Write the files of some upload waves, or all files."""
-        due = F.lit(True) if waves is None else F.col("wave").isin(list(waves))
-        files = self._archived_files.where(due)
-        content = self._lines.join(self._pieces.where(due), ["file_id", "block"]).selectExpr(
-            "file_path", "offset", "line_no", r"binary(concat(line_text, '\n')) AS content"
+        """Write the files of the next upload waves, or all files. An upload overwrites what lay at its path."""
+        is_current = due = F.col("replaced_in").isNull()
+        if waves is not None:
+            waves = list(waves)
+            latest = max(waves, default=0)
+            is_current = (F.col("wave") <= latest) & (is_current | (F.col("replaced_in") > latest))
+            due = is_current & F.col("wave").isin(waves)
+        pieces = self._pieces.where(due)
+        content = self._lines.join(pieces, ["file_id", "block"]).selectExpr(
+            *PIECE, "line_no", r"binary(concat(line_text, '\n')) AS content"
         )
-        # Every file starts with no bytes, which is all there is to a file without lines.
-        openings = files.selectExpr("file_path", "0L AS offset", "bigint(NULL) AS line_no", "binary('') AS content")
+        no_content = pieces.where("block IS NULL").selectExpr(*PIECE, "0L AS line_no", "binary('') AS content")
         (
-            content.unionByName(openings)
+            content.unionByName(no_content)
             .repartition("file_path", "offset")
             .sortWithinPartitions("file_path", "offset", "line_no")
-            .mapInArrow(write_file_pieces(self.root), "file_path string")
+            .drop("line_no")
+            .mapInArrow(partial(write_file_pieces, root=self.root), "file_path string")
             .write.format("noop")
             .mode("append")
             .save()
         )
+        current = self._archived_files.where(is_current)
+        self._upload_times = current.selectExpr("file_path AS file_name", "modified_at AS file_last_modified")
         return self

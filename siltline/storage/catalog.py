@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from siltline.functions.sql_text import literal, quoted
-from siltline.storage.table import PARTITION, WHOLE, Table, Version
+from siltline.storage.table import PARTITION, WHOLE, Table, Version, partition_of
 
 # Properties of a catalog entry: the table it belongs to, and the version it shows.
 LOCATION_PROPERTY = "siltline.home"
@@ -53,9 +53,16 @@ def _is_one_folder(version: Version) -> bool:
     return set(version.folders) == {WHOLE}
 
 
+def _partition_column(version: Version) -> tuple[str, ...]:
+    """The name and type of the column that shows each row's partition, if there is one. Filters on it skip folders."""
+    column = tuple(version.notes.get("partition_column") or ())
+    return () if column and column[0].lower() in map(str.lower, version.schema.names) else column
+
+
 def _can_become(before: Version, now: Version) -> bool:
     only_grew = now.schema.fields[: len(before.schema)] == before.schema.fields
-    return only_grew and _is_one_folder(before) == _is_one_folder(now)
+    same_layout = _is_one_folder(before) == _is_one_folder(now) and _partition_column(before) == _partition_column(now)
+    return only_grew and same_layout
 
 
 def _create(table: Table) -> Version:
@@ -64,15 +71,18 @@ def _create(table: Table) -> Version:
     if _is_one_folder(now):
         shape, folders = f"({columns}) USING parquet LOCATION {literal(now.folders[WHOLE])}", now.folders
     else:
-        layout = f"PARTITIONED BY ({PARTITION}) LOCATION {literal(table.location)}"
-        shape, folders = f"({columns}, {PARTITION} string) USING parquet {layout}", {}
+        typed = f"{quoted(column[0])} {column[1]}, " if (column := _partition_column(now)) else ""
+        layout = f"PARTITIONED BY ({typed}{PARTITION} string) LOCATION {literal(table.location)}"
+        shape, folders = f"({columns}) USING parquet {layout}", {}
     table.spark.sql(f"CREATE TABLE {sql_name(table)} {shape} {_properties(table, UNSETTLED)}")
     return Version(schema=now.schema, folders=folders)
 
 
 def _alter(spark: SparkSession, name: str, before: Version, now: Version) -> None:
     def spec(partition: str) -> str:
-        return "" if _is_one_folder(now) else f"PARTITION ({PARTITION} = {literal(partition)})"
+        value = "NULL" if partition_of(partition) == "none" else literal(partition_of(partition))
+        typed = f"{quoted(column[0])} = {value}, " if (column := _partition_column(now)) else ""
+        return "" if _is_one_folder(now) else f"PARTITION ({typed}{PARTITION} = {literal(partition)})"
 
     if added_columns := now.schema.fields[len(before.schema) :]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added_columns).toDDL()})")

@@ -4,14 +4,18 @@ Spark has no ``MERGE`` for Parquet and cannot overwrite a folder it reads from.
 to a new folder, and a small numbered JSON file then says which folder holds each partition. Until
 that file exists readers see the previous version, so a stopped job leaves nothing half done.
 Columns are added to that file alone; older folders read them as null. One writer at a time.
+
+Rows that are added to a partition go to a further folder, a *part* of it, so that none are copied.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -19,11 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from siltline.operators.lookup import estimated_bytes
+from siltline.session import run_together
 from siltline.storage.folders import SCANNED_PATH, Folders, literal_path, unique_name
 
 PARTITION = "_partition"
 WHOLE = "all"
 ADOPTED = "adopted"
+NO_LAYOUT = {"partition_by": None, "partition_column": None}
+
+# This many parts of one tier become one of the next, as long as that is little to rewrite.
+PARTS_PER_TIER = 16
+MOST_GATHERED_BYTES = 64 * 2**30
+_PART = re.compile(r"(?P<partition>.*)#(?P<tier>\d+)\.\d+", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -41,6 +53,16 @@ def partition_name(expression: str) -> str:
     return f"coalesce(nullif(string({expression}), ''), 'none')"
 
 
+def part_name(partition: str, number: int, tier: int = 0) -> str:
+    """The name of a partition's part. Its tier is how often its rows have been gathered."""
+    return f"{partition}#{tier}.{number:06d}"
+
+
+def partition_of(name: str) -> str:
+    """The partition that a folder's name stands for, or for a part of."""
+    return part["partition"] if (part := _PART.fullmatch(name)) else name
+
+
 def grown(schema: StructType, wanted: Iterable[StructField]) -> StructType:
     """Append the typed columns a schema lacks, ignoring case. No column is dropped, moved or retyped."""
     known = {name.lower() for name in schema.names}
@@ -54,7 +76,7 @@ def read_folders(spark: SparkSession, schema: StructType, folders: Iterable[str]
     paths = [literal_path(folder) for folder in folders]
     if paths:
         return spark.read.schema(schema).parquet(*paths)
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
 
 class Table:
@@ -96,20 +118,39 @@ class Table:
         stored = json.loads(self._files.read_text(self._version_file(number)))
         return Version(number, StructType.fromJson(stored["schema"]), stored["folders"], stored["notes"])
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of all or some partitions. Later commits do not change the result.
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(partition_of, self.current.folders))
+
+    def _named(self, wanted: Iterable[str]) -> list[str]:
+        """The stored parts that are wanted by their own name or by their partition's."""
+        wanted = set(wanted)
+        return sorted(name for name in self.current.folders if name in wanted or partition_of(name) in wanted)
+
+    def read(self, partitions: Iterable[str] | None = None, *hidden: StructField) -> DataFrame:
+        """The current rows of all or some partitions or parts. Later commits do not change the result.
 
-        A table that does not exist yet has neither rows nor columns.
+        ``hidden`` are columns that files have beyond the table's own. A table that does not exist
+        yet has neither rows nor columns.
         """
         folders = self.current.folders
-        chosen = folders if partitions is None else set(partitions) & set(folders)
-        return read_folders(self.spark, self.schema, (folders[name] for name in sorted(chosen)))
+        chosen = self._named(folders if partitions is None else partitions)
+        return read_folders(self.spark, grown(self.schema, hidden), map(folders.get, chosen))
+
+    def _folders_at(self, number: int) -> Mapping[str, str]:
+        """The folders of a version or, if its rows were only rearranged afterwards, those that they moved to."""
+        first, last = self.current.notes.get("same_rows", (number, number))
+        return self.version(last if first <= number <= last else number).folders
 
     def changed_since(self, number: int) -> set[str]:
-        """The partitions that were added, rewritten or dropped after a version."""
-        before, now = self.version(number).folders, self.current.folders
+        """The partitions and parts that were added, rewritten or dropped after a version."""
+        before, now = self._folders_at(number), self.current.folders
         return {name for name in {*before, *now} if before.get(name) != now.get(name)}
 
+    def rewritten_since(self, number: int) -> set[str]:
+        """The partitions that did more than gain rows after a version."""
+        return set(map(partition_of, self.changed_since(number) & set(self._folders_at(number))))
+
     def write(self, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True) -> dict[str, str]:
         """Write rows to new folders, by partition name. Nobody sees them before :meth:`commit`.
 
@@ -136,7 +177,7 @@ class Table:
         **notes: Any,
     ) -> None:
         """In one step: drop the ``replacing`` partitions, point partitions at ``folders``, update the rest."""
-        dropped = set(replacing)
+        dropped = set(self._named(replacing))
         kept = {name: folder for name, folder in self.current.folders.items() if name not in dropped}
         following = Version(
             self.current.number + 1,
@@ -148,6 +189,32 @@ class Table:
         self._files.create_text(self._version_file(following.number), json.dumps(stored, indent=1))
         self.current = following
 
+    def extend(self, folders: Mapping[str, str], *, replacing: Iterable[str] = (), **changes: Any) -> None:
+        """Like :meth:`commit`, but a folder joins what its partition holds, unless that is being replaced."""
+        kept, number = self.partitions - set(replacing), self.current.number + 1
+        parts = {part_name(name, number) if name in kept else name: folder for name, folder in folders.items()}
+        self.commit(parts, replacing=replacing, **changes)
+
+    def rearrange(self, folders: Mapping[str, str], replacing: Iterable[str]) -> None:
+        """Commit folders that hold nothing new, so that whoever has read the old ones can pass over them."""
+        now = self.current.number
+        first, last = self.current.notes.get("same_rows", (now, now))
+        self.commit(folders, replacing=replacing, same_rows=[first if last == now else now, now + 1])
+
+    def gather(self) -> None:
+        """Unite small parts, so that the list of folders grows only with the logarithm of the appends."""
+        tiers: dict[str, list[str]] = {}
+        for part in filter(None, map(_PART.fullmatch, self.current.folders)):
+            united = part_name(part["partition"], self.current.number + 1, int(part["tier"]) + 1)
+            tiers.setdefault(united, []).append(part[0])
+        full = {united: names[-PARTS_PER_TIER:] for united, names in tiers.items() if len(names) >= PARTS_PER_TIER}
+        sizes = {united: estimated_bytes(self.read(names)) for united, names in full.items()}
+        due = {united: full[united] for united, size in sizes.items() if size <= MOST_GATHERED_BYTES}
+        if due:
+            writes = [partial(self.write, self.read(names).hint("rebalance")) for names in due.values()]
+            folders = (written[WHOLE] for written in run_together(self.spark, writes))
+            self.rearrange(dict(zip(due, folders)), [name for names in due.values() for name in names])
+
     def ensure_columns(self, columns: Iterable[StructField]) -> list[str]:
         """Create the table if it is missing and add the columns it lacks. Returns the added names."""
         schema = grown(self.schema, columns)
@@ -159,7 +226,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows as a partition of their own, along with any new columns."""
         folders = {f"append-{self.current.number + 1:06d}": self.write(rows)[WHOLE]}
-        self.commit(folders, schema=grown(self.schema, rows.schema), partition_by=None)
+        self.commit(folders, schema=grown(self.schema, rows.schema), **NO_LAYOUT)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Replace all rows and the schema."""
@@ -173,7 +240,7 @@ class Table:
         folders = {row[0] for row in matches.distinct().collect()}
         if affected := [name for name, folder in self.current.folders.items() if folder in folders]:
             remains = self.write(self.read(affected).where(f"({condition}) IS NOT TRUE"))[WHOLE]
-            self.commit({f"remains-{self.current.number + 1:06d}": remains}, replacing=affected, partition_by=None)
+            self.commit({f"remains-{self.current.number + 1:06d}": remains}, replacing=affected, **NO_LAYOUT)
 
     def adopt(self, path: str, **notes: Any) -> None:
         """Start the table from existing Parquet data, which is never changed or removed.

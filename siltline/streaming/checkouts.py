@@ -10,7 +10,6 @@ from siltline.functions.times import EPOCH
 from siltline.layers.keyed import KeyedTable
 from siltline.sources.tables import read_table, shaped
 from siltline.storage.lake import Lake
-from siltline.storage.scratch import materialize, scratch_area
 from siltline.storage.table import Table
 from siltline.streaming.replay import Replay
 from siltline.streaming.runner import LARGE_STATE, Stream
@@ -31,13 +30,7 @@ def maintain_checkouts(versions: DataFrame, table: Table, checkpoint: str) -> St
         .select("checkout_id", "newest.id", "newest.status", "newest.updated_at", "rows_seen", "first_paid_at")
     )
     current = KeyedTable(table, ["checkout_id"], CHECKOUTS.staging.partition_by)
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        # An upsert looks at its rows twice, and a stateful batch should run only once.
-        with scratch_area(table.spark):
-            current.upsert(materialize(changed, "changed"))
-
-    return Stream(states, upsert, checkpoint, "update", LARGE_STATE)
+    return Stream(states, lambda changed, _: current.upsert(changed), checkpoint, "update", LARGE_STATE)
 
 
 def stream_latest_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

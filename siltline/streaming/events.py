@@ -6,6 +6,7 @@ Rows may arrive in any order. Each ``maintain_*`` function takes any streaming D
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,25 +25,26 @@ from siltline.datasets import (
     USER_EVENTS,
 )
 from siltline.functions.json_values import is_non_empty_text
-from siltline.functions.sql_text import any_of, literal, literal_list, quoted_list
-from siltline.functions.times import EPOCH, day_of, month_label, month_of, slot_of
+from siltline.functions.sql_text import any_of, literal_list, quoted_list
+from siltline.functions.times import day_of, month_label, slot_of, week_of
 from siltline.layers.keyed import KeyedTable
 from siltline.layers.staging import StagingLayer
 from siltline.operators.flatten import object_entries
 from siltline.sources.tables import read_table, shaped
 from siltline.storage.lake import Lake
-from siltline.storage.table import WHOLE, Table
+from siltline.storage.table import Table, partition_of
 from siltline.streaming.replay import Replay
-from siltline.streaming.runner import Stream, small_state
+from siltline.streaming.runner import LARGE_STATE, Stream, small_state
 
-MEMORY_SECONDS = 7 * 24 * 3600
+MEMORY_DAYS = 7
+MEMORY_SECONDS = MEMORY_DAYS * 24 * 3600
 MEMORY = f"INTERVAL {MEMORY_SECONDS} SECONDS"
 
 # One narrow row per purchase: all that is needed to tell whether a late row displaces a counted one.
 COUNTED_PURCHASES = replace(USER_EVENTS, name="counted_purchases").with_staging(
     exclude_columns=(PAYLOAD, "name", "country", "source_platform", "file_checksum", "file_last_modified"),
     flatten=(Flatten(PAYLOAD, tuple(item for item in PAYLOAD_FIELDS if item.alias in ("amount", "currency"))),),
-    partition_by=month_of("event_date"),
+    partition_by=week_of("event_date"),
 )
 
 
@@ -68,19 +70,19 @@ def maintain_revenue(events: DataFrame, counted: StagingLayer, totals: Table, ch
     """Keep revenue per day and currency current, counting each purchase once, by its first row.
 
     A late first row takes back what a later one had added, which a running sum cannot do. So the
-    counted purchases are stored, and the totals of the months that a batch touched are redone.
+    counted purchases are stored, and the totals of the weeks that a batch changed are redone.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         counted.merge_batch(batch)
-        months = counted.table.changed_since(totals.current.notes.get("counted_version", 0))
+        weeks = set(map(partition_of, counted.table.changed_since(totals.current.notes.get("counted_version", 0))))
         revenue = (
-            counted.table.read(months)
+            counted.table.read(weeks)
             .groupBy(F.expr(f"{day_of('event_date')} AS event_day"), "currency")
             .agg(F.expr("count(*) AS purchases"), F.expr("sum(amount) AS revenue"))
         )
-        folders = totals.write(revenue, month_of("event_day"))
-        totals.commit(folders, replacing=months, schema=revenue.schema, counted_version=counted.table.current.number)
+        folders = totals.write(revenue, week_of("event_day"))
+        totals.commit(folders, replacing=weeks, schema=revenue.schema, counted_version=counted.table.current.number)
 
     return Stream(events.where("event_type = 'purchase' AND event_date IS NOT NULL"), update, checkpoint)
 
@@ -136,8 +138,8 @@ def maintain_unknown_keys(events: DataFrame, table: Table, checkpoint: str) -> S
         .agg(F.expr(f"min(struct({quoted_list(LOAD_ORDER)})) AS first_row"), F.expr("count(*) AS row_count"))
         .select("entry_key", "first_row.*", "row_count")
     )
-    unknown = KeyedTable(table, ["entry_key"])
-    return Stream(keys, lambda changed, _: unknown.upsert(changed), checkpoint, "update", small_state(table.spark))
+    unknown = KeyedTable(table, ["entry_key"], "pmod(xxhash64(entry_key), 256)")
+    return Stream(keys, lambda changed, _: unknown.upsert(changed), checkpoint, "update", LARGE_STATE)
 
 
 def stream_new_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,22 +176,35 @@ def _first_sightings(batch: DataFrame, remembered: DataFrame) -> DataFrame:
 def maintain_first_sightings(events: DataFrame, table: Table, memory: Table, checkpoint: str) -> Stream:
     """Append each event in the batch that brings it, unless its key was seen in the seven days before.
 
-    ``memory`` holds just the keys of the last seven days, by the loader's clock rather than the
-    events' own unreliable dates. ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy and
-    discard late rows. Here the first copy passes, and so does a late row with an unknown key.
+    ``memory`` holds keys by the day of ingestion, the loader's clock rather than the events' own
+    unreliable dates. A batch reads the days that it needs, adds its own keys, and drops the days that
+    lie a week behind the middle of both itself and the batch before. So no wrongly dated row, and no
+    single batch, can make it forget. ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy
+    and discard late rows. Here the first copy passes, and so does a late row with an unknown key.
     """
+    day = f"unix_date({day_of('last_seen')})"
 
     def pass_on(batch: DataFrame, number: int) -> None:
         if memory.current.notes.get("batch", -1) >= number:
             return
         sightings = batch.selectExpr(*EVENT_KEY, "ingested_timestamp AS last_seen")
-        remembered = shaped(memory.read(), sightings.schema.toDDL())
-        passed = table.write(_first_sightings(batch, remembered))[WHOLE]
-        table.commit({f"batch-{number:06d}": passed}, schema=batch.schema)
-        seen = remembered.unionByName(sightings)
-        now = seen.selectExpr(f"coalesce(max(last_seen), {EPOCH})").first()[0]
-        recent = seen.where(f"last_seen >= {literal(now)} - {MEMORY}")
-        memory.replace(recent.groupBy(*EVENT_KEY).agg(F.expr("max(last_seen) AS last_seen")), batch=number)
+        days, middle = sightings.selectExpr(f"collect_set({day})", f"percentile({day}, 0.5)").first()
+        if table.current.notes.get("batch", -1) < number:
+            needed = {str(own - back) for own in days for back in range(-MEMORY_DAYS, MEMORY_DAYS + 1)}
+            passed = _first_sightings(batch, shaped(memory.read(needed), sightings.schema.toDDL()))
+            table.gather()
+            table.extend(table.write(passed), schema=batch.schema, batch=number)
+        middles = [middle, memory.current.notes.get("middle")]
+        horizon = -math.inf if None in middles else math.floor(min(middles)) - MEMORY_DAYS
+        latest = sightings.where(F.expr(day) >= horizon).groupBy(*EVENT_KEY, F.expr(f"{day} AS day"))
+        memory.gather()
+        memory.extend(
+            memory.write(latest.agg(F.max("last_seen").alias("last_seen")).drop("day"), day),
+            replacing=[name for name in memory.partitions if int(name) < horizon],
+            schema=sightings.schema,
+            batch=number,
+            middle=middle,
+        )
 
     return Stream(events, pass_on, checkpoint)
 

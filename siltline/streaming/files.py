@@ -1,7 +1,8 @@
 """Loading files as they arrive in a bucket.
 
 A stream's schema is fixed, while headers change. So the stream carries only file names, and each
-batch of names is loaded like any other. The log of loaded files makes a replayed batch a no-op.
+batch of names is loaded like any other. The stored log tells which are new, so the stream holds no
+state and a replayed batch is a no-op.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ def watch(layers: Layers, bucket: Bucket, *, raw_only: bool = False) -> Stream:
     dataset = layers.dataset
     step = layers.raw.load if raw_only else layers.refresh
     return Stream(
-        bucket.arrivals(dataset.prefix, dataset.endings, dataset.files_per_load),
-        lambda listing, _: step(bucket, bucket.with_upload_times(listing)),
+        bucket.polls(dataset.prefix),
+        lambda entries, _: step(bucket, bucket.completed(entries, dataset.prefix, dataset.endings)),
         layers.lake.checkpoint(f"{dataset.databases.raw}_{dataset.schema}.{dataset.name}".lower()),
     )
 

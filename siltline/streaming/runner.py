@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siltline.session import settings
+from siltline.storage.scratch import materialize, scratch_area
 
 # State with a row per key belongs on disk, not on the executors' heaps.
 LARGE_STATE = {
@@ -40,10 +41,15 @@ class Stream:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs at an interval such as '1 minute', or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows.writeStream.foreachBatch(self.sink).outputMode(self.output_mode).trigger(**trigger)
+        writer = self.rows.writeStream.foreachBatch(self._deliver).outputMode(self.output_mode).trigger(**trigger)
         with settings(self.rows.sparkSession, self.state_settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop. A failed batch is raised here."""
         self.start().awaitTermination()
+
+    def _deliver(self, batch: DataFrame, number: int) -> None:
+        with scratch_area(self.rows.sparkSession):
+            # An upsert looks at its rows twice, and a batch that updates state should run only once.
+            self.sink(materialize(batch, "updates") if self.output_mode == "update" else batch, number)

@@ -1,19 +1,24 @@
-"""The only Python that runs inside Spark tasks: three helpers over Arrow batches.
+"""The file handling that runs inside Spark tasks: what Spark's own readers and writers cannot do.
 
-They are shipped by value, so executors need NumPy and PyArrow but not this package.
+It is shipped by value, so executors need PyArrow but not this package. No record passes through here.
 """
 
 from __future__ import annotations
 
-import json
+import codecs
 import os
+import re
+import shutil
 import sys
-from collections import Counter
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from itertools import groupby, pairwise
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -21,80 +26,170 @@ Batches = Iterator[pa.RecordBatch]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ENTRIES = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
+OPENED = pa.schema(
+    {
+        "file_name": pa.string(),
+        "source": pa.string(),
+        "source_bytes": pa.int64(),
+        "compression": pa.string(),
+        "layout": pa.string(),
+        "error": pa.string(),
+    }
+)
 
-def _open_at(root: str, name: str, offset: int):
-    if {"", ".", ".."} & set(name.split("/")):
-        raise ValueError(f"{name!r} is not a path inside the bucket")
-    compression = "gzip" if name.endswith(".gz") else None
-    if not root.startswith("file:"):
-        system, folder = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-        return system.open_output_stream(f"{folder}/{name}", compression=compression)
-    path = f"{root.removeprefix('file:')}/{name}"
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    stream = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-    stream.seek(offset)
-    return pa.output_stream(stream, compression=compression)
+# How compressed files begin.
+MAGIC_BYTES = {
+    "gzip": rb"\x1f\x8b",
+    "bz2": rb"BZh\d(1AY|\x17rE)",
+    "zstd": rb"\x28\xb5\x2f\xfd",
+    "lz4": rb"\x04\x22\x4d\x18",
+}
+# Hadoop's own formats have no such mark. Spark unpacks them by their ending.
+HADOOP_ENDINGS = (".deflate", ".snappy", ".lz4")
+# Names that Spark's readers skip, cannot resolve, or take for compressed whatever the bytes say.
+MISLEADING_NAME = r"(^|/)[_.][^/]*$|:|\.(gz|gzip|bz2|zst|zstd|_COPYING_)$"
+HEAD_BYTES = 4096
+COPY_BYTES = 1 << 20
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path that is spelled the way Hadoop does, and the path within it."""
+    store = re.fullmatch(r"(\w+://[^/]+)(/.*)?", path, re.DOTALL)
+    if not store:
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    system, top = fs.FileSystem.from_uri(store[1].replace("s3a://", "s3://"))
+    return system, top.rstrip("/") + (store[2] or "")
+
+
+def list_folders(batches: Batches, root: str, most_folders: int) -> Batches:
+    """List the files under folders. Those still unvisited after ``most_folders`` more come back without a size."""
+    system, top = locate(root)
+    waiting = [folder for batch in batches for folder in batch["file_name"].to_pylist()]
+    limit, entries = len(waiting) + most_folders, []
+    for visited, folder in enumerate(waiting):
+        if visited >= limit:
+            entries.append({"file_name": folder})
+            continue
+        for item in system.get_file_info(fs.FileSelector(f"{top}/{folder}", allow_not_found=True)):
+            if item.type == fs.FileType.Directory:
+                waiting.append(f"{folder}{item.base_name}/")
+            elif item.is_file:
+                entries.append(dict(zip(ENTRIES.names, (folder + item.base_name, item.size, item.mtime_ns))))
+        if len(entries) > 10_000:
+            yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+            entries = []
+    yield pa.RecordBatch.from_pylist(entries, ENTRIES)
+
+
+def _head(path: str) -> bytes:
+    system, inner = locate(path)
+    with system.open_input_stream(inner, compression=None) as stream:
+        return stream.read(HEAD_BYTES)
+
+
+def _copy(path: str, compression: str | None, folder: str) -> str:
+    # Copies sort alike in every run, since Spark merges schemas in path order, yet no two attempts share one.
+    copy = f"{folder}/{sha256(path.encode()).hexdigest()[:16]}-{uuid4().hex}"
+    (origin, source), (destination, target) = locate(path), locate(copy)
+    with origin.open_input_stream(source, compression) as reader, destination.open_output_stream(target) as writer:
+        shutil.copyfileobj(reader, writer, COPY_BYTES)
+    return copy
+
+
+def _open_file(root: str, name: str, copies: str, is_text: bool) -> dict:
+    source, layout = f"{root}/{name}", None
+    head = _head(source)
+    compression = next((kind for kind, magic in MAGIC_BYTES.items() if re.match(magic, head)), None)
+    if compression or re.search(MISLEADING_NAME, name):
+        source = _copy(source, compression, copies)
+        head = _head(source)
+    system, inner = locate(source)
+    if not is_text:
+        layout = sha256(pq.read_schema(inner, filesystem=system).remove_metadata().serialize()).hexdigest()
+    elif not source.endswith(HADOOP_ENDINGS):
+        if "\0" in codecs.getincrementaldecoder("utf-8")().decode(head.partition(b"\n")[0]):
+            raise ValueError("the first line is not text")
+    size = system.get_file_info(inner).size
+    return {"source": source, "source_bytes": size, "compression": compression, "layout": layout}
+
+
+def open_files(batches: Batches, root: str, copies: str, is_text: bool) -> Batches:
+    """For each file, a ``source`` that Spark can read and split, or the ``error`` that rules the file out.
+
+    A compressed file is unpacked into ``copies``, which also proves that it is whole. One whose name
+    would mislead Spark is copied there. Any other is read in place.
+    """
+    for batch in batches:
+        found = []
+        for name in batch["file_name"].to_pylist():
+            try:
+                found.append({"file_name": name, **_open_file(root, name, copies, is_text)})
+            except (OSError, ValueError) as fault:
+                found.append({"file_name": name, "error": f"{type(fault).__name__}: {fault}"})
+        yield pa.RecordBatch.from_pylist(found, OPENED)
 
 
-def _runs(batches: Batches) -> Iterator[tuple[tuple[str, int], bytes]]:
+def hash_stretches(batches: Batches, length: int) -> Batches:
+    """Add the ``digest`` of the bytes of each ``source`` from an ``offset`` on."""
     for batch in batches:
-        names, offsets = batch["file_path"], batch["offset"]
-        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(offsets[1:], offsets[:-1]))
-        starts = [0, *(place + 1 for place in pc.indices_nonzero(changes).to_pylist())]
-        for start, end in pairwise([*starts, len(batch)]):
-            yield (names[start].as_py(), offsets[start].as_py()), b"".join(batch["content"][start:end].to_pylist())
+        digests = []
+        for stretch in batch.to_pylist():
+            system, inner = locate(stretch["source"])
+            with system.open_input_file(inner) as file:
+                size = min(length, file.size() - stretch["offset"])
+                digests.append(sha256(file.read_at(size, stretch["offset"])).hexdigest())
+        yield batch.append_column("digest", pa.array(digests, pa.string()))
 
 
-def write_file_pieces(root: str) -> Callable[[Batches], Batches]:
-    """Stream sorted rows of ``file_path``, ``offset`` and ``content`` into files under a root."""
+def _gzipped(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    compressor = zlib.compressobj(wbits=31)
+    yield from map(compressor.compress, chunks)
+    yield compressor.flush()
 
-    def write(batches: Batches) -> Batches:
-        for (name, offset), runs in groupby(_runs(batches), key=lambda run: run[0]):
-            with _open_at(root, name, offset) as stream:
-                for _, content in runs:
-                    stream.write(content)
-        yield from ()
 
-    return write
+def _first_half(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    held, passed = bytearray(), 0
+    for chunk in chunks:
+        held += chunk
+        due = (len(held) - passed) // 2
+        yield bytes(held[:due])
+        del held[:due]
+        passed += due
 
 
-# What the values that the JSON decoder returns are called in JSON.
-JSON_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-PATH_COUNTS = pa.schema(
-    {
-        "source_column": pa.string(),
-        "json_path": pa.string(),
-        "value_kind": pa.string(),
-        "depth": pa.int32(),
-        "occurrences": pa.int64(),
-        "row_count": pa.int64(),
-    }
-)
+def _open_at(root: str, name: str, offset: int, size: int):
+    """A stream into a file from an offset on. On a mount, the file is first cut or grown to ``size``."""
+    if {"", ".", ".."} & set(name.split("/")):
+        raise ValueError(f"{name!r} is not a path inside the bucket")
+    system, path = locate(f"{root}/{name}")
+    if not root.startswith("file:"):
+        return system.open_output_stream(path, compression=None)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    stream = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    stream.truncate(size)
+    stream.seek(offset)
+    return stream
 
 
-def count_json_paths(batches: Batches) -> Batches:
-    """Walk every valid JSON text of each column to any depth, and total its paths per batch."""
-    decode = json.JSONDecoder(parse_int=float).decode
+def _runs(batches: Batches) -> Iterator[tuple[dict, bytes]]:
     for batch in batches:
-        for column in batch.schema.names:
-            occurrences, rows, depths = Counter(), Counter(), {}
-            for text in batch[column].drop_null().to_pylist():
-                found, waiting = [], [("$", 0, decode(text))]
-                while waiting:
-                    path, depth, value = waiting.pop()
-                    key = (path, JSON_KINDS[type(value)])
-                    found.append(key)
-                    depths[key] = min(depth, depths.get(key, depth))
-                    if isinstance(value, dict):
-                        waiting += [(f"{path}.{name}", depth + 1, item) for name, item in value.items()]
-                    elif isinstance(value, list):
-                        waiting += [(f"{path}[]", depth + 1, item) for item in value]
-                occurrences.update(found)
-                rows.update(set(found))
-            totals = [
-                (column, path.encode(errors="replace"), kind, depths[path, kind], count, rows[path, kind])
-                for (path, kind), count in occurrences.items()
-            ]
-            if totals:
-                yield pa.record_batch([list(values) for values in zip(*totals)], schema=PATH_COUNTS)
+        names, offsets, pieces = batch["file_path"], batch["offset"], batch.drop_columns("content")
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(offsets[1:], offsets[:-1]))
+        starts = [0, *(place + 1 for place in pc.indices_nonzero(changes).to_pylist())]
+        for piece, (start, end) in zip(pieces.take(starts).to_pylist(), pairwise([*starts, len(batch)])):
+            yield piece, b"".join(batch["content"][start:end].to_numpy(zero_copy_only=False))
+
+
+def write_file_pieces(batches: Batches, root: str) -> Batches:
+    """Stream sorted rows of ``file_path``, ``offset``, ``size``, ``stored_as`` and ``content`` into files."""
+    for piece, runs in groupby(_runs(batches), key=lambda run: run[0]):
+        chunks = (content for _, content in runs)
+        if piece["stored_as"] in ("gzip", "gzip_cut"):
+            chunks = _gzipped(chunks)
+        if piece["stored_as"] == "gzip_cut":
+            chunks = _first_half(chunks)
+        with _open_at(root, piece["file_path"], piece["offset"], piece["size"]) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+    yield from ()

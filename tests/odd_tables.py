@@ -166,6 +166,28 @@ def _bucket(draw: OddRows) -> list[tuple]:
     return [(path, wave, draw.choice(LOAD_TIMES), lines) for path, wave, lines in files]
 
 
+def _uploads(draw: OddRows) -> dict[str, list[dict]]:
+    """Few paths and fewer texts, so that uploads repeat, correct, break and restore each other."""
+    events = [{**draw.event(), "event_metadata": draw.payload()} for _ in range(20)]
+    texts = [draw.csv_lines(draw.sample(events, count), ["n/a"]) for count in (3, 8, 15)]
+    texts += [[*texts[0], ""], [], ["id,app_build"]]
+    names = ["e.csv", "a/e.csv", "a!.csv", "_late.csv", "_back/e.csv", ".sync/e.csv", "10:00.csv", "z.csv", "e.csv.tmp"]
+    folder = "user_activity/user_events/"
+    uploads = [
+        {"upload_id": number, "file_path": folder + draw.choice(names), "wave": draw.choice([1, 2, 5])}
+        | {"modified_at": draw.choice(LOAD_TIMES[:2]), "stored_as": draw.choice(["plain", "other", "gzip", "gzip_cut"])}
+        for number in range(36)
+    ]
+    uploads.append(uploads[0] | {"upload_id": 36, "file_path": f"{folder}x.csv", "stored_as": "gzip_cut"})
+    uploads.append(uploads[0] | {"upload_id": 37, "file_path": "elsewhere/e.csv", "wave": 0})
+    lines = [
+        {"upload_id": number, "line_no": place * 9000, "line_text": text}
+        for number in range(39)
+        for place, text in enumerate(draw.choice(texts))
+    ]
+    return {"bucket_uploads": uploads, "upload_lines": lines}
+
+
 def write_odd_tables(folder: Path) -> str:
     draw = OddRows(7)
     raw = [
@@ -197,4 +219,5 @@ def write_odd_tables(folder: Path) -> str:
         events=site_events,
         load_attempts=attempts + attempts[:5],
         **archive_rows(_bucket(draw)),
+        **_uploads(draw),
     )

@@ -34,9 +34,12 @@ PAYLOAD = {
 }
 CHECKOUT = {"checkout_id": WHOLE, "id": WHOLE, "status": TEXT, "updated_at": TIME, "basket": TEXT, "context": TEXT}
 ATTEMPT = {"attempt_id": WHOLE, "file_id": WHOLE, "started_at": TIME, "finished_at": TIME, "status": TEXT}
+UPLOAD = {"file_path": TEXT, "modified_at": TIME, "wave": pa.int32()}
 SCHEMAS = {
-    "landing_files": {"file_id": WHOLE, "file_path": TEXT, "modified_at": TIME, "wave": pa.int32()},
+    "landing_files": {"file_id": WHOLE, **UPLOAD},
     "landing_lines": {"file_id": WHOLE, "line_no": WHOLE, "line_text": TEXT},
+    "bucket_uploads": {"upload_id": WHOLE, **UPLOAD, "stored_as": TEXT},
+    "upload_lines": {"upload_id": WHOLE, "line_no": WHOLE, "line_text": TEXT},
     "load_attempts": {**ATTEMPT, "error_text": TEXT},
     "raw_user_events": {**EVENT, "event_metadata": TEXT, **LINEAGE, "source_platform": TEXT},
     "staged_user_events": {**EVENT, **LINEAGE, **PAYLOAD, "review_note": TEXT},

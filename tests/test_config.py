@@ -53,6 +53,13 @@ def test_field_spellings(written, expected):
         ("FLOAT", "double"),
         ("VARCHAR(20)", "string"),
         ("TIMESTAMP_LTZ", "timestamp"),
+        ("TIMESTAMP_TZ", "timestamp"),
+        ("TIMESTAMP_NTZ(9)", "timestamp_ntz"),
+        ("STRING(20)", "string"),
+        ("INTEGER", "decimal(38,0)"),
+        ("NUMERIC(5)", "decimal(5,0)"),
+        ("Double Precision", "double"),
+        ("map<string, decimal(10, 2)>", "map<string, decimal(10, 2)>"),
         ("ARRAY<struct<Sku:string>>", "array<struct<Sku:string>>"),
     ],
 )
@@ -75,6 +82,10 @@ def test_dialect_and_subset_options():
         ({"namespace": "a-b"}, "cannot name a table"),
         ({"subsets": [{"name": "a"}, {"name": "A"}]}, "more than once"),
         ({"subsets": [{"filters": []}]}, "'name' is required"),
+        ({"column_overrides": {"a": "numbr"}}, "unknown type 'numbr'"),
+        ({"column_overrides": {"a": "array<numbr>"}}, "unknown type"),
+        ({"column_overrides": {"a": "NUMBER(39)"}}, "1 to 38 digits"),
+        ({"staging": {"primary_keys": "id", "flatten_columns": [{"column": "c", "fields": "c:a::txt AS a"}]}}, "txt"),
         ({"source_format": "xml"}, "csv or parquet"),
         ({"csv": {"delimiter": "||"}}, "one character"),
         ({"staging": {"primary_keys": "id", "flatten_columns": [{"column": "c", "fields": ["c:a"]}]}}, "AS <name>"),

@@ -14,7 +14,7 @@ from siltline.functions.csv_fields import CsvDialect
 from siltline.session import settings
 from siltline.sources.archive import BucketArchive
 from siltline.sources.csv_scan import read_csv
-from siltline.sources.restore import RestoredBucket
+from siltline.sources.restore import PIECE, RestoredBucket
 from siltline.tasks import write_file_pieces
 from tests.support import archive_rows, assert_rows, physical_plan, write_tables
 
@@ -122,9 +122,9 @@ def test_listing(bucket, upload):
         upload(name, "ab")
     os.utime(upload.root / "d/a/x.csv", (0, datetime(2026, 3, 8, 2, 30, tzinfo=UTC).timestamp()))
     listed = {row.file_name: row for row in bucket.files("d/", [".csv"]).collect()}
-    assert sorted(listed) == ["d/B/x.csv", "d/a/x.csv"]
-    assert listed["d/a/x.csv"][1:] == (3, datetime(2026, 3, 8, 2, 30))
-    assert bucket.files("d/", [".csv", ".csv.gz"]).count() == 3
+    assert sorted(listed) == ["d/B/x.csv", "d/_draft.csv", "d/a/x.csv"]
+    assert listed["d/a/x.csv"][1:3] == (3, datetime(2026, 3, 8, 2, 30))
+    assert bucket.files("d/", [".csv", ".csv.gz"]).count() == 4
     assert bucket.files("missing/", [".csv"]).count() == 0
 
 
@@ -164,10 +164,11 @@ def test_restoring_is_exact_and_repeatable(spark, tmp_path):
 
 def test_a_store_without_offsets_is_written_as_one_stream_per_file(tmp_path):
     def batch(names: list[str], contents: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"file_path": names, "offset": [0] * len(names), "content": contents})
+        zeros, packing = [0] * len(names), ["gzip" if name.endswith(".gz") else "plain" for name in names]
+        return pa.record_batch([names, zeros, zeros, packing, contents], [*PIECE, "content"])
 
     batches = [batch(["a.csv", "b.gz"], [b"1\n", b"2\n"]), batch(["b.gz"], [b"3\n"])]
-    assert list(write_file_pieces(str(tmp_path))(iter(batches))) == []
+    assert list(write_file_pieces(iter(batches), str(tmp_path))) == []
     assert (tmp_path / "a.csv").read_bytes() == b"1\n"
     assert gzip.decompress((tmp_path / "b.gz").read_bytes()) == b"2\n3\n"
 

@@ -3,33 +3,58 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+import yaml
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from siltline.job_list import all_jobs
-from siltline.plain_sql import plain_sql
+from siltline.jobs.loads import quarantine_repair
+from siltline.plain_sql import plain_sql, with_definitions
 from tests.support import assert_rows, physical_plan, run_sql
 
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if plain_sql(job))
+RESULT_COLUMNS = yaml.safe_load(Path(__file__).with_name("result_columns.yaml").read_text())
 
 # These report on a fixed list of columns or keys, so they have rows even when the tables have none.
 ROWS_WITHOUT_DATA = {"primary_key_candidates": 15, "staging_column_profile": 19, "staging_schema_evolution": 21}
 
 
+def assert_sound_plan(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+def assert_promised_columns(name: str, result: DataFrame) -> None:
+    if name in RESULT_COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, small_data, odd_data, empty_data):
-    """Runs the selected cases a few at a time, as small jobs mostly wait for Spark to plan them."""
+    """Runs the selected cases a few at a time, as small jobs mostly wait for Spark to plan them.
+
+    The plan of everything that a job writes is checked on the way.
+    """
     folders = {"small": small_data, "odd": odd_data, "empty": empty_data}
 
     def run(name: str, data: str):
         result = JOBS[name](spark, folders[data])
         return result, result.collect(), folders[data]
 
+    def checked_write(writer: DataFrameWriter, path: str, write=DataFrameWriter.parquet) -> None:
+        assert_sound_plan(writer._df)
+        write(writer, path)
+
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        pool = ThreadPoolExecutor(4)
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["small", "odd"])
@@ -39,8 +64,22 @@ def test_job_matches_its_statement(outcomes, name, data):
     columns, expected = run_sql(folder, plain_sql(JOBS[name]))
     assert result.columns == columns
     assert_rows(rows, expected)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+    assert_promised_columns(name, result)
+    assert_sound_plan(result)
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+@pytest.mark.parametrize("name", ["custom_lineage_columns"])
+def test_configured_lineage_is_computed_for_every_record(outcomes, name, data):
+    result, rows, folder = outcomes[name, data].result()
+    statement = """
+        SELECT id, event_type, event_date, TIMESTAMP '2026-12-01', file_name, file_row_number::DECIMAL(38,0),
+               modified_at::DATE, parse_dirpath(file_name), file_name || '#' || file_row_number
+        FROM landed_events"""
+    assert_rows([row[:-1] for row in rows], run_sql(folder, with_definitions(statement))[1])
+    keys = {(row.source_path, row.content_key) for row in rows if row.content_key}
+    assert len(keys) == len({row.source_path for row in rows})
+    assert_promised_columns(name, result)
 
 
 @pytest.mark.parametrize("data", ["empty"])
@@ -48,4 +87,11 @@ def test_job_matches_its_statement(outcomes, name, data):
 def test_job_copes_with_empty_tables(outcomes, name, data):
     result, rows, _ = outcomes[name, data].result()
     assert result.columns
+    assert_promised_columns(name, result)
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+def test_ordinary_tables_have_records_to_rescue(spark, medium_data):
+    _, expected = run_sql(medium_data, plain_sql(quarantine_repair))
+    assert expected
+    assert_rows(quarantine_repair(spark, medium_data), expected)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import product
 from random import Random
 
 import pytest
 
 from siltline.layers.keyed import KeyedTable
 from siltline.operators.dedup import first_per_key
-from siltline.operators.merge import merge_rows
+from siltline.operators.merge import apply_matches, match_rows
 from siltline.session import settings
 from siltline.sources.tables import small_table
+from siltline.storage.catalog import register
 from tests.support import assert_rows, physical_plan
 
 
+def merge_rows(stored, incoming, keys, order, **options):
+    return apply_matches(stored, match_rows(stored, incoming, keys, order, **options), keys)
+
+
 @pytest.mark.parametrize("entry, winner", [("v", 1), ("v DESC", 2), ("v desc nulls first", None), ("abs(v - 2)", 2)])
 def test_sort_entries_are_sql_and_nulls_lose(spark, entry, winner):
     rows = small_table(spark, [(None, None), (None, 2), (None, 1)], "k int, v int")
@@ -45,34 +52,86 @@ def test_stored_rows_can_compete(spark):
     assert_rows(merged, [(1, 5, "a", "stale"), (2, 6, "b", "updated"), (3, 5, "c", "stale")])
 
 
-def test_a_merge_shuffles_once_and_thins_out_hot_keys_first(spark):
+def test_every_stored_row_of_a_repeated_key_is_updated(spark):
+    stored = small_table(spark, [(None, "old1", "first"), (None, "old2", "second")], "k int, v string, note string")
+    merged = merge_rows(stored, small_table(spark, [(None, "new")], "k int, v string"), ["k"], ["v"])
+    assert_rows(merged, [(None, "new", "first", "updated"), (None, "new", "second", "updated")])
+
+
+@pytest.mark.parametrize("order", [["a", "b DESC"], ["a desc nulls first", "b ASC NULLS LAST"], ["-a NULLS FIRST"]])
+def test_a_stored_row_is_ranked_as_a_sort_would_rank_it(spark, order):
+    values, columns = list(product([None, 1, 2], repeat=4)), "k int, a int, b int, side int"
+    stored, incoming = (
+        small_table(spark, [(key, *row[2 * side :][:2], side) for key, row in enumerate(values)], columns)
+        for side in (0, 1)
+    )
+    merged = merge_rows(stored, incoming, ["k"], order, stored_competes=True).drop("_action")
+    assert_rows(merged, first_per_key(stored.union(incoming), ["k"], [*order, "side"]).collect())
+
+
+def test_matching_shuffles_each_side_once_and_thins_out_hot_keys_first(spark):
     rows = spark.range(1000).selectExpr("id % 3 AS k", "id AS v")
-    after_shuffle, before_shuffle = physical_plan(merge_rows(rows.where("v < 3"), rows, ["k"], ["v"])).split("Exchange")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(match_rows(rows.where("v < 3"), rows, ["k"], ["v"]))
+    after_shuffle, before_shuffle, _ = plan.split("Exchange")
     assert "Window" in after_shuffle
     assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
 
 
-def test_only_touched_partitions_are_rewritten(spark, lake):
+def test_inserts_copy_no_stored_rows(spark, lake):
     table = lake.table("staging", "shop", "t")
     keyed = KeyedTable(table, ["k"], "k div 10")
     keyed.upsert(small_table(spark, [(1, "a"), (11, "b"), (None, "c")], "k int, v string"))
     first = table.current.number
     result = keyed.upsert(small_table(spark, [(12, "d", 1.5), (21, "e", None)], "k bigint, v string, added double"))
-    assert table.changed_since(first) == {"1", "2"}
+    assert not table.rewritten_since(first)
+    assert_rows(table.read(table.changed_since(first)).select("k"), [(12,), (21,)])
     assert table.read().dtypes == [("k", "int"), ("v", "string"), ("added", "double")]
-    assert dict(result.select("k", "_action").collect()) == {
+    assert dict(keyed.with_actions(result).select("k", "_action").collect()) == {
         1: "kept", 11: "kept", None: "kept", 12: "inserted", 21: "inserted"
     }
 
 
+@pytest.mark.parametrize("stored_competes", [False, True])
+def test_a_replay_writes_nothing_and_an_update_only_its_partition(spark, lake, stored_competes):
+    table = lake.table("staging", "shop", "t")
+
+    def upsert(newer_key: int) -> None:
+        versions = f"if(id = {newer_key}, 2, NULL) AS a", f"if(id = {newer_key}, NULL, 2) AS b"
+        rows = spark.range(30).selectExpr("id", *versions, "parse_json('[1]') AS json", "map(1, 2) AS pairs")
+        KeyedTable(table, ["id"], "id div 10").upsert(rows, ["a DESC"], stored_competes=stored_competes)
+
+    upsert(newer_key=-1)
+    first, written = table.current, table.written_folders()
+    upsert(newer_key=-1)
+    assert (table.current, table.written_folders()) == (first, written)
+    upsert(newer_key=15)
+    assert table.changed_since(first.number) == {"1"}
+    assert_rows(table.read().groupBy("a").count(), [(2, 1), (None, 29)])
+
+
+def test_a_date_filter_skips_partitions(spark, lake):
+    table = lake.table("staging", "shop", "t")
+    for numbers, value in [(range(4), "a"), (range(4, 8), "a"), (range(3, 5), "b")]:
+        rows = [(number, datetime(2026, 1, 1 + number % 4, 9) if number % 4 else None, value) for number in numbers]
+        batch = small_table(spark, rows, "id int, at timestamp_ntz, v string")
+        KeyedTable(table, ["id", "at"], "date(at)", "day").upsert(batch)
+        register(table)
+    one_day = spark.table(table.name).where("day = DATE '2026-01-03'")
+    assert_rows(one_day.select("id"), [(2,), (6,)])
+    assert all("2026-01-03" in file for file in one_day.inputFiles())
+    assert_rows(spark.table(table.name).where("day IS NULL").select("id", "v"), [(0, "a"), (4, "b")])
+
+
 @pytest.mark.parametrize("well_sized_file, gathered", [(2**30, True), (1, False)])
 def test_only_small_merges_are_shuffled_again_for_writing(spark, lake, monkeypatch, well_sized_file, gathered):
     monkeypatch.setattr("siltline.layers.keyed.WELL_SIZED_FILE", well_sized_file)
     table = lake.table("staging", "shop", "t")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for start in (0, 500):
-            KeyedTable(table, ["id"], "id % 2").upsert(spark.range(start, start + 1000))
-    assert_rows(table.read(), [(number,) for number in range(1500)])
+            rows = spark.range(start, start + 1000).selectExpr("*", f"{start} AS v")
+            KeyedTable(table, ["id"], "id % 2").upsert(rows)
+    assert_rows(table.read().select("id"), [(number,) for number in range(1500)])
     assert (len(table.read().inputFiles()) == 2) == gathered
 
 

@@ -172,7 +172,10 @@ def test_drafts_recover_the_agreed_configuration_and_can_be_run(spark, medium_da
     for drafted, agreed in zip(drafts, USER_ACTIVITY):
         assert agreed.declared_types.items() <= drafted.declared_types.items()
     assert profiles.declared_types["POSTCODE"] == "string"
-    assert {"ID", "EVENT_DATE"} <= set(events.staging.primary_keys)
+    assert sorted(events.staging.primary_keys) == ["EVENT_DATE", "EVENT_TYPE", "ID"]
+    paths = {(item.source, item.path) for block in checkouts.staging.flatten for item in block.fields}
+    assert {("CONTEXT", "shipping.address.country"), ("CONTEXT", "coupons[0]"), ("BASKET", "[0].sku")} <= paths
+    assert any(item.support < 0.02 and item.proposal.count(".bundle[0]") > 1 for item in proposals)
     assert (checkouts.staging.primary_keys, profiles.staging.primary_keys) == (("CHECKOUT_ID",), ("ID",))
     assert checkouts.staging.sort_key == profiles.staging.sort_key == ("`UPDATED_AT` DESC",)
     assert set(map(str.upper, USER_ACTIVITY[0].staging.field_names)) <= set(events.staging.field_names)

@@ -134,7 +134,7 @@ def test_a_backlog_is_loaded_in_bounded_batches(lake, bucket, upload):
         upload(f"items/{number}.csv", "id,version", f"{number},1")
     upload("items/4.csv", "id,version")
     raw = Layers(lake, replace(ITEMS, files_per_load=2)).raw
-    assert bucket_progress(raw, bucket).first()[1:4] == ("waiting", 0, 5)
+    assert bucket_progress(raw, bucket).first()[1:5] == ("waiting", 0, 0, 5)
     assert len(raw.load(bucket)) == 3 and raw.load(bucket) == []
     assert bucket_progress(raw, bucket).first()[1:7] == ("finished", 5, 0, 0, None, "items/4.csv")
     assert_rows(past_loads(raw).select("load_number", "files", "rows_loaded"), [(1, 2, 2), (2, 2, 2), (3, 1, 0)])
@@ -245,7 +245,7 @@ def test_retraction_equals_a_rebuild(spark, lake, bucket, upload, broadcast_limi
     upload("items/2.csv", "id,version", "2,9", "3,9")
     upload("items/3.csv", "id,version", "6,1")
     layers = run(lake, bucket)
-    untouched = layers.raw.table.current.folders["load-000001"]
+    untouched = layers.raw.table.current.folders["load#0.000001"]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         upkeep.retract(layers, "file_name = 'items/2.csv'")
     layers = run(lake, bucket)
@@ -287,3 +287,54 @@ def test_retracted_records_cannot_return_through_the_quarantine(lake, bucket, up
     layers = run(lake, bucket, replace(ITEMS, overrides={"version": "int"}))
     upkeep.retract(layers, "file_name = 'items/2.csv'")
     assert_rows(layers.raw.repair({"version": "0"}).select("id"), [(2,)])
+
+
+@pytest.fixture
+def merged_files(monkeypatch) -> list[set[str]]:
+    """For each merge from now on, the files whose RAW rows it read."""
+    merges = []
+    for name in ("merge", "merge_batch"):
+
+        def spy(layer, rows, merge=getattr(StagingLayer, name), **notes):
+            merges.append({row.file_name for row in rows.select("file_name").collect()})
+            return merge(layer, rows, **notes)
+
+        monkeypatch.setattr(StagingLayer, name, spy)
+    return merges
+
+
+def test_an_adopted_table_is_merged_load_by_load_and_survives_a_retraction(
+    spark, lake, bucket, upload, tmp_path, merged_files
+):
+    old = "VALUES (1L, 9L, 'one'), (2L, 9L, 'two'), (3L, 9L, 'three'), (NULL, 9L, 'a'), (NULL, 8L, 'b')"
+    columns = "ID, VERSION, 'expired.csv' AS file_name, 1L AS file_row_number, review_note"
+    spark.sql(f"SELECT {columns} FROM {old} AS t(ID, VERSION, review_note)").write.parquet(str(tmp_path / "old"))
+    Layers(lake, ITEMS).staging.adopt(str(tmp_path / "old"))
+    upload("items/good.csv", "id,version", "1,1", ",1")
+    run(lake, bucket)
+    upload("items/bad.csv", "id,version", "1,2", "2,2", "4,2", ",2")
+    layers = run(lake, bucket)
+
+    def staged():
+        return Layers(lake, ITEMS).staging.table.read().select("id", "version", "review_note")
+
+    assert merged_files == [{"items/good.csv"}, {"items/bad.csv"}]
+    assert_rows(staged(), [(1, 2, "one"), (2, 2, "two"), (3, 9, "three"), (4, 2, None), (None, 2, "a"), (None, 2, "b")])
+    upkeep.retract(layers, "file_name = 'items/bad.csv'")
+    assert_rows(staged(), [(1, 1, "one"), (2, 9, "two"), (3, 9, "three"), (None, 1, "a"), (None, 1, "b")])
+    upload("items/later.csv", "id,version", "1,0", "2,0", "3,0")
+    run(lake, bucket)
+    assert_rows(staged().where("id > 0"), [(1, 1, "one"), (2, 0, "two"), (3, 0, "three")])
+
+
+def test_folder_lists_stay_short_and_rearranging_causes_no_rereading(lake, bucket, upload, monkeypatch, merged_files):
+    monkeypatch.setattr("siltline.storage.table.PARTS_PER_TIER", 2)
+    for number in range(7):
+        upload(f"items/{number}.csv", "id,version", f"{2 * number},2")
+        layers = run(lake, bucket)
+    tables = [layers.raw.table, layers.raw.log, layers.staging.table, *layers.curated.tables]
+    assert all(len(table.current.folders) <= 5 for table in tables)
+    upkeep.compact(layers.raw)
+    upload("items/7.csv", "id,version", "0,3")
+    assert sizes(run(lake, bucket)) == {"raw": 8, "staging": 7, "recent": 7}
+    assert merged_files == [{f"items/{number}.csv"} for number in range(8)]

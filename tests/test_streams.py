@@ -39,8 +39,8 @@ def test_files_load_once_across_restarts_and_header_changes(lake, bucket, upload
         upload(f"items/{number}.csv", "id", str(number))
     fail_after_first_write(watch(Layers(lake, ITEMS), bucket))
     watch(Layers(lake, ITEMS), bucket).catch_up()
-    upload("items/day=1/years late.csv", "colour,ID", "red,3")
-    os.utime(upload.root / "items/day=1/years late.csv", (0, 10**9))
+    upload("items/day=1/_years late.csv", "colour,ID", "red,3")
+    os.utime(upload.root / "items/day=1/_years late.csv", (0, 10**9))
     watch(Layers(lake, ITEMS), bucket).catch_up()
     layers = Layers(lake, ITEMS)
     for rows in (layers.raw.table.read(), layers.curated.read("all_items")):
@@ -82,12 +82,19 @@ def deduplicated(spark, lake, folder, sightings: list[tuple], delivery: str) ->
     return table.read().select("file_row_number", "id"), memory.read().select("id")
 
 
-@pytest.mark.parametrize("delivery", ["date(ingested_timestamp)", "'all at once'"])
+@pytest.mark.parametrize("delivery", ["date(ingested_timestamp)", "if(file_row_number < 30, 10, file_row_number)"])
 def test_keys_are_remembered_for_seven_days_and_then_forgotten(spark, lake, tmp_path, delivery):
     sightings = [(0, 1), (0, 1), (0, None), (6, 1), (6, None), (6, 2), (13, 2), (14, None), (30, 3), (31, 1), (31, 3)]
     passed, remembered = deduplicated(spark, lake, tmp_path, sightings, delivery)
     assert_rows(passed, [(0, 1), (0, None), (6, 2), (14, None), (30, 3), (31, 1)])
-    assert_rows(remembered, [(1,), (3,)])
+    assert_rows(remembered.distinct(), [(1,), (3,)])
+
+
+def test_a_row_from_the_future_erases_no_memory_and_none_is_rewritten(spark, lake, tmp_path):
+    sightings = [(0, 1), (9000, 2), (1, 1), (1, 3), (2, 3)]
+    passed, _ = deduplicated(spark, lake, tmp_path, sightings, "if(id = 2, '0 later', string(file_row_number))")
+    assert_rows(passed, [(0, 1), (9000, 2), (1, 3)])
+    assert not lake.table("curated", "shop", "memory").rewritten_since(1)
 
 
 def test_a_very_late_event_is_not_lost(spark, lake, tmp_path):

@@ -135,10 +135,18 @@ def test_more_fields_do_not_parse_more_often(spark):
         fields = tuple(JsonField(f"f{place}", f"k{place}") for place in range(count))
         return physical_plan(flatten(rows, [Flatten("doc", fields)]).where("f0 IS NULL")).count("parseJson")
 
-    assert 0 < parses(8) == parses(1) <= 2
+    assert parses(8) == parses(1) == 1
 
 
 def test_paths_are_listed_to_any_depth(spark):
     rows = path_inventory(texts(spark, ["[" * 300 + "1" + "]" * 300, '{"a.b": 1, "a": {"b": 2}}', "[1"]), ["doc"])
     numbers = rows.where("value_kind = 'number'").select("json_path", "depth", "occurrences", "row_count")
     assert_rows(numbers, [("$" + "[]" * 300, 300, 1, 1), ("$.a.b", 1, 2, 1)])
+    assert "Python" not in physical_plan(rows) and "Arrow" not in physical_plan(rows)
+
+
+def test_json_too_deep_to_parse_is_not_passed_over(spark):
+    # Deliberately broken or extreme JSON, made up for the test.
+    assert path_inventory(texts(spark, ["[" * 2000, '["' + "[" * 2000, "[1] x"]), ["doc"]).count() == 0
+    with pytest.raises(Exception, match="nested more than 999 deep"):
+        path_inventory(texts(spark, ["[" * 1000 + "]" * 1000]), ["doc"]).collect()
