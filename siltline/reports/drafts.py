@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from siltline.config import Dataset
 from siltline.datasets import USER_ACTIVITY
-from siltline.functions.json_values import as_object, as_text, kind_of, parse_json
+from siltline.functions.json_values import as_text, is_valid_json, kind_of
 from siltline.functions.sql_text import all_of, literal, quoted
-from siltline.operators.flatten import object_entries
+from siltline.operators.flatten import with_nodes
 from siltline.operators.inference import chosen_type, type_evidence
 from siltline.session import run_together
 from siltline.sources.archive import BucketArchive
@@ -29,13 +29,11 @@ from siltline.sources.tables import small_table
 USUAL = 0.95
 # Whole numbers with leading zeros this often are codes, and must stay text.
 CODE_SHARE = 0.01
-# A key is a few mostly filled columns of these types that tell apart nearly all that such columns can.
+# A key is made of mostly filled columns of these types.
 KEY_TYPES = ("bigint", "string", "date", "timestamp_ntz")
 KEY_FILL = 0.8
-KEY_COVERAGE = 0.98
-MAX_KEY_COLUMNS = 3
-# A JSON key becomes a field if this share of the column's objects has it.
-FIELD_SHARE = 0.02
+# A column with fewer values than this per identifier describes it. Where it differs, it was corrected.
+VALUES_OF_ATTRIBUTE = 1.5
 # Names of times that order the versions of a record, as opposed to identifying an event.
 VERSION_NAME = re.compile("UPDATED|MODIFIED|CHANGED")
 
@@ -55,7 +53,7 @@ class Proposal:
 
 
 def _column_figures(scan: CsvScan) -> list[Row]:
-    is_json = f"substr(value, 1, 1) IN ('[', '{{') AND {parse_json('value')} IS NOT NULL"
+    is_json = f"substr(value, 1, 1) IN ('[', '{{') AND {is_valid_json('value')}"
     evidence = type_evidence(
         scan.cells(),
         ["dataset", "column_name"],
@@ -94,6 +92,7 @@ class _KeySearch:
     choices: list[str]
     version: tuple[str, ...]
     key: tuple[str, ...] = ()
+    told_apart: int = 0
     coverage: float = 0.0
 
     @property
@@ -102,7 +101,7 @@ class _KeySearch:
 
     @property
     def is_open(self) -> bool:
-        return bool(self.unused) and self.coverage < KEY_COVERAGE and len(self.key) < MAX_KEY_COLUMNS
+        return bool(self.unused) and self.coverage < 1
 
     def questions(self) -> set[tuple[str, ...]]:
         """The column combinations whose distinct values the next step needs."""
@@ -110,13 +109,22 @@ class _KeySearch:
         return {(*self.choices, *self.version), *((*self.key, name, *self.version) for name in self.unused), *singles}
 
     def extend(self, distinct: Mapping[tuple[str, ...], int]) -> None:
-        """Start from the finest identifier, since a time alone is unique only by luck. Then add what helps most."""
-        if self.key:
-            best = max(self.unused, key=lambda name: distinct[*self.key, name, *self.version])
+        """Start from the finest identifier, since a time alone is unique only by luck.
+
+        Then add what helps most, for as long as a column that is no attribute of it parts any two records.
+        """
+        gains = {name: distinct[*self.key, name, *self.version] for name in self.unused}
+        records = distinct[*self.choices, *self.version]
+        if not self.key:
+            best = max(gains, key=lambda name: (_is_identifier(name), distinct[name,]))
         else:
-            best = max(self.unused, key=lambda name: (_is_identifier(name), distinct[name,]))
-        self.key += (best,)
-        self.coverage = min(1.0, distinct[self.key + self.version] / max(1, distinct[*self.choices, *self.version]))
+            needed = self.told_apart * (VALUES_OF_ATTRIBUTE if len(self.key) == 1 else 1)
+            self.choices = [name for name in self.choices if name in self.key or gains[name] > needed]
+            if not self.unused:
+                return
+            best = max(self.unused, key=gains.get)
+        self.key, self.told_apart = (*self.key, best), gains[best]
+        self.coverage = self.told_apart / max(1, records)
 
     def proposals(self) -> Iterator[Proposal]:
         evidence = f"{' + '.join(self.key + self.version)} tell apart {self.coverage:.1%} of the distinct records"
@@ -130,7 +138,7 @@ class _KeySearch:
 
 
 def _distinct_counts(scan: CsvScan, searches: Sequence[_KeySearch]) -> dict[str, dict[tuple[str, ...], int]]:
-    """Answer the questions of all searches in one scan, to about 0.2 percent.
+    """Answer the questions of all searches in one scan. The counts are exact, as a few records can decide.
 
     Only records that have all the candidate columns count: a missing value is no fault of the key.
     """
@@ -143,14 +151,15 @@ def _distinct_counts(scan: CsvScan, searches: Sequence[_KeySearch]) -> dict[str,
         hashes = ", ".join(f"xxhash64({', '.join(map(value.get, asked))})" for asked in questions[search.dataset])
         return f"WHEN dataset = {literal(search.dataset)} AND {complete} THEN array({hashes})"
 
-    estimates = (
+    counts = (
         scan.bind(names)
         .selectExpr("dataset", f"posexplode(CASE {' '.join(map(case, searches))} END) AS (place, hash)")
+        .distinct()
         .groupBy("dataset", "place")
-        .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(hash, 18))"))
+        .count()
     )
     answers = {dataset: dict.fromkeys(asked, 0) for dataset, asked in questions.items()}
-    for dataset, place, count in estimates.collect():
+    for dataset, place, count in counts.collect():
         answers[dataset][questions[dataset][place]] = count
     return answers
 
@@ -177,38 +186,42 @@ def _keys_and_orders(scan: CsvScan, columns: Sequence[Row]) -> list[Proposal]:
 
 
 def _json_fields(scan: CsvScan, columns: Sequence[Row]) -> list[Proposal]:
-    """The common scalar keys of the JSON columns' objects, and of the objects directly inside them."""
+    """Every scalar path of the JSON columns, however deep or rare, in order of support.
+
+    An array stands for its first element in the field and its support, but all elements decide the type.
+    """
     documents = [(item.dataset, item.column_name, item.fit_variant) for item in columns if item.data_type == "variant"]
     cells = scan.cells()
     column = ["dataset", "column_name"]
     cells = cells.join(
         small_table(cells.sparkSession, documents, "dataset string, column_name string, documents bigint"), column
     )
+    key_step = r"""CASE
+        WHEN entry.key RLIKE r'\A\w+\z' THEN '.' || entry.key
+        WHEN contains(entry.key, "'") THEN '["' || entry.key || '"]'
+        ELSE "['" || entry.key || "']"
+    END"""
     leaves = (
-        object_entries(cells, "value")
-        .selectExpr("*", f"explode_outer({as_object('entry_value')}) AS (inner_key, inner_value)")
-        .selectExpr(
-            *column, "documents", "array(entry_key, inner_key) AS keys", "coalesce(inner_value, entry_value) AS leaf"
-        )
-        .where(rf"{kind_of('leaf')} IN ('string', 'number', 'boolean') AND array_join(keys, '') RLIKE r'\A\w+\z'")
-        .selectExpr(*column, "documents", "array_join(keys, '.') AS path", f"{as_text('leaf')} AS value")
-    )
-    fields = (
-        type_evidence(leaves, [*column, "path", "documents"])
-        .where(f"non_null_values >= {FIELD_SHARE} * documents")
-        .selectExpr(*column, "path", f"{chosen_type(USUAL)} AS data_type", "non_null_values", "documents")
+        with_nodes(cells, "value", key_step, "'[0]'")
+        .selectExpr(*column, "documents", "inline(nodes)")
+        .where(f"{kind_of('value')} IN ('string', 'number', 'boolean') AND depth > 0")
+        .withColumn("value", F.expr(as_text("value")))
     )
-    return [
-        Proposal(
-            dataset,
-            "json_field",
-            name,
-            f"{name}:{path}::{data_type} AS {path.replace('.', '_').upper()}",
-            values / total,
-            f"set in {values} of {total} documents",
-        )
-        for dataset, name, path, data_type, values, total in sorted(fields.collect())
-    ]
+    figures = ["sum(if(leading, count, 0)) AS uses"]
+    evidence = type_evidence(leaves, [*column, "path", "documents"], ["leading"], figures)
+    fields = evidence.selectExpr(*column, "path", chosen_type(USUAL), "uses", "documents")
+    taken, proposals = {(item.dataset, item.column_name) for item in columns}, []
+    for dataset, name, path, data_type, uses, total in fields.orderBy(F.desc("uses"), "path", *column).collect():
+        access = name + re.sub(r"^\.", ":", path.removeprefix("$"))
+        words = re.findall("[A-Z0-9]+", access.removeprefix(f"{name}:").replace("[0]", "").upper())
+        alias = "_".join(words) or "FIELD"
+        while (dataset, alias) in taken:
+            alias += "_"
+        taken.add((dataset, alias))
+        field = f"{access}::{data_type} AS {alias}"
+        reason = f"set in {uses} of {total} documents"
+        proposals.append(Proposal(dataset, "json_field", name, field, uses / total, reason))
+    return proposals
 
 
 def draft(scan: CsvScan) -> list[Proposal]:
@@ -220,15 +233,16 @@ def draft(scan: CsvScan) -> list[Proposal]:
     return [*map(_override, columns), *keys, *fields]
 
 
-def as_config(proposals: Iterable[Proposal], dataset: Dataset) -> dict[str, Any]:
-    """A dataset's proposals as a ``pipelines`` entry, ready to be saved as YAML."""
+def as_config(proposals: Iterable[Proposal], dataset: Dataset, min_support: float = 0.02) -> dict[str, Any]:
+    """A dataset's proposals as a ``pipelines`` entry, ready to be saved as YAML. Rarer JSON fields are left out."""
     settings: dict[str, list[Proposal]] = {"override": [], "primary_key": [], "sort_key": [], "json_field": []}
     for item in proposals:
         if item.dataset == dataset.name:
             settings[item.setting].append(item)
     fields: dict[str, list[str]] = {}
     for item in settings["json_field"]:
-        fields.setdefault(item.column_name, []).append(item.proposal)
+        if item.support >= min_support:
+            fields.setdefault(item.column_name, []).append(item.proposal)
     return {
         "namespace": dataset.name,
         "schema": dataset.schema,
