@@ -39,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeats keep their id. One text per source is cut where the budget ends; texts without words go.
     """
-    sized = spread(docs).select(
-        "doc_id", "source", "text", word_count(whole_text()).alias("size"), F.struct("*").dropFields("text").alias("rest")
-    )
+    rest = F.struct("*").dropFields("text").alias("rest")
+    sized = spread(docs).select("doc_id", "source", "text", word_count(whole_text()).alias("size"), rest)
     mixed = mixed_documents(plan_mix(store(sized, "sized"), repeating_weights(docs, SOURCE_WEIGHTS)))
     return mixed.select("rest.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
