@@ -30,7 +30,8 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct window as a ``phrase`` of words, with the ``items`` that have it."""
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where("size(words) > 0")
     starts = f"sequence(1, greatest(1, size(words) - {window_words - 1}))"
-    phrases = items.selectExpr("item_id", f"explode(transform({starts}, at -> slice(words, at, {window_words}))) phrase")
+    phrase = f"explode(transform({starts}, at -> slice(words, at, {window_words}))) AS phrase"
+    phrases = items.selectExpr("item_id", phrase)
     return store(phrases.groupBy("phrase").agg(F.collect_set("item_id").alias("items")), "benchmark-windows")
 
 

@@ -98,7 +98,8 @@ def maximal_repeats(pieces: pa.RecordBatch, window: int) -> Iterator[Occurrences
 
 def _found(pieces: pa.RecordBatch, chosen: np.ndarray, offset: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
     rows = pieces.drop_columns(["content", "lead"]).take(chosen)
-    return rows.append_column("offset", pa.array(offset, pa.int32())).append_column("length", pa.array(length, pa.int32()))
+    rows = rows.append_column("offset", pa.array(offset, pa.int32()))
+    return rows.append_column("length", pa.array(length, pa.int32()))
 
 
 def list_repeats(batches: Batches, window: int) -> Batches:
@@ -112,7 +113,7 @@ def list_repeats(batches: Batches, window: int) -> Batches:
 
 
 def cover_repeats(batches: Batches, window: int) -> Batches:
-    """One row per piece: the bytes of all its repeats that occur earlier too. They share the anchor, so they are one span."""
+    """One row per piece: the bytes of its repeats that also occur earlier. All hold the anchor, so that is one span."""
     for pieces in whole_groups(batches, "anchor"):
         before, after = np.zeros((2, len(pieces)), np.int64)
         for piece, lead, length, earliest in maximal_repeats(pieces, window):

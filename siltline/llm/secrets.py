@@ -82,7 +82,8 @@ def _neighbours() -> Column:
 def _log_odds(sample: DataFrame, words: Column) -> dict[str, float]:
     """How much each of the commonest words speaks for a secret, smoothed towards 0."""
     seen = sample.select("is_secret", F.explode(F.array_distinct(words)).alias("word")).groupBy("word")
-    odds = seen.agg(F.expr("ln((count_if(is_secret) + 5) / (count_if(NOT is_secret) + 5)) AS odds"), F.expr("count(*) n"))
+    ratio = F.expr("ln((count_if(is_secret) + 5) / (count_if(NOT is_secret) + 5))")
+    odds = seen.agg(ratio.alias("odds"), F.count("*").alias("n"))
     return {row.word: row.odds for row in odds.orderBy(F.desc("n"), "word").take(WEIGHED_WORDS)}
 
 

@@ -105,7 +105,8 @@ def assign_shards(
         packed = _pack(groups, np.tile(per_shard, (shards, 1)), importance, lane_groups)
         placed = members.join(packed.select("digest", "part", "shard"), ["digest", "part"])
         placed = store(placed.select("doc_id", "digest", "n_rows", "shard"), "placed")
-        return with_total_before(placed, "slot", group="shard", amount="n_rows", identity=["doc_id", "digest"], seed=seed)
+        identity = ["doc_id", "digest"]
+        return with_total_before(placed, "slot", group="shard", amount="n_rows", identity=identity, seed=seed)
 
     (key,) = spare_names(docs, "key")
     places = store_result(docs.sparkSession, "shards", place)

@@ -42,7 +42,8 @@ def test_reports_are_those_of_a_plain_search(spark, limits):
         *(" ".join(item[:12]), ",\n".join(item).encode().upper().decode(), f"{window} x {window} {window}"),
         *("ÉCOLE D été", "école d'été", "ho " * 40, "a nobody", None, "", "..."),
     ]
-    report = find_contamination(documents(spark, enumerate(texts)), with_clashes(small_table(spark, items, ITEMS)), **limits)
+    benchmark = with_clashes(small_table(spark, items, ITEMS))
+    report = find_contamination(documents(spark, enumerate(texts)), benchmark, **limits)
     expected = [(number, *brute_force(text, items)) for number, text in enumerate(texts)]
     assert_rows(report.select("doc_id", "n_words", "n_hit", "items", "contaminated"), expected)
 

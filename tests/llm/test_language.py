@@ -36,7 +36,7 @@ def test_the_whole_text_counts_and_odd_rows_are_undetermined(spark, model):
     random = Random(3)
     late = f"{prose(random, 20_000, 'aa')} {prose(random, 60_000, 'bb')}"
     babel = " ".join(prose(random, 300, lang)[:1500] for lang in SYLLABLES)
-    docs = documents(spark, [(1, late), (None, "kalomi"), (None, "kalomi"), (2, None), (3, ""), (4, "12 ?"), (5, babel)])
+    docs = documents(spark, [(1, late), *[(None, "kalomi")] * 2, (2, None), (3, ""), (4, "12 ?"), (5, babel)])
     judged = identify_languages(docs, model).where("NOT doc_id <=> 5").selectExpr("doc_id", "lang_pred", "score > 0")
     assert_rows(judged, [(1, "bb", True), *[(None, "aa", True)] * 2, *((number, "und", False) for number in (2, 3, 4))])
     kept = keep_languages(docs, model)

@@ -43,7 +43,7 @@ def test_repeated_passages_match_brute_force(spark, small_data, corpus):
 def test_stored_tokens_match_the_tokenizer(spark, small_data, corpus):
     arrays = plain_ids(list(corpus.values()))
     starts = accumulate(map(len, arrays), initial=0)
-    expected = [(doc_id, start, len(ids), crc32(np.array(ids, "<u4"))) for doc_id, start, ids in zip(corpus, starts, arrays)]
+    expected = zip(corpus, starts, map(len, arrays), (crc32(np.array(ids, "<u4")) for ids in arrays))
     assert_rows(queries.stored_tokens(spark, small_data), expected)
 
 

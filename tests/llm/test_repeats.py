@@ -39,8 +39,9 @@ def outcomes(rows) -> list[tuple]:
 def test_passages_are_removed_as_by_brute_force(spark, limits):
     random = Random(1)
     passage, long = prose(random, 70, "cc"), prose(random, 30_000)
+    excerpts = [passage[random.randrange(60) : -random.randrange(1, 60)] for _ in range(40)]
     texts = [
-        *(f"{prose(random, 9)} {passage[random.randrange(60) : -random.randrange(1, 60)]} {prose(random, 9)}" for _ in range(40)),
+        *(f"{prose(random, 9)} {excerpt} {prose(random, 9)}" for excerpt in excerpts),
         *(long, long[100_000:150_000] + "!" + long[150_001:]),
         *(long[:99], long[:100], long[500:560], long[560:620]),
         *("a" * 700, "ab" * 200, "\0" * 150, "\0" * 101 + "x", "é" * 90, passage, passage, None, ""),

@@ -51,7 +51,8 @@ def test_findings_point_into_whole_texts_among_odd_rows(spark, model):
     value = random.randbytes(20).hex()
     line = f'token = "{value}"'
     long = f'é😀 commit = "{value}" {prose(random, 100_000)} {line}'
-    rows = [(1, "app/main.py", long), *[(None, "app/main.py", line)] * 2, (2, None, None), (3, None, ""), (4, None, line)]
+    rows = [(1, "app/main.py", long), *[(None, "app/main.py", line)] * 2]
+    rows += [(2, None, None), (3, None, ""), (4, None, line)]
     findings = scan_secrets(with_clashes(small_table(spark, rows, FILES)), model).collect()
     assert_rows([(row.doc_id, row.start) for row in findings], [(1, 13), (1, long.rindex(value)), (None, 9), (4, 9)])
     assert {(row.length, row.fingerprint) for row in findings} == {(40, sha256(value.encode()).hexdigest())}

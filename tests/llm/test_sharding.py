@@ -46,7 +46,7 @@ def test_a_group_larger_than_a_shard_is_spread(spark):
 
 
 def test_odd_rows_each_get_a_slot(spark):
-    rows = [(1, "twice"), (1, "twice"), (1, "other"), (None, "x"), (None, "x"), (2, None), (3, ""), (4, "long " * 300_000)]
+    rows = [*[(1, "twice"), (None, "x")] * 2, (1, "other"), (2, None), (3, ""), (4, "long " * 300_000)]
     placed = assign_shards(documents(spark, rows), 40).collect()
     assert_rows([(row.doc_id, row.text) for row in placed if row.key == "mine"], rows)
     assert len(by_shard(placed)) == 5

@@ -28,7 +28,9 @@ PATHS = ["", "/", "/en", "/en/", "/en/private/x", "/EN/", "/fr/1", "/é/x", "/en
 
 def judged(host: str, path: str) -> tuple:
     host = host.encode().lower().decode()
-    fitting = [(len(h + p), v, len(h), h + p) for h, p, v in RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(h + p), v, len(h), h + p) for h, p, v in RULES if f".{host}".endswith(f".{h}") and path.startswith(p)
+    ]
     _, verdict, _, rule = max(fitting, default=(0, "allow", 0, None))
     return host, path, rule, verdict
 
