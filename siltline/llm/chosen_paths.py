@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltline.llm.kernels.shingles import TOKENS
+from siltline.llm.sparse_join import sparse_join
 from siltline.llm.steps import store
 
 # Runs are first planned for the usual depth. Whatever is still crowded at the greatest is compared in full.
@@ -97,14 +98,14 @@ def _descend(sets: DataFrame, runs: range, paths: Paths) -> Iterator[DataFrame]:
         if depth == GREATEST_DEPTH or shared.where(~is_small).isEmpty():
             yield shared
             return
-        crowded = shared.where(~is_small).join(sets.select("set_id", "weight", "tokens"), "set_id")
+        crowded = sparse_join(sets, shared.where(~is_small), "set_id")
         pairs_left = paths.branches * F.pow(_mean_similarity(), paths.step)
         verdicts = crowded.groupBy("bucket").agg((pairs_left >= WORTHWHILE_SHARE).alias("is_dense"))
         crowded = store(shared.where(~is_small).join(verdicts, "bucket"), "crowded")
         yield shared.where(is_small).unionByName(crowded.where("is_dense").drop("is_dense"))
         if crowded.where("NOT is_dense").isEmpty():
             return
-        members = crowded.where("NOT is_dense").join(sets.select("set_id", "weight", "tokens"), "set_id")
+        members = sparse_join(sets, crowded.where("NOT is_dense"), "set_id")
 
 
 def final_buckets(sets: DataFrame, paths: Paths) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from siltline.llm.chosen_paths import Paths, final_buckets
 from siltline.llm.kernels.shingles import describe_sets
 from siltline.llm.kernels.tiles import link_tiles, screen_tiles
+from siltline.llm.sparse_join import sparse_join
 from siltline.llm.steps import spread, store, store_result
 from siltline.llm.text import document_key, identified, spare_names
 from siltline.operators.components import connected_components
@@ -56,7 +57,8 @@ def _links(texts: DataFrame, sets: DataFrame, tiles: DataFrame, paths: Paths, sh
     likely = _by_tile(tiles).mapInArrow(screen, tiles.drop("sketch").schema.toNullable())
     visits = likely.groupBy("set_id").agg(F.collect_list(F.struct("tile", "side", "earlier")).alias("visits"))
     wanted = store(visits.join(sets.select("set_id", "copies", "document"), "set_id"), "likely")
-    fetched = texts.join(wanted, document_key() == F.col("document")).dropDuplicates(["set_id"])
+    keyed = texts.select(document_key().alias("document"), "text")
+    fetched = sparse_join(keyed, wanted, "document").dropDuplicates(["document"])
     link = partial(link_tiles, width=shingle_words, threshold=paths.threshold)
     rows = _by_tile(fetched.selectExpr("inline(visits)", "set_id", "copies", "text"))
     return store(rows.mapInArrow(link, "set_id binary, leader binary, links bigint"), "links")
