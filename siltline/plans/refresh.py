@@ -42,9 +42,13 @@ class Layers:
         serves as the first load, the recurring refresh and the restart after a failure.
         """
         loads = self.raw.load(bucket, listing, clock, retry=retry)
-        run_together(self.spark, [self.transform, self._register_raw])
+        self.propagate()
         return loads
 
+    def propagate(self) -> None:
+        """Do all that follows a load: merge, republish, and show the RAW tables as they now are."""
+        run_together(self.spark, [self.transform, self._register_raw])
+
     def register(self) -> None:
         """Make all stored tables and the views available to SQL in this session."""
         self._register_raw()

@@ -45,6 +45,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         # One machine opens files cheaply, and keeps its few cores busy with few, small tasks.
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 4096
         defaults["spark.sql.files.openCostInBytes"] = "16k"
         defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
     for key, value in defaults.items():

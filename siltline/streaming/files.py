@@ -19,13 +19,18 @@ from siltline.streaming.runner import Stream
 
 def watch(layers: Layers, bucket: Bucket, *, raw_only: bool = False) -> Stream:
     """A stream that refreshes a dataset's layers, or just its RAW table, with each batch of new files."""
-    dataset = layers.dataset
-    step = layers.raw.load if raw_only else layers.refresh
-    return Stream(
-        bucket.polls(dataset.prefix),
-        lambda entries, _: step(bucket, bucket.completed(entries, dataset.prefix, dataset.endings)),
-        layers.lake.checkpoint(f"{dataset.databases.raw}_{dataset.schema}.{dataset.name}".lower()),
-    )
+    dataset, is_level = layers.dataset, False
+
+    def take(entries: DataFrame, _: int) -> None:
+        nonlocal is_level
+        loads = layers.raw.load(bucket, bucket.completed(entries, dataset.prefix, dataset.endings))
+        # An idle look republishes nothing, except the first: an earlier run may have stopped after its load.
+        if not raw_only and (loads or not is_level):
+            layers.propagate()
+            is_level = True
+
+    name = f"{dataset.databases.raw}_{dataset.schema}.{dataset.name}.polls".lower()
+    return Stream(bucket.polls(dataset.prefix), take, layers.lake.checkpoint(name))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
