@@ -11,7 +11,7 @@ from siltline.llm.language import keep_languages, train_language_model
 from siltline.llm.mixing import mixed_documents, plan_mix, repeating_weights
 from siltline.llm.queries import SHARDS, SOURCE_WEIGHTS
 from siltline.llm.sharding import assign_shards
-from siltline.llm.steps import spread, store
+from siltline.llm.steps import spread, store, store_result
 from siltline.llm.text import whole_text, word_count
 from siltline.sources.tables import read_table
 
@@ -59,9 +59,16 @@ STAGES = [
 ]
 
 
+def _result_of(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return store_result(spark, name, lambda: stage(spark, _result_of(spark, sf_dir, earlier), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each one's result is written to the shared folder, read back, and removed once the next is written.
+    """
+    return _result_of(spark, sf_dir, STAGES)
