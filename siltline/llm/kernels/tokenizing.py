@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import os
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from siltline.llm.kernels.arrays import binary_array, flat_bytes, offsets_of
 
-REMEMBERED_WORDS = 800_000
-LONGEST_REMEMBERED = 32
-WORDS_PER_CALL = 256
+REMEMBERED_BYTES = 32 << 20
+WORDS_PER_CALL = 512
 # The UTF-8 of any white space beyond ASCII starts with one of these bytes.
 SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
 
@@ -50,7 +49,7 @@ class Encoder:
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._end = np.array(end_id, self.id_type).tobytes()
         self._by_word = _encodes_word_by_word(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
         # A byte-level token is spelled with one character for each byte that it stands for.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -65,8 +64,7 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids_of_words = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(ids_of_words, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return [text + self._end for text in binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)]).to_pylist()]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -79,23 +77,23 @@ class Encoder:
         is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= LONGEST_REMEMBERED:
-                    self._known[words[place]] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        batch = [list(map(bytes.decode, words))]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The serialized ids of distinct words, of which only the unknown ones are encoded."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unknown))
+        calls = (unknown[first : first + WORDS_PER_CALL] for first in range(0, len(unknown), WORDS_PER_CALL))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        return self._ids.take(entries)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        batch = [words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()]
         (encoding,) = self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, self.id_type)
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
-        serialized = ids.tobytes()
-        return [serialized[start:end] for start, end in pairwise((first_ids * ids.itemsize).tolist())]
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
+        return binary_array(ids, first_ids * ids.itemsize)
