@@ -52,13 +52,17 @@ MISLEADING_NAME = r"(^|/)[_.][^/]*$|:|\.(gz|gzip|bz2|zst|zstd|_COPYING_)$"
 HEAD_BYTES = 4096
 COPY_BYTES = 1 << 20
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path that is spelled the way Hadoop does, and the path within it."""
     store = re.fullmatch(r"(\w+://[^/]+)(/.*)?", path, re.DOTALL)
     if not store:
         return fs.LocalFileSystem(), path.removeprefix("file:")
-    system, top = fs.FileSystem.from_uri(store[1].replace("s3a://", "s3://"))
+    if store[1] not in _connections:
+        _connections[store[1]] = fs.FileSystem.from_uri(store[1].replace("s3a://", "s3://"))
+    system, top = _connections[store[1]]
     return system, top.rstrip("/") + (store[2] or "")
 
 
