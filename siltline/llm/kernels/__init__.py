@@ -1,7 +1,7 @@
 """The NumPy and Arrow code that runs inside tasks, on rows that Spark has partitioned and sorted.
 
 It is shipped by value, so executors need its libraries but not this package. For that to hold,
-these modules import nothing from Siltline but each other.
+these modules import nothing from Siltline but each other and ``siltline.tasks``.
 """
 
 import sys

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 
 from siltline.llm.kernels.arrays import Batches, binary_array, offsets_of, portions, runs, text_portions
 from siltline.llm.kernels.tokenizing import Encoder
+from siltline.tasks import locate
 
 # Magic bytes, the bytes per id, and the SHA-256 of the dictionary that the frames need.
 HEADER = "<7sB32s"
@@ -38,9 +39,7 @@ FRAMES = pa.schema(
 
 def file_system(folder: str) -> fs.FileSystem:
     """The files inside a folder that is named the way Hadoop does."""
-    if folder.startswith("file:"):
-        return fs.SubTreeFileSystem(folder.removeprefix("file:"), fs.LocalFileSystem())
-    system, path = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    system, path = locate(folder)
     return fs.SubTreeFileSystem(path, system)
 
 
