@@ -41,7 +41,7 @@ class Paths:
 
     @property
     def step(self) -> int:
-        """The tokens by which a path grows at each level. Two at once save a round of shuffles."""
+        """The tokens by which a path grows at each level. Two at once halve the shuffles."""
         return 2 if self.threshold >= 0.75 else 1
 
     @property

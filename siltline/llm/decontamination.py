@@ -93,9 +93,10 @@ def find_contamination(
     0, end excluded), ``items`` (ids sorted as strings) and ``contaminated``: some words, and at least
     ``min_percent`` of them, are hit. Other columns are ignored.
 
-    Null and empty texts have no words, and are clean. Rows with the same id, null or not, and the
-    same text share one row of the report. An item with a null id hits but is not listed. With an
-    empty benchmark all documents are clean, and no documents give no rows.
+    Null and empty texts have no words, and are clean; long ones are scanned to their end. Rows with
+    the same id, null or not, and the same text share one row of the report. A repeated item counts
+    once, and one with a null id hits but is not listed. With an empty benchmark all documents are
+    clean, and no documents give no rows.
     """
 
     def build() -> DataFrame:

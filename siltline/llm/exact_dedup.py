@@ -151,9 +151,9 @@ class HashIndex:
 def exact_duplicates(docs: DataFrame, *, bucket_bytes: int | None = None, key_bits: int = KEY_BITS) -> DataFrame:
     """Per row: ``doc_id``, the ``keep_id`` of its text, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal if all their bytes are; null equals the empty text. Exactly one row of each text
-    is kept, even if whole rows repeat: one with the largest id, where a null id is the smallest.
-    Other columns are ignored, and no rows give no rows.
+    Texts are equal if all their bytes are, however many; null equals the empty text. Exactly one row
+    of each text is kept, even if whole rows repeat: one with the largest id, where a null id is the
+    smallest. Other columns are ignored, and no rows give no rows.
     """
     folder = scratch_folder(docs.sparkSession, "hash-index")
     return HashIndex.build(docs, folder, bucket_bytes=bucket_bytes, key_bits=key_bits).entries.drop("bucket", "key")

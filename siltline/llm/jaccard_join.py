@@ -102,9 +102,9 @@ def similarity_classes(
     of ``recall``, and closer ones more surely. Buckets of up to ``small_bucket`` sets are not split,
     and a task compares two blocks of about ``block_sets`` sets at a time; neither limits the result.
 
-    A text of too few words is one shingle. One without words, or null, is linked to nothing. Rows
-    with the same id and text are one document, and rows without an id are left out. Other columns
-    are ignored, and no rows give no rows.
+    All shingles of a long text count, and a text of too few words is one shingle. One without words,
+    or null, is linked to nothing. Rows with the same id and text are one document, and rows without
+    an id are left out. Other columns are ignored, and no rows give no rows.
     """
     paths = Paths(threshold, recall, small_bucket, seed)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")

@@ -51,7 +51,8 @@ def identify_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
 
     The score is about the share of the text that is in that language. A text that is null or has no
     letter, and every text if there is no model, is ``und`` with score 0. Of equally likely languages
-    the first by name wins. Each row is judged on its own, without a shuffle; no rows give no rows.
+    the first by name wins. Each row is judged on its own, however long or often repeated. Other columns
+    pass through, and no rows give no rows.
     """
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

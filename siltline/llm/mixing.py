@@ -24,7 +24,7 @@ def source_targets(docs: DataFrame, weights: DataFrame, share: float, max_epochs
     """Per ``source``, its ``source_size`` and its ``target``: its part of ``share`` times all sizes.
 
     A target stops at ``max_epochs`` times the source's size, and the excess is shared out again by
-    weight until none is above. Each round fills at least one more source and returns one row.
+    weight until none is above. Each pass fills at least one more source and returns one row.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = join_on_keys(sizes, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], "left")
@@ -52,7 +52,8 @@ def plan_mix(
 
     A null or negative size counts as 0. A null source is a source, and one that ``weights``
     (``source``, ``weight``) does not list gets nothing. Rows with a null or repeated id each count.
-    No rows give no rows.
+    A document larger than the whole budget is cut like any other. Other columns pass through, whatever
+    their names, and no rows give no rows.
     """
     docs = docs.withColumn("size", F.greatest(F.col("size").cast("long"), F.lit(0)))
     docs = docs.drop("source_size", "target", "taken")

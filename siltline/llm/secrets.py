@@ -188,8 +188,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, *, min_score: float = 0.5)
     One row per candidate: ``doc_id``, ``path``, ``start`` and ``length`` in characters, the SHA-256
     ``fingerprint`` that stands in for the value itself, ``score``, and ``is_secret`` from ``min_score`` up.
 
-    A null or empty text has no candidates, and a null path no words. A null id is reported as it is.
-    Rows equal in id, path and text are one document. Other columns are ignored; no rows give no rows.
+    A null or empty text has no candidates, and a long one is searched to its end. A null path has no
+    words, and a null id is reported as it is. Rows equal in id, path and text are one document. Other
+    columns are ignored, and no rows give no rows.
     """
     return score_findings(find_candidates(docs), model).select(
         "doc_id",

@@ -85,7 +85,7 @@ def assign_shards(
 
     A null text equals the empty one, and a null token count is 0. Rows with a null or repeated id each
     get a slot. A text larger than a shard stays whole, too few rows leave shards empty, and no rows
-    give no rows.
+    give no rows. Of equally good shards the first is taken. Other columns pass through.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

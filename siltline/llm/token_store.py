@@ -73,8 +73,9 @@ class TokenStore:
         ``tokenizer_file`` is in the JSON format of the tokenizers library; executors do not need it.
         The dictionary is trained on at most ``sample_documents`` documents, which affects only sizes.
 
-        A null or empty text is just the end id. Every row is stored: rows with equal ids in the order
-        of their texts, and null ids last. Other columns are ignored, and no rows give an empty store.
+        A null or empty text is just the end id, and a long one is never truncated. Every row is stored:
+        rows with equal ids in the order of their texts, and null ids last. Other columns are ignored,
+        and no rows give an empty store.
         """
         spark, tokenizer = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
         folders = Folders(spark, folder)

@@ -70,8 +70,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", pr
 
     A URL that no rule fits gets a null rule and the ``default`` verdict. One that is null or has no
     ``://`` has an empty host and path. Ports and user names stay part of the host. Repeated URLs are
-    judged once and all their rows returned; no rows give no rows. A rule without a host is ignored,
-    and one without a path covers the whole host.
+    judged once and all their rows returned, and a very long one costs no more expressions than any
+    other. Other columns pass through, and no rows give no rows. A rule without a host is ignored, and
+    one without a path covers the whole host.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")

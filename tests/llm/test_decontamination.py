@@ -12,6 +12,8 @@ from siltline.sources.tables import small_table
 from tests.llm.corpora import documents, made_up_words, prose, with_clashes
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 ITEMS = "item_id bigint, text string"
 
 

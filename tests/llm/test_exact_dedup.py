@@ -12,6 +12,8 @@ from siltline.llm.exact_dedup import HashIndex, exact_duplicates
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
     groups, results = defaultdict(list), []

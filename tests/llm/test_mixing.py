@@ -14,6 +14,8 @@ from siltline.sources.tables import small_table
 from tests.llm.corpora import NO_BROADCAST, prose, with_clashes
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 SIZED = "doc_id bigint, source string, size bigint"
 
 

@@ -13,6 +13,8 @@ from siltline.sources.tables import small_table
 from tests.llm.corpora import made_up_words, prose, with_clashes
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 FILES = "doc_id bigint, path string, text string"
 
 

@@ -12,6 +12,8 @@ from siltline.sources.tables import small_table
 from tests.llm.corpora import NO_BROADCAST, with_clashes
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
