@@ -1,4 +1,8 @@
-"""From raw documents to training shards: five stages, each on all that the one before it kept."""
+"""From raw documents to training shards: five stages, each on all that the one before it kept.
+
+Every stage reads whole texts of any length, passes further columns on whatever their names, and
+returns no rows for none. The filters treat repeated rows alike, and take nulls in any column.
+"""
 
 from __future__ import annotations
 
