@@ -82,11 +82,11 @@ class Bucket:
 
     def completed(self, entries: DataFrame, prefix: str, endings: Iterable[str]) -> DataFrame:
         """Turn the first look at a folder into its listing, by visiting the subfolders that it left over."""
-        rounds = [materialize(entries, "listing")]
-        while not (folders := rounds[-1].where("size_bytes IS NULL")).isEmpty():
+        passes = [materialize(entries, "listing")]
+        while not (folders := passes[-1].where("size_bytes IS NULL")).isEmpty():
             dealt = folders.repartition(self.spark.sparkContext.defaultParallelism)
-            rounds.append(materialize(self._visit(dealt), "listing"))
-        files = reduce(DataFrame.union, rounds).where("size_bytes IS NOT NULL")
+            passes.append(materialize(self._visit(dealt), "listing"))
+        files = reduce(DataFrame.union, passes).where("size_bytes IS NOT NULL")
         files = files.where(path_matches("file_name", prefix, endings))
         modified = utc_time("timestamp_micros(modified_ns div 1000)")
         if self._upload_times is not None:
