@@ -38,6 +38,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # Split a skewed join even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A batch on its way to Python exists several times over, outside the memory that Spark manages.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         # Shredding turns JSON keys into Parquet columns, where keys that differ only in case clash.
         "spark.sql.variant.inferShreddingSchema": "false",
     }
