@@ -22,14 +22,20 @@ from siltline.llm.kernels.pieces import locate_pieces
 from siltline.llm.kernels.suffixes import cover_repeats, list_repeats
 from siltline.llm.steps import spread, store, store_result
 from siltline.llm.text import DOCUMENT, document_key, identified, spare_names, whole_text, with_runs
+from siltline.session import settings
 
 MIN_BYTES = 100
 CROWDED_ANCHOR = 2000
 # The pieces of a crowded anchor are cut into bands of ever fewer windows.
 BAND_WINDOWS = (16, 4, 1)
+# Pieces overlap, which makes their tables the largest thing on disk, and very compressible.
+TIGHT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 LOCATED = "doc_id bigint, text_hash bigint, anchor bigint, start int, length int, lead int, tally int"
-FOUND = "anchor bigint, piece bigint, for_copies boolean, doc_id bigint, text_hash bigint, start int, offset int, length int"
+FOUND = (
+    "anchor bigint, piece bigint, for_copies boolean,"
+    " doc_id bigint, text_hash bigint, start int, offset int, length int"
+)
 ORIGIN = "origin struct<doc_id: bigint, text_hash: bigint, start: int>"
 PIECE = "xxhash64(lead, content) AS piece"
 
@@ -81,12 +87,19 @@ def _scan(docs: DataFrame, window: int, crowded_anchor: int, kernel: Callable, s
     """Run a suffix-array kernel, and return what it finds for every copy of a piece, from ``start`` to ``end``."""
     if window < 1:
         raise ValueError("a repeat must have at least one byte")
-    pieces = store_result(docs.sparkSession, "pieces", lambda: _shared_pieces(docs, window))
-    pieces = _without_crowds(pieces, window, crowded_anchor).withColumn("place", F.struct(*DOCUMENT, "start"))
-    kinds = pieces.groupBy("anchor", "lead", "content").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    with settings(docs.sparkSession, TIGHT_TABLES):
+        pieces = store_result(docs.sparkSession, "pieces", lambda: _shared_pieces(docs, window))
+        pieces = _without_crowds(pieces, window, crowded_anchor).withColumn("place", F.struct(*DOCUMENT, "start"))
+        places = F.min("place").alias("first"), F.max("place").alias("last")
+        kinds = store(pieces.groupBy("anchor", "lead", "content").agg(*places), "kinds")
     # A piece with copies enters twice: for its first place, and right behind that for all the others.
     entries = kinds.selectExpr(
-        "anchor", PIECE, "explode(array_distinct(array(false, first != last))) AS for_copies", "first.*", "lead", "content"
+        "anchor",
+        PIECE,
+        "explode(array_distinct(array(false, first != last))) AS for_copies",
+        "first.*",
+        "lead",
+        "content",
     )
     sorted_entries = entries.repartition("anchor").sortWithinPartitions("anchor", "for_copies")
     found = store(sorted_entries.mapInArrow(partial(kernel, window=window), schema), "found")
@@ -118,7 +131,11 @@ def repeat_groups(docs: DataFrame, *, min_bytes: int = MIN_BYTES, crowded_anchor
             F.expr("min(struct(origin, length)) AS head"), F.expr("max(end) - min(start) AS whole")
         )
         return parts.join(joined.select("head.*", "whole", "pattern.occurrences"), ["origin", "length"]).selectExpr(
-            "xxhash64(origin, whole) AS group_id", "occurrences", "whole AS length", "doc_id", "origin.start + shift AS start"
+            "xxhash64(origin, whole) AS group_id",
+            "occurrences",
+            "whole AS length",
+            "doc_id",
+            "origin.start + shift AS start",
         )
 
     return store_result(docs.sparkSession, "repeat-groups", build)
