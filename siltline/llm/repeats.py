@@ -150,7 +150,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = MIN_BYTES, crowded_ancho
     ``crowded_anchor`` bounds the pieces that are sorted together, and does not change the result.
 
     A null text is empty, and a null id the smallest. Rows with the same id and text are one document
-    and get the same result; different texts of one id are ordered by a hash. No rows give no rows.
+    and get the same result; different texts of one id are ordered by a hash. A long text is searched
+    to its end. Other columns pass through, and no rows give no rows.
     """
     (key,) = spare_names(docs, "key")
 
