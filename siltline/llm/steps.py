@@ -45,4 +45,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(docs: DataFrame) -> DataFrame:
     """Deal out a table that is too small to give every core a split. Larger tables are left alone."""
     cores, size = docs.sparkSession.sparkContext.defaultParallelism, estimated_bytes(docs)
-    return docs.repartition(cores) if size is not None and size < cores * BYTES_PER_CORE else docs
+    is_small = size is not None and size < cores * BYTES_PER_CORE
+    return docs.repartition(cores) if is_small and len(docs.inputFiles()) < cores else docs
