@@ -3,7 +3,8 @@
 Documents with equal shingle sets take part once. ``chosen_paths`` deals the sets to buckets, which
 are cut into tiles of bounded size and compared by brute force: first on sketches, then, for the
 sets that have a likely partner, exactly on whole texts. A pair belongs to the first bucket that it
-shares, so links are counted once without ever being listed.
+shares, so links are counted once without ever being listed. Where near copies overfill a bucket,
+``cliques`` settles the pairs that are sure to be links, and brute force is left with the others.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.llm.chosen_paths import Paths, final_buckets
+from siltline.llm.cliques import clique_links, find_cliques
 from siltline.llm.kernels.shingles import describe_sets
 from siltline.llm.kernels.tiles import link_tiles, screen_tiles
 from siltline.llm.sparse_join import sparse_join
@@ -31,18 +33,36 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
     return counted.withColumn("weight", F.greatest("size", F.lit(LEAST_WEIGHT)))
 
 
-def _tiles(buckets: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each bucket to blocks, and send a set to the ``tile`` of its block and every block of the bucket."""
-    blocks = F.ceil(F.col("load") / (block_sets * LEAST_WEIGHT)).alias("blocks")
-    homes = buckets.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("bucket", blocks))).alias("homes"))
-    members = homes.join(sets.select("set_id", "sketch"), "set_id").selectExpr("*", "posexplode(homes) AS (rank, home)")
-    paired = members.selectExpr(
+def _homes(buckets: DataFrame, cliques: DataFrame, block_load: int) -> DataFrame:
+    """Per set, its buckets in order. Each has ``inner_blocks`` for its heaviest clique, and ``blocks`` for the rest."""
+    loads = sparse_join(buckets, cliques, "set_id").groupBy("bucket", "clique").agg(F.sum("weight").alias("load"))
+    heaviest = loads.groupBy("bucket").agg(F.max(F.struct("load", "clique")).alias("heaviest"))
+    sized = buckets.join(heaviest, "bucket", "left").selectExpr(
+        "set_id",
+        "bucket",
+        "heaviest.clique",
+        f"ceil(coalesce(heaviest.load, 0) / {block_load}) AS inner_blocks",
+        f"ceil((load - coalesce(heaviest.load, 0)) / {block_load}) AS blocks",
+    )
+    homes = F.sort_array(F.collect_list(F.struct("bucket", "clique", "inner_blocks", "blocks")))
+    return sized.where("blocks > 0").groupBy("set_id").agg(homes.alias("homes"))
+
+
+def _tiles(buckets: DataFrame, sets: DataFrame, cliques: DataFrame, block_load: int) -> DataFrame:
+    """Deal each bucket to blocks, and send a set to the ``tile`` of its block and every block that it must meet.
+
+    Inner blocks are numbered below 0 and never meet each other. A clique owns its pairs as an ``earlier`` bucket does.
+    """
+    sketched = sets.select("set_id", "sketch").join(cliques.select("set_id", "clique"), "set_id", "left")
+    members = _homes(buckets, cliques, block_load).join(sketched, "set_id")
+    is_inner, draw = "clique = home.clique", "xxhash64(set_id)"
+    paired = members.selectExpr("*", "posexplode(homes) AS (rank, home)").selectExpr(
         "set_id",
         "sketch",
         "home.bucket",
-        "slice(homes.bucket, 1, rank) AS earlier",
-        "pmod(xxhash64(set_id), home.blocks) AS block",
-        "explode(sequence(0, home.blocks - 1)) AS other",
+        "if(clique IS NULL, array(), array(clique)) || slice(homes.bucket, 1, rank) AS earlier",
+        f"if({is_inner}, -1 - pmod({draw}, home.inner_blocks), pmod({draw}, home.blocks)) AS block",
+        f"explode(sequence(if({is_inner}, 0, -home.inner_blocks), home.blocks - 1)) AS other",
     )
     tile = "xxhash64(bucket, least(block, other), greatest(block, other))"
     return paired.selectExpr(f"{tile} AS tile", "int(sign(block - other)) AS side", "set_id", "earlier", "sketch")
@@ -57,8 +77,7 @@ def _links(texts: DataFrame, sets: DataFrame, tiles: DataFrame, paths: Paths, sh
     likely = _by_tile(tiles).mapInArrow(screen, tiles.drop("sketch").schema.toNullable())
     visits = likely.groupBy("set_id").agg(F.collect_list(F.struct("tile", "side", "earlier")).alias("visits"))
     wanted = store(visits.join(sets.select("set_id", "copies", "document"), "set_id"), "likely")
-    keyed = texts.select(document_key().alias("document"), "text")
-    fetched = sparse_join(keyed, wanted, "document").dropDuplicates(["document"])
+    fetched = sparse_join(texts, wanted, "document").dropDuplicates(["document"])
     link = partial(link_tiles, width=shingle_words, threshold=paths.threshold)
     rows = _by_tile(fetched.selectExpr("inline(visits)", "set_id", "copies", "text"))
     return store(rows.mapInArrow(link, "set_id binary, leader binary, links bigint"), "links")
@@ -106,16 +125,19 @@ def similarity_classes(
     or null, is linked to nothing. Rows with the same id and text are one document, and rows without
     an id are left out. Other columns are ignored, and no rows give no rows.
     """
-    paths = Paths(threshold, recall, small_bucket, seed)
+    paths, block_load = Paths(threshold, recall, small_bucket, seed), block_sets * LEAST_WEIGHT
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    keyed = texts.select(document_key().alias("document"), "text")
 
     def build() -> DataFrame:
         schema = "doc_id bigint, text_hash bigint, set_id binary, size bigint, tokens array<int>, sketch binary"
         described = identified(spread(texts)).mapInArrow(partial(describe_sets, width=shingle_words, seed=seed), schema)
         described = store(described.distinct(), "documents")
         sets = store(_distinct_sets(described), "sets")
-        tiles = _tiles(final_buckets(sets, paths), sets, block_sets)
-        return _classes(described, sets, _links(texts, sets, tiles, paths, shingle_words))
+        buckets = final_buckets(sets, paths)
+        cliques = find_cliques(keyed, sets, buckets.where(F.col("load") > block_load), threshold, shingle_words)
+        links = _links(keyed, sets, _tiles(buckets, sets, cliques, block_load), paths, shingle_words)
+        return _classes(described, sets, links.unionByName(clique_links(cliques)))
 
     return store_result(docs.sparkSession, "classes", build)
 

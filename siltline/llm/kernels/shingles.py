@@ -44,6 +44,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def sets_of(rows: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    """The shingle set of each row's ``text``, worked out a bounded portion at a time."""
+    return [found for part in text_portions([rows], PORTION_BYTES) for found in shingle_sets(part["text"], width)]
+
+
 def min_hashes(sets: list[np.ndarray], seed: int) -> np.ndarray:
     """``TOKENS`` tokens per set. Two sets agree on each with a probability of their Jaccard similarity."""
     sizes = np.array(list(map(len, sets)))

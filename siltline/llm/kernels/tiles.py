@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from siltline.llm.kernels.arrays import Batches, flat_bytes, offsets_of, runs, text_portions, whole_groups
-from siltline.llm.kernels.shingles import PORTION_BYTES, TOKENS, shingle_sets
+from siltline.llm.kernels.arrays import Batches, flat_bytes, offsets_of, runs, whole_groups
+from siltline.llm.kernels.shingles import TOKENS, sets_of
 
 MATRIX_CELLS = 1 << 22
 # The side of the sets in a tile that compares one block with itself rather than with another.
@@ -73,8 +73,7 @@ def link_tiles(batches: Batches, width: int, threshold: float) -> Batches:
     for batch in whole_groups(batches, "tile"):
         copies, links, leaders = batch["copies"].to_numpy(), np.zeros(len(batch), np.int64), np.arange(len(batch))
         for tile, left, right in _owned_pairs(batch):
-            parts = text_portions([batch[tile]], PORTION_BYTES)
-            sets = [shingles for part in parts for shingles in shingle_sets(part["text"], width)]
+            sets = sets_of(batch[tile], width)
             sizes = np.array(list(map(len, sets)))
             shared = intersection_sizes(np.concatenate(sets), sizes)[left, right]
             is_link = shared / (sizes[left] + sizes[right] - shared) >= threshold

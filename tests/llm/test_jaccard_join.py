@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from siltline.llm import jaccard_join
 from siltline.llm.chosen_paths import Paths, final_buckets
 from siltline.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from siltline.llm.kernels.centres import is_close
 from siltline.llm.kernels.shingles import min_hashes, shingle_sets
 from siltline.session import settings
 from siltline.sources.tables import small_table
@@ -65,6 +67,44 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, limits):
     assert_rows(classes.drop("text_hash"), brute_force(texts))
 
 
+def test_crowds_with_cliques_fringes_and_copies_count_as_all_pairs_do(spark):
+    random = Random(4)
+    template, unrelated = made_up_words(random, 200), made_up_words(random, 90)
+    families = [(template, 250), (edited(random, template, 3), 100), (unrelated, 100)]
+    texts = [" ".join(edited(random, words, random.randint(0, 4))) for words, count in families for _ in range(count)]
+    texts += texts[::7]
+    rows = list(enumerate(texts))
+    with settings(spark, NO_BROADCAST):
+        classes = similarity_classes(documents(spark, rows + rows[:60]), small_bucket=20, block_sets=40)
+    assert_rows(classes.drop("text_hash"), brute_force(texts))
+
+
+def test_a_large_group_of_close_copies_needs_no_brute_force(spark, monkeypatch):
+    random, size, tile_rows, links = Random(5), 4000, [], jaccard_join._links
+
+    def counted_links(texts, sets, tiles, *rest):
+        tile_rows.append(tiles.count())
+        return links(texts, sets, tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted_links)
+    template = made_up_words(random, 150)
+    docs = documents(spark, ((number, " ".join(edited(random, template, 1))) for number in range(size)))
+    assert_rows(similarity_classes(docs).groupBy("class_id", "n_links").count(), [(0, size - 1, size)])
+    assert tile_rows == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
+def test_sets_close_to_one_centre_are_similar_however_they_differ(threshold):
+    centre = np.arange(100)
+    changes = [(missing, extra) for missing in range(30) for extra in range(0, 60, 3)]
+    # One side changes at the start of the centre and the other at its end, which is the worst case.
+    ones = [np.r_[-extra:0, missing:100] for missing, extra in changes]
+    ones = [set(one.tolist()) for one in ones if is_close(one, centre, threshold)]
+    others = [{99 - value for value in one} for one in ones]
+    least = min(len(one & other) / len(one | other) for one in ones for other in others)
+    assert threshold <= least < threshold + 0.02
+
+
 def test_one_document_of_each_class_stays_among_odd_rows(spark):
     text = prose(Random(2), 80)
     docs = documents(spark, [(1, text), (1, text), (2, text + " more"), (2, "another text"), (None, text), (3, None)])
