@@ -14,10 +14,18 @@ from siltline.operators.lookup import join_on_keys
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Give each ``source``, by code point with null last, the next ``weight`` of a repeating pattern."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """Give each ``source``, by code point with null last, the next ``weight`` of a repeating pattern.
+
+    Sources may be as many as hosts, so they are numbered range by range; one task sees only the ranges' counts.
+    """
+    order = F.asc_nulls_last("source")
+    ranged = docs.select("source").distinct().repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    ranged = store(ranged, "source-ranges")
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", before.alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
     weight = F.lit([float(value) for value in pattern])[place % len(pattern)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return ranged.join(offsets, "range").select("source", weight.alias("weight"))
 
 
 def source_targets(docs: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -51,6 +51,13 @@ def test_budgets_are_met_exactly_whatever_the_partitioning(spark):
         assert_rows(plan_mix(docs.repartition(5), repeating_weights(docs, (5, 2, 1))), plan)
 
 
+def test_the_weight_pattern_runs_on_across_ranges_of_sources(spark):
+    sources = [*sorted(f"host{number}" for number in range(500)), None]
+    docs = small_table(spark, [(source,) for source in sources * 2], "source string")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(repeating_weights(docs, (5, 2, 1)), list(zip(sources, [5.0, 2.0, 1.0] * len(sources))))
+
+
 def test_the_mix_repeats_and_cuts_texts_to_the_word(spark):
     random = Random(2)
     rows = [(1, "a", " one\ttwo\nthree "), (2, "b", prose(random, 50_000)), (3, "b", None), (4, "unlisted", "x")]
