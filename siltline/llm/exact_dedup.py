@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltline.llm.steps import shuffle_partitions, store, write_table
-from siltline.llm.text import whole_text
+from siltline.llm.text import spare_names, whole_text
 from siltline.storage.folders import literal_path
 from siltline.storage.scratch import scratch_area, scratch_folder
 
@@ -157,3 +157,11 @@ def exact_duplicates(docs: DataFrame, *, bucket_bytes: int | None = None, key_bi
     """
     folder = scratch_folder(docs.sparkSession, "hash-index")
     return HashIndex.build(docs, folder, bucket_bytes=bucket_bytes, key_bits=key_bits).entries.drop("bucket", "key")
+
+
+def drop_exact_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each text the one row, unchanged, that ``exact_duplicates`` keeps; any one of several with its id."""
+    (key,) = spare_names(docs, "key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.sha2(whole_text(), 256).alias("text_sha256")))
+    keepers = groups.where("kept").select(F.struct("doc_id", "text_sha256").alias(key))
+    return keyed.dropDuplicates([key]).join(keepers, key, "semi").drop(key)

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from siltline.llm.exact_dedup import HashIndex, exact_duplicates
+from siltline.llm.exact_dedup import HashIndex, drop_exact_duplicates, exact_duplicates
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
 
@@ -55,5 +55,13 @@ def test_the_directory_doubles_copies_overflow_and_a_stored_index_answers(spark,
     assert_rows(index.find(delivery, docs), [(1, 9000), (3, 699)])
 
 
+def test_one_whole_row_of_each_text_stays(spark, rows):
+    docs = documents(spark, [*rows, (9001, None)])
+    kept = drop_exact_duplicates(docs, exact_duplicates(docs))
+    last = {text: doc_id for doc_id, text in rows if doc_id is not None and text} | {"no id": None, None: 9001}
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("text", "doc_id", "_key"), [(*row, "mine") for row in last.items()])
+
+
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
