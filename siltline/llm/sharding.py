@@ -114,3 +114,13 @@ def assign_shards(
     rows = docs.drop("shard", "slot").withColumn(key, F.struct("doc_id", _digest().alias("digest"))).join(places, key)
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return rows.withColumn("slot", F.col("slot") + repeat).drop(key)
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the rows of ``assign_shards`` to a new folder, as Parquet under ``shard=<number>``.
+
+    Tasks write ranges of slots, so none handles a whole large shard. A shard's files, taken by their
+    part numbers, hold its rows in slot order. An empty shard gets no folder.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)

@@ -6,10 +6,12 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from siltline.llm.kernels.packing import place_by_dot_product
-from siltline.llm.sharding import assign_shards
+from siltline.llm.sharding import assign_shards, write_shards
+from siltline.session import settings
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
 
@@ -53,6 +55,17 @@ def test_odd_rows_each_get_a_slot(spark):
     assert assign_shards(documents(spark, []), 40).count() == 0
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_slot_order(spark, tmp_path):
+    random = Random(3)
+    placed = assign_shards(documents(spark, [*((n, prose(random, 9)) for n in range(400)), *[(None, None)] * 2]), 3)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, str(tmp_path / "shards"))
+    for shard, rows in by_shard(placed.collect()).items():
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("part-*"))
+        read = [(r["slot"], r["doc_id"], r["text"]) for file in files for r in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) > 1 and read == sorted((row.slot, row.doc_id, row.text) for row in rows)
+
+
 def test_a_demand_goes_where_the_room_has_its_shape():
     room = np.array([[9.0, 1.0], [2.0, 7.0]])
     assert place_by_dot_product(np.array([[1.0, 3.0], [3.0, 1.0]]), room).tolist() == [1, 0]
