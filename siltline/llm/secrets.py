@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from siltline.llm.sampling import balanced_sample
 from siltline.llm.steps import spread, store
+from siltline.llm.text import spare_names
 from siltline.storage.scratch import scratch_area
 
 # What may be a secret: a quoted value that is assigned, a bare one after "=", or any long token.
@@ -68,7 +69,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     )
     found = found.where("candidate IS NOT NULL").repartition(*document).distinct()
     start = F.sum("advance").over(Window.partitionBy(*document).orderBy("place")) - F.length("candidate")
-    return found.select("doc_id", start.alias("start"), *FINDING)
+    return found.select("doc_id", "text_hash", start.alias("start"), *FINDING)
 
 
 def _words_before() -> Column:
@@ -185,8 +186,8 @@ def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
 def scan_secrets(docs: DataFrame, model: SecretModel, *, min_score: float = 0.5) -> DataFrame:
     """Judge every candidate in the whole ``text`` of documents with a ``doc_id`` and a ``path``.
 
-    One row per candidate: ``doc_id``, ``path``, ``start`` and ``length`` in characters, the SHA-256
-    ``fingerprint`` that stands in for the value itself, ``score``, and ``is_secret`` from ``min_score`` up.
+    One row per candidate: ``doc_id``, ``path``, ``text_hash``, ``start`` and ``length`` in characters, the
+    SHA-256 ``fingerprint`` that stands in for the value, ``score``, and ``is_secret`` from ``min_score`` up.
 
     A null or empty text has no candidates, and a long one is searched to its end. A null path has no
     words, and a null id is reported as it is. Rows equal in id, path and text are one document. Other
@@ -195,9 +196,28 @@ def scan_secrets(docs: DataFrame, model: SecretModel, *, min_score: float = 0.5)
     return score_findings(find_candidates(docs), model).select(
         "doc_id",
         "path",
+        "text_hash",
         "start",
         F.length("candidate").alias("length"),
         F.sha2("candidate", 256).alias("fingerprint"),
         "score",
         (F.col("score") >= min_score).alias("is_secret"),
     )
+
+
+def redact_secrets(docs: DataFrame, findings: DataFrame, *, mask: str = "[SECRET]") -> DataFrame:
+    """All rows, with ``mask`` in place of every secret that ``scan_secrets`` found in their ``text``.
+
+    Other candidates, texts without a secret, null ones included, and all other columns stay as they are.
+    """
+    key, spans = spare_names(docs, "key", "spans")
+    span = F.struct("start", F.expr("start + length AS end"))
+    secrets = findings.where("is_secret").groupBy(F.struct("doc_id", "path", "text_hash").alias(key))
+    secrets = secrets.agg(F.sort_array(F.collect_list(span)).alias(spans))
+    rows = docs.join(secrets, F.struct("doc_id", "path", F.xxhash64("text").alias("text_hash")) == F.col(key), "left")
+    gaps = F.zip_with(
+        F.array_prepend(F.col(spans)["end"], 0),
+        F.array_append(F.col(spans)["start"], F.length("text")),
+        lambda after, before: F.substring("text", (after + 1).cast("int"), (before - after).cast("int")),
+    )
+    return rows.withColumn("text", F.coalesce(F.array_join(gaps, mask), "text")).drop(key, spans)

@@ -8,7 +8,14 @@ from string import ascii_letters, digits
 
 import pytest
 
-from siltline.llm.secrets import SecretModel, common_words, find_candidates, scan_secrets, train_secret_model
+from siltline.llm.secrets import (
+    SecretModel,
+    common_words,
+    find_candidates,
+    redact_secrets,
+    scan_secrets,
+    train_secret_model,
+)
 from siltline.sources.tables import small_table
 from tests.llm.corpora import made_up_words, prose, with_clashes
 from tests.support import assert_rows
@@ -62,6 +69,20 @@ def test_findings_point_into_whole_texts_among_odd_rows(spark, model):
     assert scan_secrets(small_table(spark, [], FILES), model).count() == 0
 
 
+def test_redaction_masks_the_secrets_and_nothing_else(spark, model):
+    value = Random(5).randbytes(20).hex()
+    forms = [(1, 'é😀 token = "{0}" ka lo mi commit = "{1}" tu sa ne token = "{0}"'), (1, 'commit = "{1}"')]
+    forms += [*[(None, 'token = "{0}"')] * 2, (2, None), (3, "")]
+
+    def rows(secret: str) -> list[tuple]:
+        return [(doc_id, "app/main.py", form and form.format(secret, value)) for doc_id, form in forms]
+
+    files = with_clashes(small_table(spark, rows(value), FILES))
+    redacted = redact_secrets(files, scan_secrets(files, model), mask="***")
+    assert redacted.columns == files.columns
+    assert_rows(redacted.select("doc_id", "path", "text"), rows("***"))
+
+
 def test_without_labels_every_candidate_is_kept(spark):
     files = labelled_files(spark, Random(4), 5)
     model = train_secret_model(find_candidates(files).selectExpr("*", "true AS is_secret").limit(0), [])
