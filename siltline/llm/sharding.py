@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from siltline.llm.kernels.packing import DIMENSIONS, lane_packer
 from siltline.llm.prefix_sums import with_total_before
-from siltline.llm.steps import spread, store, store_result
+from siltline.llm.steps import spread, store, write_table
 from siltline.llm.text import spare_names, whole_text, word_count
+from siltline.storage.scratch import scratch_area, scratch_folder
 
 ROW_BYTES = 16
 LANE_GROUPS = 100_000
 TIER_RATIO = 16
 # How much an imbalance in bytes, tokens and rows counts where they cannot all be even.
 IMPORTANCE = (1.0, 0.25, 0.02)
+# Rows that agree in these get neighbouring slots. ``copy`` is 0 unless a row repeats too often for that.
+MEMBER = ("doc_id", "digest", "copy")
 
 
 def stored_size() -> Column:
@@ -41,12 +44,31 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in DIMENSIONS]
 
 
+def _members(rows: DataFrame, key: str, tokens: Column) -> DataFrame:
+    """For each ``MEMBER`` in the column ``key``, what its rows add up to in every dimension."""
+    measured = spread(rows).select(
+        f"{key}.*",
+        stored_size().alias("n_bytes"),
+        F.coalesce(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
+        F.lit(1).alias("n_rows"),
+    )
+    return store(measured.groupBy(*MEMBER).agg(*_sums()), "members")
+
+
+def _number_copies(rows: DataFrame, key: str, crowded: DataFrame, folder: str) -> DataFrame:
+    """Make each row of the ``crowded`` members one of its own. They are written, so that no retry renumbers them."""
+    keys = write_table(crowded.select(F.struct(*MEMBER).alias(key)), f"{folder}/keys")
+    numbered = F.col(key).withField("copy", F.monotonically_increasing_id())
+    copies = write_table(rows.join(keys, key, "semi").withColumn(key, numbered), f"{folder}/rows")
+    return rows.join(keys, key, "anti").unionByName(copies)
+
+
 def _with_parts(members: DataFrame, shard_bytes: float) -> DataFrame:
     """Add ``part``: 0, but a group that no shard could hold is dealt to parts of a sixteenth of a shard."""
     sizes = members.groupBy("digest").agg(F.sum("n_bytes").alias("n_bytes")).where(F.col("n_bytes") > shard_bytes)
     # Fewer groups than there are shards can each exceed a shard, which bounds this broadcast.
     oversized = F.broadcast(sizes.select("digest", F.ceil(F.col("n_bytes") * 16 / shard_bytes).alias("parts")))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("doc_id", "copy"), F.coalesce("parts", F.lit(1)))
     return members.join(oversized, "digest", "left").withColumn("part", part).drop("parts")
 
 
@@ -84,34 +106,33 @@ def assign_shards(
     groups that one task packs, and should be a few hundred times ``shards``.
 
     A null text equals the empty one, and a null token count is 0. Rows with a null or repeated id each
-    get a slot. A text larger than a shard stays whole, too few rows leave shards empty, and no rows
-    give no rows. Of equally good shards the first is taken. Other columns pass through.
+    get a slot, and are spread like other copies. A text larger than a shard stays whole, too few rows
+    leave shards empty, and no rows give no rows. Of equally good shards the first is taken. Other
+    columns pass through.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    measured = spread(docs).select(
-        "doc_id",
-        _digest().alias("digest"),
-        stored_size().alias("n_bytes"),
-        F.coalesce(word_count(whole_text()) if tokens is None else tokens.cast("long"), F.lit(0)).alias("n_tokens"),
-        F.lit(1).alias("n_rows"),
-    )
+    spark, (key,) = docs.sparkSession, spare_names(docs, "key")
+    tokens = word_count(whole_text()) if tokens is None else tokens
+    rows = docs.withColumn(key, F.struct("doc_id", _digest().alias("digest"), F.expr("0L AS copy")))
+    copies_folder, places_folder = scratch_folder(spark, "copies"), scratch_folder(spark, "shards")
 
-    def place() -> DataFrame:
-        members = store(measured.groupBy("doc_id", "digest").agg(*_sums()), "members")
+    with scratch_area(spark):
+        members = _members(rows, key, tokens)
         per_shard = [(total or 1) / shards for total in members.agg(*_sums()).first()]
+        crowded = members.where(f"n_rows > 1 AND (n_rows > {lane_groups} OR n_bytes > {per_shard[0] / 2})")
+        if not crowded.isEmpty():
+            rows = _number_copies(rows, key, crowded, copies_folder)
+            members = _members(rows, key, tokens)
         members = store(_with_parts(members, per_shard[0]), "members")
         groups = members.groupBy("digest", "part").agg(*_sums())
         packed = _pack(groups, np.tile(per_shard, (shards, 1)), importance, lane_groups)
         placed = members.join(packed.select("digest", "part", "shard"), ["digest", "part"])
-        placed = store(placed.select("doc_id", "digest", "n_rows", "shard"), "placed")
-        identity = ["doc_id", "digest"]
-        return with_total_before(placed, "slot", group="shard", amount="n_rows", identity=identity, seed=seed)
-
-    (key,) = spare_names(docs, "key")
-    places = store_result(docs.sparkSession, "shards", place)
-    places = places.select(F.struct("doc_id", "digest").alias(key), "shard", "slot")
-    rows = docs.drop("shard", "slot").withColumn(key, F.struct("doc_id", _digest().alias("digest"))).join(places, key)
+        placed = store(placed.select(*MEMBER, "n_rows", "shard"), "placed")
+        places = with_total_before(placed, "slot", group="shard", amount="n_rows", identity=MEMBER, seed=seed)
+        places = write_table(places.select(F.struct(*MEMBER).alias(key), "shard", "slot"), places_folder)
+
+    rows = rows.drop("shard", "slot").join(places, key)
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
     return rows.withColumn("slot", F.col("slot") + repeat).drop(key)
 

@@ -39,11 +39,14 @@ def test_bytes_tokens_and_rows_are_even_at_once(spark, limits):
         assert_rows(assign_shards(docs.repartition(3), 8, **limits), placed)
 
 
-def test_a_group_larger_than_a_shard_is_spread(spark):
+@pytest.mark.parametrize("ids", [range(1000, 1500), [1000] * 500, [None] * 500], ids=["own ids", "one id", "no id"])
+def test_a_group_larger_than_a_shard_is_spread(spark, ids):
     random = Random(2)
-    texts = [*(prose(random, 20) for _ in range(1000)), *[prose(random, 20)] * 500]
-    shards = by_shard(assign_shards(documents(spark, enumerate(texts)), 8).collect())
-    sizes = [sum(len(row.text) + 16 for row in rows) for rows in shards.values()]
+    copied = prose(random, 20)
+    rows = [*((doc_id, prose(random, 20)) for doc_id in range(1000)), *((doc_id, copied) for doc_id in ids)]
+    placed = assign_shards(documents(spark, rows), 8).collect()
+    assert_rows([(row.doc_id, row.text) for row in placed if row.key == "mine"], rows)
+    sizes = [sum(len(row.text) + 16 for row in members) for members in by_shard(placed).values()]
     assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
 
 
