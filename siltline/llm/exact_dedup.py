@@ -80,7 +80,9 @@ def _fill_pages(addressed: DataFrame) -> DataFrame:
 
     One row of each link ``leads`` it. It keeps its bytes only if other pages may hold the same text.
     """
-    paged = addressed.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages")).repartitionByRange("bucket", "page")
+    # Copies may share their id or have none, so where a row was read has a say. No result depends on the page.
+    page = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages")
+    paged = addressed.withColumn("page", page).repartitionByRange("bucket", "page")
     chain = Window.partitionBy("bucket", "page", "key").orderBy("content", F.desc_nulls_last("doc_id"))
     marked = paged.withColumn("leads", ~F.lag("content").over(chain).eqNullSafe(F.col("content")))
     return marked.select(

@@ -8,7 +8,9 @@ from random import Random
 
 import pytest
 
+from siltline.llm import exact_dedup
 from siltline.llm.exact_dedup import HashIndex, drop_exact_duplicates, exact_duplicates
+from siltline.llm.steps import store
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows
 
@@ -55,6 +57,22 @@ def test_the_directory_doubles_copies_overflow_and_a_stored_index_answers(spark,
     assert_rows(index.find(delivery, docs), [(1, 9000), (3, 699)])
 
 
+def test_copies_without_an_id_are_spread_over_pages(spark, monkeypatch):
+    page_sizes = []
+
+    def store_and_measure(step, label):
+        stored = store(step, label)
+        if label == "pages":
+            page_sizes.extend(count for *_, count in stored.groupBy("bucket", "page").count().collect())
+        return stored
+
+    monkeypatch.setattr(exact_dedup, "store", store_and_measure)
+    rows = [(None, "the same row throughout")] * 800
+    docs = documents(spark, rows).repartition(16)
+    assert_rows(exact_duplicates(docs, bucket_bytes=600), brute_force(rows))
+    assert max(page_sizes) <= len(rows) / 4
+
+
 def test_one_whole_row_of_each_text_stays(spark, rows):
     docs = documents(spark, [*rows, (9001, None)])
     kept = drop_exact_duplicates(docs, exact_duplicates(docs))
