@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.llm.kernels.convnet import FILTERS_PER_WIDTH, WINDOW_BYTES, ByteConvNet
+from siltline.llm.model_files import saved_fields
 from siltline.llm.sampling import balanced_sample
 from siltline.llm.steps import spread
 from siltline.llm.text import spare_names
@@ -46,6 +47,13 @@ def train_language_model(
     return ByteConvNet.train(matrix, languages, steps=steps, filters=filters, seed=seed)
 
 
+def load_language_model(spark: SparkSession, path: str) -> ByteConvNet:
+    """Read a model that ``save_model`` wrote, to judge later deliveries by the very same weights."""
+    fields = saved_fields(spark, path, ByteConvNet)
+    *banks, dense, bias = (np.array(part, np.float32) for part in (*fields["banks"], fields["dense"], fields["bias"]))
+    return ByteConvNet(tuple(fields["labels"]), tuple(banks), dense, bias)
+
+
 def identify_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
     """Add, or replace, ``lang_pred`` and its ``score`` from 0 to 1, judging all of ``text`` and nothing else.
 

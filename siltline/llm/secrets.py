@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from siltline.llm.model_files import saved_fields
 from siltline.llm.sampling import balanced_sample
 from siltline.llm.steps import spread, store
 from siltline.llm.text import spare_names
@@ -175,6 +176,13 @@ def train_secret_model(
     return SecretModel(features, tuple(_tree_sql(outline, list(columns)) for outline in outlines))
 
 
+def load_secret_model(spark: SparkSession, path: str) -> SecretModel:
+    """Read a model that ``save_model`` wrote. Its trees are run as SQL, so load only files that you trust."""
+    fields = saved_fields(spark, path, SecretModel)
+    features = fields["features"] | {"trigrams": tuple(fields["features"]["trigrams"])}
+    return SecretModel(Features(**features), tuple(fields["trees"]))
+
+
 def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
     """Add, or replace, ``score``: the share of the trees that take a finding for a secret."""
     features = (value.alias(name) for name, value in model.features.of_finding().items())

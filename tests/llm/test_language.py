@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from siltline.llm.kernels.convnet import WINDOW_BYTES, ByteConvNet
-from siltline.llm.language import identify_languages, keep_languages, train_language_model
+from siltline.llm.language import identify_languages, keep_languages, load_language_model, train_language_model
+from siltline.llm.model_files import save_model
 from siltline.llm.sampling import balanced_sample
 from siltline.sources.tables import small_table
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashes
@@ -32,6 +33,17 @@ def test_held_out_texts_of_three_words_are_recognised(spark, model):
     assert identify_languages(held_out, model).where("lang_pred = lang AND score BETWEEN 0 AND 1").count() >= 297
 
 
+def test_a_saved_model_judges_alike_and_is_never_overwritten(spark, model, tmp_path):
+    random, path = Random(4), str(tmp_path / "the models" / "languages.json")
+    save_model(spark, model, path)
+    with pytest.raises(FileExistsError):
+        save_model(spark, model, path)
+    loaded = load_language_model(spark, path)
+    windows = np.frombuffer(random.randbytes(50 * WINDOW_BYTES), np.uint8).reshape(-1, WINDOW_BYTES)
+    assert loaded.labels == model.labels
+    assert (loaded.probabilities(windows) == model.probabilities(windows)).all()
+
+
 def test_the_whole_text_counts_and_odd_rows_are_undetermined(spark, model):
     random = Random(3)
     late = f"{prose(random, 20_000, 'aa')} {prose(random, 60_000, 'bb')}"

@@ -8,10 +8,13 @@ from string import ascii_letters, digits
 
 import pytest
 
+from siltline.llm.language import load_language_model
+from siltline.llm.model_files import save_model
 from siltline.llm.secrets import (
     SecretModel,
     common_words,
     find_candidates,
+    load_secret_model,
     redact_secrets,
     scan_secrets,
     train_secret_model,
@@ -55,6 +58,14 @@ def test_held_out_findings_are_told_apart(spark, model):
     assert scan_secrets(files, model).join(files, "doc_id").where("is_secret = is_real").count() >= 294
 
 
+def test_a_saved_forest_comes_back_equal_and_as_no_other_model(spark, model, tmp_path):
+    path = str(tmp_path / "secrets.json")
+    save_model(spark, model, path)
+    assert load_secret_model(spark, path) == model
+    with pytest.raises(ValueError, match="holds no ByteConvNet"):
+        load_language_model(spark, path)
+
+
 def test_findings_point_into_whole_texts_among_odd_rows(spark, model):
     random = Random(3)
     value = random.randbytes(20).hex()
