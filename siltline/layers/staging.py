@@ -108,7 +108,9 @@ class StagingLayer:
         if any(block.per_entry for block in self._rules.flatten):
             origin += self._rules.primary_keys
         values = first_per_key(candidate_rows(raw, self.dataset), origin, self.dataset.order)
-        filled = join_on_keys(stored, values.selectExpr(*map(quoted, origin + added)), origin, "left")
+        # Spark takes rows that come out of JSON for a tiny fraction of their size, and would broadcast them all.
+        values = values.selectExpr(*map(quoted, origin + added)).hint("merge")
+        filled = join_on_keys(stored, values, origin, "left")
         self._keyed.rewrite(self.table.partitions, filled)
         return added
 
