@@ -1,4 +1,4 @@
-"""Exact statistics of all columns of a table, each from a single scan."""
+"""Exact statistics of all columns of a table, gathered for all columns at once."""
 
 from __future__ import annotations
 
@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltline.functions.sql_text import any_of, literal, quoted
+from siltline.session import settings
 from siltline.sources.tables import small_table
+from siltline.storage.scratch import materialize
+
+GROUPS_PER_TASK = 2_000_000
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -64,12 +68,21 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def compare_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For every non-empty subset of a few columns, what using it as the primary key would collapse."""
+    """For every non-empty subset of a few columns, what using it as the primary key would collapse.
+
+    A row counts towards a group of every subset, and a task holds its groups in memory. So the number
+    of tasks follows the rows times the subsets, not the size of the files.
+    """
     subsets = [subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size)]
     nulls = any_of(f"grouping({name}) = 0 AND {name} IS NULL" for name in map(quoted, columns))
+    needed = rows.count() * len(subsets) // GROUPS_PER_TASK + 1
+    spark = rows.sparkSession
     statistics = (
-        rows.groupingSets(subsets, *columns)
-        .agg(F.expr("grouping_id() AS left_out"), F.expr("count(*) AS copies"), F.expr(f"{nulls} AS has_null"))
+        rows.groupBy(*columns)
+        .agg(F.expr("count(*) AS _copies"))
+        .repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), *columns)
+        .groupingSets(subsets, *columns)
+        .agg(F.expr("grouping_id() AS left_out"), F.expr("sum(_copies) AS copies"), F.expr(f"{nulls} AS has_null"))
         .groupBy("left_out")
         .agg(
             F.expr("count(*) AS distinct_keys"),
@@ -78,7 +91,10 @@ def compare_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("sum(if(has_null, copies, 0)) AS null_key_rows"),
         )
     )
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        with settings(spark, {"spark.sql.shuffle.partitions": needed}):
+            statistics = materialize(statistics, "key-statistics")
     bits = {name: 1 << place for place, name in enumerate(reversed(columns))}
     names = [(sum(bit for name, bit in bits.items() if name not in subset), ",".join(subset)) for subset in subsets]
-    candidates = small_table(rows.sparkSession, names, "left_out bigint, key_columns string")
+    candidates = small_table(spark, names, "left_out bigint, key_columns string")
     return candidates.join(statistics, "left_out", "left").drop("left_out").fillna(0)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from siltline.config import JsonField
 from siltline.datasets import PAYLOAD, USER_EVENTS
 from siltline.layers.staging import StagingLayer
+from siltline.operators.profile import compare_keys
 from tests.support import assert_rows, physical_plan
 
 
@@ -43,3 +46,13 @@ def test_a_backfill_does_not_broadcast_raw(spark, lake, writes):
     staging.backfill(raw)
     assert "Broadcast" not in writes[-1][1]
     assert_rows(staging.table.read().select("id", "campaign"), [(number, str(number)) for number in range(30)])
+
+
+@pytest.mark.parametrize("count, tasks", [(400, 13), (800, 25)])
+def test_more_rows_compare_their_keys_in_more_tasks(spark, monkeypatch, writes, count, tasks):
+    monkeypatch.setattr("siltline.operators.profile.GROUPS_PER_TASK", 100)
+    rows, half = spark.range(count).selectExpr("id div 2 AS a", "nullif(id div 2 % 2, 0) AS b"), count // 2
+    expected = [("a", half, half, 2, 0), ("b", 2, count - 2, half, half), ("a,b", half, half, 2, half)]
+    assert_rows(compare_keys(rows, ["a", "b"]), expected)
+    for shuffle in (r"rangepartitioning\(.*, (\d+)\)", r"hashpartitioning\(.*spark_grouping_id.*, (\d+)\)"):
+        assert int(re.search(shuffle, writes[-1][1])[1]) >= tasks
