@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StructField
 from siltline.functions.sql_text import quoted
 from siltline.operators.lookup import estimated_bytes, join_on_keys
 from siltline.operators.merge import ACTION, CHANGES, apply_matches, insert_rows, match_rows
+from siltline.operators.placement import Census, PartitionPlacement, Placement
 from siltline.sources.tables import with_nulls_for
 from siltline.storage.scratch import materialize
 from siltline.storage.table import ADOPTED, WHOLE, Table, grown, partition_name
@@ -62,6 +63,19 @@ class KeyedTable:
             return stored
         return stored & {row[0] for row in rows.selectExpr(partition_name(self.partition_by)).distinct().collect()}
 
+    def placement(self, *sides: DataFrame) -> Placement:
+        """Where rows with these keys should meet, so that they can be written from there."""
+        return self._placement(*map(self._census, sides))
+
+    def _census(self, rows: DataFrame) -> Census | None:
+        return Census.of(rows, self.keys, partition_name(self.partition_by)) if self.partition_by else None
+
+    def _placement(self, first: Census | None, *more: Census | None) -> Placement:
+        if not self.partition_by:
+            return Placement(self.keys)
+        cores = self.table.spark.sparkContext.defaultParallelism
+        return PartitionPlacement(self.keys, partition_name(self.partition_by), sum(more, first), cores)
+
     def rewrite(
         self,
         partitions: Collection[str],
@@ -97,26 +111,30 @@ class KeyedTable:
     ) -> DataFrame:
         """Merge rows in (see ``match_rows``), first creating the table or adding the columns it lacks.
 
-        An adopted row never outranks an incoming one. ``located_by`` may give rows that fall into
-        the same partitions but are cheaper to compute. Returns the incoming keys with their ``_action``.
+        An adopted row never outranks an incoming one. ``located_by`` may give rows that have
+        the same keys but are cheaper to compute. Returns the incoming keys with their ``_action``.
         """
         table, keys = self.table, list(map(quoted, self.keys))
         table.gather()
         table.ensure_columns(incoming.drop(*ignore).schema)
-        located_by = incoming if located_by is None else located_by
-        touched = self.partitions_of(located_by)
+        arriving, touched = self._census(incoming if located_by is None else located_by), table.partitions
+        if arriving and self._is_laid_out:
+            touched &= arriving.rows.keys()
         stored = self.read(touched)
         if not touched:
-            rows = insert_rows(stored, incoming, self.keys, order, ignore)
-            written = self.rewrite((), rows, gather=self._would_scatter(stored, located_by), **notes)
+            rows = insert_rows(stored, incoming, self._placement(arriving), order, ignore)
+            written = self.rewrite((), rows, gather=False, **notes)
             return self.read(written).selectExpr(*keys, f"'inserted' AS {ACTION}")
         if ADOPTED_ROW in stored.columns:
             incoming = incoming.selectExpr("*", f"boolean(NULL) AS {ADOPTED_ROW}")
             order = [f"{ADOPTED_ROW} NULLS FIRST", *order]
-        matches = match_rows(stored, incoming, self.keys, order, stored_competes=stored_competes, ignore=ignore)
+        placement = self._placement(arriving, self._census(stored))
+        matches = match_rows(
+            stored, incoming, self.keys, order, stored_competes=stored_competes, ignore=ignore, placement=placement
+        )
         untyped = [name for name, data_type in matches.dtypes if data_type == "void"]
         matches = with_nulls_for(materialize(matches.drop(*untyped), "matches"), untyped)
-        self._apply(matches.where(CHANGES), touched, notes)
+        self._apply(matches.where(CHANGES), touched, placement, notes)
         return matches.selectExpr(*keys, ACTION)
 
     def with_actions(self, actions: DataFrame) -> DataFrame:
@@ -124,7 +142,7 @@ class KeyedTable:
         rows = join_on_keys(self.read(), actions, self.keys, "left")
         return rows.selectExpr(*map(quoted, self.table.schema.names), f"coalesce({ACTION}, 'kept') AS {ACTION}")
 
-    def _apply(self, changes: DataFrame, touched: set[str], notes: dict[str, Any]) -> None:
+    def _apply(self, changes: DataFrame, touched: set[str], placement: Placement, notes: dict[str, Any]) -> None:
         partition = partition_name(self.partition_by) if self.partition_by else f"'{WHOLE}'"
         found = changes.selectExpr(partition, ACTION).distinct().collect()
         if not found:
@@ -133,21 +151,11 @@ class KeyedTable:
             return
         updated = {name for name, action in found if action == "updated"} if self._is_laid_out else touched
         stored = self.read(updated)
-        rows = apply_matches(stored, changes, self.keys).drop(ACTION)
-        self.rewrite(updated, rows, beside=touched, gather=self._would_scatter(stored, changes), **notes)
+        rows = apply_matches(stored, changes, self.keys, placement).drop(ACTION)
+        self.rewrite(updated, rows, beside=touched, gather=bool(updated) and _is_small(stored, changes), **notes)
 
-    def _would_scatter(self, stored: DataFrame, incoming: DataFrame) -> bool:
-        """Tell whether writing straight from the merge's tasks would give small files.
 
-        Every task holds keys of every partition. A small merge is worth a second shuffle that
-        gathers them; a large one, for which that shuffle would be dear, fills its files without it.
-        """
-        sizes = [estimated_bytes(rows) for rows in (stored, incoming)]
-        if self.partition_by is None or None in sizes:
-            return True
-        tasks = int(self.table.spark.conf.get("spark.sql.shuffle.partitions"))
-        files_per_task = sum(sizes) // (tasks * WELL_SIZED_FILE)
-        if not files_per_task:
-            return True
-        name = partition_name(self.partition_by)
-        return stored.selectExpr(name).union(incoming.selectExpr(name)).distinct().count() > files_per_task
+def _is_small(*sides: DataFrame) -> bool:
+    """Tell whether all these rows fit one file, so that a shuffle is a fair price for not giving each side its own."""
+    sizes = [estimated_bytes(rows) for rows in sides]
+    return None not in sizes and sum(sizes) < WELL_SIZED_FILE

@@ -123,7 +123,7 @@ class StagingLayer:
         keys, raw = self._rules.primary_keys, remaining_raw.read()
         lost = materialize(self.table.read().where(condition).selectExpr(*map(quoted, keys)), "lost-keys")
         touched = self._keyed.partitions_of(lost)
-        if fits_broadcast(lost) and not set(map(str.lower, keys)) & set(map(str.lower, self._rules.field_names)):
+        if fits_broadcast(lost) and not self._is_keyed_by_field:
             successors = staged_rows(join_on_keys(raw, F.broadcast(lost), keys, "semi"), self.dataset)
         else:
             # Winners first: that leaves one row per key to shuffle, however often RAW repeats a key.
@@ -142,19 +142,25 @@ class StagingLayer:
 
     def _upsert(self, raw: DataFrame, *, stored_competes: bool, **notes: Any) -> DataFrame:
         rules = self._rules
-        raw = with_nulls_for(raw, self.dataset.expected_columns)
-        candidates = flatten(raw, rules.flatten)
-        # Finding the partitions need not parse any JSON unless they depend on a field.
-        by_field = any(mentions(rules.partition_by or "", name) for name in rules.field_names)
         return self._keyed.upsert(
-            candidates,
+            candidate_rows(raw, self.dataset),
             self.dataset.order,
             stored_competes=stored_competes,
             ignore=rules.exclude_columns,
-            located_by=candidates if by_field else raw,
+            located_by=self._with_keys(raw),
             **notes,
         )
 
+    def _with_keys(self, raw: DataFrame) -> DataFrame:
+        """Rows that have the keys of RAW's candidates. No JSON is parsed unless a key is a field."""
+        if self._is_keyed_by_field:
+            return candidate_rows(raw, self.dataset)
+        return with_nulls_for(raw, self.dataset.expected_columns)
+
+    @property
+    def _is_keyed_by_field(self) -> bool:
+        return bool(set(map(str.lower, self._rules.primary_keys)) & set(map(str.lower, self._rules.field_names)))
+
     @property
     def _can_rank_stored_rows(self) -> bool:
         return not any(mentions(entry, name) for entry in self.dataset.order for name in self._rules.exclude_columns)

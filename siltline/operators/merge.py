@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from siltline.functions.sql_text import names_where, quoted, quoted_list
 from siltline.operators.dedup import first_per_key, rank_values, ranks_before
 from siltline.operators.lookup import join_on_keys
+from siltline.operators.placement import PLACEMENT_COLUMNS, Placement
 from siltline.sources.tables import with_nulls_for
 
 ACTION = "_action"
 CHANGES = "_changes"
-WORKING_COLUMNS = (ACTION, CHANGES, "_key", "_key_hash", "_stored", "_own", "_match")
+WORKING_COLUMNS = (ACTION, CHANGES, *PLACEMENT_COLUMNS, "_stored", "_own", "_match")
 
 
 def _digest(rows: DataFrame, columns: Collection[str]) -> str:
@@ -33,6 +34,7 @@ def match_rows(
     *,
     stored_competes: bool = False,
     ignore: Collection[str] = (),
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Each key's first incoming row by ``order``, its ``_action``, and whether it ``_changes`` anything.
 
@@ -40,22 +42,21 @@ def match_rows(
     ``stored_competes`` it must also rank before the stored row, or else it is ``stale``. Null keys
     match each other. The result has the stored columns that ``incoming`` has and ``ignore`` does not name.
 
-    One incoming row per key leaves any task. Of a stored row, only its key and its rank or hash do.
+    The rows meet as ``placement`` says. Of a stored row, only its key and its rank or hash are shuffled.
     """
     incoming = _with_types_of(stored, incoming)
     supplied = {name.lower() for name in incoming.columns} - {name.lower() for name in ignore}
     columns = [name for name in stored.columns if name.lower() in supplied]
-    # A struct is equal to itself even where it holds nulls, so ranking and joining can share a shuffle.
-    key = (f"xxhash64({quoted_list(keys)}) AS _key_hash", f"struct({quoted_list(keys)}) AS _key")
     if stored_competes:
         summary = rank_values(order)
         wins = differs = ranks_before("_own", "_stored", order)
     else:
         summary, wins, differs = _digest(stored, columns), "true", "_own != _stored"
-    on = ["_key_hash", "_key"]
-    winners = first_per_key(incoming.selectExpr("*", *key), on, order or ["true"]).selectExpr("*", f"{summary} AS _own")
-    rivals = with_nulls_for(stored, incoming.columns).selectExpr(*key, f"{summary} AS _stored")
-    matches = winners.join(rivals, on, "left").selectExpr(
+    placement = placement or Placement(keys)
+    on = placement.on
+    winners = placement.winners(incoming, order or ["true"]).selectExpr("*", f"{summary} AS _own")
+    rivals = with_nulls_for(stored, incoming.columns).selectExpr(*map(quoted, keys), f"{summary} AS _stored")
+    matches = placement.join(winners, rivals, "left").selectExpr(
         *on,
         *map(quoted, columns),
         f"CASE WHEN _stored IS NULL THEN 'inserted' WHEN {wins} THEN 'updated' ELSE 'stale' END AS {ACTION}",
@@ -64,7 +65,9 @@ def match_rows(
     return first_per_key(matches, on, [f"{CHANGES} DESC"]).drop(*on)
 
 
-def apply_matches(stored: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+def apply_matches(
+    stored: DataFrame, matches: DataFrame, keys: Sequence[str], placement: Placement | None = None
+) -> DataFrame:
     """The stored rows after an upsert of :func:`match_rows`, each with its ``_action``; unmatched ones are ``kept``.
 
     An update brings all its values, nulls included, and leaves other columns alone. A key that is
@@ -77,15 +80,16 @@ def apply_matches(stored: DataFrame, matches: DataFrame, keys: Sequence[str]) ->
         for column, name in zip(stored.columns, map(quoted, stored.columns))
     )
     action = f"coalesce(_match.{ACTION}, 'kept') AS {ACTION}"
-    merged = join_on_keys(stored, updates, keys, "left").selectExpr(*values, action)
+    placement = placement or Placement(keys)
+    merged = placement.join(placement.place(stored), updates, "left").selectExpr(*values, action)
     return merged.unionByName(matches.where(f"{ACTION} = 'inserted'").drop(CHANGES), allowMissingColumns=True)
 
 
 def insert_rows(
-    empty: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str], ignore: Collection[str] = ()
+    empty: DataFrame, incoming: DataFrame, placement: Placement, order: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:
     """The rows that an upsert gives when nothing is stored, without looking for matches."""
-    winners = first_per_key(_with_types_of(empty, incoming), keys, order or ["true"]).drop(*ignore)
+    winners = placement.winners(_with_types_of(empty, incoming), order or ["true"]).drop(*ignore, *placement.on)
     return empty.unionByName(winners, allowMissingColumns=True).selectExpr(*map(quoted, empty.columns))
 
 

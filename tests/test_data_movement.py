@@ -11,6 +11,7 @@ from siltline.config import JsonField
 from siltline.datasets import PAYLOAD, USER_EVENTS
 from siltline.layers.staging import StagingLayer
 from siltline.operators.profile import compare_keys
+from siltline.session import settings
 from tests.support import assert_rows, physical_plan
 
 
@@ -27,6 +28,19 @@ def writes(monkeypatch) -> list[tuple[str, str]]:
     return seen
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Have a few hundred rows treated like many millions."""
+    monkeypatch.setattr("siltline.layers.keyed.WELL_SIZED_FILE", 1)
+    monkeypatch.setattr("siltline.operators.placement.MOST_ROWS_PER_TASK", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def shuffles(plan: str) -> int:
+    return len(re.findall(r"\bExchange ", plan))
+
+
 def events(spark, start: int, end: int, day: int = 1) -> DataFrame:
     return spark.range(start, end).selectExpr(
         "id",
@@ -56,3 +70,20 @@ def test_more_rows_compare_their_keys_in_more_tasks(spark, monkeypatch, writes,
     assert_rows(compare_keys(rows, ["a", "b"]), expected)
     for shuffle in (r"rangepartitioning\(.*, (\d+)\)", r"hashpartitioning\(.*spark_grouping_id.*, (\d+)\)"):
         assert int(re.search(shuffle, writes[-1][1])[1]) >= tasks
+
+
+def test_a_merge_shuffles_each_side_once_into_bounded_tasks_and_few_files(spark, lake, writes, as_if_large):
+    staging = StagingLayer(lake, USER_EVENTS)
+    staging.merge(events(spark, 0, 650))
+    rows_per_file = [row[1] for row in staging.table.read().groupBy("_metadata.file_path").count().collect()]
+    assert len(rows_per_file) <= 7 + 2 and max(rows_per_file) < 130
+    staging.merge(events(spark, 600, 900, day=2))
+    assert [shuffles(plan) for _, plan in writes] == [1, 2, 2]
+    assert_rows(staging.table.read().groupBy("amount").count(), [(1.0, 600), (2.0, 300)])
+
+
+def test_a_key_that_would_overload_its_task_is_thinned_out_first(spark, lake, writes, as_if_large):
+    staging = StagingLayer(lake, USER_EVENTS)
+    staging.merge(events(spark, 0, 900).selectExpr("* EXCEPT (id)", "bigint(NULL) AS id"))
+    assert re.search("WindowGroupLimit.*Partial", writes[-1][1].rpartition(" Exchange ")[2])
+    assert_rows(staging.table.read().select("id", "file_row_number"), [(None, 0), (None, 5), (None, 10)])
