@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructField
 
 from siltline.functions.sql_text import quoted
 from siltline.operators.lookup import estimated_bytes, join_on_keys
-from siltline.operators.merge import ACTION, CHANGES, apply_matches, insert_rows, match_rows
+from siltline.operators.merge import ACTION, CHANGES, apply_matches, insert_rows, match_rows, without_unused_values
 from siltline.operators.placement import Census, PartitionPlacement, Placement
 from siltline.sources.tables import with_nulls_for
 from siltline.storage.scratch import materialize
@@ -132,6 +132,7 @@ class KeyedTable:
         matches = match_rows(
             stored, incoming, self.keys, order, stored_competes=stored_competes, ignore=ignore, placement=placement
         )
+        matches = without_unused_values(matches, self.keys)
         untyped = [name for name, data_type in matches.dtypes if data_type == "void"]
         matches = with_nulls_for(materialize(matches.drop(*untyped), "matches"), untyped)
         self._apply(matches.where(CHANGES), touched, placement, notes)

@@ -65,6 +65,17 @@ def match_rows(
     return first_per_key(matches, on, [f"{CHANGES} DESC"]).drop(*on)
 
 
+def without_unused_values(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep only the key and action of the matches that change nothing, so that they are cheap to store."""
+    needed = {ACTION, CHANGES, *map(str.lower, keys)}
+    return matches.selectExpr(
+        *(
+            name if column.lower() in needed else f"if({CHANGES}, {name}, NULL) AS {name}"
+            for column, name in zip(matches.columns, map(quoted, matches.columns))
+        )
+    )
+
+
 def apply_matches(
     stored: DataFrame, matches: DataFrame, keys: Sequence[str], placement: Placement | None = None
 ) -> DataFrame:

@@ -87,3 +87,11 @@ def test_a_key_that_would_overload_its_task_is_thinned_out_first(spark, lake, wr
     staging.merge(events(spark, 0, 900).selectExpr("* EXCEPT (id)", "bigint(NULL) AS id"))
     assert re.search("WindowGroupLimit.*Partial", writes[-1][1].rpartition(" Exchange ")[2])
     assert_rows(staging.table.read().select("id", "file_row_number"), [(None, 0), (None, 5), (None, 10)])
+
+
+def test_a_repeated_merge_stores_no_values_on_the_way(spark, lake, writes):
+    staging = StagingLayer(lake, USER_EVENTS)
+    staging.merge(events(spark, 0, 30))
+    actions = staging.merge(events(spark, 0, 30))
+    assert_rows(spark.read.parquet(writes[-1][0]).selectExpr("count(file_name)", "count(amount)"), [(0, 0)])
+    assert_rows(actions.select("id", "_action"), [(number, "updated") for number in range(30)])
