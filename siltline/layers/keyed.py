@@ -11,11 +11,19 @@ from pyspark.sql.types import BooleanType, StructField
 
 from siltline.functions.sql_text import quoted
 from siltline.operators.lookup import estimated_bytes, join_on_keys
-from siltline.operators.merge import ACTION, CHANGES, apply_matches, insert_rows, match_rows, without_unused_values
+from siltline.operators.merge import (
+    ACTION,
+    CHANGES,
+    apply_matches,
+    insert_rows,
+    match_rows,
+    with_types_of,
+    without_unused_values,
+)
 from siltline.operators.placement import Census, PartitionPlacement, Placement
 from siltline.sources.tables import with_nulls_for
 from siltline.storage.scratch import materialize
-from siltline.storage.table import ADOPTED, WHOLE, Table, grown, partition_name
+from siltline.storage.table import ADOPTED, PARTITION, WHOLE, Table, grown, partition_name
 
 WELL_SIZED_FILE = 32 * 2**20
 
@@ -63,9 +71,11 @@ class KeyedTable:
             return stored
         return stored & {row[0] for row in rows.selectExpr(partition_name(self.partition_by)).distinct().collect()}
 
-    def placement(self, *sides: DataFrame) -> Placement:
-        """Where rows with these keys should meet, so that they can be written from there."""
-        return self._placement(*map(self._census, sides))
+    def winners_for(self, keys: DataFrame, rows: DataFrame, order: Sequence[str], located_by: DataFrame) -> DataFrame:
+        """The first of the rows for each of some stored keys. ``located_by`` is as for :meth:`upsert`."""
+        placement = self._placement(self._census(located_by), self._census(keys))
+        winners = placement.winners(with_types_of(keys, rows), order)
+        return placement.join(winners, keys, "semi").drop(*placement.on)
 
     def _census(self, rows: DataFrame) -> Census | None:
         return Census.of(rows, self.keys, partition_name(self.partition_by)) if self.partition_by else None
@@ -99,6 +109,14 @@ class KeyedTable:
         self.table.extend(folders, replacing=partitions, schema=schema, **notes)
         return folders
 
+    def amend(self, partitions: Collection[str], kept: DataFrame, added: DataFrame, **notes: Any) -> None:
+        """Replace partitions by rows ``kept`` from them, which need no shuffle to lie together, and ``added`` ones."""
+        gather = not (self.partition_by and self._is_laid_out) or _is_small(self.read(partitions))
+        if not gather:
+            added = added.withColumn(PARTITION, F.expr(partition_name(self.partition_by)))
+            added = added.hint("rebalance", PARTITION).drop(PARTITION)
+        self.rewrite(partitions, kept.unionByName(added, allowMissingColumns=True), gather=gather, **notes)
+
     def upsert(
         self,
         incoming: DataFrame,

@@ -126,8 +126,9 @@ class StagingLayer:
         if fits_broadcast(lost) and not self._is_keyed_by_field:
             successors = staged_rows(join_on_keys(raw, F.broadcast(lost), keys, "semi"), self.dataset)
         else:
-            # Winners first: that leaves one row per key to shuffle, however often RAW repeats a key.
-            successors = join_on_keys(staged_rows(raw, self.dataset), lost, keys, "semi")
+            candidates = candidate_rows(raw, self.dataset)
+            successors = self._keyed.winners_for(lost, candidates, self.dataset.order, self._with_keys(raw))
+            successors = successors.drop(*self._rules.exclude_columns)
         by_hand = missing_columns(successors, self.table.schema.names)
         if self.adopted_folder:
             adopted = read_folders(self.table.spark, self.table.schema, [self.adopted_folder])
@@ -137,8 +138,8 @@ class StagingLayer:
         stored = self._keyed.read(touched)
         notes = stored.where(condition).selectExpr(*map(quoted, [*keys, *by_hand]))
         kept = stored.where(f"({condition}) IS NOT TRUE")
-        repaired = kept.unionByName(join_on_keys(notes, successors, keys, "inner"), allowMissingColumns=True)
-        self._keyed.rewrite(touched, repaired, raw_version=remaining_raw.current.number)
+        repaired = join_on_keys(notes, successors.hint("merge"), keys, "inner")
+        self._keyed.amend(touched, kept, repaired, raw_version=remaining_raw.current.number)
 
     def _upsert(self, raw: DataFrame, *, stored_competes: bool, **notes: Any) -> DataFrame:
         rules = self._rules

@@ -44,7 +44,7 @@ def match_rows(
 
     The rows meet as ``placement`` says. Of a stored row, only its key and its rank or hash are shuffled.
     """
-    incoming = _with_types_of(stored, incoming)
+    incoming = with_types_of(stored, incoming)
     supplied = {name.lower() for name in incoming.columns} - {name.lower() for name in ignore}
     columns = [name for name in stored.columns if name.lower() in supplied]
     if stored_competes:
@@ -100,11 +100,11 @@ def insert_rows(
     empty: DataFrame, incoming: DataFrame, placement: Placement, order: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:
     """The rows that an upsert gives when nothing is stored, without looking for matches."""
-    winners = placement.winners(_with_types_of(empty, incoming), order or ["true"]).drop(*ignore, *placement.on)
+    winners = placement.winners(with_types_of(empty, incoming), order or ["true"]).drop(*ignore, *placement.on)
     return empty.unionByName(winners, allowMissingColumns=True).selectExpr(*map(quoted, empty.columns))
 
 
-def _with_types_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def with_types_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored columns keep their type. An incoming value that cannot take it is an error."""
     types = {item.name.lower(): item.dataType for item in stored.schema}
     differing = [item.name for item in incoming.schema if types.get(item.name.lower(), item.dataType) != item.dataType]

@@ -95,3 +95,13 @@ def test_a_repeated_merge_stores_no_values_on_the_way(spark, lake, writes):
     actions = staging.merge(events(spark, 0, 30))
     assert_rows(spark.read.parquet(writes[-1][0]).selectExpr("count(file_name)", "count(amount)"), [(0, 0)])
     assert_rows(actions.select("id", "_action"), [(number, "updated") for number in range(30)])
+
+
+def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, lake, writes, as_if_large):
+    staging, remaining = StagingLayer(lake, USER_EVENTS), lake.table("raw", "shop", "events")
+    remaining.append(events(spark, 50, 300, day=2))
+    staging.merge(events(spark, 0, 100).union(remaining.read()))
+    staging.withdraw("day(ingested_timestamp) = 1", remaining)
+    above_the_kept_rows = writes[-1][1].partition("FileScan")[0]
+    assert "Union" in above_the_kept_rows and shuffles(above_the_kept_rows) == 0
+    assert_rows(staging.table.read().select("id", "amount"), [(number, 2.0) for number in range(50, 300)])
