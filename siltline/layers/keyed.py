@@ -37,10 +37,18 @@ class KeyedTable:
     An upsert costs what it changes. It looks at the partitions that it has rows for, adds new keys
     beside what they hold, and rewrites only those in which a stored row gets other values.
     Changing ``partition_by`` is safe: the next write lays the table out anew.
+
+    Partitions are written in the order of those ``stored_order`` columns that they have. Putting
+    similar rows side by side makes the files smaller, and every later shuffle of them.
     """
 
     def __init__(
-        self, table: Table, keys: Sequence[str], partition_by: str | None = None, partition_column: str | None = None
+        self,
+        table: Table,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        partition_column: str | None = None,
+        stored_order: Sequence[str] = (),
     ):
         self._key_names = sorted(name.lower() for name in keys)
         if table.current.notes.get("keys", self._key_names) != self._key_names:
@@ -49,6 +57,7 @@ class KeyedTable:
         self.keys = keys
         self.partition_by = partition_by
         self.partition_column = partition_column
+        self.stored_order = stored_order
 
     @property
     def _is_laid_out(self) -> bool:
@@ -102,7 +111,9 @@ class KeyedTable:
             ((_, data_type),) = rows.selectExpr(*map(quoted, self.keys)).selectExpr(self.partition_by).dtypes
             if self.partition_column and data_type != "void":
                 notes["partition_column"] = [self.partition_column, data_type]
-        folders = self.table.write(rows, self.partition_by, gather=gather)
+        typed = {name.lower() for name, data_type in rows.dtypes if data_type != "void"}
+        sort_by = [name for name in self.stored_order if name.lower() in typed]
+        folders = self.table.write(rows, self.partition_by, gather=gather, sort_by=sort_by)
         if unread := (folders.keys() & self.table.partitions) - {*partitions, *beside}:
             raise ValueError(f"{self.partition_by} gave other partitions on a second look: {sorted(unread)}")
         schema = grown(self.table.schema, rows.drop(ADOPTED_ROW).schema)

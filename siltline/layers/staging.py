@@ -42,7 +42,8 @@ class StagingLayer:
         self.dataset = dataset
         self.table = lake.table(dataset.databases.staging, dataset.schema, dataset.name)
         self._rules = rules = dataset.staging
-        self._keyed = KeyedTable(self.table, rules.primary_keys, rules.partition_by, rules.partition_column)
+        origin = dataset.lineage_names("ingested_timestamp", "file_name", "file_row_number")
+        self._keyed = KeyedTable(self.table, rules.primary_keys, rules.partition_by, rules.partition_column, origin)
 
     def adopt(self, path: str) -> None:
         """Take over existing STAGING rows, whose RAW rows may have expired."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from siltline.functions.sql_text import quoted
 from siltline.operators.lookup import estimated_bytes
 from siltline.session import run_together
 from siltline.storage.folders import SCANNED_PATH, Folders, literal_path, unique_name
@@ -151,11 +152,13 @@ class Table:
         """The partitions that did more than gain rows after a version."""
         return set(map(partition_of, self.changed_since(number) & set(self._folders_at(number))))
 
-    def write(self, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True) -> dict[str, str]:
+    def write(
+        self, rows: DataFrame, partition_by: str | None = None, *, gather: bool = True, sort_by: Sequence[str] = ()
+    ) -> dict[str, str]:
         """Write rows to new folders, by partition name. Nobody sees them before :meth:`commit`.
 
         ``gather`` brings each partition's rows together first, to get few well-sized files. Large
-        partitions are still spread over many tasks.
+        partitions are still spread over many tasks. ``sort_by`` names columns that order a partition's files.
         """
         folder = f"{self.location}/{unique_name('data')}"
         untyped = [item.name for item in rows.schema if item.dataType == NullType()]
@@ -165,6 +168,8 @@ class Table:
         rows = rows.selectExpr("*", f"{partition_name(partition_by)} AS {PARTITION}").drop(*untyped)
         if gather:
             rows = rows.hint("rebalance", PARTITION)
+        if sort_by:
+            rows = rows.sortWithinPartitions(PARTITION, *map(quoted, sort_by))
         rows.write.partitionBy(PARTITION).parquet(folder)
         return self._partition_folders(folder)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from siltline.config import JsonField
-from siltline.datasets import PAYLOAD, USER_EVENTS
+from siltline.datasets import LOAD_ORDER, PAYLOAD, USER_EVENTS
 from siltline.layers.staging import StagingLayer
 from siltline.operators.profile import compare_keys
 from siltline.session import settings
@@ -105,3 +106,13 @@ def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, lake, writes, a
     above_the_kept_rows = writes[-1][1].partition("FileScan")[0]
     assert "Union" in above_the_kept_rows and shuffles(above_the_kept_rows) == 0
     assert_rows(staging.table.read().select("id", "amount"), [(number, 2.0) for number in range(50, 300)])
+
+
+def test_rows_of_one_delivery_stay_side_by_side_through_batches(spark, lake):
+    staging = StagingLayer(lake, USER_EVENTS)
+    for start, day in [(0, 2), (40, 1)]:
+        staging.merge_batch(events(spark, start, start + 60, day))
+    assert staging.table.read().count() == 100
+    for file in staging.table.read().inputFiles():
+        origins = spark.read.parquet(unquote(file)).select(*LOAD_ORDER).collect()
+        assert origins == sorted(origins)
