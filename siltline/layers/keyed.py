@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from siltline.functions.sql_text import quoted
-from siltline.operators.lookup import estimated_bytes, join_on_keys
+from siltline.operators.lookup import estimated_bytes
 from siltline.operators.merge import (
     ACTION,
     CHANGES,
@@ -169,7 +169,9 @@ class KeyedTable:
 
     def with_actions(self, actions: DataFrame) -> DataFrame:
         """All rows of the table, each with the ``_action`` that an upsert returned for its key, or else ``kept``."""
-        rows = join_on_keys(self.read(), actions, self.keys, "left")
+        stored = self.read()
+        placement = self._placement(self._census(stored))
+        rows = placement.join(placement.place(stored), with_types_of(stored, actions), "left")
         return rows.selectExpr(*map(quoted, self.table.schema.names), f"coalesce({ACTION}, 'kept') AS {ACTION}")
 
     def _apply(self, changes: DataFrame, touched: set[str], placement: Placement, notes: dict[str, Any]) -> None:

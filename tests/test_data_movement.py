@@ -116,3 +116,12 @@ def test_rows_of_one_delivery_stay_side_by_side_through_batches(spark, lake):
     for file in staging.table.read().inputFiles():
         origins = spark.read.parquet(unquote(file)).select(*LOAD_ORDER).collect()
         assert origins == sorted(origins)
+
+
+def test_actions_meet_their_rows_by_partition_and_are_not_broadcast(spark, lake):
+    staging = StagingLayer(lake, USER_EVENTS)
+    staging.merge(events(spark, 0, 30))
+    rows = staging.with_actions(staging.merge(events(spark, 20, 35, day=2)))
+    plan = physical_plan(rows)
+    assert "SortMergeJoin" in plan and "hashpartitioning" not in plan and shuffles(plan) == 2
+    assert_rows(rows.groupBy("_action").count(), [("kept", 20), ("updated", 10), ("inserted", 5)])
