@@ -3,7 +3,8 @@
 Those three depend on the whole file, while a large file is read by many tasks. So the lines are
 scanned twice. The first scan boils every block (a split of a file) down to one index row. The
 second joins that index back. No line is shuffled unless the index is too large to broadcast, and
-even then the join key is the block, so the size of a file never matters.
+even then the join key is the block, so the size of a file never matters. Many small files are
+opened only once: their lines are packed into a few large scratch files, and both scans read those.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ from siltline.storage.scratch import materialize
 # Checksum sums are kept modulo this prime, so that no product or total leaves 64 bits.
 PRIME = 2**31 - 1
 
+# Opening a file costs Spark milliseconds, which is more than it takes to copy a small one.
+SMALL_FILE_BYTES = 128 * 2**10
+MANY_FILES = 500
+
 
 def _index(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """One row per block: where it starts in its file, and the facts of that file.
@@ -178,4 +183,7 @@ def read_csv(batch: FileBatch, dialect: CsvDialect) -> CsvScan:
         lines = join_quoted_lines(lines.selectExpr("*", position), dialect)
     else:
         lines = lines.where(has_content("text")).selectExpr("*", position)
+    sizes = [file.source_bytes for file in batch.files]
+    if len(sizes) >= MANY_FILES and sum(sizes) < len(sizes) * SMALL_FILE_BYTES:
+        lines = materialize(lines, "lines")
     return CsvScan(batch.as_table(), lines, dialect)

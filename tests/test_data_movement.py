@@ -13,6 +13,7 @@ from siltline.datasets import LOAD_ORDER, PAYLOAD, USER_EVENTS
 from siltline.layers.staging import StagingLayer
 from siltline.operators.profile import compare_keys
 from siltline.session import settings
+from siltline.sources.csv_scan import read_csv
 from tests.support import assert_rows, physical_plan
 
 
@@ -125,3 +126,12 @@ def test_actions_meet_their_rows_by_partition_and_are_not_broadcast(spark, lake)
     plan = physical_plan(rows)
     assert "SortMergeJoin" in plan and "hashpartitioning" not in plan and shuffles(plan) == 2
     assert_rows(rows.groupBy("_action").count(), [("kept", 20), ("updated", 10), ("inserted", 5)])
+
+
+def test_many_small_files_are_scanned_once(bucket, upload):
+    for number in range(500):
+        upload(f"in/{number}.csv", "id", f"{number}a", "", f"{number}b")
+    batch = bucket.first_files(bucket.files("in/", [".csv"]), 500)
+    rows = read_csv(batch, USER_EVENTS.dialect).by_name(["id"])
+    assert "FileScan text" not in physical_plan(rows)
+    assert_rows(rows, [(f"in/{n}.csv", row, f"{n}{end}") for n in range(500) for row, end in [(1, "a"), (2, "b")]])
