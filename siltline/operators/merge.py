@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from siltline.functions.sql_text import names_where, quoted, quoted_list
+from siltline.functions.sql_text import mentions, names_where, quoted, quoted_list
 from siltline.operators.dedup import first_per_key, rank_values, ranks_before
 from siltline.operators.lookup import join_on_keys
 from siltline.operators.placement import PLACEMENT_COLUMNS, Placement
@@ -14,7 +14,7 @@ from siltline.sources.tables import with_nulls_for
 
 ACTION = "_action"
 CHANGES = "_changes"
-WORKING_COLUMNS = (ACTION, CHANGES, *PLACEMENT_COLUMNS, "_stored", "_own", "_match")
+WORKING_COLUMNS = (ACTION, CHANGES, *PLACEMENT_COLUMNS, "_stored", "_own", "_values", "_match")
 
 
 def _digest(rows: DataFrame, columns: Collection[str]) -> str:
@@ -54,15 +54,26 @@ def match_rows(
         summary, wins, differs = _digest(stored, columns), "true", "_own != _stored"
     placement = placement or Placement(keys)
     on = placement.on
-    winners = placement.winners(incoming, order or ["true"]).selectExpr("*", f"{summary} AS _own")
+    # Values that take no part in ranking travel as one struct, which each step copies instead of decoding it.
+    deciding = [name for name in incoming.columns if _is_named_in([*map(quoted, keys), *order], name)]
+    carried = [name for name in columns if name.lower() not in map(str.lower, deciding)]
+    packed = incoming.selectExpr(*map(quoted, deciding), f"struct({quoted_list(carried)}) AS _values")
+    row = (*map(quoted, deciding), "_values")
+    winners = placement.winners(packed, order or ["true"]).selectExpr("*", "_values.*")
+    winners = winners.selectExpr(*on, *row, f"{summary} AS _own")
     rivals = with_nulls_for(stored, incoming.columns).selectExpr(*map(quoted, keys), f"{summary} AS _stored")
     matches = placement.join(winners, rivals, "left").selectExpr(
         *on,
-        *map(quoted, columns),
+        *row,
         f"CASE WHEN _stored IS NULL THEN 'inserted' WHEN {wins} THEN 'updated' ELSE 'stale' END AS {ACTION}",
         f"_stored IS NULL OR {differs} AS {CHANGES}",
     )
-    return first_per_key(matches, on, [f"{CHANGES} DESC"]).drop(*on)
+    matches = first_per_key(matches, on, [f"{CHANGES} DESC"]).selectExpr("*", "_values.*")
+    return matches.selectExpr(*map(quoted, columns), ACTION, CHANGES)
+
+
+def _is_named_in(expressions: Sequence[str], column: str) -> bool:
+    return any(mentions(text, name) for text in expressions for name in (column, quoted(column)))
 
 
 def without_unused_values(matches: DataFrame, keys: Sequence[str]) -> DataFrame:

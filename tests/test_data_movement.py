@@ -135,3 +135,13 @@ def test_many_small_files_are_scanned_once(bucket, upload):
     rows = read_csv(batch, USER_EVENTS.dialect).by_name(["id"])
     assert "FileScan text" not in physical_plan(rows)
     assert_rows(rows, [(f"in/{n}.csv", row, f"{n}{end}") for n in range(500) for row, end in [(1, "a"), (2, "b")]])
+
+
+def test_a_batch_is_ranked_without_decoding_its_other_values(spark, lake, writes):
+    staging = StagingLayer(lake, USER_EVENTS)
+    staging.merge_batch(events(spark, 0, 30, day=2))
+    staging.merge_batch(events(spark, 20, 40))
+    (plan,) = (plan for folder, plan in writes if "/matches-" in folder)
+    while_ranking = plan.partition(" Window ")[2].partition(" Exchange ")[0]
+    assert "Join" in while_ranking and "amount" not in while_ranking and "user_id" not in while_ranking
+    assert_rows(staging.table.read().groupBy("amount").count(), [(2.0, 20), (1.0, 20)])
