@@ -55,6 +55,18 @@ def _first_file_by_layout(batch: FileBatch) -> dict[str | None, list[str]]:
     return {file.layout: [file.file_name] for file in reversed(batch.files)}
 
 
+def _first_files_by_header(batch: FileBatch, dataset: Dataset) -> FileBatch:
+    """Leave out the files that are known to repeat the header of ``sample_files`` earlier ones."""
+    if dataset.dialect.multiline:
+        return batch
+    seen, names = Counter(), []
+    for file in batch.files:
+        seen[file.layout] += 1
+        if file.layout is None or seen[file.layout] <= dataset.sample_files:
+            names.append(file.file_name)
+    return batch.only(names)
+
+
 def deciding_files(bucket: Bucket, backlog: Iterable[FileBatch], dataset: Dataset) -> FileBatch:
     """The few files of a backlog that give the same new columns as all of it would in one batch.
 
@@ -65,7 +77,8 @@ def deciding_files(bucket: Bucket, backlog: Iterable[FileBatch], dataset: Datase
         with scratch_area(bucket.spark):
             readable = batch.opened(dataset.source_format).loadable
             if dataset.source_format == "csv" and readable.files:
-                samples = _first_files_by_column(read_csv(readable, dataset.dialect), dataset.sample_files)
+                scan = read_csv(_first_files_by_header(readable, dataset), dataset.dialect)
+                samples = _first_files_by_column(scan, dataset.sample_files)
             else:
                 samples = _first_file_by_layout(readable)
         wanted = {name: files[: dataset.sample_files - taken[name]] for name, files in samples.items()}

@@ -112,8 +112,11 @@ def _open_file(root: str, name: str, copies: str, is_text: bool) -> dict:
     if not is_text:
         layout = sha256(pq.read_schema(inner, filesystem=system).remove_metadata().serialize()).hexdigest()
     elif not source.endswith(HADOOP_ENDINGS):
-        if "\0" in codecs.getincrementaldecoder("utf-8")().decode(head.partition(b"\n")[0]):
+        first_line, line_end, _ = head.partition(b"\n")
+        if "\0" in codecs.getincrementaldecoder("utf-8")().decode(first_line):
             raise ValueError("the first line is not text")
+        if line_end and re.search(rb"\w", first_line):
+            layout = sha256(first_line).hexdigest()
     size = system.get_file_info(inner).size
     return {"source": source, "source_bytes": size, "compression": compression, "layout": layout}
 
@@ -122,7 +125,8 @@ def open_files(batches: Batches, root: str, copies: str, is_text: bool) -> Batch
     """For each file, a ``source`` that Spark can read and split, or the ``error`` that rules the file out.
 
     A compressed file is unpacked into ``copies``, which also proves that it is whole. One whose name
-    would mislead Spark is copied there. Any other is read in place.
+    would mislead Spark is copied there. Any other is read in place. Files of one ``layout`` have the
+    same Parquet schema or the same first line; a text whose first line may be blank or is very long has none.
     """
     for batch in batches:
         found = []

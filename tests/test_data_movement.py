@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from siltline.config import JsonField
 from siltline.datasets import LOAD_ORDER, PAYLOAD, USER_EVENTS
+from siltline.layers.columns import deciding_files
 from siltline.layers.staging import StagingLayer
 from siltline.operators.profile import compare_keys
 from siltline.session import settings
@@ -145,3 +146,20 @@ def test_a_batch_is_ranked_without_decoding_its_other_values(spark, lake, writes
     while_ranking = plan.partition(" Window ")[2].partition(" Exchange ")[0]
     assert "Join" in while_ranking and "amount" not in while_ranking and "user_id" not in while_ranking
     assert_rows(staging.table.read().groupBy("amount").count(), [(2.0, 20), (1.0, 20)])
+
+
+def test_the_columns_of_a_backlog_are_settled_without_scanning_repeated_headers(bucket, upload, monkeypatch):
+    scanned = []
+
+    def record(batch, dialect):
+        scanned.extend(batch.names)
+        return read_csv(batch, dialect)
+
+    monkeypatch.setattr("siltline.layers.columns.read_csv", record)
+    contents = [("id", "1")] * 8 + [(" ", "id", "1")] * 6 + [(" ", "id,hidden", "1,2"), ("id,late", "1,2")]
+    names = [f"in/{number:02d}.csv" for number in range(len(contents))]
+    for name, lines in zip(names, contents):
+        upload(name, *lines)
+    deciding = deciding_files(bucket, bucket.batches(bucket.files("in/", [".csv"]), 100), USER_EVENTS)
+    assert deciding.names == names[:5] + names[-2:]
+    assert scanned == names[:5] + names[8:]
